@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadloom.feeds.dead_letters import as_dead_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, Feed, framed_value
 from roadloom.feeds.responses import parse_responses, records, rejects
 from roadloom.sources.brokers import Broker
 from roadloom.sources.storage import persisted
+from roadloom.streaming.runner import Progress, for_each_batch
 
 
 def as_messages(keyed_records: DataFrame, feed: Feed) -> DataFrame:
@@ -20,3 +22,8 @@ def publish_responses(responses: DataFrame, feed: Feed, broker: Broker) -> None:
     with persisted(parse_responses(responses, feed)) as parsed:
         broker.publish(feed.topic, as_messages(records(parsed), feed))
         broker.publish(DEAD_LETTER_TOPIC, as_dead_letters(rejects(parsed)))
+
+
+def start_publishing(responses: DataFrame, feed: Feed, broker: Broker, progress: Progress) -> StreamingQuery:
+    """Publish a stream of responses. Delivery is at least once: a batch that was cut short is sent again."""
+    return for_each_batch(responses, lambda batch, load: publish_responses(batch, feed, broker), progress)

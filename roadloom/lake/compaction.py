@@ -35,6 +35,8 @@ def compact_bronze(
     count only once every day's rows have been counted in them. The source is left as it is.
     """
     bronze = lake.read(table)
+    if not bronze.inputFiles():
+        return
     if since:
         bronze = bronze.where(F.make_date(*DAY_PARTITIONS) >= since)
     days = day_files(bronze).collect()

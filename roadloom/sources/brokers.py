@@ -3,6 +3,7 @@
 Both hand out rows in the `TOPIC_MESSAGE` layout, so jobs do not care which one they are given.
 """
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from roadloom.operators.numbering import with_task_position
 from roadloom.schemas import TOPIC_MESSAGE
-from roadloom.sources.storage import Folder, no_rows, stream_parquet
+from roadloom.sources.storage import read_parquet, stream_parquet
 
 _APPEND_TIME = 1
 
+# Spark jobs that append to one folder share its staging area, and offsets are handed out in turn.
+_FOLDER_WRITE = threading.RLock()
+
 # The connector's column names and ours.
 _KAFKA_COLUMNS = {
     "partition": "partition_no",
@@ -95,9 +99,7 @@ class FolderBroker:
     fail_on_data_loss: bool = True
 
     def read(self, *topics: str) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
-            return no_rows(self.spark, TOPIC_MESSAGE)
-        return _of_topics(self.spark.read.schema(TOPIC_MESSAGE).parquet(self.path), topics)
+        return _of_topics(read_parquet(self.spark, self.path, TOPIC_MESSAGE), topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
         options = {"ignoreMissingFiles": not self.fail_on_data_loss}
@@ -107,25 +109,25 @@ class FolderBroker:
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Each task appends to the partition of its own number, so a busy key causes no shuffle."""
-        ends = self.read(topic).groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
         placed = with_task_position(messages.select("msg_key", "msg_value"), "partition_no", "position")
-        # `ends` has one row per partition of the topic.
-        stamped = placed.join(F.broadcast(ends), "partition_no", "left").withColumns(
-            {
-                "topic": F.lit(topic),
-                "msg_offset": F.coalesce("next_offset", F.lit(0)) + F.col("position"),
-                "broker_time": F.current_timestamp(),
-                "broker_time_type": F.lit(_APPEND_TIME),
-            }
-        )
-        self.mirror(stamped)
+        envelope = {
+            "topic": F.lit(topic),
+            "msg_offset": F.coalesce("next_offset", F.lit(0)) + F.col("position"),
+            "broker_time": F.current_timestamp(),
+            "broker_time_type": F.lit(_APPEND_TIME),
+        }
+        with _FOLDER_WRITE:
+            # One row per partition of the topic.
+            ends = self.read(topic).groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
+            self.mirror(placed.join(F.broadcast(ends), "partition_no", "left").withColumns(envelope))
 
     def mirror(self, messages: DataFrame) -> None:
         """Store messages that were read elsewhere, with their offsets and times as they are."""
         writer = messages.select(*TOPIC_MESSAGE.names).write.mode("append").partitionBy("topic")
         if self.max_rows_per_batch:
             writer = writer.option("maxRecordsPerFile", self.max_rows_per_batch // self._max_files())
-        writer.parquet(self.path)
+        with _FOLDER_WRITE:
+            writer.parquet(self.path)
 
     def _max_files(self) -> int | None:
         return min(self.files_per_batch, self.max_rows_per_batch) if self.max_rows_per_batch else None

@@ -118,6 +118,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).where("false")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder's rows; none if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else no_rows(spark, schema)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: int | bool) -> DataFrame:
     """Stream a Parquet folder or a single Parquet file."""
     if Folder(spark, path).is_file():

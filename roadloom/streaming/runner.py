@@ -1,6 +1,7 @@
 """Starting streaming queries, waiting for them, and watching what they drop."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class LateDataLog(StreamingQueryListener):
 
 def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    with _stream_defaults(spark):
+    with _STARTING, _stream_defaults(spark):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 
 

@@ -1,6 +1,7 @@
 """The star schema in a relational database, reached over JDBC."""
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -8,6 +9,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadloom.sources.storage import runs_in_one_process
 from roadloom.sources.versioned import Load
@@ -185,10 +187,14 @@ class DatabaseWarehouse:
             database.run(f'DELETE FROM {table.name} WHERE "{table.key}" BETWEEN ? AND ?', first, last)
             database.run(f"DELETE {unfinished}", table.name)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _sql_type(self, column: Field) -> str:
         if column.name in self.column_types:
             return self.column_types[column.name]
-        if self.url.startswith("jdbc:derby:"):
+        if self._is_derby:
             if column.kind == "timestamp":
                 return "TIMESTAMP"
             if column.kind == "string":
@@ -202,6 +208,10 @@ class DatabaseWarehouse:
         return {"url": self.url, "dbtable": name, **sizes, **self.options}
 
     def _write(self, rows: DataFrame, name: str) -> None:
+        if self._is_derby:
+            # Derby has neither NaN nor infinity.
+            doubles = [column for column, kind in rows.dtypes if kind == "double"]
+            rows = rows.withColumns({column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles})
         rows.write.format("jdbc").options(**self._spark_options(name)).mode("append").save()
 
     def _run(self, statement: str, *parameters: str | int):

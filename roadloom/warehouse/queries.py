@@ -13,7 +13,7 @@ from roadloom.sources.dataset import Dataset
 from roadloom.sources.storage import materialize, scratch_folder
 from roadloom.streaming.runner import Progress, for_each_batch, wait_for
 from roadloom.warehouse.bootstrap import bootstrap
-from roadloom.warehouse.calendar import build_dim_date, overlay_periods
+from roadloom.warehouse.calendar import build_dim_date
 from roadloom.warehouse.categories import placeholder_categories
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.facts import FactLoader, dimensions_in
@@ -24,6 +24,7 @@ from roadloom.warehouse.locations import (
     seed_locations,
     with_version_as_of,
 )
+from roadloom.warehouse.maintenance import update_calendar
 from roadloom.warehouse.model import (
     DIM_CATEGORY,
     DIM_DATE,
@@ -77,7 +78,7 @@ def calendar_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored calendar with the announced holidays, Ramadan and school terms."""
     warehouse, periods = _scratch_warehouse(spark), Dataset(spark, data_dir).read("calendar_periods")
     warehouse.insert(DIM_DATE, build_dim_date(periods))
-    warehouse.replace(DIM_DATE, overlay_periods(warehouse.read(DIM_DATE), periods))
+    update_calendar(warehouse, periods)
     return warehouse.read(DIM_DATE).select(
         "date_key", "full_date", "is_weekend", "is_public_holiday", "is_ramadan", "is_school_term", "day_type"
     )
