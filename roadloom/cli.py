@@ -15,10 +15,10 @@ from roadloom.feeds.dead_letters import replay_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FLOW, INCIDENTS
 from roadloom.feeds.publisher import start_publishing
 from roadloom.lake.compaction import compact_bronze
-from roadloom.lake.layout import BRONZE, BRONZE_FLOW, BRONZE_INCIDENTS, Lake
-from roadloom.lake.silver import rebuild_silver_flow, rebuild_silver_incidents
+from roadloom.lake.layout import BRONZE, Lake
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
+from roadloom.plans.reprocess import rebuild_silver, restate_gold
 from roadloom.session import build_session
 from roadloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from roadloom.sources.dataset import Dataset
@@ -48,6 +48,9 @@ _OPTIONS = {
     "--watermark": {"default": WATERMARK, "help": "how long windows wait for late readings (default: %(default)s)"},
     "--starting-offsets": {"default": KafkaBroker.starting_offsets, "help": "where a first Kafka subscription starts"},
     "--max-rows-per-batch": {"type": int, "help": "upper bound on the messages in one batch"},
+    "--catchment-m": {"type": float, "help": "key incidents to the nearest location within this many metres"},
+    "--first-day": {"type": date.fromisoformat, "required": True, "help": "first day to restate"},
+    "--last-day": {"type": date.fromisoformat, "required": True, "help": "last day to restate"},
     "--since": {"type": date.fromisoformat, "help": "first day to compact; default: all days"},
 }
 
@@ -101,7 +104,7 @@ class Context:
 
     @property
     def loader(self) -> FactLoader:
-        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine")
+        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", self.options.catchment_m)
 
     @property
     def interval(self) -> str | None:
@@ -163,10 +166,13 @@ def _backfill(context: Context) -> None:
 
 def _rebuild_silver(context: Context) -> None:
     """Recompute Silver's history from all of Bronze, late readings included."""
-    lake, network = context.lake, context.network
-    readings, sightings = (lake.read(t).unionByName(lake.read_history(t)) for t in (BRONZE_FLOW, BRONZE_INCIDENTS))
-    rebuild_silver_flow(readings, network.monitored_points, lake)
-    rebuild_silver_incidents(sightings, network.monitored_boxes, lake)
+    rebuild_silver(context.lake, context.network.monitored_points, context.network.monitored_boxes)
+
+
+def _restate_gold(context: Context) -> None:
+    """Recompute some days' facts from Bronze and replace the stored ones."""
+    days = context.options.first_day, context.options.last_day
+    restate_gold(context.lake, context.network.monitored_boxes, context.loader, *days)
 
 
 def _compact(context: Context) -> None:
@@ -200,14 +206,16 @@ def _check(context: Context) -> bool:
 
 _BROKER = ("--broker", "--max-rows-per-batch")
 _SCHEDULE = ("--interval", "--once")
+_LAYERS = ("--lake", "--warehouse", "--network", "--catchment-m")
 _COMMANDS = {
     "list": (_list, ()),
     "query": (_query, ("name", "--data", "--output")),
     "bootstrap": (_bootstrap, ("--warehouse", "--network", "--calendar-until")),
     "publish": (_publish, ("--data", "--lake", *_BROKER, *_SCHEDULE)),
-    "stream": (_stream, ("--lake", "--warehouse", "--network", *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
-    "backfill": (_backfill, ("--data", "--lake", "--warehouse", "--network")),
+    "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
+    "backfill": (_backfill, ("--data", *_LAYERS)),
     "rebuild-silver": (_rebuild_silver, ("--lake", "--network")),
+    "restate-gold": (_restate_gold, (*_LAYERS, "--first-day", "--last-day")),
     "compact": (_compact, ("--lake", "--since")),
     "replay-dead-letters": (_replay, ("--lake", *_BROKER)),
     "update-dimensions": (_update_dimensions, ("--data", "--warehouse")),

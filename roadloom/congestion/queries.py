@@ -7,6 +7,7 @@ from roadloom.congestion import distributions, series, summaries
 from roadloom.lake.cities import with_city
 from roadloom.lake.flow import flow_windows, location_totals
 from roadloom.sources.dataset import Dataset
+from roadloom.warehouse.calendar import build_dim_time
 
 LOCAL_ZONE = "+02:00"
 
@@ -34,6 +35,11 @@ def peak_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.peak_profile(_city_windows(data), data.read("calendar_periods"))
 
 
+def typical_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's congestion per quarter hour of a weekday and of a weekend day."""
+    return summaries.typical_day(_city_windows(Dataset(spark, data_dir)), build_dim_time(spark))
+
+
 def weekly_local_time_profile(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each city's weekday-by-hour heat map in local time."""
     return summaries.weekly_profile(_city_windows(Dataset(spark, data_dir)), zone)

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.flow import has_speeds, is_congested
-from roadloom.functions.times import HOUR_MS, MINUTE_MS, SLOT_MINUTES, SLOTS_PER_DAY, date_at, slot_at, slot_start
+from roadloom.functions.times import MINUTE_MS, POLL_BLOCK_MS, SLOT_MINUTES, SLOTS_PER_DAY, date_at, slot_at, slot_start
 from roadloom.lake.flow import flow_windows
 from roadloom.operators.runs import find_runs
 
 SLOTS_PER_WEEK = 7 * SLOTS_PER_DAY
 
-# A location's polls, unlike its windows, can be arbitrarily many, so they are handled six hours at a time.
-POLL_BLOCK_MS = 6 * HOUR_MS
-
 
 def episodes(windows: DataFrame) -> DataFrame:
     """Each unbroken run of a location's congested quarter hours, with its length and worst moment."""

@@ -18,6 +18,14 @@ def _per_reading(window_mean: str) -> Column:
     return F.sum(F.col(window_mean) * F.col("sample_count")) / F.sum("sample_count")
 
 
+def _congestion_of_windows() -> list[Column]:
+    return [
+        F.count("*").alias("window_count"),
+        F.avg("avg_congestion_ratio").alias("avg_congestion_ratio"),
+        F.avg(is_congested().cast("int")).alias("congested_share"),
+    ]
+
+
 def latest_by_location(windows: DataFrame, versions: DataFrame) -> DataFrame:
     """Each current location's newest window with its position, ranked worst first within its city."""
     measures = ("sample_count", "avg_speed_kmh", "avg_congestion_ratio")
@@ -71,17 +79,21 @@ def peak_profile(city_windows: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def typical_day(city_windows: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Each city's congestion through a weekday and through a weekend day, by the time dimension's quarter hours."""
+    day = [times.is_weekend(times.date_at()).alias("is_weekend"), times.time_key(times.slot_at()).alias("time_key")]
+    slots = city_windows.groupBy("city", *day).agg(*_congestion_of_windows())
+    labels = dim_time.select("time_key", "period_label", (F.col("is_peak_am") | F.col("is_peak_pm")).alias("is_peak"))
+    return slots.join(labels, "time_key").select("city", "is_weekend", *labels.columns, *slots.columns[3:])
+
+
 def weekly_profile(city_windows: DataFrame, zone: str) -> DataFrame:
     """Each city's weekday-by-hour heat map in the time zone `zone`, an offset or a name such as `Africa/Cairo`."""
     # Shifting the instant and then reading it as UTC keeps the session's own zone out of it.
     local = F.from_utc_timestamp("window_start", zone)
     return city_windows.groupBy(
         "city", times.iso_weekday(times.date_at(local)).alias("day_of_week"), times.hour_at(local).alias("local_hour")
-    ).agg(
-        F.count("*").alias("window_count"),
-        F.avg("avg_congestion_ratio").alias("avg_congestion_ratio"),
-        F.avg(is_congested().cast("int")).alias("congested_share"),
-    )
+    ).agg(*_congestion_of_windows())
 
 
 def city_timeline(city_windows: DataFrame, closed: str = "road_closed_flag") -> DataFrame:

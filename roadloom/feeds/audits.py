@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadloom.feeds.messages import FLOW, INCIDENTS
+from roadloom.feeds.messages import FLOW, INCIDENTS, schema_id
 from roadloom.feeds.responses import with_poll_outcome
 from roadloom.functions.common import inner_gaps, single_bit
-from roadloom.functions.times import utc_date
+from roadloom.functions.times import hour_at, time_band, utc_date
+from roadloom.operators.percentiles import nearest_rank_percentile, with_cumulative_counts
+
+LAG_PERCENTILES = (50, 95, 99)
 
 _PARTITION = ["topic", "partition_no"]
 
@@ -33,6 +36,45 @@ def poll_outcomes(flow_responses: DataFrame, incident_responses: DataFrame) -> D
     )
 
 
+def arrival_lags(readings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """How many whole seconds records take to reach the broker, per feed and band of the day.
+
+    A watermark should be set from the upper percentiles, and those of the rush hours.
+    """
+    lag = F.floor((F.unix_millis("broker_time") - F.col("ingested_at")) / 1000).alias("lag")
+    flow, incidents = (
+        records.select(F.lit(feed.name).alias("feed"), time_band(hour_at("broker_time")).alias("time_band"), lag)
+        for feed, records in ((FLOW, readings), (INCIDENTS, sightings))
+    )
+    group, count = ["feed", "time_band"], F.col("count")
+    return (
+        with_cumulative_counts(flow.unionByName(incidents).groupBy(*group, "lag").count(), group, "lag")
+        .groupBy(*group)
+        .agg(
+            F.sum(count).alias("records"),
+            *(nearest_rank_percentile("lag", p / 100).alias(f"p{p}_seconds") for p in LAG_PERCENTILES),
+            F.max("lag").alias("max_seconds"),
+        )
+    )
+
+
+def schema_census(messages: DataFrame) -> DataFrame:
+    """Which schema ids each feed's topic has carried, and when.
+
+    Decoding ignores the id, so a new one is the only warning that a producer's layout may have changed.
+    """
+    return (
+        messages.where(F.col("topic").isin(FLOW.topic, INCIDENTS.topic))
+        .groupBy("topic", schema_id().alias("schema_id"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(F.length("msg_value")).alias("avg_value_bytes"),
+            F.min("broker_time").alias("first_at"),
+            F.max("broker_time").alias("last_at"),
+        )
+    )
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Lost and twice-read messages per topic partition.
 

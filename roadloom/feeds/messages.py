@@ -38,6 +38,14 @@ def framed_value(feed: Feed) -> Column:
     return F.concat(F.lit(header), encode_avro(feed.record))
 
 
+def schema_id() -> Column:
+    """The schema id in a message's header; null if it has no proper header."""
+    value = F.col("msg_value")
+    is_framed = (F.length(value) >= HEADER_BYTES) & (F.substring(value, 1, len(MAGIC)) == F.lit(MAGIC))
+    id_bytes = F.substring(value, len(MAGIC) + 1, HEADER_BYTES - len(MAGIC))
+    return F.when(is_framed, F.conv(F.hex(id_bytes), 16, 10).cast("long"))
+
+
 def decode_messages(messages: DataFrame, feed: Feed, keep: Sequence[str] = ("broker_time",)) -> DataFrame:
     """The record fields of each decodable message on the feed's topic, then the message's `keep` columns."""
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.feeds.audits import offset_audit, poll_outcomes
+from roadloom.feeds import audits
 from roadloom.feeds.dead_letters import as_dead_letters, open_letters, replay_letters, summarize_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, FLOW, INCIDENTS, Feed, decode_messages, undecodable_messages
 from roadloom.feeds.publisher import publish_responses
@@ -72,13 +72,24 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and twice-read messages per topic partition."""
-    return offset_audit(Dataset(spark, data_dir).read("topic_messages"))
+    return audits.offset_audit(Dataset(spark, data_dir).read("topic_messages"))
 
 
 def poll_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's polls of both feeds ended."""
     data = Dataset(spark, data_dir)
-    return poll_outcomes(data.read("flow_responses"), data.read("incident_responses"))
+    return audits.poll_outcomes(data.read("flow_responses"), data.read("incident_responses"))
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take to reach the broker, per feed and band of the day."""
+    data = Dataset(spark, data_dir)
+    return audits.arrival_lags(data.read("flow_readings"), data.read("incident_sightings"))
+
+
+def message_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema ids seen on each feed's topic; null stands for messages without a proper header."""
+    return audits.schema_census(Dataset(spark, data_dir).read("topic_messages"))
 
 
 def _set_rejects_aside(parsed: DataFrame) -> DataFrame:

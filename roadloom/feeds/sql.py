@@ -1,6 +1,6 @@
 """The feed queries as DuckDB SQL. Those that read or write Avro have none."""
 
-from roadloom.sql import statement
+from roadloom.sql import statement, time_band
 
 
 def _documents(table: str) -> str:
@@ -138,3 +138,25 @@ outcomes AS (
     FROM polls GROUP BY ALL)""",
     "SELECT *, responses / sum(responses) OVER (PARTITION BY feed, poll_date) AS share FROM outcomes",
 )
+
+ARRIVAL_LAG_PROFILE = statement(
+    f"""
+arrivals AS (
+    SELECT 'flow' AS feed, ingested_at, epoch_us(broker_time) AS arrived FROM flow_readings
+    UNION ALL SELECT 'incidents', ingested_at, epoch_us(broker_time) FROM incident_sightings),
+lags AS (
+    SELECT feed, {time_band("hour(make_timestamp(arrived))")} AS time_band, count(*) AS records,
+           list_sort(list(floor((arrived - ingested_at * 1000) / 1000000)::BIGINT)) AS sorted
+    FROM arrivals GROUP BY ALL)""",
+    f"""
+SELECT feed, time_band, records,
+       {", ".join(f"sorted[ceil(0.{p}::DOUBLE * records)::BIGINT] AS p{p}_seconds" for p in (50, 95, 99))},
+       sorted[-1] AS max_seconds
+FROM lags""",
+)
+
+MESSAGE_SCHEMA_CENSUS = """
+SELECT topic, ('0x' || nullif(regexp_extract(hex(msg_value), '^00(.{8})', 1), ''))::BIGINT AS schema_id,
+       count(*) AS row_count, avg(octet_length(msg_value)) AS avg_value_bytes,
+       min(broker_time) AS first_at, max(broker_time) AS last_at
+FROM topic_messages WHERE topic IN ('traffic-flow', 'traffic-incidents') GROUP BY ALL"""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _EXACT_INTEGERS = 2**52
 
+# `monotonically_increasing_id` keeps the partition number above this many bits of row position.
+_POSITION_BITS = 33
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -67,6 +70,11 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def position_in_partition() -> Column:
+    """The row's 0-based place among the rows of its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+
+
 def single_bit(index: Column) -> Column:
     """A long in which only bit `index`, 0 to 63, is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), index.cast("int"))

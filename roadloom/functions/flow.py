@@ -15,10 +15,12 @@ ROAD_CLASS_LABELS = {
     "FRC5": "Local Road",
     "FRC6": "Private / Unpaved Road",
 }
+UNKNOWN_ROAD_CLASS = "Unknown"
 
 # Lower bounds of the congestion levels (on the speed ratio) and of the confidence bands.
 CONGESTION_LEVELS = {"free_flow": 0.95, "light": 0.75, "moderate": 0.5}
 CONFIDENCE_BANDS = {"high": 0.8, "medium": 0.5}
+HEAVY, ROAD_CLOSED, LOW_CONFIDENCE = "heavy", "road_closed", "low"
 
 CONGESTED_BELOW = CONGESTION_LEVELS["moderate"]
 RECOVERED_FROM = CONGESTION_LEVELS["light"]
@@ -52,17 +54,17 @@ def severity_score(ratio: Column) -> Column:
 
 def congestion_level(ratio: Column, road_closed: Column) -> Column:
     """One of five levels. A 32-bit ratio of 0.95 widens to just under 0.95 and so is `light`."""
-    return F.when(road_closed, "road_closed").otherwise(band_of(ratio, CONGESTION_LEVELS, "heavy"))
+    return F.when(road_closed, ROAD_CLOSED).otherwise(band_of(ratio, CONGESTION_LEVELS, HEAVY))
 
 
 def confidence_band(confidence: Column) -> Column:
     """`high`, `medium` or `low`."""
-    return band_of(confidence.cast("double"), CONFIDENCE_BANDS, "low")
+    return band_of(confidence.cast("double"), CONFIDENCE_BANDS, LOW_CONFIDENCE)
 
 
 def road_class_label(frc: Column | str = "frc") -> Column:
     """The display name of a road class code."""
-    return label_of(frc, ROAD_CLASS_LABELS, "Unknown")
+    return label_of(frc, ROAD_CLASS_LABELS, UNKNOWN_ROAD_CLASS)
 
 
 def reading_position() -> dict[str, Column]:

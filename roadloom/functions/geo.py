@@ -26,6 +26,11 @@ def distance_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2:
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def map_cell(cells_per_degree: Column | int) -> dict[str, Column]:
+    """`cell_y` and `cell_x` of a row's `lat` and `lon` on a plain grid of degrees."""
+    return {name: F.floor(F.col(axis) * cells_per_degree) for name, axis in (("cell_y", "lat"), ("cell_x", "lon"))}
+
+
 def earth_centred(lat: Column | str = "lat", lon: Column | str = "lon") -> dict[str, Column]:
     """Cartesian `x`, `y` and `z` in metres, which have no seam at the poles or the 180th meridian."""
     from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))

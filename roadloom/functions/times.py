@@ -16,6 +16,9 @@ SLOT_MS = SLOT_MINUTES * MINUTE_MS
 SLOTS_PER_HOUR = HOUR_MS // SLOT_MS
 SLOTS_PER_DAY = DAY_MS // SLOT_MS
 
+# A location's polls, unlike its windows, can be arbitrarily many, so they are put in order in blocks.
+POLL_BLOCK_MS = 6 * HOUR_MS
+
 # How long a stream waits for late readings before it closes a window.
 WATERMARK_MINUTES = 2
 

@@ -43,6 +43,11 @@ def road_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.road_impact(Dataset(spark, data_dir).read("incident_sightings"))
 
 
+def box_redundancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each box's incidents that other boxes report too."""
+    return reports.box_redundancy(Dataset(spark, data_dir).read("incident_sightings"))
+
+
 def incident_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per map cell at three zoom levels."""
     return reports.heatmap(Dataset(spark, data_dir).read("incident_sightings"))

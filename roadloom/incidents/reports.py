@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.common import descending
-from roadloom.functions.geo import is_on_earth
+from roadloom.functions.geo import is_on_earth, map_cell
 from roadloom.functions.incidents import is_active, is_road_closure, magnitude_label, split_road_numbers
 from roadloom.functions.times import SLOT_MINUTES, SLOT_MS, event_time, parse_instant, slot_of, slot_start, utc_date
 from roadloom.incidents.snapshots import IDENTITY, collapse_sightings, latest_sighting, lifecycles
@@ -100,10 +100,29 @@ def road_impact(sightings: DataFrame) -> DataFrame:
     )
 
 
+def box_redundancy(sightings: DataFrame) -> DataFrame:
+    """How many of each box's incidents no other box reported. A box with none only uses up API calls."""
+    reports = sightings.select(F.struct(*IDENTITY).alias("incident"), "bbox_name").distinct()
+    exclusive = (
+        reports.groupBy("incident")
+        .agg(F.count("*").alias("boxes"), F.min("bbox_name").alias("bbox_name"))
+        .where(F.col("boxes") == 1)
+        .groupBy("bbox_name")
+        .agg(F.count("*").alias("exclusive_incidents"))
+    )
+    return (
+        reports.groupBy("bbox_name")
+        .agg(F.count("*").alias("incidents"))
+        .join(exclusive, "bbox_name", "left")
+        .fillna({"exclusive_incidents": 0})
+        .withColumn("redundant_share", 1 - F.col("exclusive_incidents") / F.col("incidents"))
+    )
+
+
 def heatmap(sightings: DataFrame, zooms: Sequence[int] = HEATMAP_ZOOMS) -> DataFrame:
     """Incidents per map cell, for each number of cells per degree in `zooms`."""
     zoom = F.col("cells_per_degree")
-    cell = {"cell_y": F.floor(F.col("lat") * zoom), "cell_x": F.floor(F.col("lon") * zoom)}
+    cell = map_cell(zoom)
     totals = {
         "incidents": F.count("*"),
         "incident_slots": F.sum("slots_seen"),

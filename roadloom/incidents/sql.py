@@ -83,6 +83,13 @@ SELECT road_number, count(*) FILTER (is_peak) AS incidents, count(*) FILTER (is_
 FROM peaks GROUP BY ALL""",
 )
 
+BOX_REDUNDANCY_REPORT = f"""
+SELECT bbox_name, count(*) AS incidents, count(*) FILTER (boxes = 1) AS exclusive_incidents,
+       avg((boxes > 1)::INT) AS redundant_share
+FROM (SELECT bbox_name, count(*) OVER (PARTITION BY {IDENTITY}) AS boxes
+      FROM incident_sightings GROUP BY bbox_name, {IDENTITY})
+GROUP BY ALL"""
+
 INCIDENT_HEATMAP = statement(
     SIGHTINGS,
     INCIDENTS,

@@ -4,7 +4,7 @@ import itertools
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.layout import BRONZE_FLOW, DAY_PARTITIONS, Lake, LakeTable
@@ -39,15 +39,11 @@ def compact_bronze(
         return
     if since:
         bronze = bronze.where(F.make_date(*DAY_PARTITIONS) >= since)
-    days = day_files(bronze).collect()
+    days = day_files(bronze).withColumn("date_key", _date_key()).collect()
     if not days:
         return
-    file_counts = [min(day.files, math.ceil(day.bytes / target_bytes)) for day in days]
-    first_files = itertools.accumulate(file_counts, initial=0)
-    layout = bronze.sparkSession.createDataFrame(
-        [(day.year, day.month, day.day, first, count) for day, first, count in zip(days, first_files, file_counts)],
-        "year int, month int, day int, first_file int, file_count int",
-    )
+    file_counts = {day.date_key: min(day.files, math.ceil(day.bytes / target_bytes)) for day in days}
+    first_files = dict(zip(file_counts, itertools.accumulate(file_counts.values(), initial=0)))
 
     def verify(written: DataFrame) -> None:
         expected = {(day.year, day.month, day.day, day.rows) for day in days}
@@ -56,10 +52,17 @@ def compact_bronze(
             raise CompactionError(f"(year, month, day, rows) differ: {sorted(found ^ expected)}")
 
     # A row's place in its source file spreads even identical rows evenly, and is the same on a retry.
-    placed = bronze.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    file_no = (F.col("first_file") + F.pmod("origin", "file_count")).cast("int")
-    rows = placed.join(F.broadcast(layout), list(DAY_PARTITIONS)).repartitionById(sum(file_counts), file_no)
-    lake.compacted(table).replace_partitions(rows, verify=verify)
+    origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    placed = bronze.withColumn("file_no", (_of_day(first_files) + F.pmod(origin, _of_day(file_counts))).cast("int"))
+    lake.compacted(table).replace_partitions(placed.repartitionById(sum(file_counts.values()), "file_no"), verify=verify)
+
+
+def _date_key() -> Column:
+    return F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
+
+
+def _of_day(numbers: dict[int, int]) -> Column:
+    return F.expr(f"map({', '.join(f'{day}, {number}' for day, number in numbers.items())})")[_date_key()]
 
 
 def compaction_report(lake: Lake) -> DataFrame:

@@ -36,6 +36,14 @@ _FROM_EARLIEST = {
     "lon": "lon",
 }
 
+# The per-reading values that come from a short list.
+_CHOICES = {
+    "frc_label": [*flow.ROAD_CLASS_LABELS.values(), flow.UNKNOWN_ROAD_CLASS],
+    "congestion_level": [*flow.CONGESTION_LEVELS, flow.HEAVY, flow.ROAD_CLOSED],
+    "confidence_band": [*flow.CONFIDENCE_BANDS, flow.LOW_CONFIDENCE],
+    "road_closed": [False, True],
+}
+
 
 def enrich_readings(readings: DataFrame) -> DataFrame:
     """Add time, position, labels, delay and congestion measures to each reading. No row is dropped."""
@@ -99,11 +107,21 @@ def _summarize(enriched: DataFrame, window: Column) -> DataFrame:
 
 
 def _window_measures() -> list[Column]:
-    # Ordering by (time, value) makes the earliest value independent of arrival order, even on ties.
     measures = [
         *(f"avg({source}) AS {name}" for name, source in _MEANS.items()),
         *(f"{end}({source}) AS {end}_{name}" for name, source in _RANGES.items() for end in ("min", "max")),
-        *(f"min(struct(ingested_at, {source})).{source} AS {name}" for name, source in _FROM_EARLIEST.items()),
+        *(f"{_earliest(source)} AS {name}" for name, source in _FROM_EARLIEST.items()),
         "count(*) AS sample_count",
     ]
     return [F.expr(measure) for measure in measures]
+
+
+def _earliest(source: str) -> str:
+    """SQL for the least (time, value), which unlike `first` does not depend on the order of arrival."""
+    if source not in _CHOICES:
+        return f"min(struct(ingested_at, {source})).{source}"
+    # Time and the value's rank fit one integer, which Spark aggregates much faster than a struct.
+    choices = sorted(_CHOICES[source])
+    ranked = f"array({', '.join(map(repr, choices))})"
+    packed = f"ingested_at * {len(choices)} + array_position({ranked}, {source}) - 1"
+    return f"get({ranked}, int(pmod(min({packed}), {len(choices)})))"

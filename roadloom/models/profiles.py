@@ -42,8 +42,8 @@ def cluster_profiles(readings: DataFrame, groups: int = 4) -> DataFrame:
     Only the groups' means leave the cluster.
     """
     profiles = number_in_order(daily_profiles(readings), "rank", ["mean_ratio", "location_name"])
-    locations = max(profiles.count(), 1)
-    assignment = F.floor((F.col("rank") - 1) * groups / locations).cast("int")
+    locations = profiles.count()
+    assignment = _band(F.col("rank") - 1, locations, groups)
     centres = _means(_summarize(profiles, assignment, assignment, F.lit(0.0)))
     seeds = centres
     for _ in range(_MAX_ITERATIONS):
@@ -65,6 +65,12 @@ def cluster_profiles(readings: DataFrame, groups: int = 4) -> DataFrame:
     )
 
 
+def _band(place: Column, rows: int, bands: int) -> Column:
+    """Like `ntile`, from 0: the first bands take one row more where the rows do not divide evenly."""
+    size, larger_bands = divmod(rows, bands)
+    return F.greatest(F.floor(place / (size + 1)), F.floor((place - larger_bands) / max(size, 1))).cast("int")
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

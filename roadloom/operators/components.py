@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     the first pass settles nearly everything. Every pass is written to shared storage, and a task
     never holds much more than `edges_per_task` edges, however crowded a region or node is.
     """
-    spark = edges.sparkSession
-    shares = edges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "region")
+    # Unlike a plain repartition, a rebalance splits a crowded region over several tasks.
+    shares = edges.hint("rebalance", "region")
     by_root = Window.partitionBy("node").orderBy("root")
     passes = []
     while True:

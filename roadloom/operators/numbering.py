@@ -1,26 +1,15 @@
-"""Consecutive numbers and ranks without gathering the rows in one task."""
+"""Consecutive numbers, ranks and running maxima without gathering the rows in one task."""
 
 import itertools
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadloom.functions.common import position_in_partition
 from roadloom.sources.storage import checkpoint
 
-# `monotonically_increasing_id` keeps the partition number above this many bits of row position.
-_POSITION_BITS = 33
-
-
-def with_task_position(rows: DataFrame, task: str, position: str) -> DataFrame:
-    """Add each row's partition number and its 0-based place in that partition."""
-    columns = {
-        task: F.shiftright("_row_id", _POSITION_BITS).cast("int"),
-        position: F.col("_row_id").bitwiseAND(2**_POSITION_BITS - 1),
-    }
-    return rows.withColumn("_row_id", F.monotonically_increasing_id()).withColumns(columns).drop("_row_id")
-
 
 def partition_sizes(rows: DataFrame) -> dict[int, int]:
     """The row count of each non-empty partition."""
@@ -34,9 +23,8 @@ def with_serial(rows: DataFrame, name: str, sizes: Mapping[int, int], after: int
     partitions stay the ones that were counted.
     """
     counts = [sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)]
-    firsts = F.from_json(F.lit(json.dumps(list(itertools.accumulate(counts, initial=after + 1)))), "array<bigint>")
-    placed = with_task_position(rows, "_task", "_position")
-    return placed.withColumn(name, F.get(firsts, "_task") + F.col("_position")).drop("_task", "_position")
+    firsts = _of_partition(itertools.accumulate(counts, initial=after + 1))
+    return rows.withColumn(name, firsts + position_in_partition())
 
 
 def number_in_order(rows: DataFrame, name: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
@@ -52,6 +40,23 @@ def rank_within(rows: DataFrame, name: str, group: str, order_by: Sequence[str])
     return numbered.join(firsts, group).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
+def with_max_before(rows: DataFrame, name: str, value: str, order_by: str) -> DataFrame:
+    """Add the greatest integer `value` among all rows that come earlier in the given order; null for the first."""
+    ordered = checkpoint(rows.orderBy(order_by))
+    maxima = dict(ordered.groupBy(F.spark_partition_id()).max(value).collect())
+    carried = [None]
+    for partition in range(max(maxima, default=0)):
+        carried.append(max({carried[-1], maxima.get(partition)} - {None}, default=None))
+    earlier_here = Window.partitionBy("_partition").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ordered.withColumns({"_partition": F.spark_partition_id(), name: _of_partition(carried)})
+    return placed.withColumn(name, F.greatest(name, F.max(value).over(earlier_here))).drop("_partition")
+
+
 def greatest_key(rows: DataFrame, name: str) -> int:
     """The greatest value of a surrogate key; 0 if there are no rows."""
     return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+
+
+def _of_partition(values: Iterable[int | None]) -> Column:
+    """The entry for the row's partition. As JSON the list is one literal, however many partitions there are."""
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<bigint>"), F.spark_partition_id())

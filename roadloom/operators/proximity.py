@@ -72,14 +72,16 @@ def join_within(
     how: str = "inner",
     on: Sequence[str] = (),
     where: Column | None = None,
+    cell_radii: float = 2,
 ) -> DataFrame:
     """Join `rows` (`lat`, `lon`) to the `sites` (`site_lat`, `site_lon`) within `radius_m`, adding `distance_m`.
 
     Each pair comes once, at any latitude and across the 180th meridian. `on` names further columns
-    that must be equal and `where` is a further condition; `how` is `inner` or `left`. Sites are
-    copied about four times, so they should be the smaller side. Either side may be a stream.
+    that must be equal and `where` is a further condition; `how` is `inner` or `left`. Either side may
+    be a stream. Sites should be the smaller one: with cells `cell_radii` radii wide they are copied
+    (1 + 2 / `cell_radii`)² times. Wider cells trade those copies for more distance tests.
     """
-    grid = Grid(2 * max(radius_m, 1.0))
+    grid = Grid(cell_radii * max(radius_m, 1.0))
     site_keys = {key: f"_site_{key}" for key in (*CELL, *on)}
     distance = distance_m("lat", "lon", "site_lat", "site_lon")
     condition = F.lit(True) if where is None else where
@@ -90,6 +92,23 @@ def join_within(
     return pairs.withColumn("distance_m", distance).drop(*CELL, *site_keys.values())
 
 
+def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFrame:
+    """Add the columns of the nearest site within `max_m`, and `distance_m`; all null if there is none.
+
+    Ties go to the site whose columns sort first. Only distinct positions are compared, so a crowd of
+    rows or of sites at one spot counts as one.
+    """
+    columns = [name for name in sites.columns if name not in ("site_lat", "site_lon")]
+    spots = sites.groupBy("site_lat", "site_lon").agg(F.min(F.struct(*columns)).alias("site"))
+    nearest = (
+        join_within(rows.select("lat", "lon").distinct(), spots, max_m)
+        .groupBy("lat", "lon")
+        .agg(F.min(F.struct("distance_m", "site")).alias("nearest"))
+        .select("lat", "lon", "nearest.site.*", "nearest.distance_m")
+    )
+    return rows.join(nearest, ["lat", "lon"], "left").select(*rows.columns, *columns, "distance_m")
+
+
 def as_sites(places: DataFrame, *columns: Column | str) -> DataFrame:
     """The chosen columns of a table with `lat` and `lon`, as the `sites` of `join_within`."""
     return places.select(*columns, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))

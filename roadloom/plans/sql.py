@@ -7,7 +7,7 @@ from roadloom.warehouse.sql import FLOW_LAYERS, INCIDENT_LAYERS, flow_facts
 
 _ALL_FACTS = """
 facts(fact_table, date_key, location_sk, amount, is_closed) AS (
-    SELECT 'fact_traffic_flow', date_key, location_sk, sample_count, road_closed_flag FROM flow_facts
+    SELECT 'fact_traffic_flow', date_key, location_sk, sample_count::INT, road_closed_flag FROM flow_facts
     UNION ALL SELECT 'fact_incidents', date_key, location_sk, delay_seconds, is_road_closure FROM incident_facts)"""
 
 WAREHOUSE_DATABASE_LOAD = statement(

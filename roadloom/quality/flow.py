@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions import times
@@ -10,6 +10,7 @@ from roadloom.functions.common import inner_gaps, single_bit
 from roadloom.functions.flow import CONFIDENCE_BANDS, has_speeds
 from roadloom.lake.flow import final_watermark
 from roadloom.operators.joins import lookup
+from roadloom.operators.numbering import with_max_before
 from roadloom.quality.keys import checked_windows
 from roadloom.warehouse.calendar import Calendar
 from roadloom.warehouse.constraints import is_sound
@@ -90,20 +91,15 @@ def reconcile_layers(readings: DataFrame, versions: DataFrame, calendar: Calenda
 def watermark_losses(readings: DataFrame, delays_minutes: Sequence[int] = TRIAL_DELAYS_MINUTES) -> DataFrame:
     """What a stream with quarter-hourly batches would drop as late each day, for each watermark delay."""
     arrived = readings.withColumn("batch", times.slot_at("broker_time"))
-    # One row per quarter hour, 35,040 to a year whatever the volume, so it can be ordered and broadcast.
-    earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    batches = (
-        arrived.groupBy("batch")
-        .agg(F.max("ingested_at").alias("newest"))
-        .select("batch", F.max("newest").over(earlier_batches).alias("newest_before"))
-    )
+    newest = arrived.groupBy("batch").agg(F.max("ingested_at").alias("newest"))
+    batches = with_max_before(newest, "newest_before", "newest", order_by="batch")
     overdue_ms = F.col("newest_before") - (F.col("slot") + 1) * times.SLOT_MS
     trials = [
         F.struct(F.lit(delay).alias("delay_minutes"), F.count_if(overdue_ms >= delay * times.MINUTE_MS).alias("lost"))
         for delay in delays_minutes
     ]
     return (
-        arrived.join(F.broadcast(batches), "batch")
+        lookup(arrived, batches, "batch")
         .withColumn("slot", times.slot_of())
         .groupBy("location_name", "slot")
         .agg(F.count("*").alias("readings"), F.array(*trials).alias("trials"))

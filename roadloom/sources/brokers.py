@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.operators.numbering import with_task_position
+from roadloom.functions.common import position_in_partition
 from roadloom.schemas import TOPIC_MESSAGE
 from roadloom.sources.storage import read_parquet, stream_parquet
 
@@ -109,7 +109,8 @@ class FolderBroker:
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Each task appends to the partition of its own number, so a busy key causes no shuffle."""
-        placed = with_task_position(messages.select("msg_key", "msg_value"), "partition_no", "position")
+        places = {"partition_no": F.spark_partition_id(), "position": position_in_partition()}
+        placed = messages.select("msg_key", "msg_value").withColumns(places)
         envelope = {
             "topic": F.lit(topic),
             "msg_offset": F.coalesce("next_offset", F.lit(0)) + F.col("position"),

@@ -67,14 +67,16 @@ class VersionedTable:
         return self._latest().holds(load)
 
     def last_key(self) -> int:
-        """The greatest surrogate key that an append has reported; 0 at first."""
+        """The greatest surrogate key that a load has reported; 0 at first."""
         return self._latest().last_key
 
     def read(self) -> DataFrame:
         """The committed rows. Later commits do not affect the returned DataFrame."""
         return self._read_folders(self._latest().folders)
 
-    def append(self, rows: DataFrame, load: Load | None = None, *, last_key: int = 0, dropping: str | None = None):
+    def append(
+        self, rows: DataFrame, load: Load | None = None, *, last_key: int = 0, dropping: str | None = None
+    ) -> None:
         """Add rows, and in the same step drop the stored partition `dropping`, given as `column=value`."""
         if not self._latest().holds(load):
             self._commit(self._write(rows), lambda partition: partition == dropping, load, last_key)
@@ -85,7 +87,12 @@ class VersionedTable:
             self._commit(self._write(rows), lambda partition: True, load)
 
     def replace_partitions(
-        self, rows: DataFrame, load: Load | None = None, verify: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        *,
+        last_key: int = 0,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace just the partitions that `rows` has rows for.
 
@@ -97,7 +104,7 @@ class VersionedTable:
         if verify:
             verify(self._read_folders(written))
         touched = set(map(_partition_of, written))
-        self._commit(written, touched.__contains__, load)
+        self._commit(written, touched.__contains__, load, last_key)
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders. They can go once no running job reads or writes them."""

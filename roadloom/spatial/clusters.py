@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.flow import is_congested
-from roadloom.functions.geo import is_on_earth
+from roadloom.functions.geo import is_on_earth, map_cell
 from roadloom.functions.times import slot_at, slot_of, slot_start
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.operators.clustering import cluster_events
@@ -19,10 +19,10 @@ _REGION_CELLS = 64
 
 def hotspots(sightings: DataFrame, cells_per_degree: int = 200, min_incidents: int = 3) -> DataFrame:
     """Black spots: connected patches of map cells that each hold at least `min_incidents` incidents."""
-    cell = {"y": F.floor(F.col("lat") * cells_per_degree), "x": F.floor(F.col("lon") * cells_per_degree)}
+    cell = map_cell(cells_per_degree)
 
     def node_at(north: int, east: int) -> Column:
-        return node_id((F.col("y") + north) * _ROW_STRIDE + F.col("x") + east)
+        return node_id((F.col("cell_y") + north) * _ROW_STRIDE + F.col("cell_x") + east)
 
     dense = (
         sightings.where(is_on_earth())
@@ -40,13 +40,13 @@ def hotspots(sightings: DataFrame, cells_per_degree: int = 200, min_incidents: i
         F.explode(F.array(*(node_at(*step) for step in _FORWARD_STEPS))).alias("dst"),
         F.xxhash64(*(F.floor(F.col(axis) / _REGION_CELLS) for axis in cell)).alias("region"),
     ).join(dense.selectExpr("node AS dst"), "dst", "left_semi")
-    anchor = F.min(F.struct("y", "x"))
+    anchor = F.min(F.struct(*cell))
     return (
         dense.join(connected_components(touching), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("hotspot"))
         .agg(
-            anchor["y"].alias("anchor_y"),
-            anchor["x"].alias("anchor_x"),
+            anchor["cell_y"].alias("anchor_y"),
+            anchor["cell_x"].alias("anchor_x"),
             F.count("*").alias("cells"),
             F.sum("incidents").alias("incidents"),
             (F.sum("lat_total") / F.sum("incidents")).alias("center_lat"),

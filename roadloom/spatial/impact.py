@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.flow import is_congested
-from roadloom.functions.times import SLOT_MINUTES, SLOTS_PER_DAY, SLOTS_PER_HOUR, slot_at, slot_of
+from roadloom.functions.incidents import is_road_closure
+from roadloom.functions.times import SLOT_MINUTES, SLOTS_PER_HOUR, slot_at, slot_of
 from roadloom.incidents.snapshots import IDENTITY, collapse_sightings
 from roadloom.operators.proximity import as_sites, join_within
 
 # Time ranges are joined through blocks of this many quarter hours.
-_BLOCK_SLOTS = SLOTS_PER_DAY // 2
+_BLOCK_SLOTS = 6 * SLOTS_PER_HOUR
 
 
 def _block(slot: Column) -> Column:
@@ -75,12 +76,30 @@ def explain_congestion(windows: DataFrame, sightings: DataFrame, points: DataFra
     )
 
 
+def compare_closures(windows: DataFrame, sightings: DataFrame, points: DataFrame, radius_m: float = 500) -> DataFrame:
+    """Per point, the polled quarter hours in which both feeds, or only one of them, had the road closed."""
+    reported = slots_with_incident(sightings.where(is_road_closure()), points, radius_m)
+    is_flagged, is_reported = F.col("road_closed_flag"), F.isnotnull("is_reported")
+    return (
+        windows.withColumn("slot", slot_at())
+        .join(reported.withColumn("is_reported", F.lit(True)), ["location_name", "slot"], "left")
+        .where(is_flagged | is_reported)
+        .groupBy("location_name")
+        .agg(
+            F.count_if(is_flagged & is_reported).alias("confirmed_windows"),
+            F.count_if(~is_reported).alias("flow_only_windows"),
+            F.count_if(~is_flagged).alias("incident_only_windows"),
+        )
+        .join(points.select("location_name"), "location_name")
+    )
+
+
 def lagged_correlations(
     windows: DataFrame, points: DataFrame, radius_m: float = 1000, max_lag_slots: int = 4, min_pairs: int = 12
 ) -> DataFrame:
     """How closely each point's speed ratio is followed by each neighbour's, 0 to `max_lag_slots` later.
 
-    Series travel as half-day arrays, so the joins move one row per pair and block rather than one per
+    Series travel as six-hour arrays, so the joins move one row per pair and block rather than one per
     pair, window and lag. The arrays are opened only on their way into the aggregation.
     """
     lags = range(max_lag_slots + 1)
@@ -90,14 +109,14 @@ def lagged_correlations(
 
     # A block also holds the first few windows of the next one, which its last windows are compared with.
     slot = F.col("slot")
-    block_start = F.col("block") * _BLOCK_SLOTS
-    slots_of_block = F.sequence(block_start, block_start + _BLOCK_SLOTS + max_lag_slots - 1)
+    places = (f"max(if(place = {place}, avg_congestion_ratio, NULL))" for place in range(_BLOCK_SLOTS + max_lag_slots))
     blocks = (
         windows.withColumn("slot", slot_at())
         .withColumn("block", F.explode(F.sequence(_block(slot - max_lag_slots), _block(slot))))
+        .withColumn("place", slot - F.col("block") * _BLOCK_SLOTS)
+        .repartition("location_name", "block")
         .groupBy("location_name", "block")
-        .agg(F.map_from_entries(F.collect_list(F.struct(slot, "avg_congestion_ratio"))).alias("observed"))
-        .select("location_name", "block", F.transform(slots_of_block, lambda at: F.try_element_at("observed", at)))
+        .agg(F.expr(f"array({', '.join(places)})"))
     )
     aligned = (
         neighbours.join(blocks.toDF("leader", "block", "leading"), "leader")

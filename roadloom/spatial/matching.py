@@ -1,21 +1,17 @@
-"""Relate incidents to boxes, to locations and to each other by position."""
+"""Relate incidents to boxes and to locations by position."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.functions.geo import is_on_earth, map_cell
 from roadloom.functions.incidents import is_road_closure
-from roadloom.functions.times import HOUR_MS, MINUTE_MS, date_key, utc_date
+from roadloom.functions.times import date_key, utc_date
 from roadloom.incidents.snapshots import IDENTITY, collapse_sightings
 from roadloom.lake.cities import city_or_unknown
-from roadloom.operators.proximity import as_sites, join_containing_boxes, join_within
-from roadloom.warehouse.locations import current_versions
+from roadloom.operators.proximity import as_sites, join_containing_boxes, join_within, with_nearest_site
+from roadloom.warehouse.locations import CATCHMENT_M, current_sites
 
 NEARBY_M = 1000
-NEAREST_MAX_M = 2000
-
-
-def _location_sites(versions: DataFrame) -> DataFrame:
-    return as_sites(current_versions(versions, "location_sk", "lat", "lon"), "location_key", "location_sk")
 
 
 def containing_boxes(sightings: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -30,31 +26,24 @@ def containing_boxes(sightings: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def locations_within(sightings: DataFrame, versions: DataFrame, radius_m: float = NEARBY_M) -> DataFrame:
     """Each incident with every current location within `radius_m`."""
-    pairs = join_within(sightings.select(*IDENTITY).distinct(), _location_sites(versions), radius_m)
+    pairs = join_within(sightings.select(*IDENTITY).distinct(), current_sites(versions), radius_m)
     return pairs.select(*IDENTITY, "location_key", "location_sk", "distance_m")
 
 
-def with_nearest_location(rows: DataFrame, versions: DataFrame, max_m: float = NEAREST_MAX_M) -> DataFrame:
-    """Add `location_key`, `location_sk` and `distance_m` of the nearest current location to distinct rows.
-
-    All three are null if there is none within `max_m`; ties go to the first key.
-    """
-    nearest = F.min(F.struct("distance_m", "location_key", "location_sk")).alias("nearest")
-    return (
-        join_within(rows, _location_sites(versions), max_m, how="left")
-        .groupBy(*rows.columns)
-        .agg(nearest)
-        .select(*rows.columns, "nearest.location_key", "nearest.location_sk", "nearest.distance_m")
-    )
+def nearest_locations(sightings: DataFrame, versions: DataFrame, max_m: float = CATCHMENT_M) -> DataFrame:
+    """Each incident with its nearest current location within `max_m`, if any; ties go to the first key."""
+    incidents = collapse_sightings(sightings).select(*IDENTITY, "sightings")
+    located = with_nearest_site(incidents, current_sites(versions), max_m)
+    return located.select(*IDENTITY, "location_key", "location_sk", "distance_m", "sightings")
 
 
-def daily_incidents_by_location(sightings: DataFrame, versions: DataFrame, max_m: float = NEAREST_MAX_M) -> DataFrame:
+def daily_incidents_by_location(sightings: DataFrame, versions: DataFrame, max_m: float = CATCHMENT_M) -> DataFrame:
     """Incidents and their delay per day at their nearest location; those without one share a null key."""
     incident_days = sightings.groupBy(*IDENTITY, date_key(utc_date()).alias("date_key")).agg(
         F.count("*").alias("sightings"), F.max("delay_seconds").alias("peak_delay_seconds")
     )
     return (
-        with_nearest_location(incident_days, versions, max_m)
+        with_nearest_site(incident_days, current_sites(versions), max_m)
         .groupBy("date_key", "location_key")
         .agg(
             F.count("*").alias("incidents"),
@@ -65,33 +54,21 @@ def daily_incidents_by_location(sightings: DataFrame, versions: DataFrame, max_m
     )
 
 
-def knock_on_incidents(sightings: DataFrame, radius_m: float = 500, horizon_ms: int = HOUR_MS) -> DataFrame:
-    """For each accident, the incidents that first appear within `radius_m` and `horizon_ms` after it.
-
-    Followers that share a place and a moment are counted once, the join is keyed by time as well as
-    by place, and matches are folded into counts as they are made.
-    """
-    is_accident = F.col("category") == "Accident"
-    incidents = collapse_sightings(sightings).select(*IDENTITY, "first_ingested_at")
-    period = F.floor(F.col("first_ingested_at") / horizon_ms)
-    arrivals = incidents.groupBy("lat", "lon", "first_ingested_at").agg(
-        F.count("*").alias("followers"), F.count_if(is_accident).alias("follower_accidents")
-    )
-    followers = as_sites(
-        arrivals,
-        "followers",
-        "follower_accidents",
-        F.col("first_ingested_at").alias("followed_at"),
-        F.explode(F.array(period - 1, period)).alias("period"),
-    )
-    wait_ms = F.col("followed_at") - F.col("first_ingested_at")
-    accidents = incidents.where(is_accident).withColumn("period", period)
+def blind_spots(
+    sightings: DataFrame, points: DataFrame, radius_m: float = 500, cells_per_degree: int = 100
+) -> DataFrame:
+    """Incidents with no monitored point within `radius_m`, per map cell: where a new point would tell most."""
+    incidents = collapse_sightings(sightings.where(is_on_earth())).select("lat", "lon", "peak_delay_seconds")
+    cell = map_cell(cells_per_degree)
     return (
-        join_within(accidents, followers, radius_m, how="left", on=["period"], where=wait_ms.between(1, horizon_ms))
-        .groupBy(*incidents.columns)
+        with_nearest_site(incidents, as_sites(points, "location_name"), radius_m)
+        .where(F.isnull("location_name"))
+        .withColumns(cell)
+        .groupBy(*cell)
         .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("followers", "follower_accidents")),
-            F.min("distance_m").alias("nearest_follower_m"),
-            (F.min(wait_ms) / MINUTE_MS).alias("first_follower_minutes"),
+            F.count("*").alias("unwatched_incidents"),
+            F.sum("peak_delay_seconds").alias("total_peak_delay_seconds"),
+            F.avg("lat").alias("center_lat"),
+            F.avg("lon").alias("center_lon"),
         )
     )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadloom.incidents.snapshots import IDENTITY, collapse_sightings
 from roadloom.lake.flow import flow_windows
 from roadloom.sources.dataset import Dataset
-from roadloom.spatial import clusters, impact, matching
+from roadloom.spatial import clusters, followers, impact, matching
 
 
 def incidents_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +22,7 @@ def incidents_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with its nearest current location within two kilometres, if any."""
     data = Dataset(spark, data_dir)
-    incidents = collapse_sightings(data.read("incident_sightings")).select(*IDENTITY, "sightings")
-    located = matching.with_nearest_location(incidents, data.read("location_versions"))
-    return located.select(*IDENTITY, "location_key", "location_sk", "distance_m", "sightings")
+    return matching.nearest_locations(data.read("incident_sightings"), data.read("location_versions"))
 
 
 def daily_location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +31,15 @@ def daily_location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.daily_incidents_by_location(data.read("incident_sightings"), data.read("location_versions"))
 
 
+def monitoring_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells whose incidents happen out of sight of every monitored point."""
+    data = Dataset(spark, data_dir)
+    return matching.blind_spots(data.read("incident_sightings"), data.read("monitored_points"))
+
+
 def secondary_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that follow each accident within 500 metres and an hour."""
-    return matching.knock_on_incidents(Dataset(spark, data_dir).read("incident_sightings"))
+    return followers.knock_on_incidents(Dataset(spark, data_dir).read("incident_sightings"))
 
 
 def incident_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,12 @@ def unexplained_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.explain_congestion(_windows(data), data.read("incident_sightings"), data.read("monitored_points"))
 
 
+def closure_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the flow feed's closure flag and the reported road closures agree at each point."""
+    data = Dataset(spark, data_dir)
+    return impact.compare_closures(_windows(data), data.read("incident_sightings"), data.read("monitored_points"))
+
+
 def congestion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How congestion at each point is echoed at its neighbours, up to an hour later."""
     data = Dataset(spark, data_dir)

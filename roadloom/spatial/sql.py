@@ -4,6 +4,7 @@ from roadloom.sql import (
     CURRENT_VERSIONS,
     IDENTITY,
     INCIDENTS,
+    NEAREST,
     READINGS,
     SIGHTINGS,
     WINDOWS,
@@ -30,24 +31,18 @@ SELECT {identity_of("i")}, location_key, location_sk, {metres("i", "v")} AS dist
 FROM incidents i JOIN current_versions v ON {metres("i", "v")} <= 1000""",
 )
 
-_NEAREST = f"""
-nearest AS (
-    SELECT i.lat, i.lon, location_key, location_sk, {metres("i", "v")} AS distance_m
-    FROM (SELECT DISTINCT lat, lon FROM sightings) i JOIN current_versions v ON {metres("i", "v")} <= 2000
-    QUALIFY row_number() OVER (PARTITION BY i.lat, i.lon ORDER BY distance_m, location_key) = 1)"""
-
 NEAREST_LOCATION = statement(
     SIGHTINGS,
     INCIDENTS,
     CURRENT_VERSIONS,
-    _NEAREST,
+    NEAREST,
     f"SELECT {IDENTITY}, location_key, location_sk, distance_m, sightings FROM incidents LEFT JOIN nearest USING (lat, lon)",
 )
 
 DAILY_LOCATION_INCIDENTS = statement(
     SIGHTINGS,
     CURRENT_VERSIONS,
-    _NEAREST,
+    NEAREST,
     f"""
 days AS (
     SELECT {IDENTITY}, event_date, is_road_closure, count(*) AS n, max(delay_seconds) AS peak FROM sightings GROUP BY ALL)""",
@@ -58,6 +53,16 @@ SELECT {date_key("event_date")} AS date_key, location_key, count(*) AS incidents
 FROM days LEFT JOIN nearest USING (lat, lon) GROUP BY ALL""",
 )
 
+MONITORING_BLIND_SPOTS = statement(
+    SIGHTINGS,
+    INCIDENTS,
+    f"""
+SELECT floor(lat * 100)::BIGINT AS cell_y, floor(lon * 100)::BIGINT AS cell_x, count(*) AS unwatched_incidents,
+       sum(peak_delay)::BIGINT AS total_peak_delay_seconds, avg(lat) AS center_lat, avg(lon) AS center_lon
+FROM incidents i WHERE {on_earth("i")} AND NOT EXISTS (FROM monitored_points p WHERE {metres("i", "p")} <= 500)
+GROUP BY ALL""",
+)
+
 SECONDARY_INCIDENTS = statement(
     SIGHTINGS,
     INCIDENTS,
@@ -104,6 +109,24 @@ SELECT location_name, count(*) AS congested_windows, count(*) FILTER (explained)
 FROM congested GROUP BY ALL""",
 )
 
+CLOSURE_CROSS_CHECK = statement(
+    READINGS,
+    SIGHTINGS,
+    f"""
+reported AS MATERIALIZED (
+    SELECT DISTINCT location_name, slot FROM sightings s JOIN monitored_points p ON {metres("s", "p")} <= 500
+    WHERE is_road_closure),
+compared AS (
+    SELECT location_name, slot, reported.slot IS NOT NULL AS is_reported,
+           first(road_closed ORDER BY ingested_at, road_closed) AS is_flagged
+    FROM readings JOIN monitored_points USING (location_name) LEFT JOIN reported USING (location_name, slot)
+    GROUP BY ALL)""",
+    """
+SELECT location_name, count(*) FILTER (is_flagged AND is_reported) AS confirmed_windows,
+       count(*) FILTER (NOT is_reported) AS flow_only_windows, count(*) FILTER (NOT is_flagged) AS incident_only_windows
+FROM compared WHERE is_flagged OR is_reported GROUP BY ALL""",
+)
+
 _NEIGHBOURS = f"""
 neighbours AS MATERIALIZED (
     SELECT a.location_name AS leader, b.location_name AS follower, {metres("a", "b")} AS distance_m

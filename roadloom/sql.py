@@ -30,6 +30,14 @@ def date_key(day: str) -> str:
     return f"strftime({day}, '%Y%m%d')::INT"
 
 
+def time_band(hour: str) -> str:
+    """The band of the day that an hour belongs to."""
+    return (
+        f"CASE WHEN {hour} <= 4 THEN 'overnight' WHEN {hour} BETWEEN 7 AND 9 THEN 'peak_am'"
+        f" WHEN {hour} BETWEEN 16 AND 19 THEN 'peak_pm' ELSE 'off_peak' END"
+    )
+
+
 def on_earth(row: str) -> str:
     """Whether a row's position is valid."""
     return f"({row}.lat BETWEEN -90 AND 90 AND {row}.lon BETWEEN -180 AND 180)"
@@ -63,9 +71,7 @@ def readings_from(table: str) -> str:
     return f"""
 readings AS (
     SELECT *, floor(ingested_at / 900000)::BIGINT AS slot, epoch_ms(ingested_at)::DATE AS event_date,
-           hour(epoch_ms(ingested_at)) AS hour,
-           CASE WHEN hour <= 4 THEN 'overnight' WHEN hour BETWEEN 7 AND 9 THEN 'peak_am'
-                WHEN hour BETWEEN 16 AND 19 THEN 'peak_pm' ELSE 'off_peak' END AS time_band,
+           hour(epoch_ms(ingested_at)) AS hour, {time_band("hour")} AS time_band,
            coalesce(congestion_ratio::DOUBLE, 1) AS ratio,
            CASE WHEN road_closed THEN 'road_closed' WHEN ratio >= 0.95 THEN 'free_flow'
                 WHEN ratio >= 0.75 THEN 'light' WHEN ratio >= 0.5 THEN 'moderate' ELSE 'heavy' END AS level
@@ -117,4 +123,10 @@ current_versions AS (
     SELECT * FROM location_versions WHERE is_current
     QUALIFY row_number() OVER (PARTITION BY location_key ORDER BY version_number DESC, location_sk DESC) = 1)"""
 
+NEAREST = f"""
+nearest AS (
+    SELECT i.lat, i.lon, location_key, location_sk, {metres("i", "v")} AS distance_m
+    FROM (SELECT DISTINCT lat, lon FROM sightings) i JOIN current_versions v ON {metres("i", "v")} <= 2000
+    QUALIFY row_number() OVER (PARTITION BY i.lat, i.lon ORDER BY distance_m, location_key) = 1)"""
+
 LATEST_FIRST = "ingested_at DESC, bbox_name, magnitude DESC, delay_seconds DESC, length_meters DESC"

@@ -9,8 +9,8 @@ depend on other blocks, and only those few meet for the second application.
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadloom.congestion.series import POLL_BLOCK_MS
 from roadloom.functions.flow import RECOVERED_FROM, filled_ratio, is_congested
+from roadloom.functions.times import POLL_BLOCK_MS
 from roadloom.operators.joins import lookup
 from roadloom.schemas import schema_of
 from roadloom.streaming.tracking import Tracker

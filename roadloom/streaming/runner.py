@@ -19,12 +19,14 @@ LIVE_INTERVAL = "15 minutes"
 WATERMARK = f"{WATERMARK_MINUTES} minutes"
 
 # Used where the session does not say otherwise. State grows with the road network, so it is kept
-# off the heap; sessions are merged before the shuffle, which shrinks a busy key.
+# off the heap, and uncounted, which saves a read per write. Merging sessions before the shuffle
+# shrinks a busy key.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _STARTING = threading.Lock()

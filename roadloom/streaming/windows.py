@@ -10,8 +10,9 @@ from roadloom.lake.cities import with_city
 from roadloom.operators.proximity import as_sites, join_within
 from roadloom.streaming.runner import WATERMARK
 
-# Matches are keyed by periods this many tolerances long, so about half of the sightings need two keys.
-_TOLERANCES_PER_PERIOD = 4
+# A join key spans this many tolerances in space and in time. Every copy of a row is a write to the
+# state store, so keys are wide enough to keep a reading to about three of them.
+_KEY_WIDTH = 5
 
 
 def _watermarked(records: DataFrame, watermark: str) -> DataFrame:
@@ -93,19 +94,15 @@ def slow_readings_near_incidents(
         return records.withColumns(times).withWatermark(f"{name}_time", watermark)
 
     def period(shift_ms: int) -> Column:
-        return F.floor((F.col("ingested_at") + shift_ms) / (_TOLERANCES_PER_PERIOD * tolerance_ms))
+        return F.floor((F.col("ingested_at") + shift_ms) / (_KEY_WIDTH * tolerance_ms))
 
     # Naming the time in the filter keeps it behind the watermark, so fast readings still move that on.
     is_slow = F.when(is_congested("congestion_ratio"), F.col("reading_time")).isNotNull()
-    slow = (
-        timed(readings, "reading")
-        .where(is_slow)
-        .withColumns(reading_position())
-        .select(*from_reading, "reading_time", "lat", "lon", period(0).alias("period"))
-    )
     periods_in_reach = F.explode(F.sequence(period(-tolerance_ms), period(tolerance_ms))).alias("period")
-    reported = as_sites(timed(sightings, "sighted"), *from_sighting, "sighted_time", periods_in_reach)
+    slow = timed(readings, "reading").where(is_slow).withColumns(reading_position())
+    slow = as_sites(slow, *from_reading, "reading_time", periods_in_reach)
+    reported = timed(sightings, "sighted").select(*from_sighting, "sighted_time", "lat", "lon", period(0).alias("period"))
     tolerance = f"INTERVAL {tolerance_ms} MILLISECONDS"
     in_time = F.expr(f"sighted_time >= reading_time - {tolerance} AND sighted_time <= reading_time + {tolerance}")
-    pairs = join_within(slow, reported, radius_m, on=["period"], where=in_time)
+    pairs = join_within(reported, slow, radius_m, on=["period"], where=in_time, cell_radii=_KEY_WIDTH)
     return pairs.select(*from_reading, *from_sighting, "distance_m")

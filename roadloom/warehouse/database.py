@@ -159,7 +159,7 @@ class DatabaseWarehouse:
         newest = self._run(query, table.name, load.writer)
         return newest is not None and newest >= load.number
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range) -> None:
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
         """Tasks commit one by one, so a failed attempt leaves rows behind; the next one first takes them out.
 
         That also covers a task that is run again after committing, which the primary key refuses.
@@ -177,8 +177,13 @@ class DatabaseWarehouse:
                     raise
                 log.warning("load %s into %s failed and is tried again", load, table.name)
             else:
-                self._run('UPDATE load_ledger SET "is_finished" = TRUE WHERE "attempt_id" = ?', attempt)
-                return
+                break
+        with self._transaction() as database:
+            database.run('UPDATE load_ledger SET "is_finished" = TRUE WHERE "attempt_id" = ?', attempt)
+            if restate:
+                new_days = f'SELECT DISTINCT "date_key" FROM {table.name} WHERE "{table.key}" >= ?'
+                older = f'FROM {table.name} WHERE "{table.key}" < ? AND "date_key" IN ({new_days})'
+                database.run(f"DELETE {older}", keys[0], keys[0])
 
     def _undo_unfinished(self, database: _Transaction, table: Table) -> None:
         unfinished = 'FROM load_ledger WHERE "fact_table" = ? AND NOT "is_finished"'

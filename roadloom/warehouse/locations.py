@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadloom.functions.times import date_at
 from roadloom.lake.cities import city_or_unknown
 from roadloom.operators.numbering import greatest_key, number_in_order
+from roadloom.operators.proximity import as_sites
 from roadloom.schemas import INPUT_TABLES, LOCATION_ATTRIBUTES
 from roadloom.warehouse.calendar import Calendar
 from roadloom.warehouse.constraints import conform, split_by_rules
@@ -15,6 +16,9 @@ from roadloom.warehouse.model import DIM_LOCATION
 
 VERSION_COLUMNS = INPUT_TABLES["location_versions"].names
 
+# An incident farther than this from every location belongs to none.
+CATCHMENT_M = 2000
+
 
 def _of_highest_version(*columns: str) -> Column:
     """Aggregate: the columns of the highest version. The surrogate key settles a repeated version number."""
@@ -36,6 +40,11 @@ def current_by_name(versions: DataFrame, *columns: str) -> DataFrame:
     return current_versions(versions, *columns).withColumnRenamed("location_key", "location_name")
 
 
+def current_sites(versions: DataFrame) -> DataFrame:
+    """The current locations' keys and positions, ready for the joins of `operators.proximity`."""
+    return as_sites(current_versions(versions, "location_sk", "lat", "lon"), "location_key", "location_sk")
+
+
 def with_version_as_of(windows: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
     """Add the `columns` of the version that was valid on each window's day; null where none was.
 

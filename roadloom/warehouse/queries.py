@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.geo import point_geometry
-from roadloom.lake.flow import finalized_windows, flow_windows
+from roadloom.lake.flow import closed_windows, finalized_windows, flow_windows
 from roadloom.lake.incidents import enrich_sightings
 from roadloom.session import run_together
 from roadloom.sources.dataset import Dataset
@@ -18,6 +18,7 @@ from roadloom.warehouse.categories import placeholder_categories
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.facts import FactLoader, dimensions_in
 from roadloom.warehouse.locations import (
+    CATCHMENT_M,
     VERSION_COLUMNS,
     apply_changes,
     current_by_name,
@@ -158,13 +159,30 @@ def gold_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_columns(loader, FACT_INCIDENTS)
 
 
+def gold_flow_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the flow facts from stored readings in one batch, replacing whatever their days held."""
+    data = Dataset(spark, data_dir)
+    loader, _ = _scratch_loader(data)
+    loader.load_flow(closed_windows(data.read("flow_readings")), Load("restatement"), restate=True)
+    return _loaded_columns(loader, FACT_FLOW)
+
+
+def gold_incident_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the incident facts, each keyed to its nearest location rather than to the name of its box."""
+    data = Dataset(spark, data_dir)
+    loader, _ = _scratch_loader(data, catchment_m=CATCHMENT_M)
+    sightings = enrich_sightings(data.read("incident_sightings"), data.read("monitored_boxes"))
+    loader.load_incidents(sightings, Load("restatement"), restate=True)
+    return _loaded_columns(loader, FACT_INCIDENTS)
+
+
 def _scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
     return ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def _scratch_loader(data: Dataset) -> tuple[FactLoader, Progress]:
+def _scratch_loader(data: Dataset, catchment_m: float | None = None) -> tuple[FactLoader, Progress]:
     warehouse = _scratch_warehouse(data.spark)
-    loader = FactLoader(warehouse, f"{warehouse.root}/quarantine", dimensions_in(data))
+    loader = FactLoader(warehouse, f"{warehouse.root}/quarantine", dimensions_in(data), catchment_m)
     return loader, Progress(f"{warehouse.root}/checkpoint")
 
 

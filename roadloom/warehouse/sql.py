@@ -1,7 +1,17 @@
 """The warehouse queries as DuckDB SQL."""
 
 from roadloom.lake.sql import ENRICHED, IS_FINALIZED, SILVER_INCIDENTS, silver_flow
-from roadloom.sql import CURRENT_VERSIONS, IN_CALENDAR, IN_SMALLINT, READINGS, SIGHTINGS, WINDOWS, date_key, statement
+from roadloom.sql import (
+    CURRENT_VERSIONS,
+    IN_CALENDAR,
+    IN_SMALLINT,
+    NEAREST,
+    READINGS,
+    SIGHTINGS,
+    WINDOWS,
+    date_key,
+    statement,
+)
 
 _ATTRIBUTES = "location_name, city, governorate, area_zone, road_type, frc, lat, lon"
 
@@ -29,25 +39,38 @@ flow_facts AS (
           AND w.min_speed_kmh {IN_SMALLINT} AND w.max_speed_kmh {IN_SMALLINT} AND w.sample_count {IN_SMALLINT})"""
 
 
-INCIDENT_FACTS = f"""
+def incident_facts(locations: str = "current_versions ON location_key = bbox_name") -> str:
+    """`incident_facts`: the accepted `silver_incidents`, keyed by a join to `locations`."""
+    return f"""
 incident_facts AS (
     SELECT {date_key("event_time")} AS date_key, {_time_key("event_time")} AS time_key, location_sk, category_sk,
            event_time AS window_start_utc, start_time_parsed AS incident_start_utc, end_time_parsed AS incident_end_utc,
            incident_duration_minutes, from_location, to_location, road_numbers, s.lat, s.lon, has_known_location,
            magnitude::SMALLINT AS magnitude, magnitude_label, delay_seconds, delay_minutes, length_meters, length_km,
            is_road_closure, is_active AS is_active_at_ingestion
-    FROM silver_incidents s LEFT JOIN current_versions ON location_key = bbox_name
-         LEFT JOIN incident_categories ON category_raw = category
+    FROM silver_incidents s LEFT JOIN {locations} LEFT JOIN incident_categories ON category_raw = category
     WHERE event_time::DATE {IN_CALENDAR} AND coalesce(length(road_numbers), 0) <= 100 AND s.magnitude {IN_SMALLINT})"""
 
+
 # From `readings` to `flow_facts`, and from `sightings` to `incident_facts`.
 FLOW_LAYERS = (ENRICHED, silver_flow(), CURRENT_VERSIONS, flow_facts(IS_FINALIZED))
-INCIDENT_LAYERS = (SILVER_INCIDENTS, CURRENT_VERSIONS, INCIDENT_FACTS)
+INCIDENT_LAYERS = (SILVER_INCIDENTS, CURRENT_VERSIONS, incident_facts())
 
 GOLD_FLOW_LOAD = statement(READINGS, *FLOW_LAYERS, "SELECT * FROM flow_facts")
 
 GOLD_INCIDENT_LOAD = statement(SIGHTINGS, *INCIDENT_LAYERS, "SELECT * FROM incident_facts")
 
+GOLD_FLOW_RESTATE = GOLD_FLOW_LOAD
+
+GOLD_INCIDENT_RELINK = statement(
+    SIGHTINGS,
+    SILVER_INCIDENTS,
+    CURRENT_VERSIONS,
+    NEAREST,
+    incident_facts("nearest USING (lat, lon)"),
+    "SELECT * FROM incident_facts",
+)
+
 _DAYS = f"""
 days AS (
     SELECT range::DATE AS full_date, {date_key("range")} AS date_key, dayname(range) IN ('Friday', 'Saturday') AS is_weekend,

@@ -33,8 +33,8 @@ class Warehouse(Protocol):
     def has_load(self, table: Table, load: Load) -> bool:
         """Whether a fact table has taken this load."""
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range) -> None:
-        """Add facts whose surrogate keys are `keys`, and remember the load."""
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
+        """Add facts with the surrogate `keys` and remember the load. To `restate` drops their days' older facts."""
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,10 @@ class ParquetWarehouse:
     def has_load(self, table: Table, load: Load) -> bool:
         return self._stored(table).has_load(load)
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range) -> None:
-        self._stored(table).append(conform(rows, table), load, last_key=keys[-1])
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
+        stored = self._stored(table)
+        write = stored.replace_partitions if restate else stored.append
+        write(conform(rows, table), load, last_key=keys[-1])
 
     def _stored(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{table.name}", table.schema, table.partition_by)

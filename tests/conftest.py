@@ -18,9 +18,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("roadloom tests", settings)
     session.sparkContext.setLogLevel("OFF")

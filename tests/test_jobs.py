@@ -159,6 +159,7 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
         ["stream", *broker, *lake, *network, *gold, "--once"],
         ["compact", *lake],
         ["rebuild-silver", *lake, *network],
+        ["restate-gold", *lake, *network, *gold, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
         ["check", *gold],
         ["query", "normalize_flow_responses", *data, "--output", f"{tmp_path}/records"],
     ]

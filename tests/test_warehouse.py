@@ -92,13 +92,24 @@ def test_facts_get_consecutive_keys_and_a_replayed_or_empty_batch_adds_none(load
     assert sorted(fact["flow_sk"] for fact in facts) == list(range(1, 32))
     assert all(fact["inserted_at"] for fact in facts)
     assert not loader.warehouse.has_load(FACT_FLOW, Load("stream", 4))
-    assert tuples(loader.rejected(FACT_FLOW), "location_key", "max_speed_kmh", "broken_rules") == [
+    assert tuples(loader.rejected(FACT_FLOW), "source_name", "max_speed_kmh", "broken_rules") == [
         ("fast", 40_000, "frc_too_long,speed_overflow"),
         *[("north_gate", 60, "date_missing")] * 2,
     ]
     assert integrity_findings(loader.warehouse, [FACT_FLOW]).isEmpty()
 
 
+def test_restating_replaces_the_days_it_brings_and_no_others(loader, table):
+    def load(name, readings, **options):
+        loader.load_flow(flow_windows(table("flow_readings", readings)), Load(name), **options)
+
+    monday, tuesday = at("10:00", "2025-03-03"), at("10:00", "2025-03-04")
+    load("stream", [reading(time=monday), reading(time=tuesday)])
+    for name in ("first repair", "second repair"):
+        load(name, [reading(time=tuesday), reading(time=tuesday, speed=20)], restate=True)
+        assert tuples(loader.warehouse.read(FACT_FLOW), "date_key", "sample_count") == [(20250303, 1), (20250304, 2)]
+
+
 def test_each_batch_sees_the_dimensions_as_they_stand(loader, network, table):
     warehouse = loader.warehouse
     seen = sighting(at("10:07:30"), bbox_name="north_gate", category="Fog", from_location="شارع 🚧", to_location=None)
