@@ -15,6 +15,7 @@ from roadloom.feeds.dead_letters import replay_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FLOW, INCIDENTS
 from roadloom.feeds.publisher import start_publishing
 from roadloom.lake.compaction import compact_bronze
+from roadloom.lake.dataset import Days, LakeDataset
 from roadloom.lake.layout import BRONZE, Lake
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
@@ -22,6 +23,7 @@ from roadloom.plans.reprocess import rebuild_silver, restate_gold
 from roadloom.session import build_session
 from roadloom.sources.brokers import Broker, FolderBroker, KafkaBroker
 from roadloom.sources.dataset import Dataset
+from roadloom.sources.versioned import save_table
 from roadloom.streaming.runner import LIVE_INTERVAL, WATERMARK, LateDataLog, wait_for
 from roadloom.warehouse import maintenance
 from roadloom.warehouse.bootstrap import bootstrap
@@ -29,6 +31,7 @@ from roadloom.warehouse.calendar import Calendar
 from roadloom.warehouse.database import SETTINGS_PREFIX, DatabaseWarehouse
 from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
+from roadloom.warehouse.model import FACTS
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse, Warehouse
 
@@ -38,6 +41,9 @@ _OPTIONS = {
     "name": {"help": "the query, as shown by `list`"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
+    "--work-dir": {"help": "where a job keeps its outputs and progress; default: scratch space"},
+    "--from-lake": {"help": "take readings and sightings from this lake's Bronze instead of from --data"},
+    "--every": {"help": "keep a streaming monitor running, with a batch this often"},
     "--broker": {"required": True, "help": f"{_KAFKA_SCHEME}HOST:PORT, or a folder of messages"},
     "--lake": {"required": True, "help": "root folder of the lake and of the checkpoints"},
     "--warehouse": {"help": f"folder of a Parquet warehouse; for a database set {SETTINGS_PREFIX}url instead"},
@@ -49,9 +55,10 @@ _OPTIONS = {
     "--starting-offsets": {"default": KafkaBroker.starting_offsets, "help": "where a first Kafka subscription starts"},
     "--max-rows-per-batch": {"type": int, "help": "upper bound on the messages in one batch"},
     "--catchment-m": {"type": float, "help": "key incidents to the nearest location within this many metres"},
-    "--first-day": {"type": date.fromisoformat, "required": True, "help": "first day to restate"},
-    "--last-day": {"type": date.fromisoformat, "required": True, "help": "last day to restate"},
+    "--first-day": {"type": date.fromisoformat, "help": "first day of Bronze to read"},
+    "--last-day": {"type": date.fromisoformat, "help": "last day of Bronze to read"},
     "--since": {"type": date.fromisoformat, "help": "first day to compact; default: all days"},
+    "--quarantine": {"help": "folder for the location edits that are left out"},
 }
 
 
@@ -67,8 +74,16 @@ class Context:
 
     @cached_property
     def data(self) -> Dataset:
+        if lake := getattr(self.options, "from_lake", None):
+            return LakeDataset(self.spark, self.options.data, Lake(self.spark, lake), self.days)
+        if self.days != Days():
+            raise SystemExit("--first-day and --last-day need --from-lake")
         return Dataset(self.spark, self.options.data)
 
+    @property
+    def days(self) -> Days:
+        return Days(getattr(self.options, "first_day", None), getattr(self.options, "last_day", None))
+
     @cached_property
     def lake(self) -> Lake:
         return Lake(self.spark, self.options.lake)
@@ -124,7 +139,11 @@ def _query(context: Context) -> None:
     query = catalog.all_queries().get(context.options.name)
     if not query:
         raise SystemExit(f"there is no query named {context.options.name}")
-    result = query(context.spark, context.options.data)
+    given = {"work_dir": context.options.work_dir, "interval": context.options.every}
+    settings = {name: value for name, value in given.items() if value}
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{context.options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = query(context.spark, context.data, **settings)
     if context.options.output:
         result.write.parquet(context.options.output)
     else:
@@ -171,8 +190,8 @@ def _rebuild_silver(context: Context) -> None:
 
 def _restate_gold(context: Context) -> None:
     """Recompute some days' facts from Bronze and replace the stored ones."""
-    days = context.options.first_day, context.options.last_day
-    restate_gold(context.lake, context.network.monitored_boxes, context.loader, *days)
+    boxes = context.network.monitored_boxes
+    restate_gold(context.lake, boxes, context.loader, context.days, context.options.watermark)
 
 
 def _compact(context: Context) -> None:
@@ -181,6 +200,16 @@ def _compact(context: Context) -> None:
         compact_bronze(context.lake, table, context.options.since)
 
 
+def _compact_facts(context: Context) -> None:
+    """Merge the small files of a Parquet warehouse's facts, and list the folders that are no longer used."""
+    if not isinstance(context.warehouse, ParquetWarehouse):
+        raise SystemExit("a database looks after its own storage")
+    for table in FACTS:
+        context.warehouse.compact(table)
+        for folder in context.warehouse.unused_folders(table):
+            print(folder)
+
+
 def _replay(context: Context) -> None:
     """Republish the dead letters that hold valid records."""
     ledger = replay_letters(context.broker.read(DEAD_LETTER_TOPIC), context.broker, f"{context.lake.root}/replayed")
@@ -193,6 +222,8 @@ def _update_dimensions(context: Context) -> None:
     maintenance.update_calendar(warehouse, data.read("calendar_periods"))
     maintenance.extend_categories(warehouse, data.read("incident_sightings"))
     back_dated = maintenance.edit_locations(warehouse, data.read("location_changes"))
+    if context.options.quarantine:
+        save_table(back_dated, context.options.quarantine)
     print(f"{back_dated.count()} location edits were not newer than the stored version and were left out")
 
 
@@ -206,19 +237,22 @@ def _check(context: Context) -> bool:
 
 _BROKER = ("--broker", "--max-rows-per-batch")
 _SCHEDULE = ("--interval", "--once")
+_DAYS = ("--first-day", "--last-day")
+_TABLES = ("--data", "--from-lake", *_DAYS)
 _LAYERS = ("--lake", "--warehouse", "--network", "--catchment-m")
 _COMMANDS = {
     "list": (_list, ()),
-    "query": (_query, ("name", "--data", "--output")),
+    "query": (_query, ("name", *_TABLES, "--work-dir", "--every", "--output")),
     "bootstrap": (_bootstrap, ("--warehouse", "--network", "--calendar-until")),
     "publish": (_publish, ("--data", "--lake", *_BROKER, *_SCHEDULE)),
     "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
     "backfill": (_backfill, ("--data", *_LAYERS)),
     "rebuild-silver": (_rebuild_silver, ("--lake", "--network")),
-    "restate-gold": (_restate_gold, (*_LAYERS, "--first-day", "--last-day")),
+    "restate-gold": (_restate_gold, (*_LAYERS, *_DAYS, "--watermark")),
     "compact": (_compact, ("--lake", "--since")),
+    "compact-facts": (_compact_facts, ("--warehouse",)),
     "replay-dead-letters": (_replay, ("--lake", *_BROKER)),
-    "update-dimensions": (_update_dimensions, ("--data", "--warehouse")),
+    "update-dimensions": (_update_dimensions, (*_TABLES, "--warehouse", "--quarantine")),
     "check": (_check, ("--warehouse",)),
 }
 

@@ -4,102 +4,102 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.congestion import distributions, series, summaries
-from roadloom.lake.cities import with_city
+from roadloom.lake.cities import windows_with_city
 from roadloom.lake.flow import flow_windows, location_totals
-from roadloom.sources.dataset import Dataset
+from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.warehouse.calendar import build_dim_time
 
 LOCAL_ZONE = "+02:00"
 
 
-def latest_flow_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_flow_by_location(spark: SparkSession, source: Source) -> DataFrame:
     """The live map: each current location's newest window, ranked worst first within its city."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return summaries.latest_by_location(_windows(data), data.read("location_versions"))
 
 
-def daily_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_location_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Speed, congestion and delay per location and day."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return summaries.daily_profile(_windows(data), data.read("location_versions"))
 
 
-def congestion_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_level_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each city's windows at each congestion level."""
-    return summaries.level_mix(_city_windows(Dataset(spark, data_dir)))
+    return summaries.level_mix(_city_windows(open_source(spark, source)))
 
 
-def peak_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_period_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's congestion by band of the day, day type and school term."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return summaries.peak_profile(_city_windows(data), data.read("calendar_periods"))
 
 
-def typical_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def typical_day_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's congestion per quarter hour of a weekday and of a weekend day."""
-    return summaries.typical_day(_city_windows(Dataset(spark, data_dir)), build_dim_time(spark))
+    return summaries.typical_day(_city_windows(open_source(spark, source)), build_dim_time(spark))
 
 
-def weekly_local_time_profile(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def weekly_local_time_profile(spark: SparkSession, source: Source, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each city's weekday-by-hour heat map in local time."""
-    return summaries.weekly_profile(_city_windows(Dataset(spark, data_dir)), zone)
+    return summaries.weekly_profile(_city_windows(open_source(spark, source)), zone)
 
 
-def city_congestion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_congestion_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's congestion and closures per quarter hour."""
-    windows = _city_windows(Dataset(spark, data_dir), was_closed=F.bool_or("road_closed"))
+    windows = _city_windows(open_source(spark, source), was_closed=F.bool_or("road_closed"))
     return summaries.city_timeline(windows, closed="was_closed")
 
 
-def congestion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Drill-down totals of speed and delay by city, zone and road type."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return summaries.drill_down(location_totals(data.read("flow_readings")), data.read("location_versions"))
 
 
-def worst_locations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_locations_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's five worst bottlenecks of each day."""
-    return summaries.worst_locations(_city_windows(Dataset(spark, data_dir)))
+    return summaries.worst_locations(_city_windows(open_source(spark, source)))
 
 
-def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week_change(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's day compared with the same quarter hours a week earlier."""
-    return series.week_over_week(_windows(Dataset(spark, data_dir)))
+    return series.week_over_week(_windows(open_source(spark, source)))
 
 
-def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Unbroken spells of heavy congestion at each location."""
-    return series.episodes(_windows(Dataset(spark, data_dir)))
+    return series.episodes(_windows(open_source(spark, source)))
 
 
-def road_closure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_closure_spells(spark: SparkSession, source: Source) -> DataFrame:
     """When each monitored road closed and reopened."""
-    return series.closure_spells(Dataset(spark, data_dir).read("flow_readings"))
+    return series.closure_spells(open_source(spark, source).read("flow_readings"))
 
 
-def flow_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's quarter-hour speeds, with outages of up to an hour interpolated."""
-    return series.fill_gaps(Dataset(spark, data_dir).read("flow_readings"))
+    return series.fill_gaps(open_source(spark, source).read("flow_readings"))
 
 
-def frozen_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_feed_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches in which a location's feed was stuck on the same values."""
-    return series.frozen_runs(Dataset(spark, data_dir).read("flow_readings"))
+    return series.frozen_runs(open_source(spark, source).read("flow_readings"))
 
 
-def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_time_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """How much extra time travellers must plan, per location and band of the day."""
-    return distributions.reliability(Dataset(spark, data_dir).read("flow_readings"))
+    return distributions.reliability(open_source(spark, source).read("flow_readings"))
 
 
-def speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Readings far from what is usual at their location and hour."""
-    return distributions.anomalies(Dataset(spark, data_dir).read("flow_readings"))
+    return distributions.anomalies(open_source(spark, source).read("flow_readings"))
 
 
-def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The 15th, 50th and 85th speed percentiles per city and road class."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return distributions.speed_percentiles(data.read("flow_readings"), data.read("monitored_points"))
 
 
@@ -108,4 +108,4 @@ def _windows(data: Dataset, **extra: Column) -> DataFrame:
 
 
 def _city_windows(data: Dataset, **extra: Column) -> DataFrame:
-    return with_city(_windows(data, **extra), data.read("monitored_points"))
+    return windows_with_city(_windows(data, **extra), data.read("monitored_points"))

@@ -8,7 +8,7 @@ from roadloom.feeds.dead_letters import as_dead_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, Feed, framed_value
 from roadloom.feeds.responses import parse_responses, records, rejects
 from roadloom.sources.brokers import Broker
-from roadloom.sources.storage import persisted
+from roadloom.sources.storage import computed_once
 from roadloom.streaming.runner import Progress, for_each_batch
 
 
@@ -19,7 +19,7 @@ def as_messages(keyed_records: DataFrame, feed: Feed) -> DataFrame:
 
 def publish_responses(responses: DataFrame, feed: Feed, broker: Broker) -> None:
     """Send every valid record to the feed's topic and every rejected one to the dead-letter topic."""
-    with persisted(parse_responses(responses, feed)) as parsed:
+    with computed_once(parse_responses(responses, feed), "records") as parsed:
         broker.publish(feed.topic, as_messages(records(parsed), feed))
         broker.publish(DEAD_LETTER_TOPIC, as_dead_letters(rejects(parsed)))
 

@@ -1,107 +1,112 @@
-"""Feed jobs over a folder of input tables. Topics are folders of messages in scratch space."""
+"""Feed jobs and reports. The jobs write to `work_dir`, where a folder of messages stands for the broker."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.feeds import audits
+from roadloom.feeds import audits, messages
 from roadloom.feeds.dead_letters import as_dead_letters, open_letters, replay_letters, summarize_letters
-from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, FLOW, INCIDENTS, Feed, decode_messages, undecodable_messages
+from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, FLOW, INCIDENTS, Feed
 from roadloom.feeds.publisher import publish_responses
 from roadloom.feeds.responses import parse_flow_responses, parse_incident_responses, records, rejects
 from roadloom.functions.documents import typed
 from roadloom.sources.brokers import FolderBroker
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import materialize, scratch_folder
+from roadloom.sources.dataset import Source, open_source
+from roadloom.sources.storage import job_folder
+from roadloom.sources.versioned import save_table
 
 
-def normalize_flow_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_flow_responses(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stored flow responses as typed records. Rejected ones are set aside with their reason."""
-    return _set_rejects_aside(parse_flow_responses(Dataset(spark, data_dir).read("flow_responses")))
+    parsed = parse_flow_responses(open_source(spark, source).read("flow_responses"))
+    return _set_rejects_aside(parsed, f"{job_folder(spark, work_dir)}/records/{FLOW.name}")
 
 
-def normalize_incident_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_incident_responses(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stored incident responses as one typed record per incident. Rejected ones are set aside."""
-    return _set_rejects_aside(parse_incident_responses(Dataset(spark, data_dir).read("incident_responses")))
+    parsed = parse_incident_responses(open_source(spark, source).read("incident_responses"))
+    return _set_rejects_aside(parsed, f"{job_folder(spark, work_dir)}/records/{INCIDENTS.name}")
 
 
-def publish_flow_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored flow responses and list what the flow topic then holds."""
-    return _publish(Dataset(spark, data_dir).read("flow_responses"), FLOW)
+def publish_flow_feed(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Publish all stored flow responses and list what the flow topic then holds."""
+    return _publish(open_source(spark, source).read("flow_responses"), FLOW, _broker(spark, work_dir))
 
 
-def publish_incident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored incident responses and list what the incident topic then holds."""
-    return _publish(Dataset(spark, data_dir).read("incident_responses"), INCIDENTS)
+def publish_incident_feed(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Publish all stored incident responses and list what the incident topic then holds."""
+    return _publish(open_source(spark, source).read("incident_responses"), INCIDENTS, _broker(spark, work_dir))
 
 
-def dead_letter_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send what both feeds reject to the dead-letter topic and list the letters written."""
-    data = Dataset(spark, data_dir)
+def dead_letter_route(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Send what both feeds reject to the dead-letter topic and list the letters that it then holds."""
+    data, broker = open_source(spark, source), _broker(spark, work_dir)
     rejected = rejects(parse_flow_responses(data.read("flow_responses"))).unionByName(
         rejects(parse_incident_responses(data.read("incident_responses")))
     )
-    broker = FolderBroker(spark, scratch_folder(spark, "topics"))
     broker.publish(DEAD_LETTER_TOPIC, as_dead_letters(rejected))
     ingested_at = typed(F.col("record")["ingested_at"], "bigint").alias("ingested_at")
     return open_letters(broker.read()).select("feed", F.col("msg_key").cast("string"), ingested_at, "reason")
 
 
-def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Dead letters per day, feed and reason."""
-    return summarize_letters(Dataset(spark, data_dir).read("topic_messages"))
+    return summarize_letters(open_source(spark, source).read("topic_messages"))
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the dead letters that hold valid records and report what became of each letter."""
-    folder = scratch_folder(spark, "replay")
-    messages = Dataset(spark, data_dir).read("topic_messages")
-    ledger = replay_letters(messages, FolderBroker(spark, f"{folder}/topics"), f"{folder}/ledger")
+def dead_letter_replay(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Republish the dead letters that hold valid records, each once, and report what became of every letter."""
+    folder, stored = job_folder(spark, work_dir), open_source(spark, source).read("topic_messages")
+    ledger = replay_letters(stored, _broker(spark, folder), f"{folder}/replayed")
     return ledger.select("partition_no", "msg_offset", "outcome", "target_topic", F.hex("msg_value").alias("value_hex"))
 
 
-def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrupt_message_quarantine(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Store each undecodable message once, with its bytes and the cause, and list them."""
-    messages = Dataset(spark, data_dir).read("topic_messages")
-    corrupt = reduce(DataFrame.unionByName, (undecodable_messages(messages, feed) for feed in FEEDS))
-    stored = materialize(corrupt.groupBy(*corrupt.columns).agg(F.count("*").alias("copies")), "quarantine")
+    stored = open_source(spark, source).read("topic_messages")
+    corrupt = reduce(DataFrame.unionByName, (messages.undecodable_messages(stored, feed) for feed in FEEDS))
+    distinct = corrupt.groupBy(*corrupt.columns).agg(F.count("*").alias("copies"))
+    quarantined = save_table(distinct, f"{job_folder(spark, work_dir)}/quarantine/messages")
     value_bytes = F.length("msg_value").alias("value_bytes")
-    return stored.select("topic", "partition_no", "msg_offset", "broker_time", "reason", value_bytes, "copies")
+    return quarantined.select("topic", "partition_no", "msg_offset", "broker_time", "reason", value_bytes, "copies")
 
 
-def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Lost and twice-read messages per topic partition."""
-    return audits.offset_audit(Dataset(spark, data_dir).read("topic_messages"))
+    return audits.offset_audit(open_source(spark, source).read("topic_messages"))
 
 
-def poll_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_outcome_report(spark: SparkSession, source: Source) -> DataFrame:
     """How each day's polls of both feeds ended."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return audits.poll_outcomes(data.read("flow_responses"), data.read("incident_responses"))
 
 
-def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lag_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How long records take to reach the broker, per feed and band of the day."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return audits.arrival_lags(data.read("flow_readings"), data.read("incident_sightings"))
 
 
-def message_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_schema_census(spark: SparkSession, source: Source) -> DataFrame:
     """The schema ids seen on each feed's topic; null stands for messages without a proper header."""
-    return audits.schema_census(Dataset(spark, data_dir).read("topic_messages"))
+    return audits.schema_census(open_source(spark, source).read("topic_messages"))
 
 
-def _set_rejects_aside(parsed: DataFrame) -> DataFrame:
+def _broker(spark: SparkSession, work_dir: str | None) -> FolderBroker:
+    return FolderBroker(spark, f"{job_folder(spark, work_dir)}/topics")
+
+
+def _set_rejects_aside(parsed: DataFrame, path: str) -> DataFrame:
     """Write accepted and rejected rows to sibling folders in one pass, and read the accepted ones back."""
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    stored = materialize(parsed.withColumn("status", status), "records", partition_by=["status"])
+    stored = save_table(parsed.withColumn("status", status), path, partition_by=["status"])
     return records(stored.where(F.col("status") == "accepted")).drop("msg_key", "status")
 
 
-def _publish(responses: DataFrame, feed: Feed) -> DataFrame:
-    spark = responses.sparkSession
-    broker = FolderBroker(spark, scratch_folder(spark, "topics"))
+def _publish(responses: DataFrame, feed: Feed, broker: FolderBroker) -> DataFrame:
     publish_responses(responses, feed, broker)
-    published = decode_messages(broker.read(feed.topic), feed, keep=["topic", "msg_key", "msg_value"])
-    return published.select("topic", F.col("msg_key").cast("string"), "ingested_at", F.hex("msg_value").alias("value_hex"))
+    published = messages.decode_messages(broker.read(feed.topic), feed, keep=["topic", "msg_key", "msg_value"])
+    value_hex = F.hex("msg_value").alias("value_hex")
+    return published.select("topic", F.col("msg_key").cast("string"), "ingested_at", value_hex)

@@ -3,57 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.incidents import reports, snapshots
-from roadloom.sources.dataset import Dataset
+from roadloom.sources.dataset import Source, open_source
 
 
-def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """One sighting per incident and quarter hour, without the double counting of overlapping boxes."""
-    return snapshots.dedupe_sightings(Dataset(spark, data_dir).read("incident_sightings"))
+    return snapshots.dedupe_sightings(open_source(spark, source).read("incident_sightings"))
 
 
-def incident_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_lifecycles(spark: SparkSession, source: Source) -> DataFrame:
     """One record per incident: when it was seen, how bad it got, and whether it persists."""
-    return snapshots.lifecycles(Dataset(spark, data_dir).read("incident_sightings"))
+    return snapshots.lifecycles(open_source(spark, source).read("incident_sightings"))
 
 
-def incident_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """When each incident appeared, changed magnitude and cleared."""
-    return snapshots.change_log(Dataset(spark, data_dir).read("incident_sightings"))
+    return snapshots.change_log(open_source(spark, source).read("incident_sightings"))
 
 
-def active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """The live board: incidents in force in the newest quarter hour."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return reports.active_board(data.read("incident_sightings"), data.read("incident_categories"))
 
 
-def incident_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents, delay and length by category and magnitude."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return reports.breakdown(data.read("incident_sightings"), data.read("incident_categories"))
 
 
-def incident_clearance_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_clearance_times(spark: SparkSession, source: Source) -> DataFrame:
     """How long incidents of each category stay on the road."""
-    return reports.clearance_times(Dataset(spark, data_dir).read("incident_sightings"))
+    return reports.clearance_times(open_source(spark, source).read("incident_sightings"))
 
 
-def road_number_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_number_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents, closures and delay on each numbered road."""
-    return reports.road_impact(Dataset(spark, data_dir).read("incident_sightings"))
+    return reports.road_impact(open_source(spark, source).read("incident_sightings"))
 
 
-def box_redundancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_redundancy_report(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each box's incidents that other boxes report too."""
-    return reports.box_redundancy(Dataset(spark, data_dir).read("incident_sightings"))
+    return reports.box_redundancy(open_source(spark, source).read("incident_sightings"))
 
 
-def incident_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents per map cell at three zoom levels."""
-    return reports.heatmap(Dataset(spark, data_dir).read("incident_sightings"))
+    return reports.heatmap(open_source(spark, source).read("incident_sightings"))
 
 
-def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated numbers of different incidents per city, by day and overall."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return reports.distinct_incident_estimates(data.read("incident_sightings"), data.read("monitored_boxes"))

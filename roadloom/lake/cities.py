@@ -16,3 +16,9 @@ def city_or_unknown() -> Column:
 def with_city(rows: DataFrame, places: DataFrame, key: str = "location_name") -> DataFrame:
     """Add the `city` of the place whose name is exactly the row's `key`."""
     return lookup(rows, places.select(key, "city"), key).withColumn("city", city_or_unknown())
+
+
+def windows_with_city(windows: DataFrame, points: DataFrame) -> DataFrame:
+    """`with_city` for windows, of which a location has no more for being polled more often."""
+    cities = points.select("location_name", "city")
+    return lookup(windows, cities, "location_name", has_busy_keys=False).withColumn("city", city_or_unknown())

@@ -1,42 +1,43 @@
-"""Rewrite the small files that frequent appends leave in Bronze into few large ones."""
+"""Rewrite the small files that frequent appends leave in Bronze into few large ones.
+
+The streamed folder is left as it is, because its stream owns it and the Silver stream follows it.
+Batch jobs go through `read_compacted`, which takes each day from whichever form is up to date.
+"""
 
 import itertools
 import math
+import re
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.layout import BRONZE_FLOW, DAY_PARTITIONS, Lake, LakeTable
+from roadloom.sources.versioned import Marks
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_DAY_FOLDER = re.compile(r"/year=(-?\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the rows they should."""
 
 
-def day_files(bronze: DataFrame) -> DataFrame:
-    """`files`, `bytes` and `rows` of each day in a scan of day-partitioned Parquet."""
-    return (
-        bronze.groupBy(*DAY_PARTITIONS, "_metadata.file_path", "_metadata.file_size")
-        .count()
-        .groupBy(*DAY_PARTITIONS)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
-    )
-
-
 def compact_bronze(
     lake: Lake, table: LakeTable, since: date | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> None:
-    """Copy each day of a streamed Bronze table, or each day from `since` on, over that day of its compacted form.
+    """Compact the days of a streamed Bronze table that have gained files, or only such days from `since` on.
 
     Each day gets as many files as its size calls for, and never more than it had. The new files
-    count only once every day's rows have been counted in them. The source is left as it is.
+    count only once every day's rows have been counted in them.
     """
-    bronze = lake.read(table)
-    if not bronze.inputFiles():
+    streamed, compacted = lake.read(table), lake.compacted(table)
+    outdated = _outdated_days(streamed, compacted.marks())
+    if not outdated:
         return
+    bronze = streamed.where(_date_key().isin(list(outdated)))
     if since:
         bronze = bronze.where(F.make_date(*DAY_PARTITIONS) >= since)
     days = day_files(bronze).withColumn("date_key", _date_key()).collect()
@@ -54,28 +55,61 @@ def compact_bronze(
     # A row's place in its source file spreads even identical rows evenly, and is the same on a retry.
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = bronze.withColumn("file_no", (_of_day(first_files) + F.pmod(origin, _of_day(file_counts))).cast("int"))
-    lake.compacted(table).replace_partitions(placed.repartitionById(sum(file_counts.values()), "file_no"), verify=verify)
+    compacted.replace_partitions(
+        placed.repartitionById(sum(file_counts.values()), "file_no"),
+        marks={_mark(day): outdated[day] for day in file_counts},
+        verify=verify,
+    )
 
 
-def _date_key() -> Column:
-    return F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
+def read_compacted(lake: Lake, table: LakeTable) -> DataFrame:
+    """The rows of `Lake.read`, from large files for every day that has gained none since its compaction."""
+    compacted = lake.compacted(table)
+    marks, streamed = compacted.marks(), lake.read(table)
+    is_outdated = _date_key().isin(list(_outdated_days(streamed, marks)))
+    return streamed.where(is_outdated).unionByName(compacted.read().where(~is_outdated))
 
 
-def _of_day(numbers: dict[int, int]) -> Column:
-    return F.expr(f"map({', '.join(f'{day}, {number}' for day, number in numbers.items())})")[_date_key()]
+def day_files(bronze: DataFrame, *measures: Column) -> DataFrame:
+    """`files`, `bytes`, `rows` and any further aggregates of each day in a scan of day-partitioned Parquet."""
+    # Only a scan of at least one file has the `_metadata` column.
+    size = F.expr("IF(_metadata.row_index = 0, _metadata.file_size, NULL)" if bronze.inputFiles() else "0L")
+    sized = bronze.withColumn("file_size", size).groupBy(*DAY_PARTITIONS)
+    return sized.agg(
+        F.count("file_size").alias("files"), F.sum("file_size").alias("bytes"), F.count("*").alias("rows"), *measures
+    )
 
 
 def compaction_report(lake: Lake) -> DataFrame:
     """Control totals of each compacted day of flow readings, with its number of files before and after."""
-    day, compacted = list(DAY_PARTITIONS), lake.compacted(BRONZE_FLOW).read()
-    totals = compacted.groupBy(*day).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("location_name").alias("locations"),
-        F.sum("current_speed_kmh").alias("speed_total"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
+    totals = {
+        "row_count": F.count("*"),
+        "locations": F.count_distinct("location_name"),
+        "speed_total": F.sum("current_speed_kmh"),
+        "first_ingested_at": F.min("ingested_at"),
+        "last_ingested_at": F.max("ingested_at"),
+    }
+    before = day_files(lake.read(BRONZE_FLOW)).select(*DAY_PARTITIONS, F.col("files").alias("files_before"))
+    after = day_files(lake.compacted(BRONZE_FLOW).read(), *(total.alias(name) for name, total in totals.items()))
+    return after.join(before, list(DAY_PARTITIONS)).select(
+        *DAY_PARTITIONS, *totals, "files_before", F.col("files").alias("files_after")
     )
-    for name, rows in (("files_before", lake.read(BRONZE_FLOW)), ("files_after", compacted)):
-        files = rows.withColumn("file", F.input_file_name()).groupBy(*day).agg(F.count_distinct("file").alias(name))
-        totals = totals.join(files, day)
-    return totals
+
+
+def _outdated_days(streamed: DataFrame, marks: Marks) -> dict[int, int]:
+    """The days that have more files than were compacted, with that number. A stream only ever adds files."""
+    folders = (map(int, _DAY_FOLDER.search(path).groups()) for path in streamed.inputFiles())
+    files = Counter(year * 10_000 + month * 100 + day for year, month, day in folders)
+    return {day: count for day, count in files.items() if count > marks.get(_mark(day), 0)}
+
+
+def _mark(day: int) -> str:
+    return f"source files of {day}"
+
+
+def _date_key() -> Column:
+    return F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
+
+
+def _of_day(numbers: dict[int, int]) -> Column:
+    return F.expr(f"map({', '.join(f'{day}, {number}' for day, number in numbers.items())})")[_date_key()]

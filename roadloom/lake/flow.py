@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions import flow
 from roadloom.functions.common import round_quotient
-from roadloom.functions.times import MINUTE_MS, SLOT_MINUTES, WATERMARK_MINUTES, event_time, slot_of, slot_start
+from roadloom.functions.times import SLOT_MINUTES, event_time, slot_of, slot_start
 from roadloom.streaming.runner import WATERMARK
 
 # Window columns and the per-reading values they are taken from.
@@ -75,9 +75,9 @@ def flow_windows(readings: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
-def final_watermark(readings: DataFrame) -> Column:
+def final_watermark(readings: DataFrame, watermark: str = WATERMARK) -> Column:
     """Where a stream's watermark would stand after all stored readings, as a scalar subquery."""
-    return readings.agg(event_time(F.max("ingested_at") - WATERMARK_MINUTES * MINUTE_MS)).scalar()
+    return readings.agg(event_time(F.max("ingested_at")) - F.expr(f"INTERVAL '{watermark}'")).scalar()
 
 
 def closed_windows(readings: DataFrame) -> DataFrame:

@@ -1,77 +1,76 @@
-"""Bronze and Silver jobs over a folder of input tables. Each builds its lake in scratch space."""
+"""Bronze and Silver jobs. Each builds a lake in `work_dir`, where the streaming ones resume when run again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.feeds.messages import FLOW, INCIDENTS, Feed
+from roadloom.lake import silver
 from roadloom.lake.bronze import land_messages
-from roadloom.lake.cities import with_city
+from roadloom.lake.cities import windows_with_city, with_city
 from roadloom.lake.flow import enrich_readings, sliding_windows
 from roadloom.lake.layout import BRONZE, FLOW_WINDOW, SILVER_FLOW, SILVER_INCIDENTS, Lake
-from roadloom.lake.silver import rebuild_silver_flow, rebuild_silver_incidents, start_silver_flow, start_silver_incidents
 from roadloom.schemas import FLOW_READING
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import scratch_folder
+from roadloom.sources.dataset import Dataset, Source, open_source
+from roadloom.sources.storage import job_folder
 from roadloom.streaming.runner import wait_for
 
 
-def bronze_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the flow topic into Bronze and return what landed."""
-    return _ingest(Dataset(spark, data_dir), FLOW)
+def bronze_flow_ingest(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Stream the flow topic into Bronze, quarantine what cannot be decoded, and return what landed."""
+    return _ingest(open_source(spark, source), FLOW, _lake(spark, work_dir))
 
 
-def bronze_incident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the incident topic into Bronze and return what landed."""
-    return _ingest(Dataset(spark, data_dir), INCIDENTS)
+def bronze_incident_ingest(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Stream the incident topic into Bronze, quarantine what cannot be decoded, and return what landed."""
+    return _ingest(open_source(spark, source), INCIDENTS, _lake(spark, work_dir))
 
 
-def enrich_flow_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_flow_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading with its time, position, city, road class, delay and congestion measures."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     enriched = enrich_readings(with_city(data.read("flow_readings"), data.read("monitored_points")))
     leading = [*FLOW_READING.names, "event_time", "lat", "lon", "city"]
     return enriched.select(*leading, *(name for name in enriched.columns if name not in leading))
 
 
-def silver_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_flow_stream(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the readings into Silver and return the quarter hours that the watermark has closed."""
-    data, lake = Dataset(spark, data_dir), _scratch_lake(spark)
-    wait_for(start_silver_flow(data.stream("flow_readings"), data.read("monitored_points"), lake))
+    data, lake = open_source(spark, source), _lake(spark, work_dir)
+    wait_for(silver.start_silver_flow(data.stream("flow_readings"), data.read("monitored_points"), lake))
     return lake.read(SILVER_FLOW)
 
 
-def silver_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incident_stream(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the sightings into Silver and return them enriched."""
-    data, lake = Dataset(spark, data_dir), _scratch_lake(spark)
-    wait_for(start_silver_incidents(data.stream("incident_sightings"), data.read("monitored_boxes"), lake))
+    data, lake = open_source(spark, source), _lake(spark, work_dir)
+    wait_for(silver.start_silver_incidents(data.stream("incident_sightings"), data.read("monitored_boxes"), lake))
     return lake.read(SILVER_INCIDENTS)
 
 
-def silver_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_flow_windows(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Rebuild Silver flow from stored readings: speed, congestion and delay per location and quarter hour."""
-    data, lake = Dataset(spark, data_dir), _scratch_lake(spark)
-    rebuild_silver_flow(data.read("flow_readings"), data.read("monitored_points"), lake)
+    data, lake = open_source(spark, source), _lake(spark, work_dir)
+    silver.rebuild_silver_flow(data.read("flow_readings"), data.read("monitored_points"), lake)
     return lake.read_history(SILVER_FLOW)
 
 
-def silver_incident_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incident_rebuild(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Rebuild Silver incidents from stored sightings."""
-    data, lake = Dataset(spark, data_dir), _scratch_lake(spark)
-    rebuild_silver_incidents(data.read("incident_sightings"), data.read("monitored_boxes"), lake)
+    data, lake = open_source(spark, source), _lake(spark, work_dir)
+    silver.rebuild_silver_incidents(data.read("incident_sightings"), data.read("monitored_boxes"), lake)
     return lake.read_history(SILVER_INCIDENTS)
 
 
-def sliding_flow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_flow_windows(spark: SparkSession, source: Source) -> DataFrame:
     """The Silver flow measures over the last hour, every quarter hour."""
-    data = Dataset(spark, data_dir)
-    windows = with_city(sliding_windows(data.read("flow_readings")), data.read("monitored_points"))
+    data = open_source(spark, source)
+    windows = windows_with_city(sliding_windows(data.read("flow_readings")), data.read("monitored_points"))
     return windows.select(*FLOW_WINDOW.names)
 
 
-def _scratch_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def _lake(spark: SparkSession, work_dir: str | None) -> Lake:
+    return Lake(spark, job_folder(spark, work_dir))
 
 
-def _ingest(data: Dataset, feed: Feed) -> DataFrame:
-    lake = _scratch_lake(data.spark)
+def _ingest(data: Dataset, feed: Feed, lake: Lake) -> DataFrame:
     wait_for(*land_messages(data.stream("topic_messages"), feed, lake))
     return lake.read(BRONZE[feed.name])

@@ -8,30 +8,30 @@ from roadloom.models.detection import detect_incidents
 from roadloom.models.duration import predict_durations
 from roadloom.models.forecast import forecast_ratios
 from roadloom.models.profiles import cluster_profiles
-from roadloom.sources.dataset import Dataset
+from roadloom.sources.dataset import Source, open_source
 
 TRAIN_BEFORE = datetime(2025, 3, 2, tzinfo=UTC)
 
 
-def congestion_forecast(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def congestion_forecast(spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """One-hour-ahead forecasts of each location's speed ratio, beside the actual and the last known one."""
-    return forecast_ratios(Dataset(spark, data_dir).read("flow_readings"), _millis(train_before))
+    return forecast_ratios(open_source(spark, source).read("flow_readings"), _millis(train_before))
 
 
-def incident_duration_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def incident_duration_model(spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Each incident's duration as predicted from its first report, beside the observed one."""
-    return predict_durations(Dataset(spark, data_dir).read("incident_sightings"), _millis(train_before))
+    return predict_durations(open_source(spark, source).read("incident_sightings"), _millis(train_before))
 
 
-def incident_detection_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def incident_detection_model(spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Each window's probability of an incident nearby, judged from flow alone, beside whether one was reported."""
     tables = ("flow_readings", "incident_sightings", "monitored_points")
-    return detect_incidents(*map(Dataset(spark, data_dir).read, tables), _millis(train_before))
+    return detect_incidents(*map(open_source(spark, source).read, tables), _millis(train_before))
 
 
-def location_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Locations in four groups by the shape of their daily congestion."""
-    return cluster_profiles(Dataset(spark, data_dir).read("flow_readings"))
+    return cluster_profiles(open_source(spark, source).read("flow_readings"))
 
 
 def _millis(instant: datetime) -> int:

@@ -3,33 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+from roadloom.sources.sizes import fits_broadcast
 
+SALTS = 16
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    Files are judged by Spark's size estimate. A source that has none, such as a database, is measured.
-    """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    limit = settings.autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
-        return True
-    if table.inputFiles():
-        return False
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, has_busy_keys: bool = True) -> DataFrame:
     """Left-join batch or streaming `rows` to a static `table` that has one row per `key`.
 
     A small table is broadcast. A larger one is copied `SALTS` times and each input partition joins
     one copy, which splits a busy key even in stateful streams, where adaptive skew handling is off.
+    Rows that are already aggregated by key have no busy ones and need no copies.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
+    if not has_busy_keys:
+        return rows.join(table, key, "left")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")

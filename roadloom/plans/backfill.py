@@ -10,14 +10,17 @@ from roadloom.feeds.dead_letters import as_dead_letters
 from roadloom.feeds.messages import FLOW, INCIDENTS, Feed
 from roadloom.feeds.responses import parse_responses, records, rejects
 from roadloom.lake.bronze import with_day_partitions
-from roadloom.lake.cities import with_city
+from roadloom.lake.cities import windows_with_city
 from roadloom.lake.flow import flow_windows
 from roadloom.lake.incidents import enrich_sightings
 from roadloom.lake.layout import BRONZE, DEAD_LETTERS, SILVER, Lake
 from roadloom.session import run_together
-from roadloom.sources.storage import persisted
+from roadloom.sources.storage import computed_once
 from roadloom.sources.versioned import Load
 from roadloom.warehouse.facts import FactLoader
+from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
+
+_FACTS = {FLOW.name: FACT_FLOW, INCIDENTS.name: FACT_INCIDENTS}
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Backfill:
         )
 
     def _flow_silver(self, readings: DataFrame) -> DataFrame:
-        return with_city(flow_windows(readings), self.points)
+        return windows_with_city(flow_windows(readings), self.points)
 
     def _incident_silver(self, sightings: DataFrame) -> DataFrame:
         return enrich_sightings(sightings, self.boxes)
@@ -52,11 +55,13 @@ class Backfill:
         load_facts: Callable[[DataFrame, Load], None],
         load: Load,
     ) -> None:
-        history = self.lake.history
-        with persisted(parse_responses(responses, feed)) as parsed:
+        # The facts are written last.
+        if self.loader.warehouse.has_load(_FACTS[feed.name], load):
+            return
+        with computed_once(parse_responses(responses, feed), "records") as parsed:
             accepted = records(parsed).withColumn("broker_time", F.timestamp_millis("ingested_at"))
-            history(BRONZE[feed.name]).append(with_day_partitions(accepted), load)
-            history(DEAD_LETTERS[feed.name]).append(as_dead_letters(rejects(parsed)), load)
-            with persisted(to_silver(accepted)) as silver:
-                history(SILVER[feed.name]).append(silver, load)
+            self.lake.append_history(BRONZE[feed.name], with_day_partitions(accepted), load)
+            self.lake.append_history(DEAD_LETTERS[feed.name], as_dead_letters(rejects(parsed)), load)
+            with computed_once(to_silver(accepted), "silver") as silver:
+                self.lake.append_history(SILVER[feed.name], silver, load)
                 load_facts(silver, load)

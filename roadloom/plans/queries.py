@@ -1,4 +1,4 @@
-"""End-to-end jobs over a folder of input tables. Each returns control totals of what it stored."""
+"""End-to-end jobs. Each stores its layers in `work_dir` and returns control totals of them."""
 
 from contextlib import nullcontext
 
@@ -12,8 +12,8 @@ from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
 from roadloom.session import run_together
 from roadloom.sources.brokers import FolderBroker
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import materialize, scratch_folder
+from roadloom.sources.dataset import Dataset, Source, open_source
+from roadloom.sources.storage import job_folder, materialize
 from roadloom.sources.versioned import Load
 from roadloom.warehouse.bootstrap import load_dimensions
 from roadloom.warehouse.database import DatabaseWarehouse
@@ -23,9 +23,9 @@ from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse, Warehouse
 
 
-def scratch_settings(data: Dataset) -> dict:
-    """Settings for a `MedallionJob` or a `Backfill` whose lake and warehouse lie in scratch space."""
-    root = scratch_folder(data.spark, "lakehouse")
+def job_settings(data: Dataset, work_dir: str | None = None) -> dict:
+    """Settings for a `MedallionJob` or a `Backfill` whose lake and warehouse lie in one folder."""
+    root = job_folder(data.spark, work_dir)
     warehouse = ParquetWarehouse(data.spark, f"{root}/gold")
     return {
         "lake": Lake(data.spark, root),
@@ -35,19 +35,19 @@ def scratch_settings(data: Dataset) -> dict:
     }
 
 
-def medallion_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_stream_job(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the stored topics through Bronze, Silver and Gold, and total each of the six outputs by day."""
-    data = Dataset(spark, data_dir)
-    job = MedallionJob(**scratch_settings(data))
+    data = open_source(spark, source)
+    job = MedallionJob(**job_settings(data, work_dir))
     job.run(FolderBroker(spark, data.path("topic_messages")))
     return job.control_totals()
 
 
-def response_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_backfill_to_gold(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Backfill lake and warehouse from the archived responses, and total the facts by day and location."""
-    data = Dataset(spark, data_dir)
-    job = Backfill(**scratch_settings(data))
-    job.run(data.read("flow_responses"), data.read("incident_responses"), archive=data_dir)
+    data = open_source(spark, source)
+    job = Backfill(**job_settings(data, work_dir))
+    job.run(data.read("flow_responses"), data.read("incident_responses"), archive=data.folder)
     return (
         _stored_facts(job.loader.warehouse)
         .groupBy("fact_table", "date_key", "location_sk")
@@ -59,18 +59,18 @@ def response_backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_database_load(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Load dimensions and facts into a relational database, and total the facts read back from it by day.
 
     The database is the one in the session's settings; without any, a throwaway one in this process.
     """
-    data, configured = Dataset(spark, data_dir), DatabaseWarehouse.from_settings(spark)
+    data, configured = open_source(spark, source), DatabaseWarehouse.from_settings(spark)
     network = Network.from_dataset(data)
     windows = closed_windows(data.read("flow_readings"))
     sightings = enrich_sightings(data.read("incident_sightings"), network.monitored_boxes)
     with nullcontext(configured) if configured else DatabaseWarehouse.in_process(spark) as warehouse:
         load_dimensions(warehouse, network)
-        loader, load = FactLoader(warehouse, scratch_folder(spark, "quarantine")), Load(f"tables {data_dir}")
+        loader, load = FactLoader(warehouse, f"{job_folder(spark, work_dir)}/quarantine"), Load(f"tables {data.folder}")
         run_together(spark, lambda: loader.load_flow(windows, load), lambda: loader.load_incidents(sightings, load))
         totals = (
             _stored_facts(warehouse)

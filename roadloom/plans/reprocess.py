@@ -1,36 +1,33 @@
 """Recompute Silver and Gold from Bronze, to take in late readings and corrected dimensions."""
 
-import time
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadloom.lake.flow import flow_windows
+from roadloom.functions.times import slot_of, slot_start
+from roadloom.lake.compaction import read_compacted
+from roadloom.lake.dataset import Days, bronze_records
+from roadloom.lake.flow import final_watermark, flow_windows
 from roadloom.lake.incidents import enrich_sightings
-from roadloom.lake.layout import BRONZE_FLOW, BRONZE_INCIDENTS, DAY_PARTITIONS, Lake, LakeTable
+from roadloom.lake.layout import BRONZE_FLOW, BRONZE_INCIDENTS, Lake
 from roadloom.lake.silver import rebuild_silver_flow, rebuild_silver_incidents
-from roadloom.sources.versioned import Load
-from roadloom.warehouse.facts import FactLoader
+from roadloom.streaming.runner import WATERMARK
+from roadloom.warehouse.facts import FactLoader, new_restatement
 
 
 def rebuild_silver(lake: Lake, points: DataFrame, boxes: DataFrame) -> None:
     """Replace Silver's history with what follows from all of Bronze."""
-    rebuild_silver_flow(_all_bronze(lake, BRONZE_FLOW), points, lake)
-    rebuild_silver_incidents(_all_bronze(lake, BRONZE_INCIDENTS), boxes, lake)
+    rebuild_silver_flow(bronze_records(lake, BRONZE_FLOW), points, lake)
+    rebuild_silver_incidents(bronze_records(lake, BRONZE_INCIDENTS), boxes, lake)
 
 
-def restate_gold(lake: Lake, boxes: DataFrame, loader: FactLoader, first_day: date, last_day: date) -> None:
-    """Replace the facts of some past days, reading only those days of Bronze.
+def restate_gold(lake: Lake, boxes: DataFrame, loader: FactLoader, days: Days, watermark: str = WATERMARK) -> None:
+    """Replace the facts of some days with what follows from those days of Bronze.
 
-    A fact table takes one writer, so run this between two runs of the streaming job.
+    A fact table takes one writer, so run this between two runs of the streaming job. Windows that
+    the job's `watermark` has not closed yet are left to it, or they would be loaded twice.
     """
-    in_range = F.make_date(*DAY_PARTITIONS).between(first_day, last_day)
-    readings, sightings = (_all_bronze(lake, table).where(in_range) for table in (BRONZE_FLOW, BRONZE_INCIDENTS))
-    load = Load("restatement", time.time_ns())
+    streamed = read_compacted(lake, BRONZE_FLOW)
+    is_closed = slot_start(slot_of() + 1) <= final_watermark(Days(days.first).select(streamed), watermark)
+    readings = days.select(streamed.where(is_closed).unionByName(lake.read_history(BRONZE_FLOW)))
+    sightings, load = bronze_records(lake, BRONZE_INCIDENTS, days), new_restatement()
     loader.load_flow(flow_windows(readings), load, restate=True)
     loader.load_incidents(enrich_sightings(sightings, boxes), load, restate=True)
-
-
-def _all_bronze(lake: Lake, table: LakeTable) -> DataFrame:
-    return lake.read(table).unionByName(lake.read_history(table))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadloom.functions.times import date_at, date_key, event_time, utc_date
 from roadloom.lake.flow import flow_windows
 from roadloom.warehouse.calendar import Calendar
-from roadloom.warehouse.constraints import duplicate_keys, has_whole_key, orphaned_keys, with_broken_rules
+from roadloom.warehouse.constraints import duplicate_keys, has_whole_key, is_sound, orphaned_keys, with_broken_rules
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS, Table
 
 # A check's name, and the rows and key it applies to.
@@ -37,6 +37,15 @@ def checked_sightings(sightings: DataFrame, calendar: Calendar = Calendar()) ->
     return _check(candidates, FACT_INCIDENTS, calendar)
 
 
+def split_candidates(
+    readings: DataFrame, sightings: DataFrame, calendar: Calendar = Calendar()
+) -> tuple[DataFrame, DataFrame]:
+    """The would-be facts of both tables that the warehouse takes, and those it refuses. Each is in exactly one."""
+    windows, incidents = checked_windows(readings, calendar), checked_sightings(sightings, calendar)
+    candidates = windows.unionByName(incidents, allowMissingColumns=True)
+    return candidates.where(is_sound()), candidates.where(~is_sound())
+
+
 def _check(candidates: DataFrame, table: Table, calendar: Calendar) -> DataFrame:
     day = date_at("window_start_utc")
     keyed = candidates.withColumn("date_key", F.when(calendar.covers(day), date_key(day)))

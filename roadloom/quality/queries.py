@@ -1,27 +1,25 @@
-"""Quality checks over a folder of input tables."""
+"""Quality checks. Those that keep the offending rows write them to `work_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.quality import flow, keys, locations
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import materialize
-from roadloom.warehouse.constraints import is_sound
+from roadloom.sources.dataset import Source, open_source
+from roadloom.sources.storage import job_folder
+from roadloom.sources.versioned import save_table
 
 
-def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_constraints(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Quarantine and list the would-be facts that the warehouse refuses, with every rule they break."""
-    data = Dataset(spark, data_dir)
-    candidates = keys.checked_windows(data.read("flow_readings")).unionByName(
-        keys.checked_sightings(data.read("incident_sightings")), allowMissingColumns=True
-    )
-    rejected = materialize(candidates.where(~is_sound()), "quarantine")
-    return rejected.select("fact_table", "source_name", "window_start_utc", "broken_rules")
+    data = open_source(spark, source)
+    _, rejected = keys.split_candidates(data.read("flow_readings"), data.read("incident_sightings"))
+    quarantined = save_table(rejected, f"{job_folder(spark, work_dir)}/quarantine/candidate_facts")
+    return quarantined.select("fact_table", "source_name", "window_start_utc", "broken_rules")
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Store the keys that should identify a row but repeat, and summarize them per check."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     versions = data.read("location_versions")
     checks = {
         "reading": (data.read("flow_readings"), ["location_name", "ingested_at"]),
@@ -29,37 +27,38 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "location_version": (versions, ["location_key", "version_number"]),
         "current_location": (versions.where("is_current"), ["location_key"]),
     }
-    return keys.key_summary(checks, materialize(keys.key_conflicts(checks), "conflicts"))
+    conflicts = save_table(keys.key_conflicts(checks), f"{job_folder(spark, work_dir)}/key_conflicts")
+    return keys.key_summary(checks, conflicts)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The days, locations and categories in the feeds that the dimensions lack."""
     tables = ("flow_readings", "incident_sightings", "location_versions", "incident_categories")
-    return keys.missing_links(*map(Dataset(spark, data_dir).read, tables))
+    return keys.missing_links(*map(open_source(spark, source).read, tables))
 
 
-def location_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_history_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Broken version histories in the location dimension."""
-    return locations.history_faults(Dataset(spark, data_dir).read("location_versions"))
+    return locations.history_faults(open_source(spark, source).read("location_versions"))
 
 
-def location_config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_config_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Where the poller's points, the location dimension and the readings disagree."""
     tables = ("monitored_points", "location_versions", "flow_readings")
-    return locations.configuration_drift(*map(Dataset(spark, data_dir).read, tables))
+    return locations.configuration_drift(*map(open_source(spark, source).read, tables))
 
 
-def flow_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The state of each location's feed, day by day."""
-    return flow.feed_profile(Dataset(spark, data_dir).read("flow_readings"))
+    return flow.feed_profile(open_source(spark, source).read("flow_readings"))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading accounted for from Bronze through Silver to Gold, day by day."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return flow.reconcile_layers(data.read("flow_readings"), data.read("location_versions"))
 
 
-def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many readings the watermark loses, and how many a longer one would."""
-    return flow.watermark_losses(Dataset(spark, data_dir).read("flow_readings"))
+    return flow.watermark_losses(open_source(spark, source).read("flow_readings"))

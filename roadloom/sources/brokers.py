@@ -10,10 +10,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadloom.functions.common import position_in_partition
 from roadloom.schemas import TOPIC_MESSAGE
 from roadloom.sources.storage import read_parquet, stream_parquet
+from roadloom.streaming.runner import Progress, append_to_parquet
 
 _APPEND_TIME = 1
 
@@ -125,13 +127,19 @@ class FolderBroker:
     def mirror(self, messages: DataFrame) -> None:
         """Store messages that were read elsewhere, with their offsets and times as they are."""
         writer = messages.select(*TOPIC_MESSAGE.names).write.mode("append").partitionBy("topic")
-        if self.max_rows_per_batch:
-            writer = writer.option("maxRecordsPerFile", self.max_rows_per_batch // self._max_files())
         with _FOLDER_WRITE:
-            writer.parquet(self.path)
+            writer.options(**self._file_size()).parquet(self.path)
+
+    def start_mirroring(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
+        """`mirror` a stream, each message exactly once. The folder then belongs to that stream alone."""
+        rows = messages.select(*TOPIC_MESSAGE.names)
+        return append_to_parquet(rows, self.path, progress, ["topic"], **self._file_size())
+
+    def _file_size(self) -> dict[str, int]:
+        return {"maxRecordsPerFile": self.max_rows_per_batch // self._max_files()} if self.max_rows_per_batch else {}
 
-    def _max_files(self) -> int | None:
-        return min(self.files_per_batch, self.max_rows_per_batch) if self.max_rows_per_batch else None
+    def _max_files(self) -> int:
+        return min(self.files_per_batch, self.max_rows_per_batch)
 
 
 def _of_topics(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:

@@ -26,3 +26,12 @@ class Dataset:
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its present and future files."""
         return stream_parquet(self.spark, self.path(table), INPUT_TABLES[table])
+
+
+# What a named query runs on: the path of a folder of input tables, or any `Dataset`.
+Source = str | Dataset
+
+
+def open_source(spark: SparkSession, source: Source) -> Dataset:
+    """The input tables that a query was given."""
+    return source if isinstance(source, Dataset) else Dataset(spark, source)

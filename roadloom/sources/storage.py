@@ -4,11 +4,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadloom.sources.sizes import is_bulk
+
 
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
@@ -84,6 +86,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _shared_folder(spark)).temporary_subfolder(label)
 
 
+def job_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """Where a job keeps its outputs and its progress: `work_dir`, or scratch space if there is none."""
+    return str(work_dir).rstrip("/") if work_dir else scratch_folder(spark, "job")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -112,6 +119,13 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed_once(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Share rows between a few actions: through the cache, or through storage if they are too many for that."""
+    with nullcontext(materialize(rows, label)) if is_bulk(rows) else persisted(rows) as shared:
+        yield shared
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -3,12 +3,13 @@
 Overwriting Parquet in place loses rows if the job dies half-way, and appending twice repeats them.
 So Spark writes every change to a new subfolder, and a small commit file then names the folders
 that make up the table. Nothing is ever deleted; `unused_folders` tells what retention may clear.
-A table takes one writer at a time.
+A table takes one writer at a time: of two changes that overlap, the later one to finish fails.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from roadloom.sources.storage import Folder, no_rows
 
+# Named numbers that are saved in the same step as a change, such as the last surrogate key given out.
+Marks = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -28,23 +32,25 @@ class Load:
         return f"{self.writer}#{self.number}"
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Commit:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     last_loads: dict[str, int] = field(default_factory=dict)
-    last_key: int = 0
+    marks: dict[str, int] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, -1) >= load.number
 
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+    def folders_outside(self, partitions: set[str | None]) -> list[str]:
+        return [name for name in self.folders if _partition_of(name) not in partitions]
 
 
 class VersionedTable:
-    """A table at `path`, laid out as `write_id=…/<partition folders>/*.parquet` beside `_commits/`."""
+    """A table at `path`, laid out as `write_id=…/<partition folders>/*.parquet` beside `_commits/`.
+
+    A partition is named as its folder is, for example `date_key=20250303`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -60,51 +66,61 @@ class VersionedTable:
     def create(self) -> None:
         """Commit the empty table unless the table exists."""
         if not self.exists():
-            self._commit([], lambda partition: False, None)
+            self._commit(_Commit(), [])
 
     def has_load(self, load: Load) -> bool:
         """Whether this load has been committed."""
         return self._latest().holds(load)
 
-    def last_key(self) -> int:
-        """The greatest surrogate key that a load has reported; 0 at first."""
-        return self._latest().last_key
+    def marks(self) -> Marks:
+        """The latest value of every mark."""
+        return self._latest().marks
 
-    def read(self) -> DataFrame:
-        """The committed rows. Later commits do not affect the returned DataFrame."""
-        return self._read_folders(self._latest().folders)
+    def read(self, partition: str | None = None) -> DataFrame:
+        """The committed rows, or those of one partition. Later commits do not affect the returned DataFrame."""
+        return self._read_folders([name for name in self._latest().folders if partition in (None, _partition_of(name))])
 
     def append(
-        self, rows: DataFrame, load: Load | None = None, *, last_key: int = 0, dropping: str | None = None
+        self, rows: DataFrame, load: Load | None = None, *, marks: Marks | None = None, dropping: str | None = None
     ) -> None:
-        """Add rows, and in the same step drop the stored partition `dropping`, given as `column=value`."""
-        if not self._latest().holds(load):
-            self._commit(self._write(rows), lambda partition: partition == dropping, load, last_key)
+        """Add rows, and in the same step drop what the partition `dropping` held before."""
+        before = self._latest()
+        if not before.holds(load):
+            self._commit(before, before.folders_outside({dropping}) + self._write(rows), load, marks)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        if not self._latest().holds(load):
-            self._commit(self._write(rows), lambda partition: True, load)
+        before = self._latest()
+        self._commit(before, self._write(rows))
 
     def replace_partitions(
         self,
         rows: DataFrame,
         load: Load | None = None,
         *,
-        last_key: int = 0,
+        marks: Marks | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace just the partitions that `rows` has rows for.
 
         `verify` sees the new files before they count, and can refuse them by raising.
         """
-        if self._latest().holds(load):
+        before = self._latest()
+        if before.holds(load):
             return
         written = self._write(rows)
         if verify:
             verify(self._read_folders(written))
-        touched = set(map(_partition_of, written))
-        self._commit(written, touched.__contains__, load, last_key)
+        self._commit(before, before.folders_outside(set(map(_partition_of, written))) + written, load, marks)
+
+    def compact(self) -> None:
+        """Rewrite each partition that several appends have added to as one folder of large files."""
+        before = self._latest()
+        scattered = {partition for partition, count in Counter(map(_partition_of, before.folders)).items() if count > 1}
+        if scattered:
+            rows = self._read_folders([name for name in before.folders if _partition_of(name) in scattered])
+            written = self._write(rows.hint("rebalance", *self.partition_by))
+            self._commit(before, before.folders_outside(scattered) + written)
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders. They can go once no running job reads or writes them."""
@@ -135,12 +151,20 @@ class VersionedTable:
                 step //= 2
         return _Commit(**json.loads(self._commits.read_text(f"{version}.json"))) if version else _Commit()
 
-    def _commit(self, added: list[str], is_dropped: Callable[[str], bool], load: Load | None, last_key: int = 0):
-        before = self._latest()
-        after = _Commit(
-            version=before.version + 1,
-            folders=[name for name in before.folders if not is_dropped(_partition_of(name))] + added,
-            last_loads=before.last_loads | ({load.writer: load.number} if load else {}),
-            last_key=max(before.last_key, last_key),
-        )
+    def _commit(
+        self, before: _Commit, folders: list[str], load: Load | None = None, marks: Marks | None = None
+    ) -> None:
+        last_loads = before.last_loads | ({load.writer: load.number} if load else {})
+        after = _Commit(before.version + 1, folders, last_loads, before.marks | dict(marks or {}))
         self._commits.write_new_text(f"{after.version}.json", json.dumps(asdict(after)))
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make rows the whole content of the table at `path`, and read them back from there."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
+    table.replace(rows)
+    return table.read()
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

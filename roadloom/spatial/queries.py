@@ -3,83 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.lake.flow import flow_windows
-from roadloom.sources.dataset import Dataset
+from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.spatial import clusters, followers, impact, matching
 
 
-def incidents_in_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_in_boxes(spark: SparkSession, source: Source) -> DataFrame:
     """Each incident with every monitored box that holds it."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return matching.containing_boxes(data.read("incident_sightings"), data.read("monitored_boxes"))
 
 
-def incidents_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidents_within_radius(spark: SparkSession, source: Source) -> DataFrame:
     """Each incident with every current location within a kilometre."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return matching.locations_within(data.read("incident_sightings"), data.read("location_versions"))
 
 
-def nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_location(spark: SparkSession, source: Source) -> DataFrame:
     """Each incident with its nearest current location within two kilometres, if any."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return matching.nearest_locations(data.read("incident_sightings"), data.read("location_versions"))
 
 
-def daily_location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_location_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents and their delay per day at the nearest current location."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return matching.daily_incidents_by_location(data.read("incident_sightings"), data.read("location_versions"))
 
 
-def monitoring_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_blind_spots(spark: SparkSession, source: Source) -> DataFrame:
     """The map cells whose incidents happen out of sight of every monitored point."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return matching.blind_spots(data.read("incident_sightings"), data.read("monitored_points"))
 
 
-def secondary_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def secondary_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """The incidents that follow each accident within 500 metres and an hour."""
-    return followers.knock_on_incidents(Dataset(spark, data_dir).read("incident_sightings"))
+    return followers.knock_on_incidents(open_source(spark, source).read("incident_sightings"))
 
 
-def incident_flow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_flow_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic at nearby points before, during and after each incident."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return impact.flow_around_incidents(data.read("incident_sightings"), _windows(data), data.read("monitored_points"))
 
 
-def unexplained_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexplained_congestion(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each point's congestion that no reported incident explains."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return impact.explain_congestion(_windows(data), data.read("incident_sightings"), data.read("monitored_points"))
 
 
-def closure_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_cross_check(spark: SparkSession, source: Source) -> DataFrame:
     """How well the flow feed's closure flag and the reported road closures agree at each point."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return impact.compare_closures(_windows(data), data.read("incident_sightings"), data.read("monitored_points"))
 
 
-def congestion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_propagation(spark: SparkSession, source: Source) -> DataFrame:
     """How congestion at each point is echoed at its neighbours, up to an hour later."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return impact.lagged_correlations(_windows(data), data.read("monitored_points"))
 
 
-def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_hotspot_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Black spots of any shape, made of neighbouring incident-dense map cells."""
-    return clusters.hotspots(Dataset(spark, data_dir).read("incident_sightings"))
+    return clusters.hotspots(open_source(spark, source).read("incident_sightings"))
 
 
-def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Whole jams, traced over neighbouring points and successive quarter hours."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     return clusters.jams(_windows(data), data.read("monitored_points"))
 
 
-def incident_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents followed across polls even when their midpoint moves."""
-    return clusters.incident_tracks(Dataset(spark, data_dir).read("incident_sightings"))
+    return clusters.incident_tracks(open_source(spark, source).read("incident_sightings"))
 
 
 def _windows(data: Dataset) -> DataFrame:

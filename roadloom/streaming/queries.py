@@ -1,12 +1,16 @@
-"""Streaming jobs over a folder of input tables. Each takes in all there is, stops, and returns what it stored."""
+"""Streaming monitors. Each keeps its rows, state and progress in its own part of `work_dir`.
+
+Without an `interval` a monitor takes in what is new since its last run, stops, and returns all that it
+has stored. With one, such as `15 minutes`, it runs a batch that often until it is stopped.
+"""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.sources.brokers import FolderBroker
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import scratch_folder
+from roadloom.sources.dataset import Source, open_source
+from roadloom.sources.storage import job_folder
 from roadloom.streaming import windows
 from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.intake import Landing
@@ -17,68 +21,100 @@ from roadloom.streaming.status import LiveStatus
 MIN_BATCH_ROWS = 1000
 BACKLOG_SHARE_PER_BATCH = 0.25
 
+# Keeps the files of a very large batch small enough to be shared out evenly.
+_MAX_FILE_ROWS = 500_000
+
 
-def stream_sliding_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_city_windows(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """A rolling one-hour congestion figure per city, every quarter hour."""
-    data = Dataset(spark, data_dir)
-    return _append_all(windows.rolling_city_congestion(data.stream("flow_readings"), data.read("monitored_points")))
+    data = open_source(spark, source)
+    figures = windows.rolling_city_congestion(data.stream("flow_readings"), data.read("monitored_points"))
+    return _append(figures, f"{job_folder(spark, work_dir)}/city_windows", interval)
 
 
-def stream_dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_incidents(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The incident stream without repeats and overlapping boxes' copies."""
-    return _append_all(windows.first_sightings(Dataset(spark, data_dir).stream("incident_sightings")))
+    firsts = windows.first_sightings(open_source(spark, source).stream("incident_sightings"))
+    return _append(firsts, f"{job_folder(spark, work_dir)}/first_sightings", interval)
 
 
-def stream_incident_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_sessions(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """A summary of each incident that has dropped out of the feed."""
-    return _append_all(windows.incident_sessions(Dataset(spark, data_dir).stream("incident_sightings")))
+    sessions = windows.incident_sessions(open_source(spark, source).stream("incident_sightings"))
+    return _append(sessions, f"{job_folder(spark, work_dir)}/incident_sessions", interval)
 
 
-def stream_flow_incident_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flow_incident_join(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Slow readings paired with incidents reported nearby at about the same time."""
-    readings, sightings = map(Dataset(spark, data_dir).stream, ("flow_readings", "incident_sightings"))
-    return _append_all(windows.slow_readings_near_incidents(readings, sightings))
+    data = open_source(spark, source)
+    pairs = windows.slow_readings_near_incidents(data.stream("flow_readings"), data.stream("incident_sightings"))
+    return _append(pairs, f"{job_folder(spark, work_dir)}/slow_near_incidents", interval)
 
 
-def stream_live_location_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every location's latest reading."""
-    return _track_readings(Dataset(spark, data_dir), LiveStatus)
+def stream_live_location_status(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Every location's latest reading, which one that arrives late cannot set back."""
+    readings = open_source(spark, source).stream("flow_readings")
+    return _track(LiveStatus, readings, f"{job_folder(spark, work_dir)}/location_status", interval)
 
 
-def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_congestion_alerts(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Alerts for locations that stayed heavily congested, and when each cleared."""
-    return _track_readings(Dataset(spark, data_dir), CongestionAlerts)
+    readings = open_source(spark, source).stream("flow_readings")
+    return _track(CongestionAlerts, readings, f"{job_folder(spark, work_dir)}/alerts", interval)
 
 
-def stream_silent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_locations(
+    spark: SparkSession, source: Source, work_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Spells of more than 45 minutes in which a location sent nothing."""
-    return _track_readings(Dataset(spark, data_dir), Silences)
+    readings = open_source(spark, source).stream("flow_readings")
+    return _track(Silences, readings, f"{job_folder(spark, work_dir)}/silences", interval)
 
 
-def stream_rate_limited(spark: SparkSession, data_dir: str, max_rows_per_batch: int | None = None) -> DataFrame:
+def stream_rate_limited(
+    spark: SparkSession,
+    source: Source,
+    max_rows_per_batch: int | None = None,
+    work_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Work off the stored messages in bounded batches, by default of a quarter of them, and report what landed.
 
-    A file stream cannot take part of a file, so the backlog is first cut into files that fit the bound.
+    A file stream cannot take part of a file, so a first stream cuts the backlog into files that fit the bound.
     """
-    backlog, folder = Dataset(spark, data_dir).read("topic_messages"), scratch_folder(spark, "backlog")
+    data, folder = open_source(spark, source), f"{job_folder(spark, work_dir)}/backlog"
+    backlog = data.read("topic_messages")
     cap = max_rows_per_batch or max(MIN_BATCH_ROWS, math.ceil(backlog.count() * BACKLOG_SHARE_PER_BATCH))
-    files_per_batch = max(FolderBroker.files_per_batch, backlog.rdd.getNumPartitions())
+    files_per_batch = max(FolderBroker.files_per_batch, math.ceil(cap / _MAX_FILE_ROWS))
     broker = FolderBroker(spark, f"{folder}/topics", cap, files_per_batch)
-    broker.mirror(backlog)
+    cutting = broker.start_mirroring(data.stream("topic_messages"), Progress(f"{folder}/cutting", interval))
+    if not interval:
+        wait_for(cutting)
     landing = Landing(spark, f"{folder}/landing")
-    wait_for(landing.start(broker.subscribe(), Progress(f"{folder}/checkpoint")))
+    wait_for(cutting, landing.start(broker.subscribe(), Progress(f"{folder}/checkpoint", interval)))
     return landing.summary()
 
 
-def _append_all(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    folder = scratch_folder(spark, "stream")
-    wait_for(append_to_parquet(stream, f"{folder}/rows", Progress(f"{folder}/checkpoint")))
-    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
+def _append(stream: DataFrame, folder: str, interval: str | None) -> DataFrame:
+    wait_for(append_to_parquet(stream, f"{folder}/rows", Progress(f"{folder}/checkpoint", interval)))
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
-def _track_readings(data: Dataset, kind: type[LiveStatus | CongestionAlerts | Silences]) -> DataFrame:
-    folder = scratch_folder(data.spark, "stream")
-    tracker = kind(data.spark, f"{folder}/rows")
-    wait_for(tracker.start(data.stream("flow_readings"), Progress(f"{folder}/checkpoint")))
+def _track(
+    kind: type[LiveStatus | CongestionAlerts | Silences], stream: DataFrame, folder: str, interval: str | None
+) -> DataFrame:
+    tracker = kind(stream.sparkSession, f"{folder}/rows")
+    wait_for(tracker.start(stream, Progress(f"{folder}/checkpoint", interval)))
     return tracker.report()

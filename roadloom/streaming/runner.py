@@ -44,9 +44,11 @@ class Progress:
     interval: str | None = None
 
 
-def append_to_parquet(rows: DataFrame, path: str, progress: Progress, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_to_parquet(
+    rows: DataFrame, path: str, progress: Progress, partition_by: Sequence[str] = (), **options: int
+) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once across restarts."""
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").options(path=path, **options).partitionBy(*partition_by)
     return _start(rows.sparkSession, writer, progress)
 
 

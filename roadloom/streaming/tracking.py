@@ -8,7 +8,6 @@ that may still change are carried over to the next batch in the result table its
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +15,8 @@ from roadloom.schemas import schema_of
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.streaming.runner import Progress, for_each_batch
 
+_PENDING = "is_settled=false"
+
 
 class Tracker(ABC):
     """A table of settled rows, which only grow, and pending rows, which each batch replaces.
@@ -40,8 +41,8 @@ class Tracker(ABC):
 
     def advance(self, batch: DataFrame, load: Load) -> None:
         """Take in one batch."""
-        pending = self._table.read().where(~F.col("is_settled")).drop("is_settled")
-        self._table.append(self.step(batch, pending), load, dropping="is_settled=false")
+        pending = self._table.read(_PENDING).drop("is_settled")
+        self._table.append(self.step(batch, pending), load, dropping=_PENDING)
 
     def rows(self) -> DataFrame:
         """Settled and pending rows together."""

@@ -49,12 +49,18 @@ def rolling_city_congestion(
 
 
 def first_sightings(sightings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """The first sighting to arrive of each incident in each quarter hour, passed on at once."""
-    kept = ["ingested_at", "bbox_name", "magnitude", "delay_seconds"]
+    """The first sighting to arrive of each incident in each quarter hour, passed on at once.
+
+    Streaming deduplication combines nothing before its shuffle. So each input partition's copies are
+    dropped apart first, and a flood of copies reaches its final task as one row per partition.
+    """
+    key, kept = [*IDENTITY, "window"], ["ingested_at", "bbox_name", "magnitude", "delay_seconds"]
     return (
         _watermarked(_with_comparable_position(sightings), watermark)
         .select(*IDENTITY, F.window("event_time", f"{SLOT_MINUTES} minutes"), *kept)
-        .dropDuplicates([*IDENTITY, "window"])
+        .withColumn("input_partition", F.spark_partition_id())
+        .dropDuplicates([*key, "input_partition"])
+        .dropDuplicates(key)
         .selectExpr(*IDENTITY, "window.start AS slot_start", *kept)
     )
 

@@ -1,4 +1,4 @@
-"""Dimension and fact jobs over a folder of input tables. Each builds its warehouse in scratch space."""
+"""Dimension and fact jobs. Each builds a Parquet warehouse in `work_dir`, and can be run there again."""
 
 from functools import reduce
 
@@ -9,15 +9,15 @@ from roadloom.functions.geo import point_geometry
 from roadloom.lake.flow import closed_windows, finalized_windows, flow_windows
 from roadloom.lake.incidents import enrich_sightings
 from roadloom.session import run_together
-from roadloom.sources.dataset import Dataset
-from roadloom.sources.storage import materialize, scratch_folder
-from roadloom.sources.versioned import Load
+from roadloom.sources.dataset import Dataset, Source, open_source
+from roadloom.sources.storage import job_folder, materialize
+from roadloom.sources.versioned import save_table
 from roadloom.streaming.runner import Progress, for_each_batch, wait_for
-from roadloom.warehouse.bootstrap import bootstrap
+from roadloom.warehouse.bootstrap import bootstrap, insert_missing
 from roadloom.warehouse.calendar import build_dim_date
 from roadloom.warehouse.categories import placeholder_categories
 from roadloom.warehouse.constraints import conform
-from roadloom.warehouse.facts import FactLoader, dimensions_in
+from roadloom.warehouse.facts import FactLoader, dimensions_in, new_restatement
 from roadloom.warehouse.locations import (
     CATCHMENT_M,
     VERSION_COLUMNS,
@@ -49,9 +49,9 @@ _LANDMARKS = {
 }
 
 
-def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_bootstrap(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Set a warehouse up twice and report each table's size and what the second run added."""
-    warehouse, network = _scratch_warehouse(spark), Network.from_dataset(Dataset(spark, data_dir))
+    warehouse, network = _warehouse(spark, work_dir), Network.from_dataset(open_source(spark, source))
     contents = []
     for is_rerun in (False, True):
         bootstrap(warehouse, network)
@@ -71,40 +71,40 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(counts, "table_name", "left").fillna(0)
 
 
-def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_build(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar dimension with the listed public holidays marked."""
-    return build_dim_date(Dataset(spark, data_dir).read("calendar_periods"))
+    return build_dim_date(open_source(spark, source).read("calendar_periods"))
 
 
-def calendar_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_overlay(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Update a stored calendar with the announced holidays, Ramadan and school terms."""
-    warehouse, periods = _scratch_warehouse(spark), Dataset(spark, data_dir).read("calendar_periods")
-    warehouse.insert(DIM_DATE, build_dim_date(periods))
+    warehouse, periods = _warehouse(spark, work_dir), open_source(spark, source).read("calendar_periods")
+    insert_missing(warehouse, DIM_DATE, build_dim_date(periods))
     update_calendar(warehouse, periods)
     return warehouse.read(DIM_DATE).select(
         "date_key", "full_date", "is_weekend", "is_public_holiday", "is_ramadan", "is_school_term", "day_type"
     )
 
 
-def dim_location_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location_seed(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """The location dimension after adding the monitored points that it lacks; `is_new` marks them."""
-    data, warehouse = Dataset(spark, data_dir), _scratch_warehouse(spark)
+    data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
     versions = data.read("location_versions")
     added, rejected = seed_locations(versions, data.read("monitored_points"))
     run_together(
         spark,
-        lambda: warehouse.insert(DIM_LOCATION, conform(versions, DIM_LOCATION).unionByName(added)),
-        lambda: rejected.write.parquet(f"{warehouse.root}/quarantine/monitored_points"),
+        lambda: warehouse.replace(DIM_LOCATION, conform(versions, DIM_LOCATION).unionByName(added)),
+        lambda: save_table(rejected, f"{warehouse.root}/quarantine/monitored_points"),
     )
     return _mark_new(warehouse.read(DIM_LOCATION).select(*VERSION_COLUMNS), versions, DIM_LOCATION)
 
 
-def dim_category_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_category_extend(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """The category dimension after adding a placeholder for each unknown category, with its sightings."""
-    data, warehouse = Dataset(spark, data_dir), _scratch_warehouse(spark)
+    data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
     categories = data.read("incident_categories")
     reported = materialize(data.read("incident_sightings").groupBy("category").count(), "categories")
-    warehouse.insert(DIM_CATEGORY, categories.unionByName(placeholder_categories(categories, reported)))
+    warehouse.replace(DIM_CATEGORY, categories.unionByName(placeholder_categories(categories, reported)))
     stored = warehouse.read(DIM_CATEGORY).drop("icon_category_id", "category_label_ar")
     return (
         _mark_new(stored, categories, DIM_CATEGORY)
@@ -113,28 +113,28 @@ def dim_category_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def location_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_scd2_apply(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """The location dimension after the pending edits. Back-dated edits are set aside."""
-    data, warehouse = Dataset(spark, data_dir), _scratch_warehouse(spark)
+    data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
     merged, back_dated = apply_changes(data.read("location_versions"), data.read("location_changes"))
     run_together(
         spark,
         lambda: warehouse.replace(DIM_LOCATION, merged),
-        lambda: back_dated.write.parquet(f"{warehouse.root}/quarantine/location_changes"),
+        lambda: save_table(back_dated, f"{warehouse.root}/quarantine/location_changes"),
     )
     return warehouse.read(DIM_LOCATION).select(*VERSION_COLUMNS)
 
 
-def current_location_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_location_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """Every row flagged current, with its point geometry."""
-    current = Dataset(spark, data_dir).read("location_versions").where("is_current")
+    current = open_source(spark, source).read("location_versions").where("is_current")
     geometry = point_geometry().alias("geom")
     return current.select("location_sk", "location_key", "location_name", "city", "lat", "lon", geometry)
 
 
-def flow_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_location_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Each window with the location version of its own day, next to today's."""
-    data = Dataset(spark, data_dir)
+    data = open_source(spark, source)
     versions = data.read("location_versions")
     windows = flow_windows(data.read("flow_readings"))
     speeds = windows.select("location_name", "window_start", "sample_count", "avg_speed_kmh")
@@ -143,48 +143,51 @@ def flow_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return then.join(today, "location_name", "left")
 
 
-def gold_flow_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings into the flow fact table and return the facts."""
-    data = Dataset(spark, data_dir)
-    loader, progress = _scratch_loader(data)
-    wait_for(for_each_batch(finalized_windows(data.stream("flow_readings")), loader.load_flow, progress))
+def gold_flow_load(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Stream the readings' finalized windows into the flow fact table and return the facts."""
+    data = open_source(spark, source)
+    loader, windows = _loader(data, work_dir), finalized_windows(data.stream("flow_readings"))
+    wait_for(for_each_batch(windows, loader.load_flow, _progress(loader, FACT_FLOW)))
     return _loaded_columns(loader, FACT_FLOW)
 
 
-def gold_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incident_load(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the sightings into the incident fact table and return the facts."""
-    data = Dataset(spark, data_dir)
-    loader, progress = _scratch_loader(data)
+    data = open_source(spark, source)
+    loader = _loader(data, work_dir)
     sightings = enrich_sightings(data.stream("incident_sightings"), data.read("monitored_boxes"))
-    wait_for(for_each_batch(sightings, loader.load_incidents, progress))
+    wait_for(for_each_batch(sightings, loader.load_incidents, _progress(loader, FACT_INCIDENTS)))
     return _loaded_columns(loader, FACT_INCIDENTS)
 
 
-def gold_flow_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_flow_restate(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Recompute the flow facts from stored readings in one batch, replacing whatever their days held."""
-    data = Dataset(spark, data_dir)
-    loader, _ = _scratch_loader(data)
-    loader.load_flow(closed_windows(data.read("flow_readings")), Load("restatement"), restate=True)
+    data = open_source(spark, source)
+    loader = _loader(data, work_dir)
+    loader.load_flow(closed_windows(data.read("flow_readings")), new_restatement(), restate=True)
     return _loaded_columns(loader, FACT_FLOW)
 
 
-def gold_incident_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incident_relink(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Restate the incident facts, each keyed to its nearest location rather than to the name of its box."""
-    data = Dataset(spark, data_dir)
-    loader, _ = _scratch_loader(data, catchment_m=CATCHMENT_M)
+    data = open_source(spark, source)
+    loader = _loader(data, work_dir, catchment_m=CATCHMENT_M)
     sightings = enrich_sightings(data.read("incident_sightings"), data.read("monitored_boxes"))
-    loader.load_incidents(sightings, Load("restatement"), restate=True)
+    loader.load_incidents(sightings, new_restatement(), restate=True)
     return _loaded_columns(loader, FACT_INCIDENTS)
 
 
-def _scratch_warehouse(spark: SparkSession) -> ParquetWarehouse:
-    return ParquetWarehouse(spark, scratch_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, work_dir: str | None) -> ParquetWarehouse:
+    return ParquetWarehouse(spark, job_folder(spark, work_dir))
 
 
-def _scratch_loader(data: Dataset, catchment_m: float | None = None) -> tuple[FactLoader, Progress]:
-    warehouse = _scratch_warehouse(data.spark)
-    loader = FactLoader(warehouse, f"{warehouse.root}/quarantine", dimensions_in(data), catchment_m)
-    return loader, Progress(f"{warehouse.root}/checkpoint")
+def _loader(data: Dataset, work_dir: str | None, catchment_m: float | None = None) -> FactLoader:
+    warehouse = _warehouse(data.spark, work_dir)
+    return FactLoader(warehouse, f"{warehouse.root}/quarantine", dimensions_in(data), catchment_m)
+
+
+def _progress(loader: FactLoader, table: Table) -> Progress:
+    return Progress(f"{loader.warehouse.root}/checkpoints/{table.name}")
 
 
 def _loaded_columns(loader: FactLoader, table: Table) -> DataFrame:

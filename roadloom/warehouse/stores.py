@@ -9,6 +9,8 @@ from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.model import Table
 
+_LAST_KEY = "last surrogate key"
+
 
 class Warehouse(Protocol):
     """Stores the star schema. Writes fill defaults and computed columns. Each table takes one writer at a time."""
@@ -57,7 +59,7 @@ class ParquetWarehouse:
         self._stored(table).replace(conform(rows, table))
 
     def last_key(self, table: Table) -> int:
-        return self._stored(table).last_key()
+        return self._stored(table).marks().get(_LAST_KEY, 0)
 
     def has_load(self, table: Table, load: Load) -> bool:
         return self._stored(table).has_load(load)
@@ -65,7 +67,15 @@ class ParquetWarehouse:
     def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
         stored = self._stored(table)
         write = stored.replace_partitions if restate else stored.append
-        write(conform(rows, table), load, last_key=keys[-1])
+        write(conform(rows, table), load, marks={_LAST_KEY: keys[-1]})
+
+    def compact(self, table: Table) -> None:
+        """Merge the small files of the days that several loads have added to."""
+        self._stored(table).compact()
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders that compactions and restatements have superseded."""
+        return self._stored(table).unused_folders()
 
     def _stored(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{table.name}", table.schema, table.partition_by)

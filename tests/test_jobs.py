@@ -17,7 +17,7 @@ from roadloom.lake.layout import BRONZE_FLOW, DEAD_LETTERS, QUARANTINE, SILVER_F
 from roadloom.lake.queries import bronze_flow_ingest, bronze_incident_ingest
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
-from roadloom.plans.queries import medallion_stream_job, scratch_settings
+from roadloom.plans.queries import job_settings, medallion_stream_job
 from roadloom.schemas import INPUT_TABLES
 from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Dataset
@@ -71,7 +71,7 @@ def test_all_six_outputs_follow_from_the_decoded_messages(spark, request, tmp_pa
 
 
 def test_a_stop_in_the_middle_of_a_window_changes_nothing(spark, awkward_dir, tmp_path):
-    job = MedallionJob(**scratch_settings(Dataset(spark, awkward_dir)))
+    job = MedallionJob(**job_settings(Dataset(spark, awkward_dir)))
     stop = at("23:07:30", "2025-03-06")
     for is_first_run in (True, False):
         for name in FEED_TABLES:
@@ -81,7 +81,7 @@ def test_a_stop_in_the_middle_of_a_window_changes_nothing(spark, awkward_dir, tm
 
 
 def test_a_batch_replayed_after_a_crash_adds_no_facts_and_keeps_open_windows(spark, empty_dir, tmp_path):
-    loader, progress = scratch_settings(Dataset(spark, empty_dir))["loader"], Progress(f"{tmp_path}/checkpoint")
+    loader, progress = job_settings(Dataset(spark, empty_dir))["loader"], Progress(f"{tmp_path}/checkpoint")
 
     def run(load):
         wait_for(for_each_batch(finalized_windows(Dataset(spark, tmp_path).stream("flow_readings")), load, progress))
@@ -99,7 +99,7 @@ def test_a_batch_replayed_after_a_crash_adds_no_facts_and_keeps_open_windows(spa
 
 
 def test_the_continuous_job_follows_the_broker_and_ends_when_an_output_fails(spark, table, empty_dir, tmp_path):
-    settings, outage = scratch_settings(Dataset(spark, empty_dir)), []
+    settings, outage = job_settings(Dataset(spark, empty_dir)), []
     dimensions = settings["loader"].dimensions
 
     def unreliable_dimensions(dimension):
@@ -138,7 +138,7 @@ def test_the_continuous_job_follows_the_broker_and_ends_when_an_output_fails(spa
 
 def test_a_second_backfill_of_the_same_archive_adds_nothing(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    job, sizes = Backfill(**scratch_settings(data)), []
+    job, sizes = Backfill(**job_settings(data)), []
     for _ in range(2):
         job.run(data.read("flow_responses"), data.read("incident_responses"), "march")
         stored = [job.lake.read_history(table) for table in (BRONZE_FLOW, SILVER_INCIDENTS, DEAD_LETTERS["flow"])]

@@ -1,7 +1,6 @@
 """Models and estimates, by their accuracy on held-out data and by what they may not look at."""
 
 import math
-import random
 from collections import defaultdict
 
 import numpy as np

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from roadloom.operators.clustering import cluster_events
 from roadloom.operators.components import connected_components
-from roadloom.operators.joins import fits_broadcast, lookup
+from roadloom.operators.joins import lookup
 from roadloom.operators.numbering import number_in_order, rank_within
 from roadloom.operators.percentiles import interpolated_percentile, nearest_rank_percentile, with_cumulative_counts
 from roadloom.operators.proximity import join_containing_boxes, join_within
 from roadloom.operators.runs import find_runs
+from roadloom.sources.sizes import fits_broadcast
 from tests.comparison import assert_same_rows
 from tests.rows import metres, tuples
 
