@@ -1,4 +1,4 @@
-"""The named queries: every function of (spark, source) in the packages' `queries` modules."""
+"""The named queries: the public functions of the packages' `queries` modules. Each takes (spark, source)."""
 
 import importlib
 import inspect
@@ -17,7 +17,7 @@ def queries_of(area: str) -> dict[str, Query]:
     return {
         name: function
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadloom import catalog
 from roadloom.feeds.dead_letters import replay_letters
@@ -33,12 +33,13 @@ from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
 from roadloom.warehouse.model import FACTS
 from roadloom.warehouse.seeds import Network
-from roadloom.warehouse.stores import ParquetWarehouse, Warehouse
+from roadloom.warehouse.stores import ParquetWarehouse, Warehouse, register_views
 
 _KAFKA_SCHEME = "kafka://"
 
 _OPTIONS = {
     "name": {"help": "the query, as shown by `list`"},
+    "statement": {"help": "a Spark SQL query over the dimension and fact tables"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
     "--work-dir": {"help": "where a job keeps its outputs and progress; default: scratch space"},
@@ -125,6 +126,12 @@ class Context:
     def interval(self) -> str | None:
         return None if self.options.once else self.options.interval
 
+    def deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(truncate=False)
+
 
 def _list(context: Context) -> None:
     """List the named queries."""
@@ -143,11 +150,13 @@ def _query(context: Context) -> None:
     settings = {name: value for name, value in given.items() if value}
     if unknown := settings.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{context.options.name} takes no {' and no '.join(sorted(unknown))}")
-    result = query(context.spark, context.data, **settings)
-    if context.options.output:
-        result.write.parquet(context.options.output)
-    else:
-        result.show(truncate=False)
+    context.deliver(query(context.spark, context.data, **settings))
+
+
+def _sql(context: Context) -> None:
+    """Run SQL on the star schema."""
+    register_views(context.warehouse)
+    context.deliver(context.spark.sql(context.options.statement))
 
 
 def _bootstrap(context: Context) -> bool:
@@ -243,6 +252,7 @@ _LAYERS = ("--lake", "--warehouse", "--network", "--catchment-m")
 _COMMANDS = {
     "list": (_list, ()),
     "query": (_query, ("name", *_TABLES, "--work-dir", "--every", "--output")),
+    "sql": (_sql, ("statement", "--warehouse", "--output")),
     "bootstrap": (_bootstrap, ("--warehouse", "--network", "--calendar-until")),
     "publish": (_publish, ("--data", "--lake", *_BROKER, *_SCHEDULE)),
     "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),

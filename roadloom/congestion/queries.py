@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.congestion import distributions, series, summaries
 from roadloom.lake.cities import windows_with_city
-from roadloom.lake.flow import flow_windows, location_totals
+from roadloom.lake.flow import flow_days, flow_windows, location_totals
 from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.warehouse.calendar import build_dim_time
 
@@ -21,7 +21,7 @@ def latest_flow_by_location(spark: SparkSession, source: Source) -> DataFrame:
 def daily_location_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Speed, congestion and delay per location and day."""
     data = open_source(spark, source)
-    return summaries.daily_profile(_windows(data), data.read("location_versions"))
+    return summaries.daily_profile(flow_days(data.read("flow_readings")), data.read("location_versions"))
 
 
 def congestion_level_mix(spark: SparkSession, source: Source) -> DataFrame:

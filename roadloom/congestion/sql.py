@@ -30,7 +30,8 @@ CONGESTION_LEVEL_MIX = statement(
     READINGS,
     WINDOWS,
     """
-SELECT city, level AS congestion_level, count(*) AS window_count, count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+SELECT city, level AS congestion_level, count(*) AS window_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
 FROM windows GROUP BY city, level""",
 )
 
@@ -136,7 +137,8 @@ ROAD_CLOSURE_SPELLS = statement(
     """
 polls AS (SELECT location_name, ingested_at, bool_or(road_closed) AS closed FROM flow_readings GROUP BY ALL),
 ahead AS (
-    SELECT *, min(ingested_at) FILTER (NOT closed) OVER (PARTITION BY location_name ORDER BY ingested_at DESC) AS reopened_at
+    SELECT *, min(ingested_at) FILTER (NOT closed)
+           OVER (PARTITION BY location_name ORDER BY ingested_at DESC) AS reopened_at
     FROM polls)""",
     """
 SELECT location_name, min(ingested_at) AS closed_at, max(ingested_at) AS last_closed_at, reopened_at,
@@ -166,7 +168,8 @@ polls AS (
     SELECT location_name, ingested_at, min(struct_pack(current_speed_kmh, current_travel_time, confidence)) AS reported
     FROM flow_readings WHERE NOT road_closed GROUP BY ALL),
 compared AS (
-    SELECT *, reported = lag(reported) OVER in_time AND ingested_at - lag(ingested_at) OVER in_time <= 1800000 AS repeats
+    SELECT *, reported = lag(reported) OVER in_time
+           AND ingested_at - lag(ingested_at) OVER in_time <= 1800000 AS repeats
     FROM polls WINDOW in_time AS (PARTITION BY location_name ORDER BY ingested_at)),
 numbered AS (
     SELECT *, count(*) FILTER (repeats IS NOT true) OVER (PARTITION BY location_name ORDER BY ingested_at) AS run
@@ -181,7 +184,8 @@ TRAVEL_TIME_RELIABILITY = statement(
     READINGS,
     """
 SELECT location_name, time_band, count(*) AS sample_count, avg(current_travel_time) AS mean_seconds,
-       quantile_cont(current_travel_time, 0.5) AS median_seconds, quantile_cont(current_travel_time, 0.95) AS p95_seconds,
+       quantile_cont(current_travel_time, 0.5) AS median_seconds,
+       quantile_cont(current_travel_time, 0.95) AS p95_seconds,
        mean_seconds / avg(free_flow_travel_time) AS travel_time_index,
        p95_seconds / avg(free_flow_travel_time) AS planning_time_index
 FROM readings WHERE NOT road_closed AND current_travel_time > 0 AND free_flow_travel_time > 0 GROUP BY 1, 2""",
@@ -204,7 +208,8 @@ FROM centred QUALIFY peer_count >= 8 AND abs(score) > 5""",
 APPROX_SPEED_PERCENTILES = statement(
     """
 speeds AS (
-    SELECT coalesce(city, 'unknown') AS city, frc, count(*) AS sample_count, list_sort(list(current_speed_kmh)) AS sorted
+    SELECT coalesce(city, 'unknown') AS city, frc, count(*) AS sample_count,
+           list_sort(list(current_speed_kmh)) AS sorted
     FROM flow_readings LEFT JOIN monitored_points USING (location_name)
     WHERE free_flow_speed_kmh > 0 AND NOT road_closed GROUP BY ALL)""",
     f"""

@@ -38,19 +38,20 @@ def latest_by_location(windows: DataFrame, versions: DataFrame) -> DataFrame:
     return ranked.select(*located.columns, F.col("worst_rank").cast("int"))
 
 
-def daily_profile(windows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Speed, congestion and delay per location and day, weighting windows by their samples."""
-    days = windows.groupBy(times.date_key(times.date_at()).alias("date_key"), "location_name").agg(
-        F.count("*").alias("window_count"),
-        F.sum("sample_count").alias("sample_count"),
-        _per_reading("avg_speed_kmh").alias("avg_speed_kmh"),
-        F.min("min_speed_kmh").alias("min_speed_kmh"),
-        F.max("max_speed_kmh").alias("max_speed_kmh"),
-        _per_reading("avg_congestion_ratio").alias("avg_congestion_ratio"),
-        _per_reading("avg_travel_time_delay_seconds").alias("avg_delay_seconds"),
+def daily_profile(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """Speed, congestion and delay per location and day, from `lake.flow.flow_days`. Every reading weighs the same."""
+    return days.join(current_by_name(versions, "location_sk"), "location_name", "left").select(
+        times.date_key("event_date").alias("date_key"),
+        "location_name",
+        "location_sk",
+        "window_count",
+        "sample_count",
+        "avg_speed_kmh",
+        "min_speed_kmh",
+        "max_speed_kmh",
+        "avg_congestion_ratio",
+        F.col("avg_travel_time_delay_seconds").alias("avg_delay_seconds"),
     )
-    keyed = days.join(current_by_name(versions, "location_sk"), "location_name", "left")
-    return keyed.select("date_key", "location_name", "location_sk", *days.columns[2:])
 
 
 def level_mix(city_windows: DataFrame) -> DataFrame:

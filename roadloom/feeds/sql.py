@@ -48,7 +48,8 @@ flow_records AS (
 INCIDENT_RECORDS = f"""{_documents("incident_responses")},
 incident_elements AS (
     SELECT ingested_at, bbox_name, unnest(listed) AS element, generate_subscripts(listed, 1)::INT - 1 AS element_no
-    FROM (SELECT *, json_extract(doc, '$.incidents[*]') AS listed FROM incident_responses_parsed WHERE http_status < 400)),
+    FROM (SELECT *, json_extract(doc, '$.incidents[*]') AS listed
+          FROM incident_responses_parsed WHERE http_status < 400)),
 incident_answers AS (
     SELECT *, element -> 'properties' AS p, json_extract(element, '$.geometry.coordinates[*]') AS line,
            CASE element ->> '$.geometry.type' WHEN 'Point' THEN line
@@ -97,7 +98,8 @@ texts AS (SELECT DISTINCT *, try(decode(msg_value)) AS body FROM topic_messages
     _documents("texts"),
     """
 letters AS (
-    SELECT *, CASE WHEN json_type(doc -> 'reason') = 'VARCHAR' THEN doc ->> 'reason' END AS reason FROM texts_parsed)""",
+    SELECT *, CASE WHEN json_type(doc -> 'reason') = 'VARCHAR' THEN doc ->> 'reason' END AS reason
+    FROM texts_parsed)""",
     """
 SELECT make_timestamp(epoch_us(broker_time))::DATE AS letter_date,
        CASE WHEN reason IS NULL THEN 'unknown' WHEN (doc ->> '$.record.location_name') IS NOT NULL THEN 'flow'
@@ -111,7 +113,8 @@ TOPIC_OFFSET_AUDIT = statement(
     """
 offsets AS (
     SELECT topic, partition_no, msg_offset, count(*) AS copies,
-           coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1, 0) AS gap
+           coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1, 0)
+               AS gap
     FROM topic_messages GROUP BY topic, partition_no, msg_offset)""",
     """
 SELECT topic, partition_no, sum(copies)::BIGINT AS row_count, count(*) AS messages,

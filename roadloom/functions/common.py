@@ -80,6 +80,11 @@ def single_bit(index: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), index.cast("int"))
 
 
+def set_bits(bits: Column) -> Column:
+    """How many `1`s a string of bits has."""
+    return F.length(F.replace(bits, F.lit("0"))).cast("long")
+
+
 def inner_gaps(bits: Column) -> Column:
     """The lengths of the runs of `0` that lie between two `1`s in a string of bits."""
     runs = F.regexp_extract_all(F.btrim(bits, F.lit("0")), F.lit("0+"), 0)

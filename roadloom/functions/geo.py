@@ -41,6 +41,16 @@ def earth_centred(lat: Column | str = "lat", lon: Column | str = "lon") -> dict[
     }
 
 
+def arc_m(chord_m: Column) -> Column:
+    """The great-circle metres between two positions that are `chord_m` apart in a straight line."""
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(chord_m / (2 * EARTH_RADIUS_M)), F.lit(math.pi / 2))
+
+
+def chord_of(arc: float) -> float:
+    """The inverse of `arc_m`, for a fixed number of metres."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
 def point_geometry(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
     """A position as extended well-known text in SRID 4326; null unless both coordinates are finite."""
     lat, lon = as_column(lat), as_column(lon)

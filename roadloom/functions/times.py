@@ -6,7 +6,7 @@ Feeds stamp records in epoch milliseconds. A *slot* is the number of a quarter h
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadloom.functions.common import as_column, first_match
+from roadloom.functions.common import as_column, first_match, single_bit
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -85,6 +85,16 @@ def time_key(slot: Column | str) -> Column:
     return F.pmod(as_column(slot), F.lit(SLOTS_PER_DAY)).cast("smallint")
 
 
+def day_coverage(millis: Column | str = "ingested_at") -> Column:
+    """Aggregate: which quarter hours of a day hold a row, as a string of 96 bits with the last one first.
+
+    It is gathered in two bit masks, so it needs neither a sort nor a shuffle of distinct values.
+    """
+    slot, half = time_key(slot_of(millis)), SLOTS_PER_DAY // 2
+    masks = [F.bit_or(F.when(is_in, single_bit(slot % half)).otherwise(0)) for is_in in (slot >= half, slot < half)]
+    return F.concat(*(F.lpad(F.bin(mask), half, "0") for mask in masks))
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

@@ -26,7 +26,8 @@ FROM sightings GROUP BY {IDENTITY}""",
 INCIDENT_CHANGE_LOG = statement(
     SIGHTINGS,
     f"""
-slots AS (SELECT {IDENTITY}, slot, last(magnitude ORDER BY ingested_at, magnitude) AS grade FROM sightings GROUP BY ALL),
+slots AS (SELECT {IDENTITY}, slot, last(magnitude ORDER BY ingested_at, magnitude) AS grade FROM sightings
+    GROUP BY ALL),
 steps AS (
     SELECT *, lag(grade) OVER in_time AS earlier, lead(slot) OVER in_time IS NULL AS is_last
     FROM slots WINDOW in_time AS (PARTITION BY {IDENTITY} ORDER BY slot))""",
@@ -100,6 +101,7 @@ placed AS (
     FROM (SELECT *, unnest([10, 100, 1000]) AS k FROM incidents i WHERE {on_earth("i")}))""",
     """
 SELECT k AS cells_per_degree, cell_y, cell_x, count(*) AS incidents, sum(slots)::BIGINT AS incident_slots,
-       sum(peak_delay)::BIGINT AS total_peak_delay_seconds, first(category ORDER BY alike DESC, category) AS top_category
+       sum(peak_delay)::BIGINT AS total_peak_delay_seconds,
+       first(category ORDER BY alike DESC, category) AS top_category
 FROM placed GROUP BY ALL""",
 )

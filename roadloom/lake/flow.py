@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions import flow
-from roadloom.functions.common import round_quotient
-from roadloom.functions.times import SLOT_MINUTES, event_time, slot_of, slot_start
+from roadloom.functions.common import round_quotient, set_bits
+from roadloom.functions.times import SLOT_MINUTES, day_coverage, event_time, slot_of, slot_start, utc_date
 from roadloom.streaming.runner import WATERMARK
 
 # Window columns and the per-reading values they are taken from.
-_MEANS = {
+MEANS = {
     "avg_speed_kmh": "current_speed_kmh",
     "avg_free_flow_kmh": "free_flow_speed_kmh",
     "avg_congestion_ratio": "congestion_ratio",
@@ -25,7 +25,7 @@ _MEANS = {
     "avg_congestion_severity_score": "congestion_severity_score",
     "avg_confidence": "confidence",
 }
-_RANGES = {"speed_kmh": "current_speed_kmh", "congestion_ratio": "congestion_ratio"}
+RANGES = {"speed_kmh": "current_speed_kmh", "congestion_ratio": "congestion_ratio"}
 _FROM_EARLIEST = {
     "frc_code": "frc",
     "frc_label": "frc_label",
@@ -90,26 +90,28 @@ def location_totals(readings: DataFrame) -> DataFrame:
     return enrich_readings(readings).groupBy("location_name").agg(*_window_measures())
 
 
-def sliding_windows(readings: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
-    """The measures of `flow_windows` over overlapping windows."""
-    return _summarize(enrich_readings(readings), F.window("event_time", length, slide))
+def flow_days(readings: DataFrame) -> DataFrame:
+    """The window measures per location and UTC day, with the `window_count` of quarter hours that have readings."""
+    days = enrich_readings(readings).groupBy("location_name", utc_date().alias("event_date"))
+    return days.agg(*_window_measures(), set_bits(day_coverage()).alias("window_count"))
 
 
 def finalized_windows(readings: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """`flow_windows` of a stream. A window is emitted once the watermark reaches its end, and never revised."""
-    watermarked = enrich_readings(readings).withWatermark("event_time", watermark)
-    return _summarize(watermarked, F.window("event_time", f"{SLOT_MINUTES} minutes"))
-
-
-def _summarize(enriched: DataFrame, window: Column) -> DataFrame:
-    windows = enriched.groupBy("location_name", window).agg(*_window_measures())
-    return windows.withColumns({f"window_{edge}": F.col("window")[edge] for edge in ("start", "end")}).drop("window")
+    return (
+        enrich_readings(readings)
+        .withWatermark("event_time", watermark)
+        .groupBy("location_name", F.window("event_time", f"{SLOT_MINUTES} minutes"))
+        .agg(*_window_measures())
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
+    )
 
 
 def _window_measures() -> list[Column]:
     measures = [
-        *(f"avg({source}) AS {name}" for name, source in _MEANS.items()),
-        *(f"{end}({source}) AS {end}_{name}" for name, source in _RANGES.items() for end in ("min", "max")),
+        *(f"avg({source}) AS {name}" for name, source in MEANS.items()),
+        *(f"{end}({source}) AS {end}_{name}" for name, source in RANGES.items() for end in ("min", "max")),
         *(f"{_earliest(source)} AS {name}" for name, source in _FROM_EARLIEST.items()),
         "count(*) AS sample_count",
     ]

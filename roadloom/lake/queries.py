@@ -6,8 +6,9 @@ from roadloom.feeds.messages import FLOW, INCIDENTS, Feed
 from roadloom.lake import silver
 from roadloom.lake.bronze import land_messages
 from roadloom.lake.cities import windows_with_city, with_city
-from roadloom.lake.flow import enrich_readings, sliding_windows
+from roadloom.lake.flow import enrich_readings
 from roadloom.lake.layout import BRONZE, FLOW_WINDOW, SILVER_FLOW, SILVER_INCIDENTS, Lake
+from roadloom.lake.sliding import sliding_windows
 from roadloom.schemas import FLOW_READING
 from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.sources.storage import job_folder

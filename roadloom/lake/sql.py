@@ -6,7 +6,8 @@ ENRICHED = f"""
 enriched AS (
     SELECT r.*, {whole_seconds("ingested_at")} AS event_time, coalesce(segment_lat, query_lat) AS lat,
            coalesce(segment_lon, query_lon) AS lon, coalesce(p.city, 'unknown') AS city,
-           CASE frc WHEN 'FRC0' THEN 'Motorway / Freeway' WHEN 'FRC1' THEN 'Major Road' WHEN 'FRC2' THEN 'Secondary Road'
+           CASE frc WHEN 'FRC0' THEN 'Motorway / Freeway' WHEN 'FRC1' THEN 'Major Road'
+           WHEN 'FRC2' THEN 'Secondary Road'
                 WHEN 'FRC3' THEN 'Connecting Road' WHEN 'FRC4' THEN 'Minor Road' WHEN 'FRC5' THEN 'Local Road'
                 WHEN 'FRC6' THEN 'Private / Unpaved Road' ELSE 'Unknown' END AS frc_label,
            CASE WHEN free_flow_speed_kmh > 0
@@ -47,7 +48,8 @@ silver_incidents AS (
     SELECT bbox_name, category, icon_category_id, magnitude, from_location, to_location, delay_seconds, length_meters,
            road_numbers, time_validity, probability_of_occurrence, number_of_reports, last_report_time, lat, lon,
            broker_time, event_time, coalesce(city, 'unknown') AS city, start_time_parsed, end_time_parsed,
-           round((floor(epoch(end_time_parsed)) - floor(epoch(start_time_parsed))) / 60, 2) AS incident_duration_minutes,
+           round((floor(epoch(end_time_parsed)) - floor(epoch(start_time_parsed))) / 60, 2)
+               AS incident_duration_minutes,
            round(delay_seconds / 60, 2) AS delay_minutes, length_meters / 1000 AS length_km, magnitude_label,
            is_road_closure, lat IS NOT NULL AND lon IS NOT NULL AS has_known_location, is_active
     FROM sightings LEFT JOIN monitored_boxes USING (bbox_name))"""
@@ -57,7 +59,9 @@ IS_FINALIZED = f"epoch_ms(window_end) <= {FINAL_WATERMARK}"
 ENRICH_FLOW_READINGS = statement(
     READINGS,
     ENRICHED,
-    "SELECT * EXCLUDE (slot, event_date, hour, time_band, ratio, level) REPLACE (ratio AS congestion_ratio) FROM enriched",
+    """
+SELECT * EXCLUDE (slot, event_date, hour, time_band, ratio, level) REPLACE (ratio AS congestion_ratio)
+FROM enriched""",
 )
 
 SILVER_FLOW_WINDOWS = statement(READINGS, ENRICHED, silver_flow(), "SELECT * FROM silver_flow")

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.geo import METRES_PER_DEGREE, distance_m, is_on_earth
+from roadloom.functions.geo import METRES_PER_DEGREE, chord_of, distance_m, earth_centred, is_on_earth
 
 CELL = ("_band", "_column")
 
+_SITE = ("site_lat", "site_lon")
+
 # Discs are widened by this much, so that rounding at a cell's edge cannot lose a pair.
 _MARGIN_M = 0.001
 
@@ -69,27 +71,39 @@ def join_within(
     sites: DataFrame,
     radius_m: float,
     *,
-    how: str = "inner",
     on: Sequence[str] = (),
     where: Column | None = None,
     cell_radii: float = 2,
 ) -> DataFrame:
-    """Join `rows` (`lat`, `lon`) to the `sites` (`site_lat`, `site_lon`) within `radius_m`, adding `distance_m`.
+    """Join `rows` (`lat`, `lon`) to the `sites` (`site_lat`, `site_lon`) within `radius_m`.
+
+    Each pair comes once, at any latitude and across the 180th meridian, with its great-circle
+    `distance_m` and the straight `chord_m`, which sorts alike and costs far less. `on` names further
+    columns that must be equal and `where` is a further condition.
 
-    Each pair comes once, at any latitude and across the 180th meridian. `on` names further columns
-    that must be equal and `where` is a further condition; `how` is `inner` or `left`. Either side may
-    be a stream. Sites should be the smaller one: with cells `cell_radii` radii wide they are copied
-    (1 + 2 / `cell_radii`)² times. Wider cells trade those copies for more distance tests.
+    Either side may be a stream. Sites should be the smaller one: with cells `cell_radii` radii wide they
+    are copied (1 + 2 / `cell_radii`)² times. Wider cells trade those copies for more distance tests.
     """
     grid = Grid(cell_radii * max(radius_m, 1.0))
     site_keys = {key: f"_site_{key}" for key in (*CELL, *on)}
-    distance = distance_m("lat", "lon", "site_lat", "site_lon")
     condition = F.lit(True) if where is None else where
     for key, site_key in site_keys.items():
         condition &= F.col(key) == F.col(site_key)
-    covered = grid.cover(sites, radius_m, "site_lat", "site_lon").withColumnsRenamed(site_keys)
-    pairs = grid.place(rows).join(covered, condition & (distance <= radius_m), how)
-    return pairs.withColumn("distance_m", distance).drop(*CELL, *site_keys.values())
+
+    # The trigonometry is done once per row. Only a pair right on the rim needs any of its own.
+    row_axes = {f"_{name}": axis for name, axis in earth_centred().items()}
+    site_axes = {f"_site_{name}": axis for name, axis in earth_centred("site_lat", "site_lon").items()}
+    x, y, z = (F.col(own) - F.col(other) for own, other in zip(row_axes, site_axes))
+    chord, distance, rim = F.sqrt(x * x + y * y + z * z), distance_m("lat", "lon", *_SITE), chord_of(radius_m)
+    condition &= (chord <= rim + _MARGIN_M) & ((chord < rim - _MARGIN_M) | (distance <= radius_m))
+
+    covered = grid.cover(sites.withColumns(site_axes), radius_m, *_SITE).withColumnsRenamed(site_keys)
+    return (
+        grid.place(rows.withColumns(row_axes))
+        .join(covered, condition)
+        .withColumns({"distance_m": distance, "chord_m": chord})
+        .drop(*CELL, *site_keys.values(), *row_axes, *site_axes)
+    )
 
 
 def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFrame:
@@ -98,8 +112,8 @@ def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFr
     Ties go to the site whose columns sort first. Only distinct positions are compared, so a crowd of
     rows or of sites at one spot counts as one.
     """
-    columns = [name for name in sites.columns if name not in ("site_lat", "site_lon")]
-    spots = sites.groupBy("site_lat", "site_lon").agg(F.min(F.struct(*columns)).alias("site"))
+    columns = [name for name in sites.columns if name not in _SITE]
+    spots = sites.groupBy(*_SITE).agg(F.min(F.struct(*columns)).alias("site"))
     nearest = (
         join_within(rows.select("lat", "lon").distinct(), spots, max_m)
         .groupBy("lat", "lon")

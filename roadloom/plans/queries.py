@@ -7,32 +7,20 @@ from pyspark.sql import functions as F
 
 from roadloom.lake.flow import closed_windows
 from roadloom.lake.incidents import enrich_sightings
-from roadloom.lake.layout import Lake
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
+from roadloom.plans.settings import job_settings
 from roadloom.session import run_together
 from roadloom.sources.brokers import FolderBroker
-from roadloom.sources.dataset import Dataset, Source, open_source
+from roadloom.sources.dataset import Source, open_source
 from roadloom.sources.storage import job_folder, materialize
 from roadloom.sources.versioned import Load
 from roadloom.warehouse.bootstrap import load_dimensions
 from roadloom.warehouse.database import DatabaseWarehouse
-from roadloom.warehouse.facts import FactLoader, dimensions_in
+from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
 from roadloom.warehouse.seeds import Network
-from roadloom.warehouse.stores import ParquetWarehouse, Warehouse
-
-
-def job_settings(data: Dataset, work_dir: str | None = None) -> dict:
-    """Settings for a `MedallionJob` or a `Backfill` whose lake and warehouse lie in one folder."""
-    root = job_folder(data.spark, work_dir)
-    warehouse = ParquetWarehouse(data.spark, f"{root}/gold")
-    return {
-        "lake": Lake(data.spark, root),
-        "points": data.read("monitored_points"),
-        "boxes": data.read("monitored_boxes"),
-        "loader": FactLoader(warehouse, f"{root}/quarantine", dimensions_in(data)),
-    }
+from roadloom.warehouse.stores import Warehouse
 
 
 def medallion_stream_job(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:

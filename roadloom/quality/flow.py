@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions import times
-from roadloom.functions.common import inner_gaps, single_bit
+from roadloom.functions.common import inner_gaps, set_bits
 from roadloom.functions.flow import CONFIDENCE_BANDS, has_speeds
 from roadloom.lake.flow import final_watermark
 from roadloom.operators.joins import lookup
@@ -19,14 +19,9 @@ from roadloom.warehouse.locations import current_by_name
 PLAUSIBLE_SPEEDS_KMH = (0, 250)
 TRIAL_DELAYS_MINUTES = (times.WATERMARK_MINUTES, 15, 60, 1440)
 
-_HALF_DAY_SLOTS = times.SLOTS_PER_DAY // 2
-
 
 def feed_profile(readings: DataFrame) -> DataFrame:
-    """Repeats, doubtful readings, late arrivals and missed polls per location and day.
-
-    A day's covered quarter hours are gathered in two bit masks, so finding its gaps takes no sort.
-    """
+    """Repeats, doubtful readings, late arrivals and missed polls per location and day."""
     deadline_us = (F.col("ingested_at") + times.WATERMARK_MINUTES * times.MINUTE_MS) * 1000
     flaws = {
         "no_free_flow": ~has_speeds(),
@@ -35,13 +30,7 @@ def feed_profile(readings: DataFrame) -> DataFrame:
         "implausible_speed": ~F.col("current_speed_kmh").between(*PLAUSIBLE_SPEEDS_KMH),
         "late_arrivals": F.unix_micros("broker_time") > deadline_us,
     }
-    slot = times.time_key(times.slot_of())
-
-    def half_day(is_in_half: Column) -> Column:
-        mask = F.bit_or(F.when(is_in_half, single_bit(slot % _HALF_DAY_SLOTS)).otherwise(0))
-        return F.lpad(F.bin(mask), _HALF_DAY_SLOTS, "0")
-
-    covered = F.length(F.replace("coverage", F.lit("0")))
+    covered = set_bits(F.col("coverage"))
     return (
         readings.groupBy("location_name", "ingested_at")
         .agg(F.count("*").alias("readings"), *(F.count_if(flaw).alias(name) for name, flaw in flaws.items()))
@@ -50,12 +39,12 @@ def feed_profile(readings: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
             (F.sum("readings") - F.count("*")).alias("repeated_polls"),
             *(F.sum(name).alias(name) for name in flaws),
-            F.concat(half_day(slot >= _HALF_DAY_SLOTS), half_day(slot < _HALF_DAY_SLOTS)).alias("coverage"),
+            times.day_coverage().alias("coverage"),
         )
         .withColumns(
             {
-                "covered_slots": covered.cast("long"),
-                "missed_slots": (F.length(F.btrim("coverage", F.lit("0"))) - covered).cast("long"),
+                "covered_slots": covered,
+                "missed_slots": F.length(F.btrim("coverage", F.lit("0"))) - covered,
                 "longest_gap_slots": F.coalesce(F.array_max(inner_gaps(F.col("coverage"))), F.lit(0)).cast("long"),
             }
         )

@@ -83,10 +83,12 @@ ordered AS (
     FROM location_versions WINDOW history AS (PARTITION BY location_key ORDER BY version_number, location_sk)),
 faults AS (
     SELECT location_key, unnest([
-        if(is_first AND current_rows = 0, 'no_current', NULL), if(is_current AND current_rows > 1, 'many_current', NULL),
+        if(is_first AND current_rows = 0, 'no_current', NULL),
+        if(is_current AND current_rows > 1, 'many_current', NULL),
         if(version_number <> previous + 1, 'version_gap', NULL), if(valid_to <= valid_from, 'empty_range', NULL),
         if(next_from IS NOT NULL AND coalesce(valid_to > next_from, true), 'overlap', NULL),
-        if(valid_to < next_from, 'date_gap', NULL), if(is_current <> (valid_to IS NULL), 'flag_mismatch', NULL)]) AS fault
+        if(valid_to < next_from, 'date_gap', NULL),
+        if(is_current <> (valid_to IS NULL), 'flag_mismatch', NULL)]) AS fault
     FROM ordered)""",
     "SELECT location_key, fault, count(*) AS occurrences FROM faults WHERE fault IS NOT NULL GROUP BY ALL",
 )

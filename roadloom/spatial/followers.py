@@ -1,13 +1,19 @@
-"""Knock-on incidents: those that appear near an accident soon after it."""
+"""Knock-on incidents: those that appear near an accident soon after it.
+
+Incidents are never paired with each other. Accidents are reduced to *origins*, their distinct places and
+times, and all incidents to *spots*: one position during one period, which is as long as the horizon.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadloom.functions.geo import arc_m
 from roadloom.functions.times import HOUR_MS, MINUTE_MS
 from roadloom.incidents.snapshots import IDENTITY, collapse_sightings
 from roadloom.operators.proximity import as_sites, join_within
+from roadloom.sources.storage import materialize
 
-# A spot is one position during one period, which is as long as the horizon.
+_ORIGIN = ["lat", "lon", "first_ingested_at"]
 _SPOT = ["site_lat", "site_lon", "spot_period"]
 _COUNTS = ("followers", "follower_accidents")
 
@@ -15,38 +21,47 @@ _COUNTS = ("followers", "follower_accidents")
 def knock_on_incidents(sightings: DataFrame, radius_m: float = 500, horizon_ms: int = HOUR_MS) -> DataFrame:
     """For each accident, the incidents that first appear within `radius_m` and `horizon_ms` after it.
 
-    Accidents meet spots rather than single incidents, so many incidents at one position are never
-    paired with each other. A spot that lies wholly within the horizon adds its totals; for one that
-    lies partly within it, the share is read off running totals.
+    A spot that lies wholly within an origin's horizon adds its totals. For one that lies partly within
+    it, the share is read off running totals.
     """
     is_accident, began = F.col("category") == "Accident", F.col("first_ingested_at")
-    incidents = collapse_sightings(sightings).select(*IDENTITY, began)
+    incidents = materialize(collapse_sightings(sightings).select(*IDENTITY, began), "incidents")
+    accidents = incidents.where(is_accident)
+    origins = accidents.select(*_ORIGIN).distinct().withColumn("period", F.floor(began / horizon_ms))
     arrivals = (
         as_sites(incidents, "category", began.alias("at"), F.floor(began / horizon_ms).alias("spot_period"))
         .groupBy(*_SPOT, "at")
         .agg(F.count("*").alias("followers"), F.count_if(is_accident).alias("follower_accidents"))
     )
-    spots = (
-        arrivals.groupBy(*_SPOT)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        .withColumn("period", F.explode(F.array(F.col("spot_period") - 1, "spot_period")))
-    )
-    accidents = incidents.where(is_accident).withColumn("period", F.floor(began / horizon_ms))
+    spots = _spots(arrivals)
+
     first_at, last_at, deadline = F.col("first_at"), F.col("last_at"), began + horizon_ms
-    overlaps = (last_at > began) & (first_at <= deadline)
-    met = join_within(accidents, spots, radius_m, how="left", on=["period"], where=overlaps)
+    is_within = (first_at > began) & (last_at <= deadline)
+    is_cut = (last_at > began) & (first_at <= deadline) & ~is_within
+    whole = join_within(origins, spots, radius_m, on=["period"], where=is_within)
+    cut = join_within(origins, spots.where(first_at < last_at), radius_m, on=["period"], where=is_cut)
+    cut = cut.withColumn("at", F.when(first_at <= began, began).otherwise(deadline))
+    followers = _per_origin(_per_origin(whole).unionByName(_per_origin(_part_within_horizon(cut, arrivals))))
+    return accidents.join(followers, _ORIGIN, "left").select(
+        *accidents.columns,
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in _COUNTS),
+        arc_m(F.col("chord_m")).alias("nearest_follower_m"),
+        ((first_at - began) / MINUTE_MS).alias("first_follower_minutes"),
+    )
 
-    is_cut = F.coalesce((first_at <= began) | (last_at > deadline), F.lit(False))
-    cut = met.where(is_cut).withColumn("at", F.when(first_at <= began, began).otherwise(deadline))
+
+def _per_origin(met: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    return met.groupBy(*_ORIGIN).agg(*totals, *(F.min(name).alias(name) for name in ("chord_m", "first_at")))
+
+
+def _spots(arrivals: DataFrame) -> DataFrame:
+    """Each spot's totals and time span, once for each `period` whose origins can reach it."""
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
     return (
-        met.where(~is_cut)
-        .unionByName(_part_within_horizon(cut, arrivals).select(*met.columns))
-        .groupBy(*incidents.columns)
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS),
-            F.min("distance_m").alias("nearest_follower_m"),
-            (F.min(first_at - began) / MINUTE_MS).alias("first_follower_minutes"),
-        )
+        arrivals.groupBy(*_SPOT)
+        .agg(*totals, F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        .withColumn("period", F.explode(F.array(F.col("spot_period") - 1, "spot_period")))
     )
 
 
@@ -54,7 +69,8 @@ def _part_within_horizon(cut: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Trim each spot's counts at `at`: keep what comes after the accident itself, or up to its deadline."""
     is_arrival, keeps_later = F.isnull("first_ingested_at"), F.col("at") == F.col("first_ingested_at")
     later = Window.partitionBy(*_SPOT).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    trimmed = {"first_at": F.when(keeps_later, F.min(F.when(is_arrival, F.col("at"))).over(later)).otherwise(F.col("first_at"))}
+    next_arrival = F.min(F.when(is_arrival, F.col("at"))).over(later)
+    trimmed = {"first_at": F.when(keeps_later, next_arrival).otherwise(F.col("first_at"))}
     for name in _COUNTS:
         after = F.sum(F.when(is_arrival, F.col(name))).over(later)
         trimmed[name] = F.when(keeps_later, after).otherwise(F.col(name) - after)

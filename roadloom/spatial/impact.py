@@ -57,7 +57,9 @@ def flow_around_incidents(
     )
 
 
-def explain_congestion(windows: DataFrame, sightings: DataFrame, points: DataFrame, radius_m: float = 1000) -> DataFrame:
+def explain_congestion(
+    windows: DataFrame, sightings: DataFrame, points: DataFrame, radius_m: float = 1000
+) -> DataFrame:
     """How many of each point's congested windows have a reported cause nearby. A reported jam is no cause."""
     causes = slots_with_incident(sightings.where(F.col("category") != "Jam"), points, radius_m, slack_slots=1)
     unexplained = F.count_if(F.isnull("has_cause"))

@@ -36,7 +36,9 @@ NEAREST_LOCATION = statement(
     INCIDENTS,
     CURRENT_VERSIONS,
     NEAREST,
-    f"SELECT {IDENTITY}, location_key, location_sk, distance_m, sightings FROM incidents LEFT JOIN nearest USING (lat, lon)",
+    f"""
+SELECT {IDENTITY}, location_key, location_sk, distance_m, sightings
+FROM incidents LEFT JOIN nearest USING (lat, lon)""",
 )
 
 DAILY_LOCATION_INCIDENTS = statement(
@@ -45,7 +47,8 @@ DAILY_LOCATION_INCIDENTS = statement(
     NEAREST,
     f"""
 days AS (
-    SELECT {IDENTITY}, event_date, is_road_closure, count(*) AS n, max(delay_seconds) AS peak FROM sightings GROUP BY ALL)""",
+    SELECT {IDENTITY}, event_date, is_road_closure, count(*) AS n, max(delay_seconds) AS peak FROM sightings
+           GROUP BY ALL)""",
     f"""
 SELECT {date_key("event_date")} AS date_key, location_key, count(*) AS incidents,
        count(*) FILTER (is_road_closure) AS closures, sum(n)::BIGINT AS sightings,
@@ -130,7 +133,8 @@ FROM compared WHERE is_flagged OR is_reported GROUP BY ALL""",
 _NEIGHBOURS = f"""
 neighbours AS MATERIALIZED (
     SELECT a.location_name AS leader, b.location_name AS follower, {metres("a", "b")} AS distance_m
-    FROM monitored_points a JOIN monitored_points b ON a.location_name = b.location_name OR {metres("a", "b")} <= 1000)"""
+    FROM monitored_points a JOIN monitored_points b
+        ON a.location_name = b.location_name OR {metres("a", "b")} <= 1000)"""
 
 CONGESTION_PROPAGATION = statement(
     READINGS,
@@ -148,7 +152,8 @@ INCIDENT_HOTSPOT_CLUSTERS = statement(
     SIGHTINGS,
     INCIDENTS,
     f"""
-placed AS (SELECT *, floor(lat * 200)::BIGINT AS y, floor(lon * 200)::BIGINT AS x FROM incidents i WHERE {on_earth("i")}),
+placed AS (SELECT *, floor(lat * 200)::BIGINT AS y, floor(lon * 200)::BIGINT AS x FROM incidents i
+    WHERE {on_earth("i")}),
 dense AS (SELECT y, x, row_number() OVER (ORDER BY y, x) AS id FROM placed GROUP BY y, x HAVING count(*) >= 3),
 links AS MATERIALIZED (
     SELECT a.id AS a, b.id AS b FROM dense a JOIN dense b ON abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1)""",

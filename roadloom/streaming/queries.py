@@ -5,6 +5,7 @@ has stored. With one, such as `15 minutes`, it runs a batch that often until it
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,11 @@ from roadloom.sources.storage import job_folder
 from roadloom.streaming import windows
 from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.intake import Landing
+from roadloom.streaming.matches import IncidentMatches, both_feeds
 from roadloom.streaming.runner import Progress, append_to_parquet, wait_for
 from roadloom.streaming.silences import Silences
 from roadloom.streaming.status import LiveStatus
+from roadloom.streaming.tracking import Tracker
 
 MIN_BATCH_ROWS = 1000
 BACKLOG_SHARE_PER_BATCH = 0.25
@@ -55,8 +58,8 @@ def stream_flow_incident_join(
 ) -> DataFrame:
     """Slow readings paired with incidents reported nearby at about the same time."""
     data = open_source(spark, source)
-    pairs = windows.slow_readings_near_incidents(data.stream("flow_readings"), data.stream("incident_sightings"))
-    return _append(pairs, f"{job_folder(spark, work_dir)}/slow_near_incidents", interval)
+    feeds = both_feeds(data.stream("flow_readings"), data.stream("incident_sightings"))
+    return _track(IncidentMatches, feeds, f"{job_folder(spark, work_dir)}/incident_matches", interval)
 
 
 def stream_live_location_status(
@@ -113,7 +116,7 @@ def _append(stream: DataFrame, folder: str, interval: str | None) -> DataFrame:
 
 
 def _track(
-    kind: type[LiveStatus | CongestionAlerts | Silences], stream: DataFrame, folder: str, interval: str | None
+    kind: Callable[[SparkSession, str], Tracker], stream: DataFrame, folder: str, interval: str | None
 ) -> DataFrame:
     tracker = kind(stream.sparkSession, f"{folder}/rows")
     wait_for(tracker.start(stream, Progress(f"{folder}/checkpoint", interval)))

@@ -50,7 +50,8 @@ STREAM_LIVE_LOCATION_STATUS = statement(
 SELECT location_name, ingested_at, current_speed_kmh, ratio AS congestion_ratio, level AS congestion_level,
        count(*) OVER (PARTITION BY location_name) AS readings_seen
 FROM readings
-QUALIFY row_number() OVER (PARTITION BY location_name ORDER BY ingested_at DESC, current_speed_kmh, ratio, road_closed) = 1""",
+QUALIFY row_number() OVER (
+    PARTITION BY location_name ORDER BY ingested_at DESC, current_speed_kmh, ratio, road_closed) = 1""",
 )
 
 STREAM_CONGESTION_ALERTS = statement(

@@ -1,19 +1,14 @@
 """Stream transformations whose state Spark keeps, and releases as the watermark passes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.flow import filled_ratio, is_congested, reading_position
-from roadloom.functions.times import SLOT_MINUTES, SLOT_MS, event_time
+from roadloom.functions.flow import filled_ratio, is_congested
+from roadloom.functions.times import SLOT_MINUTES, event_time
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.lake.cities import with_city
-from roadloom.operators.proximity import as_sites, join_within
 from roadloom.streaming.runner import WATERMARK
 
-# A join key spans this many tolerances in space and in time. Every copy of a row is a write to the
-# state store, so keys are wide enough to keep a reading to about three of them.
-_KEY_WIDTH = 5
-
 
 def _watermarked(records: DataFrame, watermark: str) -> DataFrame:
     return records.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
@@ -79,36 +74,3 @@ def incident_sessions(sightings: DataFrame, gap: str = "40 minutes", watermark:
         )
         .drop("session_window")
     )
-
-
-def slow_readings_near_incidents(
-    readings: DataFrame,
-    sightings: DataFrame,
-    radius_m: float = 500,
-    tolerance_ms: int = SLOT_MS,
-    watermark: str = WATERMARK,
-) -> DataFrame:
-    """Pair slow readings with the sightings within `radius_m` and `tolerance_ms`, as both streams arrive.
-
-    The join is keyed by map cell and period, so a busy junction's rows are spread over time.
-    """
-    from_reading = ["location_name", "reading_at", "current_speed_kmh"]
-    from_sighting = ["bbox_name", "sighted_at", "category", "delay_seconds"]
-
-    def timed(records: DataFrame, name: str) -> DataFrame:
-        times = {f"{name}_at": F.col("ingested_at"), f"{name}_time": F.timestamp_millis("ingested_at")}
-        return records.withColumns(times).withWatermark(f"{name}_time", watermark)
-
-    def period(shift_ms: int) -> Column:
-        return F.floor((F.col("ingested_at") + shift_ms) / (_KEY_WIDTH * tolerance_ms))
-
-    # Naming the time in the filter keeps it behind the watermark, so fast readings still move that on.
-    is_slow = F.when(is_congested("congestion_ratio"), F.col("reading_time")).isNotNull()
-    periods_in_reach = F.explode(F.sequence(period(-tolerance_ms), period(tolerance_ms))).alias("period")
-    slow = timed(readings, "reading").where(is_slow).withColumns(reading_position())
-    slow = as_sites(slow, *from_reading, "reading_time", periods_in_reach)
-    reported = timed(sightings, "sighted").select(*from_sighting, "sighted_time", "lat", "lon", period(0).alias("period"))
-    tolerance = f"INTERVAL {tolerance_ms} MILLISECONDS"
-    in_time = F.expr(f"sighted_time >= reading_time - {tolerance} AND sighted_time <= reading_time + {tolerance}")
-    pairs = join_within(reported, slow, radius_m, on=["period"], where=in_time, cell_radii=_KEY_WIDTH)
-    return pairs.select(*from_reading, *from_sighting, "distance_m")

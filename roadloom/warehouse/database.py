@@ -83,8 +83,8 @@ class _Transaction:
 class DatabaseWarehouse:
     """A `Warehouse` in PostgreSQL or Derby.
 
-    `options` are Spark JDBC options such as `user` and `password`. `column_types` overrides the SQL
-    type of columns by name, for example to store `geom` as a PostGIS geometry.
+    `options` are Spark JDBC options such as `user`, `password` and `driver`. `column_types` overrides
+    the SQL type of columns by name, for example to store `geom` as a PostGIS geometry.
     """
 
     spark: SparkSession
@@ -96,7 +96,7 @@ class DatabaseWarehouse:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "DatabaseWarehouse | None":
         """The database named by the session's `spark.roadloom.warehouse.*` settings, if there is one."""
-        names = ("url", "user", "password", "maxConnections")
+        names = ("url", "user", "password", "driver", "maxConnections")
         settings = {name: value for name in names if (value := spark.conf.get(SETTINGS_PREFIX + name, None))}
         url, connections = settings.pop("url", None), int(settings.pop("maxConnections", cls.max_connections))
         return cls(spark, url, settings, connections) if url else None
@@ -226,6 +226,9 @@ class DatabaseWarehouse:
     @contextmanager
     def _transaction(self) -> Iterator[_Transaction]:
         java = self.spark._jvm.java
+        if class_name := self.options.get("driver"):
+            # Java does not find a class that came through `--packages` or `--jars` until Spark has registered it.
+            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(class_name)
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)

@@ -73,7 +73,8 @@ GOLD_INCIDENT_RELINK = statement(
 
 _DAYS = f"""
 days AS (
-    SELECT range::DATE AS full_date, {date_key("range")} AS date_key, dayname(range) IN ('Friday', 'Saturday') AS is_weekend,
+    SELECT range::DATE AS full_date, {date_key("range")} AS date_key,
+           dayname(range) IN ('Friday', 'Saturday') AS is_weekend,
            EXISTS ({covered_by("holiday", "range")}) AS is_public_holiday,
            (SELECT min(period_name) {covered_by("holiday", "range")}) AS holiday_name,
            EXISTS ({covered_by("ramadan", "range")}) AS is_ramadan,
@@ -85,7 +86,8 @@ DIM_DATE_BUILD = statement(
     """
 SELECT date_key, full_date, year(full_date)::SMALLINT AS year, quarter(full_date)::SMALLINT AS quarter,
        month(full_date)::SMALLINT AS month, monthname(full_date) AS month_name_en,
-       split_part('يناير فبراير مارس أبريل مايو يونيو يوليو أغسطس سبتمبر أكتوبر نوفمبر ديسمبر', ' ', month) AS month_name_ar,
+       split_part('يناير فبراير مارس أبريل مايو يونيو يوليو أغسطس سبتمبر أكتوبر نوفمبر ديسمبر', ' ', month)
+           AS month_name_ar,
        week(full_date)::SMALLINT AS week_of_year, day(full_date)::SMALLINT AS day_of_month,
        isodow(full_date)::SMALLINT AS day_of_week, dayname(full_date) AS day_name_en,
        split_part('الاثنين الثلاثاء الأربعاء الخميس الجمعة السبت الأحد', ' ', day_of_week) AS day_name_ar,
@@ -111,7 +113,8 @@ seeded AS (
     SELECT (SELECT coalesce(max(location_sk), 0) FROM location_versions) + row_number() OVER (ORDER BY location_name)
                AS location_sk,
            location_name AS location_key, 1::SMALLINT AS version_number, location_name,
-           coalesce(city, 'unknown') AS city, lat, lon, DATE '2024-01-01' AS valid_from, true AS is_current, true AS is_new
+           coalesce(city, 'unknown') AS city, lat, lon, DATE '2024-01-01' AS valid_from, true AS is_current,
+           true AS is_new
     FROM monitored_points
     WHERE location_name NOT IN (SELECT location_key FROM location_versions WHERE version_number = 1)
           AND length(location_name) <= 100 AND coalesce(length(city), 0) <= 50)"""
@@ -143,7 +146,8 @@ extended AS (
     SELECT * EXCLUDE (icon_category_id, category_label_ar), false AS is_new FROM incident_categories
     UNION ALL
     SELECT category_sk,
-           concat_ws('_', stem, CASE WHEN concat_ws('_', stem, category_sk) IN (SELECT category_key FROM incident_categories)
+           concat_ws('_', stem, CASE WHEN concat_ws('_', stem, category_sk)
+                                     IN (SELECT category_key FROM incident_categories)
                                      THEN md5(category) ELSE category_sk::VARCHAR END),
            category, category, 'Other', 'low', 1::SMALLINT, false, true FROM added)""",
     "SELECT *, (SELECT count(*) FROM incident_sightings WHERE category = category_raw) AS sightings FROM extended",
@@ -170,7 +174,8 @@ SELECT v.* REPLACE (CASE WHEN is_current THEN coalesce(changed_on, valid_to) ELS
 FROM location_versions v
      LEFT JOIN (SELECT location_key, min(valid_from) AS changed_on FROM effective GROUP BY ALL) USING (location_key)
 UNION ALL
-SELECT (SELECT coalesce(max(location_sk), 0) FROM location_versions) + row_number() OVER (ORDER BY location_key, valid_from),
+SELECT (SELECT coalesce(max(location_sk), 0) FROM location_versions)
+       + row_number() OVER (ORDER BY location_key, valid_from),
        location_key, (coalesce(last_version, 0) + row_number() OVER by_date)::SMALLINT, {_ATTRIBUTES},
        valid_from, lead(valid_from) OVER by_date, lead(valid_from) OVER by_date IS NULL
 FROM effective LEFT JOIN (SELECT location_key, version_number AS last_version FROM heads) USING (location_key)
@@ -192,5 +197,6 @@ SELECT w.location_name, window_start, sample_count, speed AS avg_speed_kmh, v.lo
 FROM windows w LEFT JOIN current_versions c ON c.location_key = w.location_name
      LEFT JOIN location_versions v ON v.location_key = w.location_name AND v.valid_from <= event_date
                                       AND coalesce(v.valid_to > event_date, true)
-QUALIFY row_number() OVER (PARTITION BY w.location_name, slot ORDER BY v.version_number DESC, v.location_sk DESC) = 1""",
+QUALIFY row_number() OVER (
+    PARTITION BY w.location_name, slot ORDER BY v.version_number DESC, v.location_sk DESC) = 1""",
 )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.constraints import conform
-from roadloom.warehouse.model import Table
+from roadloom.warehouse.model import STAR_SCHEMA, Table
 
 _LAST_KEY = "last surrogate key"
 
@@ -39,6 +39,12 @@ class Warehouse(Protocol):
         """Add facts with the surrogate `keys` and remember the load. To `restate` drops their days' older facts."""
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the six tables, as they stand now, available to Spark SQL under their own names."""
+    for table in STAR_SCHEMA:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+
+
 @dataclass(frozen=True)
 class ParquetWarehouse:
     """A `Warehouse` of versioned Parquet tables under `root`, with facts partitioned by `date_key`."""

@@ -37,9 +37,9 @@ STRETCHES = (at("21:30", "2025-02-27"), at("21:30", "2025-03-06"))
 STRETCH_MINUTES = 300
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     readings, sightings = _readings(chance), _sightings(chance)
     return {
         "flow_readings": readings,
@@ -103,7 +103,10 @@ def _reading(chance: random.Random, point: dict, time: int, speed: int, is_plain
         {"confidence": chance.choice([0.0, 0.49, 0.5, 0.79, 0.8])},
         {"segment_lat": 30.001},
         {"segment_lat": 29.999, "segment_lon": 31.001},
-        {"current_travel_time": chance.choice([0, 95, 250, 2**31 - 1]), "free_flow_travel_time": chance.choice([-5, 90])},
+        {
+            "current_travel_time": chance.choice([0, 95, 250, 2**31 - 1]),
+            "free_flow_travel_time": chance.choice([-5, 90]),
+        },
         {"free": chance.choice([0, -3, 160]), "speed": 137},
         {"speed": chance.choice([-1, 5, 65535])},
     ]
@@ -117,7 +120,9 @@ def _sightings(chance: random.Random) -> list[dict]:
     for _ in range(110):
         near = chance.choice(POINTS[:12])
         incident = {
-            "category": chance.choice(["Accident"] * 4 + ["Jam", "Road closed", "ROAD CLOSED", "Road closed ", "", "c" * 101]),
+            "category": chance.choice(
+                ["Accident"] * 4 + ["Jam", "Road closed", "ROAD CLOSED", "Road closed ", "", "c" * 101]
+            ),
             "from_location": chance.choice([None, "", "First Street"]),
             "to_location": chance.choice([None, "", "First Street"]),
             "start_time": chance.choice([None, "", "soon", *times]),
@@ -149,13 +154,19 @@ def _messages(chance: random.Random, readings: list[dict], sightings: list[dict]
         for record in records:
             offset += chance.choice([1] * 12 + [2, 5, 64, 200, 2**21])
             value = plain_avro.frame(record, feed)
-            damaged = [None, b"", value[:4], b"\x01" + value[1:], value[: chance.randrange(5, len(value))], value + b"tail"]
+            damaged = [
+                None, b"", value[:4], b"\x01" + value[1:], value[: chance.randrange(5, len(value))], value + b"tail"
+            ]
             value = value if chance.random() < 0.85 else chance.choice(damaged)
             place = {"partition_no": chance.choice([0] * 9 + [1]), "broker_time": record["broker_time"]}
             made.append(rows.message(feed.topic, offset, value, msg_key=chance.choice([None, b"k"]), **place))
-    valid = [{name: row[name] for name in feed.record.names} for feed, row in ((FLOW, rows.reading()), (INCIDENTS, rows.sighting()))]
-    records = [*valid, valid[0] | {"current_speed_kmh": 1.5}, valid[1] | {"magnitude": None}, {"location_name": None}, 7]
-    letters = [json.dumps({"reason": reason, "record": record}).encode() for reason in ("full", "Full", 5) for record in records]
+    samples = ((FLOW, rows.reading()), (INCIDENTS, rows.sighting()))
+    valid = [{name: row[name] for name in feed.record.names} for feed, row in samples]
+    records = [
+        *valid, valid[0] | {"current_speed_kmh": 1.5}, valid[1] | {"magnitude": None}, {"location_name": None}, 7
+    ]
+    reasons = ("full", "Full", 5)
+    letters = [json.dumps({"reason": reason, "record": record}).encode() for reason in reasons for record in records]
     for offset, value in enumerate([*letters, None, b"", b"[]", letters[0][:40], b"\xff\xfe"]):
         made.append(rows.message(DEAD_LETTER_TOPIC, offset, value, msg_key=chance.choice([None, b"a", b"b"])))
     return made + chance.sample(made, 60) + [rows.message("Traffic-Flow", -3, None)]
@@ -217,7 +228,9 @@ def _incident_responses(chance: random.Random) -> list[dict]:
                 "numberOfReports": 3,
             }
             shape, coordinates = chance.choice(shapes)
-            parts = {"geometry": {"type": shape, "coordinates": coordinates}, "properties": _some(chance, members, wrong)}
+            parts = {
+                "geometry": {"type": shape, "coordinates": coordinates}, "properties": _some(chance, members, wrong)
+            }
             incidents.append(_some(chance, parts, [{"properties": []}]) if chance.random() < 0.95 else None)
         time = chance.choice(STRETCHES) + chance.randrange(STRETCH_MINUTES) * MINUTE
         made.append(rows.incident_response(*_spoil(chance, {"incidents": incidents}), time))

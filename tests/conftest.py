@@ -12,18 +12,22 @@ from roadloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import arrow_table, write_tables
 
+# Suits thousands of short jobs on a few rows each.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+SESSION_SETTINGS = {
+    "spark.master": "local[4]",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("roadloom tests", settings)
+    session = build_session("roadloom tests", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

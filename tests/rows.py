@@ -113,7 +113,9 @@ def period(kind: str, first: str, last: str, name: str | None = None) -> dict:
     return {"period_kind": kind, "period_name": name, **days}
 
 
-def flow_response(body: dict | str | None, status: int | None = 200, name: str = "north_gate", time: int = at("10:00")) -> dict:
+def flow_response(
+    body: dict | str | None, status: int | None = 200, name: str = "north_gate", time: int = at("10:00")
+) -> dict:
     """A stored answer of the flow API."""
     poll = {"ingested_at": time, "location_name": name, "query_lat": 30.0, "query_lon": 31.0}
     return poll | {"http_status": status, "body": json.dumps(body) if isinstance(body, dict) else body}

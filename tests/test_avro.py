@@ -56,7 +56,9 @@ def test_the_java_library_reads_and_rewrites_the_same_bytes(spark, table, feed):
         datum = avro.generic.GenericDatumReader(schema).read(None, decoder)
         assert (datum.get("ingested_at"), str(datum.get(feed.source))) == (record["ingested_at"], record[feed.source])
         written = spark._jvm.java.io.ByteArrayOutputStream()
-        avro.generic.GenericDatumWriter(schema).write(datum, avro.io.EncoderFactory.get().directBinaryEncoder(written, None))
+        avro.generic.GenericDatumWriter(schema).write(
+            datum, avro.io.EncoderFactory.get().directBinaryEncoder(written, None)
+        )
         assert bytes(written.toByteArray()) == value[5:]
 
 
@@ -67,7 +69,9 @@ def test_damaged_messages_are_told_apart_from_sound_ones(table, feed, row):
     values = [None, sound, sound + b"tail", b"\x00\xff\xff\xff\xff" + sound[5:]]
     values += [sound[:size] for size in range(len(sound))]
     for place in range(len(sound)):
-        for patch in (chance.randbytes(1), chance.randbytes(3), b"\xff" * 9 + b"\x01", b"\xff" * 9 + b"\x02", b"\x80" * 11):
+        for patch in (
+            chance.randbytes(1), chance.randbytes(3), b"\xff" * 9 + b"\x01", b"\xff" * 9 + b"\x02", b"\x80" * 11
+        ):
             values.append(sound[:place] + patch + sound[place + 1 :])
     messages = table("topic_messages", [message(feed.topic, offset, value) for offset, value in enumerate(values)])
     outcomes = list(enumerate(plain_avro.unframe(value, feed) for value in values))

@@ -78,7 +78,8 @@ def test_publishing_writes_letters_and_continues_the_offsets(spark, table, tmp_p
     assert set(tuples(offset_audit(broker.read()), "first_offset", "redelivered", "gap_count")) == {(0, 0, 0)}
     letter, _ = dicts(broker.read(DEAD_LETTER_TOPIC))
     content = json.loads(letter["msg_value"])
-    assert (letter["msg_key"], content["reason"], content["record"]["body"]) == (b"north_gate", "malformed_body", "<html>")
+    assert letter["msg_key"] == b"north_gate"
+    assert (content["reason"], content["record"]["body"]) == ("malformed_body", "<html>")
     assert content["failed_at"].endswith("Z")
 
 
@@ -157,10 +158,12 @@ def test_a_kafka_subscription_starts_at_the_latest_offsets_and_outlasts_retentio
     reader.format.return_value = reader
     reader.option.side_effect = lambda key, value: options.update({key: value}) or reader
     reader.options.side_effect = lambda **given: options.update(given) or reader
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    columns += ", timestamp timestamp, timestampType int"
     reader.load.return_value = spark.createDataFrame([], columns)
 
-    messages = KafkaBroker(MagicMock(readStream=reader), "broker.invalid:9092", max_rows_per_batch=1000).subscribe("a", "b")
+    broker = KafkaBroker(MagicMock(readStream=reader), "broker.invalid:9092", max_rows_per_batch=1000)
+    messages = broker.subscribe("a", "b")
     assert messages.dtypes == [(field.name, field.dataType.simpleString()) for field in TOPIC_MESSAGE]
     assert options == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

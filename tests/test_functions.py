@@ -36,7 +36,9 @@ def test_congestion_measures_at_the_thresholds(table):
 
 
 def test_confidence_bands_and_delays(table):
-    cases = {(0.8, 200): ("high", 1.67), (0.79, 90): ("medium", -0.17), (0.5, 100): ("medium", 0), (0.49, 130): ("low", 0.5)}
+    cases = {
+        (0.8, 200): ("high", 1.67), (0.79, 90): ("medium", -0.17), (0.5, 100): ("medium", 0), (0.49, 130): ("low", 0.5)
+    }
     readings = [reading(confidence=confidence, current_travel_time=seconds) for confidence, seconds in cases]
     enriched = enrich_readings(table("flow_readings", readings))
     assert enriched.select("confidence_band", "travel_time_delay_minutes").collect() == list(cases.values())
@@ -66,7 +68,9 @@ def test_an_incident_is_active_between_its_bounds_or_without_one(table):
         ("malformed", f"{day}09:00:00Z"): (None, True),
     }
     sightings = [sighting(at("10:07:30.900"), start_time=start, end_time=end) for start, end in cases]
-    enriched = enrich_sightings(table("incident_sightings", sightings), table("monitored_boxes", [box("b", 0, 0, 1, 1)]))
+    enriched = enrich_sightings(
+        table("incident_sightings", sightings), table("monitored_boxes", [box("b", 0, 0, 1, 1)])
+    )
     assert enriched.select("incident_duration_minutes", "is_active").collect() == list(cases.values())
 
 
@@ -87,8 +91,12 @@ def test_only_iso_text_is_an_instant_whatever_the_session_zone(spark, configure)
 
 
 def test_times_before_1970_round_down(spark):
-    parts = F.struct(event_time().alias("time"), utc_date().cast("string").alias("day"), time_key(slot_of()).alias("key"))
-    assert evaluate(spark, "ingested_at long", [-1], parts) == [{"time": instant(-1000), "day": "1969-12-31", "key": 95}]
+    parts = F.struct(
+        event_time().alias("time"), utc_date().cast("string").alias("day"), time_key(slot_of()).alias("key")
+    )
+    assert evaluate(spark, "ingested_at long", [-1], parts) == [
+        {"time": instant(-1000), "day": "1969-12-31", "key": 95}
+    ]
 
 
 def test_exact_halves_round_away_from_zero(spark):
@@ -117,7 +125,9 @@ def test_geometry_has_seven_decimals_and_longitude_first(spark):
 
 def test_distances_between_antipodes_and_to_nowhere(spark):
     latitudes = [step / 7 for step in range(600)]
-    apart = evaluate(spark, "lat double", [*latitudes, None], distance_m("lat", F.lit(0.0), -F.col("lat"), F.lit(180.0)))
+    apart = evaluate(
+        spark, "lat double", [*latitudes, None], distance_m("lat", F.lit(0.0), -F.col("lat"), F.lit(180.0))
+    )
     assert apart[:-1] == pytest.approx([20_015_114.4] * len(latitudes)) and apart[-1] is None
 
 

@@ -17,7 +17,8 @@ from roadloom.lake.layout import BRONZE_FLOW, DEAD_LETTERS, QUARANTINE, SILVER_F
 from roadloom.lake.queries import bronze_flow_ingest, bronze_incident_ingest
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
-from roadloom.plans.queries import job_settings, medallion_stream_job
+from roadloom.plans.queries import medallion_stream_job
+from roadloom.plans.settings import job_settings
 from roadloom.schemas import INPUT_TABLES
 from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Dataset
@@ -55,7 +56,9 @@ def decoded(folder, feed):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("feed, ingest", [(FLOW, bronze_flow_ingest), (INCIDENTS, bronze_incident_ingest)], ids=["flow", "incidents"])
+@pytest.mark.parametrize(
+    "feed, ingest", [(FLOW, bronze_flow_ingest), (INCIDENTS, bronze_incident_ingest)], ids=["flow", "incidents"]
+)
 def test_bronze_holds_every_decodable_message(spark, request, folder, feed, ingest):
     folder = request.getfixturevalue(folder)
     expected = [(*record.values(), *instant(record["ingested_at"]).timetuple()[:3]) for record in decoded(folder, feed)]
@@ -75,7 +78,8 @@ def test_a_stop_in_the_middle_of_a_window_changes_nothing(spark, awkward_dir, tm
     stop = at("23:07:30", "2025-03-06")
     for is_first_run in (True, False):
         for name in FEED_TABLES:
-            deliver(tmp_path, name, [row for row in stored_rows(awkward_dir, name) if (row["ingested_at"] < stop) == is_first_run])
+            rows = stored_rows(awkward_dir, name)
+            deliver(tmp_path, name, [row for row in rows if (row["ingested_at"] < stop) == is_first_run])
         job.run_decoded(*map(Dataset(spark, tmp_path).stream, FEED_TABLES))
     assert_matches_sql(job.control_totals(), open_tables(awkward_dir), CONTROL_TOTALS)
 
@@ -112,7 +116,9 @@ def test_the_continuous_job_follows_the_broker_and_ends_when_an_output_fails(spa
 
     def send(*clocks):
         values = [plain_avro.frame(reading(time=at(clock)), FLOW) for clock in clocks]
-        broker.mirror(table("topic_messages", [message(FLOW.topic, 0, value) for value in [*values, b"junk"]]).coalesce(1))
+        broker.mirror(
+            table("topic_messages", [message(FLOW.topic, 0, value) for value in [*values, b"junk"]]).coalesce(1)
+        )
 
     def eventually(condition):
         deadline = time.monotonic() + 120
@@ -160,7 +166,10 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
         ["compact", *lake],
         ["rebuild-silver", *lake, *network],
         ["restate-gold", *lake, *network, *gold, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
+        ["compact-facts", *gold],
         ["check", *gold],
+        ["sql", "SELECT * FROM fact_traffic_flow JOIN dim_date USING (date_key)", *gold, "--output", f"{tmp_path}/sql"],
+        ["query", "enrich_flow_readings", *data, "--from-lake", lake[1], "--output", f"{tmp_path}/enriched"],
         ["query", "normalize_flow_responses", *data, "--output", f"{tmp_path}/records"],
     ]
     for command in commands:
@@ -169,8 +178,12 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
     stored, records = Lake(spark, lake[1]), spark.read.parquet(f"{tmp_path}/records")
     assert tuples(stored.compacted(BRONZE_FLOW).read(), *records.columns) == tuples(records)
     assert sum(count for (count,) in tuples(stored.read_history(SILVER_FLOW), "sample_count")) == records.count()
-    assert 0 < ParquetWarehouse(spark, gold[1]).read(FACT_FLOW).count() <= stored.read(SILVER_FLOW).count()
-    assert any(Path(stored.path(BRONZE_FLOW)).glob("year=*/month=*/day=*")) and any(Path(stored.path(SILVER_FLOW)).glob("city=*"))
+    facts = ParquetWarehouse(spark, gold[1]).read(FACT_FLOW).count()
+    assert 0 < facts <= stored.read(SILVER_FLOW).count()
+    assert spark.read.parquet(f"{tmp_path}/sql").count() == facts
+    assert spark.read.parquet(f"{tmp_path}/enriched").count() == records.count()
+    assert any(Path(stored.path(BRONZE_FLOW)).glob("year=*/month=*/day=*"))
+    assert any(Path(stored.path(SILVER_FLOW)).glob("city=*"))
 
 
 def test_every_query_is_listed_once_with_its_purpose(capsys):

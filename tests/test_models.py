@@ -33,7 +33,8 @@ TARGETS = {
         """rated AS (
             SELECT location_name, slot, avg(least(greatest(ratio, 0), 1)) AS ratio
             FROM readings WHERE congestion_ratio IS NOT NULL GROUP BY ALL)""",
-        f"""SELECT a.location_name, {start_of("a.slot")} AS window_start, a.ratio AS actual_ratio, b.ratio AS naive_ratio
+        f"""SELECT a.location_name, {start_of("a.slot")} AS window_start, a.ratio AS actual_ratio,
+        b.ratio AS naive_ratio
         FROM rated a JOIN rated b ON a.location_name = b.location_name AND a.slot = b.slot + 4
         WHERE a.slot * 900000 >= {CUT}""",
     ),
@@ -45,7 +46,9 @@ TARGETS = {
     "incident_probability": statement(
         READINGS,
         SIGHTINGS,
-        f"near AS (SELECT DISTINCT location_name, slot FROM sightings s JOIN monitored_points p ON {metres('s', 'p')} <= 300)",
+        f"""near AS (
+            SELECT DISTINCT location_name, slot
+            FROM sightings s JOIN monitored_points p ON {metres("s", "p")} <= 300)""",
         f"""SELECT DISTINCT location_name, {start_of("slot")} AS window_start, near.slot IS NOT NULL AS has_incident
         FROM readings JOIN monitored_points USING (location_name) LEFT JOIN near USING (location_name, slot)
         WHERE ingested_at >= {CUT}""",
@@ -79,14 +82,17 @@ def test_the_models_predict_with_one_example_or_none_to_learn_from(table):
         readings = table("flow_readings", [reading(time=time, speed=30) for time in times])
         sightings = table("incident_sightings", [sighting(time, category=str(time)) for time in times])
         assert tuples(forecast_ratios(readings, CUT), "predicted_ratio") == [(0.5,)]
-        assert [minutes >= 15 for (minutes,) in tuples(predict_durations(sightings, CUT), "predicted_minutes")] == [True]
+        ((minutes,),) = tuples(predict_durations(sightings, CUT), "predicted_minutes")
+        assert minutes >= 15
         chances = tuples(detect_incidents(readings, sightings, points, CUT), "incident_probability")
         assert [0 <= chance <= 1 for (chance,) in chances] == [True, True]
 
 
 def test_the_forecast_beats_repeating_the_last_value(spark, history_dir):
     held_out = queries.congestion_forecast(spark, history_dir).toPandas()
-    model, naive = (root_mean_square(held_out[guess] - held_out.actual_ratio) for guess in ("predicted_ratio", "naive_ratio"))
+    model, naive = (
+        root_mean_square(held_out[guess] - held_out.actual_ratio) for guess in ("predicted_ratio", "naive_ratio")
+    )
     assert model <= 0.9 * naive
 
 
@@ -94,7 +100,9 @@ def test_the_duration_model_beats_the_typical_duration(spark, history_dir):
     past = statement(SIGHTINGS, INCIDENTS, f"SELECT geomean(15 * slots) FROM incidents WHERE last_at < {CUT}")
     ((typical,),) = open_tables(history_dir).sql(past).fetchall()
     held_out = queries.incident_duration_model(spark, history_dir).toPandas()
-    model, naive = (root_mean_square(np.log(guess / held_out.actual_minutes)) for guess in (held_out.predicted_minutes, typical))
+    model, naive = (
+        root_mean_square(np.log(guess / held_out.actual_minutes)) for guess in (held_out.predicted_minutes, typical)
+    )
     assert model <= 0.75 * naive
 
 
@@ -111,12 +119,16 @@ def test_predictions_do_not_change_with_what_happens_later(spark, awkward_dir):
     data, now = Dataset(spark, awkward_dir), at("00:00", "2025-03-07")
     readings, sightings, points = map(data.read, ("flow_readings", "incident_sightings", "monitored_points"))
     so_far, labelled = readings.where(F.col("ingested_at") < now), sightings.where(F.col("ingested_at") < CUT)
-    other_future = readings.withColumn("congestion_ratio", F.expr(f"if(ingested_at < {now}, 1, 0.5F) * congestion_ratio"))
+    other_future = readings.withColumn(
+        "congestion_ratio", F.expr(f"if(ingested_at < {now}, 1, 0.5F) * congestion_ratio")
+    )
 
     def until(result, end, prediction):
         return tuples(result.where(F.col("window_start") < instant(end)), "location_name", "window_start", prediction)
 
-    forecasts = [until(forecast_ratios(rows, CUT), now + 3_600_000, "predicted_ratio") for rows in (readings, other_future)]
+    forecasts = [
+        until(forecast_ratios(rows, CUT), now + 3_600_000, "predicted_ratio") for rows in (readings, other_future)
+    ]
     detections = [
         until(detect_incidents(*inputs, points, CUT), now, "incident_probability")
         for inputs in ((readings, sightings), (so_far, labelled))
@@ -165,7 +177,8 @@ def test_profiles_of_the_sample_network_cluster_well(spark, history_dir):
 
 def test_rare_shapes_get_their_own_groups_beside_a_crowd_of_equal_ones(table):
     readings = [row for n in range(40) for row in day_of(f"quiet {n}", [])]
-    readings += day_of("morning", [7, 8]) + day_of("evening", [17, 18]) + day_of("always", range(24)) + day_of("part", [])[1:]
+    readings += day_of("morning", [7, 8]) + day_of("evening", [17, 18])
+    readings += day_of("always", range(24)) + day_of("part", [])[1:]
     groups = check_clusters(table("flow_readings", readings), groups=4)
     assert len({groups[name] for name in ("quiet 0", "morning", "evening", "always")}) == 4 and "part" not in groups
 
@@ -180,7 +193,8 @@ def test_fewer_locations_than_groups(table, locations):
 def test_small_numbers_of_incidents_are_counted_exactly(spark, request, folder):
     folder = request.getfixturevalue(folder)
     exact = f"""
-        SELECT town AS city, event_date, count(*) AS sightings, count(DISTINCT struct_pack({IDENTITY})) AS approx_incidents
+        SELECT town AS city, event_date, count(*) AS sightings,
+        count(DISTINCT struct_pack({IDENTITY})) AS approx_incidents
         FROM (SELECT *, coalesce(city, 'unknown') AS town FROM sightings LEFT JOIN monitored_boxes USING (bbox_name))
         GROUP BY town, ROLLUP (event_date)"""
     assert_matches_sql(approx_distinct_incidents(spark, folder), open_tables(folder), statement(SIGHTINGS, exact))
@@ -192,5 +206,7 @@ def test_large_numbers_of_incidents_are_estimated_closely_and_repeats_do_not_cou
     once = table("incident_sightings", [sighting()]).withColumn("from_location", streets)
     repeated = once.unionByName(once.where("from_location LIKE '%7'")).repartition(5)
     boxes = table("monitored_boxes", [])
-    estimates = {n for rows in (once, repeated) for (n,) in tuples(distinct_incident_estimates(rows, boxes), "approx_incidents")}
+    estimates = {
+        n for rows in (once, repeated) for (n,) in tuples(distinct_incident_estimates(rows, boxes), "approx_incidents")
+    }
     assert list(estimates) == [pytest.approx(count, rel=0.03)]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from roadloom.operators.clustering import cluster_events
 from roadloom.operators.components import connected_components
+from roadloom.operators.copies import repeat_rows
 from roadloom.operators.joins import lookup
-from roadloom.operators.numbering import number_in_order, rank_within
+from roadloom.operators.numbering import number_in_order, rank_within, with_max_before
 from roadloom.operators.percentiles import interpolated_percentile, nearest_rank_percentile, with_cumulative_counts
 from roadloom.operators.proximity import join_containing_boxes, join_within
 from roadloom.operators.runs import find_runs
@@ -66,21 +67,29 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_width):
             if len(run) >= 2:
                 expected.append((key, state, run[0], run[-1], len(run), after and after[1][0]))
     series = spark.createDataFrame(rows, "key string, position long, state int")
-    found = find_runs(series, "key", "position", block_width=block_width, alike=["state"], max_step=2, keep=F.col("length") >= 2)
+    found = find_runs(
+        series, "key", "position", block_width=block_width, alike=["state"], max_step=2, keep=F.col("length") >= 2
+    )
     assert_same_rows(tuples(found, "key", "state", "first", "last", "length", "next_first"), expected)
 
 
 def test_percentiles_from_histograms_are_exact(spark):
     chance = random.Random(4)
     groups = {size: [chance.randint(-5, 9) for _ in range(size)] for size in (1, 2, 3, 20, 21, 400)}
-    rows = spark.createDataFrame([(size, value) for size, values in groups.items() for value in values], "size int, value int")
+    rows = spark.createDataFrame(
+        [(size, value) for size, values in groups.items() for value in values], "size int, value int"
+    )
     cumulative = with_cumulative_counts(rows.groupBy("size", "value").count(), ["size"], "value")
     found = cumulative.groupBy("size").agg(
         *(interpolated_percentile("value", p).alias(f"at {100 * p:g}") for p in (0, 0.5, 0.95, 1)),
         nearest_rank_percentile("value", 0.85).alias("ranked"),
     )
     expected = [
-        (size, *map(float, np.quantile(values, [0, 0.5, 0.95, 1])), int(np.quantile(values, 0.85, method="inverted_cdf")))
+        (
+            size,
+            *map(float, np.quantile(values, [0, 0.5, 0.95, 1])),
+            int(np.quantile(values, 0.85, method="inverted_cdf")),
+        )
         for size, values in groups.items()
     ]
     assert_same_rows(tuples(found), expected)
@@ -101,7 +110,9 @@ def test_the_radius_join_misses_no_pair_anywhere_on_earth(spark, radius_m, sprea
         numbered(sites, "site int, site_lat double, site_lon double"),
         radius_m,
     )
-    close = [(p, s) for p, place in enumerate(places) for s, site in enumerate(sites) if metres(place, site) <= radius_m]
+    close = [
+        (p, s) for p, place in enumerate(places) for s, site in enumerate(sites) if metres(place, site) <= radius_m
+    ]
     assert len(close) > 500
     assert_same_rows(tuples(pairs, "place", "site"), close)
 
@@ -128,7 +139,9 @@ def test_components_span_tasks_chains_and_hubs(spark):
     chain, star, rest = nodes[:400], nodes[400:700], nodes[700:]
     links = [*itertools.pairwise(chain), *((max(star), node) for node in star)]
     links += [(chance.choice(rest), chance.choice(rest)) for _ in range(120)]
-    edges = spark.createDataFrame([(a, b, chance.randrange(9)) for a, b in links * 2], "src long, dst long, region long")
+    edges = spark.createDataFrame(
+        [(a, b, chance.randrange(9)) for a, b in links * 2], "src long, dst long, region long"
+    )
     labelled = tuples(connected_components(edges, edges_per_task=150))
     expected = groups_of({node for link in links for node in link}, links)
     assert_same_rows(labelled, [(node, min(group)) for group in expected for node in group])
@@ -175,3 +188,19 @@ def test_a_table_too_large_to_broadcast_is_joined_with_the_busy_key_split(spark,
     salted = lookup(rows, names, "key")
     assert tuples(salted) == broadcast
     assert salted.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_the_running_maximum_crosses_partitions(spark, configure):
+    configure(NO_COALESCING)
+    values = random.Random(10).choices(range(-500, 500), k=200)
+    rows = spark.createDataFrame(list(enumerate(values)), "place int, value long")
+    expected = enumerate([None, *itertools.accumulate(values[:-1], max)])
+    assert_same_rows(tuples(with_max_before(rows, "before", "value", order_by="place"), "place", "before"), expected)
+
+
+def test_a_row_with_many_copies_is_repeated_by_several_tasks(spark):
+    counts = [0, 1, 6, 7, 8, 14, 100]
+    repeated = repeat_rows(spark.createDataFrame([(n, n) for n in counts], "name int, copies long"), "copies", 7)
+    assert_same_rows(tuples(repeated), [(n,) for n in counts for _ in range(n)])
+    tasks = tuples(repeated.withColumn("task", F.spark_partition_id()))
+    assert len({task for name, task in tasks if name == 100}) > 1

@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from roadloom import catalog
+from roadloom.sources.sizes import BULK_SETTING
 from tests.comparison import assert_matches_sql, open_tables
+from tests.side_by_side import outcomes_of, selected_values
 
 QUERIES = catalog.all_queries()
 STATEMENTS = {
@@ -22,19 +24,15 @@ def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), open_tables(folder), STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
+def comparisons(request, spark):
+    folder, names = request.getfixturevalue(request.param), selected_values(request, test_same_result, "name")
+    return outcomes_of(lambda name: check(spark, name, folder), names)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_same_result(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -59,3 +57,11 @@ def test_in_a_differently_configured_session(spark, configure, awkward_dir, name
         }
     )
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["silver_flow_windows", "gold_flow_restate", "gold_incident_relink", "response_backfill_to_gold"]
+)
+def test_when_the_input_counts_as_bulk(spark, configure, awkward_dir, name):
+    configure({BULK_SETTING: "1"})
+    check(spark, name, awkward_dir)

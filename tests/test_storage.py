@@ -51,6 +51,25 @@ def test_replacing_leaves_other_partitions_and_earlier_readers_alone(spark, stor
     assert tuples(stored.read()) == [(3, "new")]
 
 
+def test_compacting_merges_only_the_partitions_that_several_appends_share(spark, stored):
+    for number, rows in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(2, "b"), (3, "c")]]):
+        stored.append(spark.createDataFrame(rows, SCHEMA), Load("stream", number), marks={"last": number})
+    before, untouched = tuples(stored.read()), stored.read("day=1").inputFiles()
+    stored.compact()
+    assert tuples(stored.read()) == before
+    assert len(stored.read("day=2").inputFiles()) == 1 and stored.read("day=1").inputFiles() == untouched
+    assert stored.has_load(Load("stream", 2)) and stored.marks() == {"last": 2}
+
+
+def test_of_two_overlapping_changes_the_later_one_fails(spark, stored):
+    def rival(written):
+        stored.append(spark.createDataFrame([(1, "rival")], SCHEMA))
+
+    with pytest.raises(FileExistsError):
+        stored.replace_partitions(spark.createDataFrame([(1, "slow")], SCHEMA), verify=rival)
+    assert tuples(stored.read()) == [(1, "rival")]
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_new_text("1.json", "first")
@@ -86,7 +105,9 @@ def test_a_flow_merge_survives_a_crash_and_a_repeat_and_spares_other_days(spark,
     before = tuples(facts.table.read())
     monday_files = {path for path in facts.table.read().inputFiles() if "20250303" in path}
 
-    second = table("flow_readings", [reading(time=TUESDAY), reading(time=TUESDAY, speed=20), reading("unlisted b", TUESDAY)])
+    second = table(
+        "flow_readings", [reading(time=TUESDAY), reading(time=TUESDAY, speed=20), reading("unlisted b", TUESDAY)]
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError):
         crash_before_commit(patch)
         facts.merge(second, versions, Load("nightly", 2))
@@ -132,6 +153,27 @@ def test_compaction_keeps_the_rows_and_sizes_the_files(fragmented_lake):
     assert tuples(lake.compacted(BRONZE_FLOW).read()) == tuples(lake.read(BRONZE_FLOW))
 
 
+def test_readers_get_compacted_days_until_they_gain_files_and_only_those_are_redone(fragmented_lake, table):
+    lake = fragmented_lake
+
+    def files_of(day):
+        return lake.compacted(BRONZE_FLOW).read(f"year=2025/month=3/day={day}").inputFiles()
+
+    compaction.compact_bronze(lake, BRONZE_FLOW)
+    monday, tuesday = files_of(3), files_of(4)
+    late = with_day_partitions(table("flow_readings", [reading("late", TUESDAY)]))
+    late.write.mode("append").partitionBy("year", "month", "day").parquet(lake.path(BRONZE_FLOW))
+    expected = tuples(lake.read(BRONZE_FLOW))
+    # Monday's small files are made unreadable for the test, to show that nothing opens them any more.
+    for path in Path(lake.path(BRONZE_FLOW)).glob("*/*/day=3/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert tuples(compaction.read_compacted(lake, BRONZE_FLOW)) == expected
+
+    compaction.compact_bronze(lake, BRONZE_FLOW)
+    assert files_of(3) == monday and files_of(4) != tuesday
+    assert tuples(compaction.read_compacted(lake, BRONZE_FLOW)) == expected
+
+
 def test_compacted_files_that_fail_the_count_are_not_used(fragmented_lake, monkeypatch):
     count = compaction.day_files
     monkeypatch.setattr(compaction, "day_files", lambda rows: count(rows).withColumn("rows", F.col("rows") + 1))

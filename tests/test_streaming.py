@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, with a real stop and restart after each."""
 
+import itertools
 import random
 from collections import Counter
 from pathlib import Path
@@ -8,11 +9,14 @@ import pytest
 
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.lake.flow import finalized_windows
+from roadloom.lake.layout import BRONZE_FLOW, Lake
 from roadloom.sources.dataset import Dataset
 from roadloom.sources.versioned import Load
 from roadloom.streaming import queries, sql, windows
 from roadloom.streaming.alerts import CongestionAlerts
+from roadloom.streaming.deliveries import DeliveryWindows
 from roadloom.streaming.intake import Landing, LiveFolderBroker
+from roadloom.streaming.matches import IncidentMatches, both_feeds
 from roadloom.streaming.runner import Progress, append_to_parquet, dropped_as_late, wait_for
 from roadloom.streaming.silences import Silences
 from roadloom.streaming.status import LiveStatus
@@ -35,7 +39,7 @@ class Deliveries:
         return self.spark.read.schema(stream.schema).parquet(f"{self.folder}/out")
 
     def rows_in_state(self) -> int:
-        return self.query.lastProgress.stateOperators[0].numRowsTotal
+        return max(operator.numRowsTotal for operator in self.query.lastProgress.stateOperators)
 
 
 def test_a_late_reading_counts_while_its_window_is_open_and_never_after(spark, tmp_path):
@@ -52,6 +56,17 @@ def test_a_late_reading_counts_while_its_window_is_open_and_never_after(spark, t
     assert stream.rows_in_state() == 1
 
 
+def test_a_dropped_reading_is_reported_and_kept_in_bronze(spark, tmp_path, caplog):
+    job = DeliveryWindows(Lake(spark, f"{tmp_path}/lake"))
+    dropped = []
+    for delivery, clocks in enumerate([("10:01", "10:17"), ("10:02", "10:16", "10:40")], start=1):
+        deliver(tmp_path, "flow_readings", [reading(time=at(clock)) for clock in clocks])
+        dropped.append(job.take(Dataset(spark, tmp_path).stream("flow_readings"), delivery))
+    assert dropped == [0, 1] and "delivery 2" in caplog.text
+    assert tuples(job.emitted(), "emitted_after", "sample_count") == [(1, 1), (2, 2)]
+    assert job.lake.read(BRONZE_FLOW).count() == 5
+
+
 def test_copies_are_dropped_across_a_restart_and_old_quarter_hours_are_forgotten(spark, tmp_path):
     stream = Deliveries(spark, tmp_path, windows.first_sightings, "incident_sightings")
     stream.take([sighting(at("10:01"), lat=0.0, lon=None)])
@@ -86,13 +101,36 @@ def test_a_session_spans_a_restart_and_closes_exactly_on_the_watermark(spark, tm
 
 
 def test_the_two_streams_match_across_a_restart_and_then_let_go(spark, tmp_path):
-    stream = Deliveries(spark, tmp_path, windows.slow_readings_near_incidents, "flow_readings", "incident_sightings")
-    assert stream.take([reading(time=at("10:50"), speed=10)], [sighting(at("10:34:59.999"))]).isEmpty()
-    assert stream.take([reading(time=at("11:04"))], [sighting(at("11:04"), lat=30.01)]).isEmpty()
-    matched = stream.take([reading(time=at("11:05"))], [sighting(at("11:05")), sighting(at("11:05:00.001"))])
+    def after(readings, sightings):
+        tables = {"flow_readings": readings, "incident_sightings": sightings}
+        for name, rows in tables.items():
+            deliver(tmp_path, name, rows)
+        matches = IncidentMatches(spark, f"{tmp_path}/table")
+        feeds = both_feeds(*map(Dataset(spark, tmp_path).stream, tables))
+        wait_for(matches.start(feeds, Progress(f"{tmp_path}/checkpoint")))
+        return matches
+
+    assert after([reading(time=at("10:50"), speed=10)], [sighting(at("10:34:59.999"))]).report().isEmpty()
+    assert after([reading(time=at("11:04"))], [sighting(at("11:04"), lat=30.01)]).report().isEmpty()
+    matched = after([reading(time=at("11:05"))], [sighting(at("11:05")), sighting(at("11:05:00.001"))]).report()
     assert tuples(matched, "reading_at", "sighted_at", "distance_m") == [(at("10:50"), at("11:05"), 0.0)]
-    stream.take([reading(time=at("13:30"))], [sighting(at("13:30"))])
-    assert stream.rows_in_state() <= 4
+    finished = after([reading(time=at("13:30"))], [sighting(at("13:30"))])
+    assert tuples(finished.report()) == tuples(matched)
+    held = finished.rows().where("lat IS NOT NULL")
+    assert tuples(held, "reading_at", "sighted_at") == [(None, at("13:30"))]
+
+
+def test_matches_do_not_depend_on_the_batches_or_on_one_feed_lagging(spark, awkward_dir, tmp_path):
+    data, matches = Dataset(spark, awkward_dir), IncidentMatches(spark, str(tmp_path))
+    cuts = [0, at("22:31", "2025-02-27"), at("22:40", "2025-02-27"), at("23:50", "2025-03-06"), 2**62]
+    parts = [f"ingested_at >= {first} AND ingested_at < {end}" for first, end in itertools.pairwise(cuts)]
+    for number, (flow_part, incident_part) in enumerate(zip([*parts, "false"], ["false", *parts])):
+        feeds = both_feeds(
+            data.read("flow_readings").where(flow_part), data.read("incident_sightings").where(incident_part)
+        )
+        for _ in range(2):
+            matches.advance(feeds, Load("stream", number))
+    assert_matches_sql(matches.report(), open_tables(awkward_dir), sql.STREAM_FLOW_INCIDENT_JOIN)
 
 
 def alerts_of(polls):
@@ -102,7 +140,8 @@ def alerts_of(polls):
         streak = streak + 1 if ratio < 0.5 else 0
         if alerts and alerts[-1][1] is None:
             raised, _, count, lowest = alerts[-1]
-            alerts[-1] = (raised, time, count, lowest) if ratio >= 0.75 else (raised, None, count + 1, min(lowest, ratio))
+            cleared, prolonged = (raised, time, count, lowest), (raised, None, count + 1, min(lowest, ratio))
+            alerts[-1] = cleared if ratio >= 0.75 else prolonged
         elif streak >= 3:
             alerts.append((time, None, 1, ratio))
     return alerts
@@ -185,7 +224,9 @@ def test_a_live_subscription_skips_what_was_there_and_resumes_past_lost_offsets(
     broker = LiveFolderBroker(spark, f"{tmp_path}/topics", offsets_path=f"{tmp_path}/offsets")
     landing = Landing(spark, f"{tmp_path}/landing")
     for places in ([(0, 1), (0, 2)], [(0, 2), (0, 3)], [(0, 9), (1, 0)]):
-        broker.mirror(table("topic_messages", [message("t", offset, b"", partition_no=part) for part, offset in places]))
+        broker.mirror(
+            table("topic_messages", [message("t", offset, b"", partition_no=part) for part, offset in places])
+        )
         wait_for(landing.start(broker.subscribe("t"), Progress(f"{tmp_path}/checkpoint")))
     assert tuples(landing.messages.read(), "partition_no", "msg_offset") == [(0, 3), (0, 9), (1, 0)]
     assert tuples(landing.batches.read()) == [(0, 0), (1, 1), (2, 2)]

@@ -8,6 +8,8 @@ import pytest
 
 from roadloom.lake.flow import flow_windows
 from roadloom.lake.incidents import enrich_sightings
+from roadloom.sources.dataset import Dataset
+from roadloom.sources.sizes import BULK_SETTING
 from roadloom.sources.versioned import Load
 from roadloom.warehouse import maintenance
 from roadloom.warehouse.bootstrap import bootstrap, load_dimensions
@@ -16,10 +18,18 @@ from roadloom.warehouse.constraints import conform, with_broken_rules
 from roadloom.warehouse.database import SETTINGS_PREFIX, DatabaseWarehouse
 from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
-from roadloom.warehouse.model import DIM_CATEGORY, DIM_DATE, DIM_LOCATION, DIM_TIME, DIMENSIONS, FACT_FLOW, FACT_INCIDENTS
+from roadloom.warehouse.model import (
+    DIM_CATEGORY,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_TIME,
+    DIMENSIONS,
+    FACT_FLOW,
+    FACT_INCIDENTS,
+)
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse
-from tests.rows import at, category, change, dicts, instant, period, reading, sighting, tuples, version
+from tests.rows import at, category, change, dicts, instant, period, reading, sighting, tuples, version, write_tables
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -45,7 +55,9 @@ def loader(warehouse, network, tmp_path):
 
 def test_the_day_has_96_slots_in_four_bands(spark):
     slots = dicts(build_dim_time(spark))
-    bands = {band: sum(slot[f"is_{band}"] for slot in slots) for band in ("peak_am", "peak_pm", "overnight", "off_peak")}
+    bands = {
+        band: sum(slot[f"is_{band}"] for slot in slots) for band in ("peak_am", "peak_pm", "overnight", "off_peak")
+    }
     assert bands == {"peak_am": 12, "peak_pm": 16, "overnight": 20, "off_peak": 48}
     assert [slots[39][name] for name in ("time_key", "hour", "minute", "period_label")] == [39, 9, 45, "09:45"]
 
@@ -55,7 +67,7 @@ def test_the_built_in_network_makes_a_sound_warehouse_that_can_be_extended(spark
     assert [warehouse.read(table).count() for table in DIMENSIONS] == [96, 1096, 23, 9]
     days = {day["date_key"]: day for day in dicts(warehouse.read(DIM_DATE))}
     assert sum(day["is_public_holiday"] for day in days.values()) == 19
-    assert (days[20250125]["is_weekend"], days[20250125]["day_type"], days[20250125]["day_name_ar"]) == (True, "Holiday", "السبت")
+    assert [days[20250125][name] for name in ("is_weekend", "day_type", "day_name_ar")] == [True, "Holiday", "السبت"]
     assert (days[20250101]["day_type"], days[20241230]["week_of_year"]) == ("Weekday", 1)
     first = warehouse.read(DIM_LOCATION).where("location_sk = 1")
     assert tuples(first, "frc_label", "geom") == [("Secondary Road", "SRID=4326;POINT(31.2358000 30.0444000)")]
@@ -72,7 +84,9 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
 
 def test_every_broken_rule_is_named(spark):
     rows = [(40_000, 24, 10, "x" * 11), (None, 0, 45, None), (95, 23, 45, "𝟚" * 10)]
-    checked = with_broken_rules(spark.createDataFrame(rows, "time_key int, hour int, minute int, period_label string"), DIM_TIME)
+    checked = with_broken_rules(
+        spark.createDataFrame(rows, "time_key int, hour int, minute int, period_label string"), DIM_TIME
+    )
     assert [row["broken_rules"] for row in dicts(checked)] == [
         "hour_out_of_range,minute_out_of_range,period_label_too_long,time_key_overflow",
         "period_label_missing,time_key_missing",
@@ -99,6 +113,33 @@ def test_facts_get_consecutive_keys_and_a_replayed_or_empty_batch_adds_none(load
     assert integrity_findings(loader.warehouse, [FACT_FLOW]).isEmpty()
 
 
+def lose_executor(spark):
+    """Forget every cached block and shuffle output, as if the only executor had been replaced."""
+    environment = spark.sparkContext._jsc.sc().env()
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("bulk_bytes", ["1", str(2**40)], ids=["bulk", "small"])
+def test_keys_stay_consecutive_when_an_executor_is_lost_after_counting(
+    spark, loader, configure, monkeypatch, tmp_path, bulk_bytes
+):
+    configure({BULK_SETTING: bulk_bytes, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    readings = [reading(f"point {n}", at("10:00", f"2025-03-0{n % 7 + 1}"), speed=n) for n in range(200)]
+    stored = Dataset(spark, write_tables(tmp_path, flow_readings=readings)).read("flow_readings")
+    append = type(loader.warehouse).append
+
+    def append_after_loss(*arguments):
+        lose_executor(spark)
+        append(*arguments)
+
+    monkeypatch.setattr(type(loader.warehouse), "append", append_after_loss)
+    loader.load_flow(flow_windows(stored), Load("backfill"))
+    keys, speeds = zip(*tuples(loader.warehouse.read(FACT_FLOW), "flow_sk", "max_speed_kmh"))
+    assert (sorted(keys), sorted(speeds)) == (list(range(1, 201)), list(range(200)))
+
+
 def test_restating_replaces_the_days_it_brings_and_no_others(loader, table):
     def load(name, readings, **options):
         loader.load_flow(flow_windows(table("flow_readings", readings)), Load(name), **options)
@@ -133,7 +174,9 @@ def test_the_calendar_overlay_changes_only_its_own_columns(loader, table):
     warehouse, own = loader.warehouse, ("is_ramadan", "day_type")
     before = tuples(warehouse.read(DIM_DATE).drop(*own))
     for _ in range(2):
-        maintenance.update_calendar(warehouse, table("calendar_periods", [period("ramadan", "2025-03-01", "2025-03-02")]))
+        maintenance.update_calendar(
+            warehouse, table("calendar_periods", [period("ramadan", "2025-03-01", "2025-03-02")])
+        )
         assert tuples(warehouse.read(DIM_DATE).where("is_ramadan"), "day_type") == [("Ramadan",), ("Weekend",)]
     assert tuples(warehouse.read(DIM_DATE).drop(*own)) == before
 
@@ -183,6 +226,13 @@ def test_only_current_keys_are_read_from_the_database(loader, capsys):
     assert "*EqualTo(is_current,true)" in plan and "geom" not in plan
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_the_jdbc_class_can_be_named(warehouse):
+    named = replace(warehouse, options={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    named.create(DIM_TIME)
+    assert named.read(DIM_TIME).isEmpty()
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
     assert DatabaseWarehouse.from_settings(spark) is None
     # The address and credentials are made up for the test.
@@ -192,10 +242,13 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, con
     assert {"url": database.url, **database.options} == given
     assert "not-a-real-one" not in repr(database)
     ddl = replace(database, column_types={"geom": "GEOMETRY(Point, 4326)"}).create_statement(FACT_INCIDENTS)
-    for column in ('"geom" GEOMETRY(Point, 4326)', '"road_numbers" VARCHAR(100)', '"inserted_at" TIMESTAMP WITH TIME ZONE NOT NULL'):
+    for column in (
+        '"geom" GEOMETRY(Point, 4326)', '"road_numbers" VARCHAR(100)', '"inserted_at" TIMESTAMP WITH TIME ZONE NOT NULL'
+    ):
         assert column in ddl
 
 
 def test_a_cluster_cannot_use_a_database_inside_one_process():
-    with pytest.raises(ValueError, match="url"), DatabaseWarehouse.in_process(MagicMock(**{"sparkContext.master": "yarn"})):
+    cluster = MagicMock(**{"sparkContext.master": "yarn"})
+    with pytest.raises(ValueError, match="url"), DatabaseWarehouse.in_process(cluster):
         pass
