@@ -63,13 +63,22 @@ def _features() -> dict[str, Column]:
 
     kind = F.lower(F.trim("category"))
     has_end = F.coalesce(minutes_until("end_time") > 0, F.lit(False))
+    # A report that lacks part of its identity, or comes long after its start, is often a stray sighting
+    # of an incident that is known under another identity. It then says little about how long it will be seen.
+    gaps = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in IDENTITY))
+    is_stale = F.coalesce(-minutes_until("start_time") > SLOT_MINUTES, F.lit(False))
+    is_proper = (gaps == "") & ~is_stale
     return {
         "kind": kind,
-        "kind_and_end": F.concat_ws("|", kind, has_end.cast("string")),
+        "kind_and_end": F.concat_ws("|", kind, has_end),
+        "kind_end_and_proper": F.concat_ws("|", kind, has_end, is_proper),
+        "gaps": gaps,
+        "gaps_and_stale": F.concat_ws("|", gaps, is_stale),
         "grade": magnitude_label(),
         "validity": F.coalesce("time_validity", F.lit("")),
         "has_end": has_end,
         "log_announced": logarithm(minutes_until("end_time")),
+        "log_announced_if_proper": logarithm(F.when(is_proper, minutes_until("end_time"))),
         "log_age": logarithm(-minutes_until("start_time")),
         "log_delay": logarithm(F.col("delay_seconds")),
         "log_length": logarithm(F.col("length_meters")),

@@ -1,6 +1,7 @@
 """Models and estimates, by their accuracy on held-out data and by what they may not look at."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -14,10 +15,11 @@ from roadloom.models.detection import detect_incidents
 from roadloom.models.duration import predict_durations
 from roadloom.models.forecast import forecast_ratios
 from roadloom.models.profiles import cluster_profiles, daily_profiles
+from roadloom.schemas import INCIDENT_RECORD
 from roadloom.sources.dataset import Dataset
 from roadloom.sql import IDENTITY, INCIDENTS, READINGS, SIGHTINGS, metres, start_of, statement
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, dicts, instant, reading, sighting, tuples
+from tests.rows import at, dicts, instant, reading, sighting, stored_rows, tuples, write_tables
 
 CUT = at("00:00", "2025-03-02")
 PREDICTORS = {
@@ -96,10 +98,17 @@ def test_the_forecast_beats_repeating_the_last_value(spark, history_dir):
     assert model <= 0.9 * naive
 
 
-def test_the_duration_model_beats_the_typical_duration(spark, history_dir):
+@pytest.mark.parametrize("share_of_fields_lost", [0, 0.03])
+def test_the_duration_model_beats_the_typical_duration(spark, history_dir, tmp_path, share_of_fields_lost):
+    chance, optional = random.Random(1), [field.name for field in INCIDENT_RECORD if field.nullable]
+    sightings = [
+        row | {name: None for name in optional if chance.random() < share_of_fields_lost}
+        for row in stored_rows(history_dir, "incident_sightings")
+    ]
+    folder = write_tables(tmp_path, incident_sightings=sightings)
     past = statement(SIGHTINGS, INCIDENTS, f"SELECT geomean(15 * slots) FROM incidents WHERE last_at < {CUT}")
-    ((typical,),) = open_tables(history_dir).sql(past).fetchall()
-    held_out = queries.incident_duration_model(spark, history_dir).toPandas()
+    ((typical,),) = open_tables(folder).sql(past).fetchall()
+    held_out = queries.incident_duration_model(spark, folder).toPandas()
     model, naive = (
         root_mean_square(np.log(guess / held_out.actual_minutes)) for guess in (held_out.predicted_minutes, typical)
     )
