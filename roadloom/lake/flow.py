@@ -36,6 +36,9 @@ _FROM_EARLIEST = {
     "lon": "lon",
 }
 
+# The per-reading values that a reading can lack.
+MAY_BE_NULL = {"speed_drop_pct"}
+
 # The per-reading values that come from a short list.
 _CHOICES = {
     "frc_label": [*flow.ROAD_CLASS_LABELS.values(), flow.UNKNOWN_ROAD_CLASS],
@@ -110,7 +113,7 @@ def finalized_windows(readings: DataFrame, watermark: str = WATERMARK) -> DataFr
 
 def _window_measures() -> list[Column]:
     measures = [
-        *(f"avg({source}) AS {name}" for name, source in MEANS.items()),
+        *(f"{_mean(source)} AS {name}" for name, source in MEANS.items()),
         *(f"{end}({source}) AS {end}_{name}" for name, source in RANGES.items() for end in ("min", "max")),
         *(f"{_earliest(source)} AS {name}" for name, source in _FROM_EARLIEST.items()),
         "count(*) AS sample_count",
@@ -118,6 +121,11 @@ def _window_measures() -> list[Column]:
     return [F.expr(measure) for measure in measures]
 
 
+def _mean(source: str) -> str:
+    """SQL for a mean. Those over all readings share one count, which shrinks the shuffle and the stream's state."""
+    return f"avg({source})" if source in MAY_BE_NULL else f"sum({source}) / count(*)"
+
+
 def _earliest(source: str) -> str:
     """SQL for the least (time, value), which unlike `first` does not depend on the order of arrival."""
     if source not in _CHOICES:

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.times import SLOTS_PER_HOUR, slot_at, slot_start
-from roadloom.lake.flow import MEANS, RANGES, flow_windows
+from roadloom.lake.flow import MAY_BE_NULL, MEANS, RANGES, flow_windows
+
+# Each mean and the count that its sum is divided by.
+_COUNTS = {mean: f"count_{mean}" if source in MAY_BE_NULL else "sample_count" for mean, source in MEANS.items()}
 
 # Each extreme and the function that combines several of it.
 _EXTREMES = {f"{end}_{name}": pick for name in RANGES for end, pick in (("min", "least"), ("max", "greatest"))}
@@ -18,7 +21,7 @@ _EXTREMES = {f"{end}_{name}": pick for name in RANGES for end, pick in (("min",
 def sliding_windows(readings: DataFrame, length_slots: int = SLOTS_PER_HOUR) -> DataFrame:
     """One row per location and window of `length_slots` quarter hours; a window starts every quarter hour."""
     totals = {f"sum_{mean}": F.sum(source) for mean, source in MEANS.items()}
-    totals |= {f"count_{mean}": F.count(source) for mean, source in MEANS.items()}
+    totals |= {_COUNTS[mean]: F.count(source) for mean, source in MEANS.items() if source in MAY_BE_NULL}
     in_time = Window.partitionBy("location_name").orderBy("slot")
     summary = F.struct("slot", "sample_count", *totals, *_EXTREMES)
     following = {f"next_{step}": F.lead(summary, step).over(in_time) for step in range(1, length_slots)}
@@ -44,7 +47,7 @@ def _combined_measures(following: list[str]) -> dict[str, Column]:
     def total(name: str) -> str:
         return " + ".join(f"coalesce({part}, 0)" for part in parts(name))
 
-    measures = {mean: f"try_divide({total('sum_' + mean)}, {total('count_' + mean)})" for mean in MEANS}
+    measures = {mean: f"try_divide({total('sum_' + mean)}, {total(_COUNTS[mean])})" for mean in MEANS}
     measures |= {name: f"{pick}(NULL, {', '.join(parts(name))})" for name, pick in _EXTREMES.items()}
     measures["sample_count"] = total("sample_count")
     return {name: F.expr(measure) for name, measure in measures.items()}

@@ -31,9 +31,9 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._fs.isFile(self._at(""))
 
-    def create(self) -> None:
-        """Make the folder unless it is there."""
-        self._fs.mkdirs(self._at(""))
+    def is_local(self) -> bool:
+        """Whether the path lies on this machine's file system."""
+        return self._fs.getScheme() == "file"
 
     def temporary_subfolder(self, label: str) -> str:
         """Make a subfolder under a fresh name, which goes away when the application ends."""

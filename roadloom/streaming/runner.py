@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from roadloom.functions.times import WATERMARK_MINUTES
+from roadloom.sources.storage import Folder, runs_in_one_process
 from roadloom.sources.versioned import Load
 
 log = logging.getLogger(__name__)
@@ -18,17 +19,26 @@ log = logging.getLogger(__name__)
 LIVE_INTERVAL = "15 minutes"
 WATERMARK = f"{WATERMARK_MINUTES} minutes"
 
-# Used where the session does not say otherwise. State grows with the road network, so it is kept
-# off the heap, and uncounted, which saves a read per write. Merging sessions before the shuffle
-# shrinks a busy key.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Used where the session does not say otherwise.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # State grows with the road network, so it is kept off the heap, and uncounted, which saves a read per write.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merging sessions before the shuffle shrinks a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A cached micro-batch is gone again before compressing it could pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# On a local disk the default way of renaming checkpoint files starts several processes for each.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
+
+_MIN_CLUSTER_PARTITIONS = 32
 _STARTING = threading.Lock()
 
 
@@ -91,15 +101,22 @@ class LateDataLog(StreamingQueryListener):
 
 def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    with _STARTING, _stream_defaults(spark):
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    if runs_in_one_process(spark) and Folder(spark, progress.checkpoint).is_local():
+        defaults |= _LOCAL_DISK_DEFAULTS
+    with _STARTING, _defaulting_to(spark, defaults):
         return writer.option("checkpointLocation", progress.checkpoint).trigger(**trigger).start()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number holds for the stream's life, so a cluster that is still starting up gets a minimum."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_in_one_process(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaulting_to(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the defaults need hold only that long."""
-    # Stateful shuffles are not coalesced at run time, so Spark's flat default of 200 would fit no cluster.
-    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
