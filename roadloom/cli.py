@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadloom import catalog
 from roadloom.feeds.dead_letters import replay_letters
-from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FLOW, INCIDENTS
+from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS
 from roadloom.feeds.publisher import start_publishing
 from roadloom.lake.compaction import compact_bronze
 from roadloom.lake.dataset import Days, LakeDataset
@@ -21,7 +21,8 @@ from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
 from roadloom.plans.reprocess import rebuild_silver, restate_gold
 from roadloom.session import build_session
-from roadloom.sources.brokers import Broker, FolderBroker, KafkaBroker
+from roadloom.sources.avro import avro_schema
+from roadloom.sources.brokers import Broker, FolderBroker, KafkaBroker, kafka_options
 from roadloom.sources.dataset import Dataset
 from roadloom.sources.versioned import save_table
 from roadloom.streaming.runner import LIVE_INTERVAL, WATERMARK, LateDataLog, wait_for
@@ -55,6 +56,12 @@ _OPTIONS = {
     "--watermark": {"default": WATERMARK, "help": "how long windows wait for late readings (default: %(default)s)"},
     "--starting-offsets": {"default": KafkaBroker.starting_offsets, "help": "where a first Kafka subscription starts"},
     "--max-rows-per-batch": {"type": int, "help": "upper bound on the messages in one batch"},
+    "--schema-ids": {
+        "type": int,
+        "nargs": len(FEEDS),
+        "default": [feed.schema_id for feed in FEEDS],
+        "help": "the ids under which the flow and the incident schema are registered",
+    },
     "--catchment-m": {"type": float, "help": "key incidents to the nearest location within this many metres"},
     "--first-day": {"type": date.fromisoformat, "help": "first day of Bronze to read"},
     "--last-day": {"type": date.fromisoformat, "help": "last day of Bronze to read"},
@@ -105,7 +112,8 @@ class Context:
         if not address.startswith(_KAFKA_SCHEME):
             return FolderBroker(self.spark, address, max_rows)
         start = getattr(self.options, "starting_offsets", KafkaBroker.starting_offsets)
-        return KafkaBroker(self.spark, address.removeprefix(_KAFKA_SCHEME), start, max_rows_per_batch=max_rows)
+        servers, options = address.removeprefix(_KAFKA_SCHEME), kafka_options(self.spark)
+        return KafkaBroker(self.spark, servers, start, max_rows_per_batch=max_rows, options=options)
 
     @cached_property
     def optional_warehouse(self) -> Warehouse | None:
@@ -141,6 +149,12 @@ def _list(context: Context) -> None:
             print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _schemas(context: Context) -> None:
+    """Print the Avro schema of each feed's topic."""
+    for feed in FEEDS:
+        print(feed.topic, avro_schema(feed.name, feed.record))
+
+
 def _query(context: Context) -> None:
     """Run a named query."""
     query = catalog.all_queries().get(context.options.name)
@@ -167,9 +181,10 @@ def _bootstrap(context: Context) -> bool:
 def _publish(context: Context) -> None:
     """Publish API responses to their topics as they are stored."""
     queries = []
-    for feed, table in ((FLOW, "flow_responses"), (INCIDENTS, "incident_responses")):
+    for feed, schema_id, table in zip(FEEDS, context.options.schema_ids, ("flow_responses", "incident_responses")):
+        registered = replace(feed, schema_id=schema_id)
         progress = context.lake.progress(f"publish_{feed.name}", context.interval)
-        queries.append(start_publishing(context.data.stream(table), feed, context.broker, progress))
+        queries.append(start_publishing(context.data.stream(table), registered, context.broker, progress))
     wait_for(*queries)
 
 
@@ -251,6 +266,7 @@ _TABLES = ("--data", "--from-lake", *_DAYS)
 _LAYERS = ("--lake", "--warehouse", "--network", "--catchment-m")
 _COMMANDS = {
     "list": (_list, ()),
+    "schemas": (_schemas, ()),
     "query": (_query, ("name", *_TABLES, "--work-dir", "--every", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "bootstrap": (_bootstrap, ("--warehouse", "--network", "--calendar-until")),

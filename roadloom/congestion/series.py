@@ -1,4 +1,8 @@
-"""Patterns along each location's own time line."""
+"""Patterns along each location's own time line.
+
+A location has at most 96 windows a day however often it is polled, so its windows are put in order in one
+piece. Its polls have no such bound, and go through `operators.runs`, which orders them in blocks.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.functions.common import as_column
 from roadloom.functions.times import date_at, date_key, event_time, utc_date
 from roadloom.lake.flow import flow_windows
 from roadloom.warehouse.calendar import Calendar
-from roadloom.warehouse.constraints import duplicate_keys, has_whole_key, is_sound, orphaned_keys, with_broken_rules
+from roadloom.warehouse.constraints import duplicate_keys, has_whole_key, is_sound, with_broken_rules
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS, Table
 
 # A check's name, and the rows and key it applies to.
@@ -97,22 +98,32 @@ def missing_links(
     """The days, locations and categories in the feeds that no dimension row covers, with the rows affected."""
     days = calendar.days(readings.sparkSession).select("full_date")
     locations = versions.where("is_current").select("location_key")
-    links = {
-        "flow_date": (readings, utc_date(), days),
-        "incident_date": (sightings, utc_date(), days),
-        "flow_location": (readings, F.col("location_name"), locations),
-        "incident_location": (sightings, F.col("bbox_name"), locations),
-        "incident_category": (sightings, F.col("category"), categories.select("category_raw")),
+    flow = _missing_values(readings, {"flow_date": (utc_date(), days), "flow_location": ("location_name", locations)})
+    incident_links = {
+        "incident_date": (utc_date(), days),
+        "incident_location": ("bbox_name", locations),
+        "incident_category": ("category", categories.select("category_raw")),
     }
-    span = [F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")]
-    orphans = (
-        orphaned_keys(rows.withColumn("value", value), known.toDF("value"), "value", *span).select(
-            F.lit(name).alias("link_name"),
-            F.col("value").cast("string").alias("missing_value"),
-            "row_count",
-            "first_ingested_at",
-            "last_ingested_at",
+    return flow.unionByName(_missing_values(sightings, incident_links))
+
+
+def _missing_values(records: DataFrame, links: Mapping[str, tuple[Column | str, DataFrame]]) -> DataFrame:
+    """Check each link's value against its one-column table of known values, all in one pass over the records."""
+
+    def link(name: str) -> Column:
+        return F.struct(F.lit(name).alias("link_name"), F.col(name).cast("string").alias("missing_value"))
+
+    key = ["link_name", "missing_value"]
+    known = [values.toDF(name).select(link(name).alias("link")).select("link.*") for name, (_, values) in links.items()]
+    return (
+        records.groupBy(*(as_column(value).alias(name) for name, (value, _) in links.items()))
+        .agg(F.count("*").alias("rows"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+        .select(F.inline(F.array(*map(link, links))), "rows", "first", "last")
+        .join(reduce(DataFrame.unionByName, known), key, "left_anti")
+        .groupBy(*key)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_ingested_at"),
+            F.max("last").alias("last_ingested_at"),
         )
-        for name, (rows, value, known) in links.items()
     )
-    return reduce(DataFrame.unionByName, orphans)

@@ -9,6 +9,7 @@ from roadloom.warehouse.locations import current_by_name
 
 def history_faults(versions: DataFrame) -> DataFrame:
     """The ways in which each key's version history is broken, and how often. Sound keys give no row."""
+    # Version numbers are small integers, which bounds the length of a key's history.
     in_order = Window.partitionBy("location_key").orderBy("version_number", "location_sk")
     valid_to, next_from = F.col("valid_to"), F.col("next_from")
     current_rows = F.count_if("is_current")

@@ -17,6 +17,9 @@ from roadloom.schemas import TOPIC_MESSAGE
 from roadloom.sources.storage import read_parquet, stream_parquet
 from roadloom.streaming.runner import Progress, append_to_parquet
 
+# Session settings that start like this, such as `spark.roadloom.kafka.security.protocol`, are for the Kafka client.
+KAFKA_SETTINGS_PREFIX = "spark.roadloom.kafka."
+
 _APPEND_TIME = 1
 
 # Spark jobs that append to one folder share its staging area, and offsets are handed out in turn.
@@ -142,5 +145,14 @@ class FolderBroker:
         return min(self.files_per_batch, self.max_rows_per_batch)
 
 
+def kafka_options(spark: SparkSession) -> dict[str, str]:
+    """The connector options given in the session's settings, for `KafkaBroker.options`."""
+    return {
+        f"kafka.{name.removeprefix(KAFKA_SETTINGS_PREFIX)}": value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(KAFKA_SETTINGS_PREFIX)
+    }
+
+
 def _of_topics(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

@@ -8,6 +8,7 @@ that may still change are carried over to the next batch in the result table its
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,11 @@ from roadloom.schemas import schema_of
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.streaming.runner import Progress, for_each_batch
 
-_PENDING = "is_settled=false"
+# Settled rows are stored in parts of this many batches, a day's worth, and each finished part is compacted.
+BATCHES_PER_PART = 96
+
+_PENDING_PART = -1
+_PENDING = f"part={_PENDING_PART}"
 
 
 class Tracker(ABC):
@@ -25,7 +30,7 @@ class Tracker(ABC):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = VersionedTable(spark, path, schema_of(schema, is_settled="boolean"), ["is_settled"])
+        self._table = VersionedTable(spark, path, schema_of(schema, part="bigint"), ["part"])
 
     @abstractmethod
     def step(self, batch: DataFrame, pending: DataFrame) -> DataFrame:
@@ -41,9 +46,13 @@ class Tracker(ABC):
 
     def advance(self, batch: DataFrame, load: Load) -> None:
         """Take in one batch."""
-        pending = self._table.read(_PENDING).drop("is_settled")
-        self._table.append(self.step(batch, pending), load, dropping=_PENDING)
+        part, place = divmod(load.number, BATCHES_PER_PART)
+        rows = self.step(batch, self._table.read(_PENDING).drop("part"))
+        placed = rows.withColumn("part", F.when(F.col("is_settled"), part).otherwise(_PENDING_PART))
+        self._table.append(placed, load, dropping=_PENDING)
+        if place == BATCHES_PER_PART - 1:
+            self._table.compact()
 
     def rows(self) -> DataFrame:
         """Settled and pending rows together."""
-        return self._table.read().drop("is_settled")
+        return self._table.read().drop("part")

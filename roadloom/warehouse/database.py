@@ -96,10 +96,11 @@ class DatabaseWarehouse:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "DatabaseWarehouse | None":
         """The database named by the session's `spark.roadloom.warehouse.*` settings, if there is one."""
-        names = ("url", "user", "password", "driver", "maxConnections")
+        names = ("url", "user", "password", "driver", "maxConnections", "geometryType")
         settings = {name: value for name in names if (value := spark.conf.get(SETTINGS_PREFIX + name, None))}
         url, connections = settings.pop("url", None), int(settings.pop("maxConnections", cls.max_connections))
-        return cls(spark, url, settings, connections) if url else None
+        column_types = {"geom": settings.pop("geometryType")} if "geometryType" in settings else {}
+        return cls(spark, url, settings, connections, column_types) if url else None
 
     @classmethod
     @contextmanager

@@ -20,9 +20,14 @@ VERSION_COLUMNS = INPUT_TABLES["location_versions"].names
 CATCHMENT_M = 2000
 
 
+def _precedence() -> Column:
+    """The order of a key's versions. The surrogate key settles a repeated version number."""
+    return F.struct("version_number", "location_sk")
+
+
 def _of_highest_version(*columns: str) -> Column:
-    """Aggregate: the columns of the highest version. The surrogate key settles a repeated version number."""
-    return F.max_by(F.struct(*columns), F.struct("version_number", "location_sk"))
+    """Aggregate: the columns of the highest version."""
+    return F.max_by(F.struct(*columns), _precedence())
 
 
 def current_versions(versions: DataFrame, *columns: str) -> DataFrame:
@@ -46,25 +51,34 @@ def current_sites(versions: DataFrame) -> DataFrame:
 
 
 def with_version_as_of(windows: DataFrame, versions: DataFrame, *columns: str) -> DataFrame:
-    """Add the `columns` of the version that was valid on each window's day; null where none was.
+    """Add the `columns` of the version that was valid on each window's day; null where none was."""
+    terms = _terms_of_validity(versions, *columns)
+    applies = (F.col("location_name") == F.col("location_key")) & _is_valid_on(date_at())
+    return windows.join(terms, applies, "left").select(*windows.columns, "version.*")
 
-    Versions are resolved once per location and day, so overlapping ones neither add nor remove windows.
-    """
-    dated = windows.withColumn("day", date_at())
-    is_valid = (
-        (F.col("feed_name") == F.col("location_key"))
-        & (F.col("valid_from") <= F.col("day"))
-        & (F.isnull("valid_to") | (F.col("valid_to") > F.col("day")))
+
+def _is_valid_on(day: Column) -> Column:
+    return (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
+
+
+def _terms_of_validity(versions: DataFrame, *columns: str) -> DataFrame:
+    """Each key's history as ranges that cannot overlap, each with the `version` that prevails in it, if any."""
+    ranges = versions.groupBy("location_key", "valid_from", "valid_to").agg(
+        _of_highest_version(*columns).alias("version"), F.max(_precedence()).alias("precedence")
     )
-    resolved = (
-        dated.select(F.col("location_name").alias("feed_name"), "day")
+    turning_days = (
+        versions.select(F.col("location_key").alias("key"), F.explode(F.array("valid_from", "valid_to")).alias("day"))
+        .dropna()
         .distinct()
-        .join(versions, is_valid)
-        .groupBy("feed_name", "day")
-        .agg(_of_highest_version(*columns).alias("version"))
-        .select(F.col("feed_name").alias("location_name"), "day", "version.*")
     )
-    return dated.join(resolved, ["location_name", "day"], "left").drop("day")
+    next_turn = F.lead("day").over(Window.partitionBy("key").orderBy("day"))
+    return (
+        turning_days.join(ranges, (F.col("key") == F.col("location_key")) & _is_valid_on(F.col("day")), "left")
+        .groupBy("key", "day")
+        .agg(F.max_by("version", "precedence").alias("version"))
+        .select("key", "day", next_turn, "version")
+        .toDF("location_key", "valid_from", "valid_to", "version")
+    )
 
 
 def seed_locations(

@@ -13,7 +13,7 @@ from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, FLOW, INCIDENTS
 from roadloom.feeds.publisher import publish_responses
 from roadloom.feeds.responses import parse_flow_responses, parse_incident_responses
 from roadloom.schemas import TOPIC_MESSAGE
-from roadloom.sources.brokers import FolderBroker, KafkaBroker
+from roadloom.sources.brokers import KAFKA_SETTINGS_PREFIX, FolderBroker, KafkaBroker, kafka_options
 from tests import plain_avro
 from tests.comparison import assert_same_rows
 from tests.rows import dicts, flow_response, incident_response, message, reading, sighting, stored_rows, tuples
@@ -172,3 +172,8 @@ def test_a_kafka_subscription_starts_at_the_latest_offsets_and_outlasts_retentio
         "failOnDataLoss": False,
         "maxOffsetsPerTrigger": 1000,
     }
+
+
+def test_kafka_client_options_come_from_the_session(spark, configure):
+    configure({KAFKA_SETTINGS_PREFIX + "security.protocol": "SSL"})
+    assert kafka_options(spark) == {"kafka.security.protocol": "SSL"}

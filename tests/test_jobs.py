@@ -1,5 +1,6 @@
 """The end-to-end jobs and the command line."""
 
+import json
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -190,3 +191,23 @@ def test_every_query_is_listed_once_with_its_purpose(capsys):
     cli.main(["list"])
     listed = Counter(line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 3)
     assert listed == Counter(list(catalog.all_queries()))
+
+
+def test_the_printed_schemas_have_the_fields_in_wire_order(capsys):
+    cli.main(["schemas"])
+    printed = dict(line.split(" ", 1) for line in capsys.readouterr().out.splitlines())
+    for feed in (FLOW, INCIDENTS):
+        assert [field["name"] for field in json.loads(printed[feed.topic])["fields"]] == feed.record.names
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["no_such_query"], "no query named"),
+        (["active_incidents", "--work-dir", "anywhere"], "takes no work_dir"),
+        (["active_incidents", "--first-day", "2025-03-01"], "need --from-lake"),
+    ],
+)
+def test_options_that_would_have_no_effect_are_refused(spark, empty_dir, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["query", *arguments, "--data", empty_dir])

@@ -227,10 +227,13 @@ def test_only_current_keys_are_read_from_the_database(loader, capsys):
 
 
 @pytest.mark.parametrize("warehouse", ["database"], indirect=True)
-def test_the_jdbc_class_can_be_named(warehouse):
-    named = replace(warehouse, options={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
-    named.create(DIM_TIME)
-    assert named.read(DIM_TIME).isEmpty()
+def test_a_load_through_a_named_jdbc_class_and_fewer_connections_than_tasks(spark, loader, table, configure):
+    given = {"url": loader.warehouse.url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "maxConnections": 2}
+    configure({SETTINGS_PREFIX + name: str(value) for name, value in given.items()})
+    narrow = replace(loader, warehouse=DatabaseWarehouse.from_settings(spark))
+    readings = table("flow_readings", [reading(f"point {n}") for n in range(60)])
+    narrow.load_flow(flow_windows(readings).repartition(7), Load("stream"))
+    assert sorted(key for (key,) in tuples(narrow.warehouse.read(FACT_FLOW), "flow_sk")) == list(range(1, 61))
 
 
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
