@@ -11,6 +11,8 @@ from roadloom.functions.flow import has_speeds, is_congested
 from roadloom.functions.times import MINUTE_MS, POLL_BLOCK_MS, SLOT_MINUTES, SLOTS_PER_DAY, date_at, slot_at, slot_start
 from roadloom.lake.flow import flow_windows
 from roadloom.operators.runs import find_runs
+from roadloom.sources.sizes import fits_broadcast
+from roadloom.sources.storage import materialize
 
 SLOTS_PER_WEEK = 7 * SLOTS_PER_DAY
 
@@ -85,7 +87,7 @@ def fill_gaps(readings: DataFrame, max_gap_slots: int = 4) -> DataFrame:
 
 def closure_spells(readings: DataFrame) -> DataFrame:
     """When each road closed and reopened, from the runs of polls that have the closure flag."""
-    polls = readings.groupBy("location_name", "ingested_at").agg(F.bool_or("road_closed").alias("is_closed"))
+    polls = _polls_that_bear_on_closures(readings)
     spells = find_runs(
         polls, "location_name", "ingested_at", block_width=POLL_BLOCK_MS, alike=["is_closed"], keep=F.col("is_closed")
     )
@@ -99,6 +101,17 @@ def closure_spells(readings: DataFrame) -> DataFrame:
     )
 
 
+def _polls_that_bear_on_closures(readings: DataFrame) -> DataFrame:
+    """Polls with `is_closed`. Closures are rare, and in a block of time without any only the first poll can end one."""
+    blocks = readings.withColumn("block", F.floor(F.col("ingested_at") / POLL_BLOCK_MS))
+    key, poll = ["location_name", "block"], F.col("ingested_at")
+    closures = materialize(blocks.where("road_closed").groupBy(*key).agg(F.count("*").alias("closed")), "closures")
+    if fits_broadcast(closures):
+        blocks, poll = blocks.join(F.broadcast(closures), key, "left"), F.when(F.isnotnull("closed"), poll)
+    polls = blocks.groupBy(*key, poll.alias("poll"))
+    return polls.agg(F.min("ingested_at").alias("ingested_at"), F.bool_or("road_closed").alias("is_closed"))
+
+
 def frozen_runs(readings: DataFrame, min_polls: int = 6, max_pause_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Stretches in which an open road reported the very same values poll after poll."""
     values = ["current_speed_kmh", "current_travel_time", "confidence"]

@@ -38,6 +38,11 @@ def incident_clearance_times(spark: SparkSession, source: Source) -> DataFrame:
     return reports.clearance_times(open_source(spark, source).read("incident_sightings"))
 
 
+def announced_end_accuracy(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each category's announced end times can be trusted."""
+    return reports.announcement_accuracy(open_source(spark, source).read("incident_sightings"))
+
+
 def road_number_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Incidents, closures and delay on each numbered road."""
     return reports.road_impact(open_source(spark, source).read("incident_sightings"))

@@ -9,7 +9,7 @@ from roadloom.functions.common import descending
 from roadloom.functions.geo import is_on_earth, map_cell
 from roadloom.functions.incidents import is_active, is_road_closure, magnitude_label, split_road_numbers
 from roadloom.functions.times import SLOT_MINUTES, SLOT_MS, event_time, parse_instant, slot_of, slot_start, utc_date
-from roadloom.incidents.snapshots import IDENTITY, collapse_sightings, latest_sighting, lifecycles
+from roadloom.incidents.snapshots import IDENTITY, collapse_sightings, latest_sighting, lifecycles, newest_slot
 from roadloom.lake.cities import with_city
 from roadloom.operators.joins import lookup
 from roadloom.operators.percentiles import interpolated_percentile, with_cumulative_counts
@@ -82,6 +82,39 @@ def clearance_times(sightings: DataFrame) -> DataFrame:
     )
 
 
+def announcement_accuracy(sightings: DataFrame) -> DataFrame:
+    """How far cleared incidents outlasted the end that was first announced for them, per category.
+
+    The overrun is counted in whole quarter hours and is negative for an early end; one either way is on time.
+    """
+    overrun, count = F.col("overrun_minutes"), F.col("count")
+    announced = F.when(F.isnotnull("end_at"), F.struct("ingested_at", "end_at"))
+    histogram = (
+        sightings.withColumn("end_at", F.unix_millis(parse_instant("end_time")))
+        .groupBy(*IDENTITY)
+        .agg(
+            slot_of(F.min(announced)["end_at"]).alias("announced_slot"),
+            slot_of(F.max("ingested_at")).alias("last_slot"),
+            (F.min("end_at") < F.max("end_at")).alias("was_revised"),
+        )
+        .where(F.isnotnull("announced_slot") & (F.col("last_slot") < newest_slot(sightings)))
+        .withColumn("overrun_minutes", (F.col("last_slot") - F.col("announced_slot")) * SLOT_MINUTES)
+        .groupBy("category", overrun)
+        .agg(F.count("*").alias("count"), F.count_if("was_revised").alias("revised"))
+    )
+    return (
+        with_cumulative_counts(histogram, ["category"], "overrun_minutes")
+        .groupBy("category")
+        .agg(
+            F.sum(count).alias("incidents"),
+            F.sum("revised").alias("revised_incidents"),
+            (F.sum(F.when(F.abs(overrun) <= SLOT_MINUTES, count).otherwise(0)) / F.sum(count)).alias("on_time_share"),
+            interpolated_percentile("overrun_minutes", 0.5).alias("median_overrun_minutes"),
+            interpolated_percentile("overrun_minutes", 0.9).alias("p90_overrun_minutes"),
+        )
+    )
+
+
 def road_impact(sightings: DataFrame) -> DataFrame:
     """Incidents, closures and delay per numbered road. An incident on several roads counts for each."""
     mentions = sightings.withColumn("road_number", F.explode(split_road_numbers()))

@@ -105,3 +105,20 @@ SELECT k AS cells_per_degree, cell_y, cell_x, count(*) AS incidents, sum(slots):
        first(category ORDER BY alike DESC, category) AS top_category
 FROM placed GROUP BY ALL""",
 )
+
+ANNOUNCED_END_ACCURACY = statement(
+    SIGHTINGS,
+    f"""
+announced AS (
+    SELECT category, max(slot) AS last_slot, count(DISTINCT epoch_ms(end_time_parsed)) AS ends,
+           first(end_time_parsed ORDER BY ingested_at, end_time_parsed) FILTER (end_time_parsed IS NOT NULL) AS due
+    FROM sightings GROUP BY {IDENTITY}),
+timed AS (
+    SELECT *, 15 * (last_slot - floor(epoch(due) / 900)) AS overrun
+    FROM announced WHERE ends > 0 AND last_slot < (SELECT max(slot) FROM sightings))""",
+    """
+SELECT category, count(*) AS incidents, count(*) FILTER (ends > 1) AS revised_incidents,
+       avg((abs(overrun) <= 15)::INT) AS on_time_share, quantile_cont(overrun, 0.5) AS median_overrun_minutes,
+       quantile_cont(overrun, 0.9) AS p90_overrun_minutes
+FROM timed GROUP BY category""",
+)

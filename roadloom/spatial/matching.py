@@ -24,6 +24,22 @@ def containing_boxes(sightings: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def box_coverage(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Per city, the monitored points that no box holds, whose incidents go unreported, and those that several do."""
+    holders = join_containing_boxes(points.select("location_name", "lat", "lon"), boxes.drop("city"))
+    return (
+        points.join(holders.groupBy("location_name").agg(F.count("*").alias("boxes")), "location_name", "left")
+        .fillna({"boxes": 0})
+        .groupBy(city_or_unknown().alias("city"))
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if(F.col("boxes") == 0).alias("uncovered_points"),
+            F.count_if(F.col("boxes") > 1).alias("overlapped_points"),
+            F.avg("boxes").alias("avg_boxes"),
+        )
+    )
+
+
 def locations_within(sightings: DataFrame, versions: DataFrame, radius_m: float = NEARBY_M) -> DataFrame:
     """Each incident with every current location within `radius_m`."""
     pairs = join_within(sightings.select(*IDENTITY).distinct(), current_sites(versions), radius_m)

@@ -13,6 +13,12 @@ def incidents_in_boxes(spark: SparkSession, source: Source) -> DataFrame:
     return matching.containing_boxes(data.read("incident_sightings"), data.read("monitored_boxes"))
 
 
+def point_box_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the incident boxes cover each city's monitored points."""
+    data = open_source(spark, source)
+    return matching.box_coverage(data.read("monitored_points"), data.read("monitored_boxes"))
+
+
 def incidents_within_radius(spark: SparkSession, source: Source) -> DataFrame:
     """Each incident with every current location within a kilometre."""
     data = open_source(spark, source)

@@ -22,6 +22,18 @@ SELECT {IDENTITY}, b.bbox_name, coalesce(city, 'unknown') AS city, bool_or(s.bbo
 FROM incident_sightings s JOIN monitored_boxes b ON lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon
 GROUP BY ALL"""
 
+POINT_BOX_COVERAGE = statement(
+    """
+held AS (
+    SELECT p.city, count(bbox_name) AS boxes FROM monitored_points p
+    LEFT JOIN monitored_boxes ON lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon
+    GROUP BY location_name, p.city)""",
+    """
+SELECT coalesce(city, 'unknown') AS city, count(*) AS points, count(*) FILTER (boxes = 0) AS uncovered_points,
+       count(*) FILTER (boxes > 1) AS overlapped_points, avg(boxes) AS avg_boxes
+FROM held GROUP BY 1""",
+)
+
 INCIDENTS_WITHIN_RADIUS = statement(
     SIGHTINGS,
     INCIDENTS,

@@ -37,6 +37,7 @@ from roadloom.warehouse.model import (
     STAR_SCHEMA,
     Table,
 )
+from roadloom.warehouse.road_classes import propose_edits
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse
 
@@ -125,6 +126,12 @@ def location_scd2_apply(spark: SparkSession, source: Source, work_dir: str | Non
     return warehouse.read(DIM_LOCATION).select(*VERSION_COLUMNS)
 
 
+def road_class_edits(spark: SparkSession, source: Source) -> DataFrame:
+    """Location edits for the roads whose class in the feed has lastingly moved away from the dimension's."""
+    data = open_source(spark, source)
+    return propose_edits(data.read("flow_readings"), data.read("location_versions"))
+
+
 def current_location_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """Every row flagged current, with its point geometry."""
     current = open_source(spark, source).read("location_versions").where("is_current")

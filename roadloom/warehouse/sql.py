@@ -200,3 +200,21 @@ FROM windows w LEFT JOIN current_versions c ON c.location_key = w.location_name
 QUALIFY row_number() OVER (
     PARTITION BY w.location_name, slot ORDER BY v.version_number DESC, v.location_sk DESC) = 1""",
 )
+
+ROAD_CLASS_EDITS = statement(
+    READINGS,
+    CURRENT_VERSIONS,
+    """
+daily AS (
+    SELECT location_name AS location_key, event_date, frc FROM readings WHERE frc ~ 'FRC[0-6]' GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY location_name, event_date ORDER BY count(*) DESC, frc) = 1),
+reported AS (
+    SELECT location_key, frc AS reported_frc, min(event_date) AS since, count(*) AS days FROM daily d
+    WHERE NOT EXISTS (FROM daily WHERE location_key = d.location_key AND event_date > d.event_date AND frc <> d.frc)
+    GROUP BY ALL)""",
+    """
+SELECT row_number() OVER (ORDER BY location_key) AS change_id, location_key,
+       greatest(since, valid_from + 1) AS effective_date, location_name, city, governorate, area_zone, road_type,
+       reported_frc AS frc, lat, lon
+FROM current_versions JOIN reported USING (location_key) WHERE days >= 2 AND frc IS DISTINCT FROM reported_frc""",
+)

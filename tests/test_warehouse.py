@@ -18,6 +18,7 @@ from roadloom.warehouse.constraints import conform, with_broken_rules
 from roadloom.warehouse.database import SETTINGS_PREFIX, DatabaseWarehouse
 from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
+from roadloom.warehouse.locations import apply_changes
 from roadloom.warehouse.model import (
     DIM_CATEGORY,
     DIM_DATE,
@@ -27,6 +28,7 @@ from roadloom.warehouse.model import (
     FACT_FLOW,
     FACT_INCIDENTS,
 )
+from roadloom.warehouse.road_classes import propose_edits
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse
 from tests.rows import at, category, change, dicts, instant, period, reading, sighting, tuples, version, write_tables
@@ -170,6 +172,21 @@ def test_each_batch_sees_the_dimensions_as_they_stand(loader, network, table):
     assert [warehouse.read(dimension).count() for dimension in (DIM_LOCATION, DIM_CATEGORY)] == [2, 2]
 
 
+def test_a_lasting_change_of_road_class_becomes_a_new_version_once(table):
+    classes = {"rebuilt": "3113111", "blip": "3333331", "stray": "333333x"}
+    rows = [
+        reading(name, at("10:00", f"2025-03-0{day}"), frc=f"FRC{code}")
+        for name, codes in classes.items()
+        for day, code in enumerate(codes, start=1)
+    ]
+    readings = table("flow_readings", rows)
+    versions = table("location_versions", [version(sk, name, frc="FRC3") for sk, name in enumerate(classes)])
+    edits = propose_edits(readings, versions)
+    assert tuples(edits, "location_key", "frc", "effective_date") == [("rebuilt", "FRC1", date(2025, 3, 5))]
+    merged, _ = apply_changes(versions, edits)
+    assert propose_edits(readings, merged).isEmpty()
+
+
 def test_the_calendar_overlay_changes_only_its_own_columns(loader, table):
     warehouse, own = loader.warehouse, ("is_ramadan", "day_type")
     before = tuples(warehouse.read(DIM_DATE).drop(*own))
