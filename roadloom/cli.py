@@ -24,6 +24,7 @@ from roadloom.session import build_session
 from roadloom.sources.avro import avro_schema
 from roadloom.sources.brokers import Broker, FolderBroker, KafkaBroker, kafka_options
 from roadloom.sources.dataset import Dataset
+from roadloom.sources.storage import Folder
 from roadloom.sources.versioned import save_table
 from roadloom.streaming.runner import LIVE_INTERVAL, WATERMARK, LateDataLog, wait_for
 from roadloom.warehouse import maintenance
@@ -32,7 +33,7 @@ from roadloom.warehouse.calendar import Calendar
 from roadloom.warehouse.database import SETTINGS_PREFIX, DatabaseWarehouse
 from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
-from roadloom.warehouse.model import FACTS
+from roadloom.warehouse.model import DIM_DATE, FACTS
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse, Warehouse, register_views
 
@@ -50,7 +51,7 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake and of the checkpoints"},
     "--warehouse": {"help": f"folder of a Parquet warehouse; for a database set {SETTINGS_PREFIX}url instead"},
     "--network": {"help": "folder of the tables that describe the road network; default: Cairo and Alexandria"},
-    "--calendar-until": {"type": date.fromisoformat, "default": Calendar.last_day, "help": "last day of the calendar"},
+    "--calendar-until": {"type": date.fromisoformat, "help": "last day of the calendar; default: the end of next year"},
     "--interval": {"default": LIVE_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "take in what is there, then stop"},
     "--watermark": {"default": WATERMARK, "help": "how long windows wait for late readings (default: %(default)s)"},
@@ -83,6 +84,8 @@ class Context:
     @cached_property
     def data(self) -> Dataset:
         if lake := getattr(self.options, "from_lake", None):
+            if not Folder(self.spark, lake).exists():
+                raise SystemExit(f"there is no lake at {lake}")
             return LakeDataset(self.spark, self.options.data, Lake(self.spark, lake), self.days)
         if self.days != Days():
             raise SystemExit("--first-day and --last-day need --from-lake")
@@ -98,7 +101,7 @@ class Context:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar(last_day=getattr(self.options, "calendar_until", Calendar.last_day))
+        return Calendar(last_day=getattr(self.options, "calendar_until", None) or date(date.today().year + 1, 12, 31))
 
     @cached_property
     def network(self) -> Network:
@@ -121,11 +124,18 @@ class Context:
         return ParquetWarehouse(self.spark, folder) if folder else DatabaseWarehouse.from_settings(self.spark)
 
     @property
-    def warehouse(self) -> Warehouse:
+    def named_warehouse(self) -> Warehouse:
         if not self.optional_warehouse:
             raise SystemExit(f"give --warehouse or set {SETTINGS_PREFIX}url")
         return self.optional_warehouse
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        # Without a calendar every fact would be refused.
+        if self.named_warehouse.read(DIM_DATE).isEmpty():
+            raise SystemExit("the warehouse has not been set up; run `bootstrap` first")
+        return self.named_warehouse
+
     @property
     def loader(self) -> FactLoader:
         return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", self.options.catchment_m)
@@ -175,7 +185,7 @@ def _sql(context: Context) -> None:
 
 def _bootstrap(context: Context) -> bool:
     """Create the star schema and fill its dimensions."""
-    return bool(bootstrap(context.warehouse, context.network, context.calendar))
+    return bool(bootstrap(context.named_warehouse, context.network, context.calendar))
 
 
 def _publish(context: Context) -> None:
@@ -270,7 +280,7 @@ _COMMANDS = {
     "query": (_query, ("name", *_TABLES, "--work-dir", "--every", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "bootstrap": (_bootstrap, ("--warehouse", "--network", "--calendar-until")),
-    "publish": (_publish, ("--data", "--lake", *_BROKER, *_SCHEDULE)),
+    "publish": (_publish, ("--data", "--lake", *_BROKER, *_SCHEDULE, "--schema-ids")),
     "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
     "backfill": (_backfill, ("--data", *_LAYERS)),
     "rebuild-silver": (_rebuild_silver, ("--lake", "--network")),

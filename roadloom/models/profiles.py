@@ -42,27 +42,32 @@ def cluster_profiles(readings: DataFrame, groups: int = 4) -> DataFrame:
     Only the groups' means leave the cluster.
     """
     profiles = number_in_order(daily_profiles(readings), "rank", ["mean_ratio", "location_name"])
+    assignment, centres = _k_means(profiles, groups)
+    own = F.filter(_distances(centres), lambda centre: centre["cluster_no"] == F.col("cluster_no"))[0]
+    return profiles.withColumn("cluster_no", assignment).select(
+        "location_name", "mean_ratio", "worst_hour", "cluster_no", F.sqrt(own["squared"]).alias("distance")
+    )
+
+
+def _k_means(profiles: DataFrame, groups: int) -> tuple[Column, Centres]:
+    """An expression for each ranked profile's group, and the means of exactly those groups."""
     locations = profiles.count()
     assignment = _band(F.col("rank") - 1, locations, groups)
     centres = _means(_summarize(profiles, assignment, assignment, F.lit(0.0)))
-    seeds = centres
+    # A group that would lose all its members starts again from the profile that fits worst.
+    restarts: Centres = {}
     for _ in range(_MAX_ITERATIONS):
-        nearest = F.array_min(_distances(seeds))
+        nearest = F.array_min(_distances(centres | restarts))
         found = _summarize(profiles, nearest["cluster_no"], assignment, nearest["squared"])
-        if seeds is centres and sum(group.moved for group in found) <= _SETTLED_SHARE * locations:
+        if not restarts and sum(group.moved for group in found) <= _SETTLED_SHARE * locations:
             break
-        emptied = set(seeds) - {group.cluster_no for group in found}
+        emptied = set(centres) - {group.cluster_no for group in found}
         outlier = max(group.outlier for group in found)
         if emptied and outlier.squared > 0:
-            seeds = seeds | {emptied.pop(): outlier.profile}
+            restarts[emptied.pop()] = outlier.profile
         else:
-            assignment = nearest["cluster_no"]
-            seeds = centres = _means(found)
-
-    own = F.filter(_distances(centres), lambda centre: centre["cluster_no"] == F.col("cluster_no"))[0]
-    return profiles.withColumn("cluster_no", assignment).select(
-        "location_name", "mean_ratio", "worst_hour", "cluster_no", F.sqrt(own["squared"]).alias("distance")
-    )
+            assignment, centres, restarts = nearest["cluster_no"], _means(found), {}
+    return assignment, centres
 
 
 def _band(place: Column, rows: int, bands: int) -> Column:

@@ -1,5 +1,6 @@
 """Starting streaming queries, waiting for them, and watching what they drop."""
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -47,7 +48,6 @@ class Progress:
     """Where a query saves its progress and state, and how often it runs.
 
     Without an `interval` the query takes all the input there is and stops; started again, it resumes.
-    The folder also names the query's loads, so a query that must start over needs a new one.
     """
 
     checkpoint: str
@@ -64,8 +64,13 @@ def append_to_parquet(
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, Load], None], progress: Progress) -> StreamingQuery:
     """Hand each micro-batch to `handle`, under a `Load` that is the same when the batch is replayed."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Load(progress.checkpoint, number)))
-    return _start(rows.sparkSession, writer, progress)
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        # The query's id lasts exactly as long as its batch numbers do: as long as the checkpoint.
+        query_id = json.loads(Folder(batch.sparkSession, progress.checkpoint).read_text("metadata"))["id"]
+        handle(batch, Load(query_id, number))
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch), progress)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

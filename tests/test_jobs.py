@@ -206,8 +206,14 @@ def test_the_printed_schemas_have_the_fields_in_wire_order(capsys):
         (["no_such_query"], "no query named"),
         (["active_incidents", "--work-dir", "anywhere"], "takes no work_dir"),
         (["active_incidents", "--first-day", "2025-03-01"], "need --from-lake"),
+        (["active_incidents", "--from-lake", "no/such/lake"], "no lake at"),
     ],
 )
 def test_options_that_would_have_no_effect_are_refused(spark, empty_dir, arguments, complaint):
     with pytest.raises(SystemExit, match=complaint):
         cli.main(["query", *arguments, "--data", empty_dir])
+
+
+def test_nothing_is_loaded_into_a_warehouse_that_was_never_set_up(spark, empty_dir, tmp_path):
+    with pytest.raises(SystemExit, match="bootstrap"):
+        cli.main(["backfill", "--data", empty_dir, "--lake", f"{tmp_path}/lake", "--warehouse", f"{tmp_path}/gold"])

@@ -203,8 +203,9 @@ def test_trackers_survive_restarts_compaction_and_replayed_batches(
     for part in range(3):
         deliver(tmp_path, "flow_readings", [row for row in readings if part_of[row[order]] == part])
         tracker, inbox = kind(spark, f"{tmp_path}/table"), Dataset(spark, tmp_path)
-        wait_for(tracker.start(inbox.stream("flow_readings"), progress))
-        tracker.advance(inbox.read("flow_readings"), Load(progress.checkpoint, part))
+        query = tracker.start(inbox.stream("flow_readings"), progress)
+        wait_for(query)
+        tracker.advance(inbox.read("flow_readings"), Load(query.id, part))
     assert_matches_sql(tracker.report(), open_tables(awkward_dir), statement)
 
 
