@@ -28,52 +28,53 @@ def find_runs(
     keep = F.lit(True) if keep is None else keep
 
     def continues(order: WindowSpec) -> Column:
-        condition = F.lit(True) if max_step is None else F.col("first") - F.lag("last").over(order) <= max_step
+        step = F.col("first") - F.lag("last").over(order)
+        condition = step.isNotNull() if max_step is None else step <= max_step
         for name in alike:
             condition &= F.col(name).eqNullSafe(F.lag(name).over(order))
         return condition
 
-    def collapse(pieces: DataFrame, group: str, order: WindowSpec, **extra: Column) -> DataFrame:
-        return (
-            pieces.withColumn("_run", F.count_if(~F.coalesce("_continues", F.lit(False))).over(order))
-            .groupBy(key, group, "_run", *alike)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("length").alias("length"),
-                F.max_by("next_first", "first").alias("next_first"),
-                *(value.alias(name) for name, value in extra.items()),
-            )
-        )
-
-    in_block = Window.partitionBy(key, "_block").orderBy("first")
-    singles = rows.withColumns(
-        {
-            "_block": F.floor(F.col(position) / block_width),
-            "first": F.col(position),
-            "last": F.col(position),
-            "length": F.lit(1),
-        }
-    ).withColumns(
-        {
-            "_continues": continues(in_block),
-            "_opens_block": F.lag("first").over(in_block).isNull(),
-            "next_first": F.lead("first").over(in_block),
-        }
+    in_block = Window.partitionBy(key, "_block").orderBy("last")
+    singles = rows.select(
+        key,
+        *alike,
+        F.col(position).alias("first"),
+        F.col(position).alias("last"),
+        F.lit(1).alias("length"),
+        F.lit(None).alias("next_first"),
+        F.floor(F.col(position) / block_width).alias("_block"),
     )
-    pieces = collapse(singles, "_block", in_block, _opens_block=F.max("_opens_block"))
+    pieces = _merge_pieces(singles, in_block, continues(in_block))
 
     # Runs inside a block are final and stay in its lane. Those at its edges share the key's null lane.
-    is_inner = ~F.col("_opens_block") & F.col("next_first").isNotNull()
-    in_lane = Window.partitionBy(key, "_lane").orderBy("first")
-    stitched = (
-        pieces.where(~is_inner | keep)
-        .withColumn("_lane", F.when(is_inner, F.col("_block")))
-        .withColumns(
-            {
-                "_continues": F.col("_opens_block") & continues(in_lane),
-                "next_first": F.coalesce("next_first", F.lead("first").over(in_lane)),
-            }
-        )
+    opens_block = F.col("_rows_before") == 0
+    is_inner = ~opens_block & F.isnotnull("next_first")
+    in_lane = Window.partitionBy(key, "_lane").orderBy("last")
+    lanes = pieces.where(~is_inner | keep).withColumn("_lane", F.when(is_inner, F.col("_block")))
+    runs = _merge_pieces(lanes, in_lane, opens_block & continues(in_lane))
+    return runs.where(keep).drop("_block", "_lane", "_rows_before")
+
+
+def _merge_pieces(pieces: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:
+    """Join each piece that `continues` to the one before, and add the `_rows_before` each resulting run.
+
+    A run's last piece is stretched to cover it. Unlike grouping, that needs no table of all runs in memory.
+    """
+    so_far, starts = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("_starts")
+    neighbours = {
+        "_starts": ~F.coalesce(continues, F.lit(False)),
+        "_rows_so_far": F.sum("length").over(so_far),
+        "next_first": F.coalesce("next_first", F.lead("first").over(order)),
+    }
+    from_start = {
+        "first": F.max(F.when(starts, F.col("first"))).over(so_far),
+        "_rows_before": F.max(F.when(starts, F.col("_rows_so_far") - F.col("length"))).over(so_far),
+        "_ends": F.lead(starts, default=True).over(order),
+    }
+    return (
+        pieces.withColumns(neighbours)
+        .withColumns(from_start)
+        .where("_ends")
+        .withColumn("length", F.col("_rows_so_far") - F.col("_rows_before"))
+        .drop("_starts", "_rows_so_far", "_ends")
     )
-    return collapse(stitched, "_lane", in_lane).where(keep).drop("_lane", "_run")
