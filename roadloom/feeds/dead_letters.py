@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, Feed, framed_value
 from roadloom.functions.common import evaluate_once, first_match, label_of
-from roadloom.functions.documents import all_members, is_mistyped, is_present, typed, with_json_object
+from roadloom.functions.documents import all_members, is_mistyped, is_present, members, typed, with_json_object
 from roadloom.functions.times import date_at
 from roadloom.schemas import schema_of
 from roadloom.sources.brokers import Broker
@@ -87,13 +87,14 @@ def replay_letters(messages: DataFrame, broker: Broker, ledger_path: str) -> Dat
 
 
 def _encode_valid(letters: DataFrame, feed: Feed) -> DataFrame:
-    record = F.col("record")
+    record = F.col("fields")
     is_invalid = is_mistyped((record[field.name], F.col(field.name)) for field in feed.record if field.nullable)
     for field in feed.record:
         if not field.nullable:
             is_invalid |= F.col(field.name).isNull()
     return (
         letters.where(F.col("feed") == feed.name)
+        .withColumn("fields", evaluate_once(members(F.to_variant_object("record"), feed.record.names)))
         .withColumns({field.name: typed(record[field.name], field.dataType.simpleString()) for field in feed.record})
         .withColumn("is_invalid", evaluate_once(is_invalid))
         .where(~F.col("is_invalid"))

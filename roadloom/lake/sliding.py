@@ -5,6 +5,8 @@ Here readings are summed once, per quarter hour. Each quarter hour then makes th
 first with readings: it keeps its own labels and position, and adds the sums of the quarter hours that follow.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,40 +16,37 @@ from roadloom.lake.flow import MAY_BE_NULL, MEANS, RANGES, flow_windows
 # Each mean and the count that its sum is divided by.
 _COUNTS = {mean: f"count_{mean}" if source in MAY_BE_NULL else "sample_count" for mean, source in MEANS.items()}
 
-# Each extreme and the function that combines several of it.
-_EXTREMES = {f"{end}_{name}": pick for name in RANGES for end, pick in (("min", "least"), ("max", "greatest"))}
+# The parts of a quarter hour's summary, and how two of each combine.
+_PARTS = {
+    **{f"sum_{mean}": operator.add for mean in MEANS},
+    **{count: operator.add for count in _COUNTS.values()},
+    **{f"min_{name}": F.least for name in RANGES},
+    **{f"max_{name}": F.greatest for name in RANGES},
+}
 
 
 def sliding_windows(readings: DataFrame, length_slots: int = SLOTS_PER_HOUR) -> DataFrame:
     """One row per location and window of `length_slots` quarter hours; a window starts every quarter hour."""
-    totals = {f"sum_{mean}": F.sum(source) for mean, source in MEANS.items()}
+    totals = {f"sum_{mean}": F.coalesce(F.sum(source), F.lit(0)) for mean, source in MEANS.items()}
     totals |= {_COUNTS[mean]: F.count(source) for mean, source in MEANS.items() if source in MAY_BE_NULL}
     in_time = Window.partitionBy("location_name").orderBy("slot")
-    summary = F.struct("slot", "sample_count", *totals, *_EXTREMES)
-    following = {f"next_{step}": F.lead(summary, step).over(in_time) for step in range(1, length_slots)}
+    onward = F.array(*(F.lead("summary", step).over(in_time) for step in range(length_slots)))
     first_start = F.greatest(F.lag("slot").over(in_time), F.col("slot") - length_slots) + 1
+    end, whole = F.col("start") + length_slots, F.col("whole")
+    following = F.filter("onward", lambda other: (other["slot"] > F.col("slot")) & (other["slot"] < end))
     return (
         flow_windows(readings, **totals)
         .withColumn("slot", slot_at())
-        .withColumns({"first_start": first_start, **following})
-        .withColumn("start_slot", F.explode(F.sequence("first_start", "slot")))
-        .withColumn("end_slot", F.col("start_slot") + length_slots)
-        .withColumns(_combined_measures(list(following)))
-        .withColumns({"window_start": slot_start("start_slot"), "window_end": slot_start("end_slot")})
-        .drop("slot", "first_start", "start_slot", "end_slot", *totals, *following)
+        .withColumn("summary", F.struct("slot", *_PARTS))
+        .withColumns({"first_start": first_start, "onward": onward})
+        .withColumn("start", F.explode(F.sequence("first_start", "slot")))
+        .withColumn("whole", F.aggregate(following, F.struct(*_PARTS), _combine))
+        .withColumns({part: whole[part] for part in _PARTS})
+        .withColumns({mean: F.try_divide(f"sum_{mean}", count) for mean, count in _COUNTS.items()})
+        .withColumns({"window_start": slot_start("start"), "window_end": slot_start(end)})
+        .drop("slot", "summary", "first_start", "onward", "start", "whole", *totals)
     )
 
 
-def _combined_measures(following: list[str]) -> dict[str, Column]:
-    """The measures over a row and those of the `following` summaries that lie before its `end_slot`."""
-
-    def parts(name: str) -> list[str]:
-        return [name, *(f"IF({summary}.slot < end_slot, {summary}.{name}, NULL)" for summary in following)]
-
-    def total(name: str) -> str:
-        return " + ".join(f"coalesce({part}, 0)" for part in parts(name))
-
-    measures = {mean: f"try_divide({total('sum_' + mean)}, {total(_COUNTS[mean])})" for mean in MEANS}
-    measures |= {name: f"{pick}(NULL, {', '.join(parts(name))})" for name, pick in _EXTREMES.items()}
-    measures["sample_count"] = total("sample_count")
-    return {name: F.expr(measure) for name, measure in measures.items()}
+def _combine(one: Column, other: Column) -> Column:
+    return F.struct(*(combine(one[part], other[part]).alias(part) for part, combine in _PARTS.items()))
