@@ -138,7 +138,7 @@ class Context:
 
     @property
     def loader(self) -> FactLoader:
-        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", self.options.catchment_m)
+        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", catchment_m=self.options.catchment_m)
 
     @property
     def interval(self) -> str | None:

@@ -55,7 +55,7 @@ TYPICAL_DAY_PROFILE = statement(
     READINGS,
     WINDOWS,
     """
-SELECT city, isodow(event_date) IN (5, 6) AS is_weekend, (slot % 96)::SMALLINT AS time_key,
+SELECT city, isodow(event_date) IN (5, 6) AS is_weekend, ((slot % 96 + 96) % 96)::SMALLINT AS time_key,
        strftime(window_start, '%H:%M') AS period_label, time_band LIKE 'peak%' AS is_peak, count(*) AS window_count,
        avg(ratio) AS avg_congestion_ratio, count(*) FILTER (ratio < 0.5) / count(*) AS congested_share
 FROM windows GROUP BY ALL""",

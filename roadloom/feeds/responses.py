@@ -72,7 +72,7 @@ def parse_flow_responses(responses: DataFrame) -> DataFrame:
         .withColumns(_typed_fields(FLOW, sources))
     )
     return (
-        _judge(unpacked, FLOW, containers | sources, offender=F.col("body"))
+        _with_reason(unpacked, FLOW, containers | sources, offender=F.col("body"))
         .withColumns(_defaults(FLOW, FLOW_MEMBERS))
         .withColumn("congestion_ratio", speed_ratio(F.col("current_speed_kmh"), F.col("free_flow_speed_kmh")))
         .select(*FLOW.record.names, F.col("location_name").alias("msg_key"), "reason", "evidence")
@@ -111,7 +111,7 @@ def parse_incident_responses(responses: DataFrame) -> DataFrame:
     }
     read_from = {"properties": F.col("incident.properties"), **sources}
     return (
-        _judge(unpacked, INCIDENTS, read_from, offender=F.coalesce("body", F.to_json("element")))
+        _with_reason(unpacked, INCIDENTS, read_from, offender=F.coalesce("body", F.to_json("element")))
         .withColumns(_defaults(INCIDENTS, INCIDENT_MEMBERS) | derived)
         .select(*INCIDENTS.record.names, "element_no", "msg_key", "reason", "evidence")
     )
@@ -188,7 +188,7 @@ def _defaults(feed: Feed, mapping: dict) -> dict[str, Column]:
     }
 
 
-def _judge(rows: DataFrame, feed: Feed, read_from: dict[str, Column], offender: Column) -> DataFrame:
+def _with_reason(rows: DataFrame, feed: Feed, read_from: dict[str, Column], offender: Column) -> DataFrame:
     """Add `reason` and `evidence`, given the JSON value that each column was read from."""
     faults = {
         "malformed_body": F.col("is_malformed"),

@@ -24,7 +24,7 @@ def incident_duration_model(spark: SparkSession, source: Source, train_before: d
 
 
 def incident_detection_model(spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """Each window's probability of an incident nearby, judged from flow alone, beside whether one was reported."""
+    """Each window's probability of an incident nearby, told from flow alone, beside whether one was reported."""
     tables = ("flow_readings", "incident_sightings", "monitored_points")
     return detect_incidents(*map(open_source(spark, source).read, tables), _millis(train_before))
 

@@ -1,4 +1,4 @@
-"""How large rows are, judged before they are computed, so that a job can choose how to move them."""
+"""How large rows are, estimated before they are computed, so that a job can choose how to move them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ _UNKNOWN_BYTES = 2**63 - 1
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    Files are judged by Spark's size estimate. A source that has none, such as a database, is measured.
+    Files go by Spark's size estimate. A source that has none, such as a database, is measured.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:

@@ -25,11 +25,11 @@ from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Dataset
 from roadloom.streaming.runner import Progress, for_each_batch, wait_for
 from roadloom.warehouse import sql as warehouse_sql
-from roadloom.warehouse.model import FACT_FLOW, FACTS
+from roadloom.warehouse.model import DIM_LOCATION, FACT_FLOW, FACT_INCIDENTS, FACTS
 from roadloom.warehouse.stores import ParquetWarehouse
 from tests import plain_avro
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, deliver, instant, message, reading, stored_rows, tuples, write_tables
+from tests.rows import at, deliver, incident_response, instant, message, reading, stored_rows, tuples, write_tables
 
 FEED_TABLES = {"flow_readings": FLOW, "incident_sightings": INCIDENTS}
 
@@ -159,7 +159,7 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
     lake, gold, broker = (["--" + name, f"{tmp_path}/{name}"] for name in ("lake", "warehouse", "broker"))
     commands = [
         ["bootstrap", *gold, *network],
-        ["update-dimensions", *gold, *data],
+        ["update-dimensions", *gold, *data, "--quarantine", f"{tmp_path}/left_out"],
         ["publish", *data, *broker, *lake, "--once"],
         ["replay-dead-letters", *broker, *lake],
         ["stream", *broker, *lake, *network, "--once"],
@@ -187,6 +187,17 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
     assert any(Path(stored.path(SILVER_FLOW)).glob("city=*"))
 
 
+def test_a_backfill_on_the_built_in_network_keys_incidents_to_nearby_locations(spark, tmp_path):
+    incident = {"geometry": {"type": "Point", "coordinates": [31.2360, 30.0445]}, "properties": {"iconCategory": 1}}
+    data = write_tables(tmp_path, incident_responses=[incident_response([incident])])
+    gold = ["--warehouse", f"{tmp_path}/gold"]
+    assert cli.main(["bootstrap", *gold]) == 0
+    assert cli.main(["backfill", "--data", data, "--lake", f"{tmp_path}/lake", *gold, "--catchment-m", "100"]) == 0
+    warehouse = ParquetWarehouse(spark, gold[1])
+    located = warehouse.read(FACT_INCIDENTS).join(warehouse.read(DIM_LOCATION), "location_sk")
+    assert tuples(located, "location_key") == [("tahrir_square",)]
+
+
 def test_every_query_is_listed_once_with_its_purpose(capsys):
     cli.main(["list"])
     listed = Counter(line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 3)

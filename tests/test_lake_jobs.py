@@ -1,6 +1,8 @@
 """Jobs that keep their outputs between runs, and queries that read a lake."""
 
 import inspect
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -25,10 +27,11 @@ from roadloom.sources.sizes import BULK_SETTING
 from roadloom.sources.versioned import Load
 from roadloom.streaming import queries as monitors
 from roadloom.streaming import sql as streaming_sql
+from roadloom.streaming.intake import Landing
 from roadloom.streaming.runner import wait_for
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, deliver, reading, sighting, stored_rows, tuples
+from tests.rows import at, deliver, message, reading, sighting, stored_rows, tuples
 from tests.side_by_side import outcomes_of, selected_values
 
 JOBS = {
@@ -80,6 +83,34 @@ def test_a_monitor_follows_bronze_from_one_run_to_the_next(spark, awkward_dir, e
     assert_matches_sql(status, open_tables(awkward_dir), streaming_sql.STREAM_LIVE_LOCATION_STATUS)
 
 
+def test_with_an_interval_the_backlog_job_keeps_taking_new_messages_within_its_cap(spark, tmp_path):
+    landing = Landing(spark, f"{tmp_path}/work/backlog/landing")
+
+    def send(offsets):
+        deliver(tmp_path, "topic_messages", [message("t", offset, b"") for offset in offsets])
+
+    def wait_until_landed(rows):
+        deadline = time.monotonic() + 120
+        while sum(size for (size,) in tuples(landing.batches.read(), "row_count")) < rows:
+            assert time.monotonic() < deadline and not running.done(), running.exception(1)
+            time.sleep(0.3)
+
+    send(range(15))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_rate_limited, spark, str(tmp_path), 10, f"{tmp_path}/work", "1 second")
+        try:
+            wait_until_landed(15)
+            send(range(15, 20))
+            wait_until_landed(20)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    ((rows, largest),) = tuples(running.result(), "row_count", "largest_batch_rows")
+    assert rows == 20 and largest <= 10
+
+
 def test_restating_takes_in_late_readings_and_leaves_open_windows_to_the_stream(spark, empty_dir, tmp_path):
     job = MedallionJob(**job_settings(Dataset(spark, empty_dir)))
 
