@@ -177,3 +177,16 @@ def test_a_kafka_subscription_starts_at_the_latest_offsets_and_outlasts_retentio
 def test_kafka_client_options_come_from_the_session(spark, configure):
     configure({KAFKA_SETTINGS_PREFIX + "security.protocol": "SSL"})
     assert kafka_options(spark) == {"kafka.security.protocol": "SSL"}
+
+
+def test_kafka_gets_keys_and_values_and_must_acknowledge_them(spark):
+    messages = MagicMock()
+    KafkaBroker(spark, "broker.invalid:9092", options={"kafka.linger.ms": "100"}).publish("a", messages)
+    assert [str(column) for column in messages.select.call_args.args] == [
+        "Column<'msg_key AS key'>",
+        "Column<'msg_value AS value'>",
+    ]
+    writer = messages.select.return_value.write.format
+    writer.assert_called_once_with("kafka")
+    wanted = {"topic": "a", "kafka.acks": "all", "kafka.linger.ms": "100"}
+    assert wanted.items() <= writer.return_value.options.call_args.kwargs.items()

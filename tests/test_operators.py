@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -133,7 +134,8 @@ def test_the_box_join_handles_boxes_of_every_size(spark):
     assert_same_rows(tuples(found, "place", "name"), inside)
 
 
-def test_components_span_tasks_chains_and_hubs(spark):
+def test_components_span_tasks_chains_and_hubs(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "800"})
     chance = random.Random(7)
     nodes = chance.sample(range(-(2**61), 2**61), 900)
     chain, star, rest = nodes[:400], nodes[400:700], nodes[700:]
@@ -142,9 +144,11 @@ def test_components_span_tasks_chains_and_hubs(spark):
     edges = spark.createDataFrame(
         [(a, b, chance.randrange(9)) for a, b in links * 2], "src long, dst long, region long"
     )
-    labelled = tuples(connected_components(edges, edges_per_task=150))
+    components = connected_components(edges, edges_per_task=150)
+    passes = {Path(path).parent for path in components.inputFiles()}
+    assert 2 < len(passes) < 15
     expected = groups_of({node for link in links for node in link}, links)
-    assert_same_rows(labelled, [(node, min(group)) for group in expected for node in group])
+    assert_same_rows(tuples(components), [(node, min(group)) for group in expected for node in group])
 
 
 @pytest.mark.parametrize("direct_comparisons", [0, 10**9])

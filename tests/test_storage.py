@@ -1,6 +1,7 @@
 """Versioned tables, merges, scratch space and compaction."""
 
 import os
+import tempfile
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -83,6 +84,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark, monkeypatch, tmp_path):
     assert Path(scratch_folder(spark, "work")).parent == tmp_path
 
 
+def test_a_single_machine_makes_its_own_shared_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    laptop = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    laptop.sparkContext.master = "local[2]"
+    shared = Path(scratch_folder(laptop, "work")).parent
+    assert shared.parent == tmp_path
+    laptop.sparkContext.setCheckpointDir.assert_called_once_with(str(shared))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

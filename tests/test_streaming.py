@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.lake.flow import finalized_windows
@@ -17,7 +18,7 @@ from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.deliveries import DeliveryWindows
 from roadloom.streaming.intake import Landing, LiveFolderBroker
 from roadloom.streaming.matches import IncidentMatches, both_feeds
-from roadloom.streaming.runner import Progress, append_to_parquet, dropped_as_late, wait_for
+from roadloom.streaming.runner import LateDataLog, Progress, append_to_parquet, dropped_as_late, wait_for
 from roadloom.streaming.silences import Silences
 from roadloom.streaming.status import LiveStatus
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
@@ -42,7 +43,7 @@ class Deliveries:
         return max(operator.numRowsTotal for operator in self.query.lastProgress.stateOperators)
 
 
-def test_a_late_reading_counts_while_its_window_is_open_and_never_after(spark, tmp_path):
+def test_a_late_reading_counts_while_its_window_is_open_and_never_after(spark, tmp_path, caplog):
     stream = Deliveries(spark, tmp_path, finalized_windows, "flow_readings")
 
     def emitted_after(*clocks):
@@ -53,6 +54,9 @@ def test_a_late_reading_counts_while_its_window_is_open_and_never_after(spark, t
     assert dropped_as_late(*stream.query.recentProgress) == 0
     assert emitted_after("10:07", "10:20") == [(instant(at("10:00")), 3)]
     assert dropped_as_late(*stream.query.recentProgress) == 1
+    for progress in stream.query.recentProgress:
+        LateDataLog().onQueryProgress(QueryProgressEvent(progress))
+    assert caplog.text.count("dropped at least 1 late rows") == 1
     assert stream.rows_in_state() == 1
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from roadloom.lake.flow import flow_windows
 from roadloom.lake.incidents import enrich_sightings
@@ -253,6 +254,15 @@ def test_a_load_through_a_named_jdbc_class_and_fewer_connections_than_tasks(spar
     assert sorted(key for (key,) in tuples(narrow.warehouse.read(FACT_FLOW), "flow_sk")) == list(range(1, 61))
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_a_replacement_that_the_database_refuses_leaves_the_dimension_as_it_was(loader, table):
+    warehouse = loader.warehouse
+    before = tuples(warehouse.read(DIM_LOCATION))
+    with pytest.raises(Py4JJavaError):
+        warehouse.replace(DIM_LOCATION, table("location_versions", [version(1), version(1)]).coalesce(1))
+    assert tuples(warehouse.read(DIM_LOCATION)) == before
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
     assert DatabaseWarehouse.from_settings(spark) is None
     # The address and credentials are made up for the test.
