@@ -114,8 +114,13 @@ def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFr
     """
     columns = [name for name in sites.columns if name not in _SITE]
     spots = sites.groupBy(*_SITE).agg(F.min(F.struct(*columns)).alias("site"))
+    # Picking a whole site takes a sort of the candidates, but a plain minimum stores nothing per pair.
+    # So the least distance is found first, and only the sites at that distance are sorted.
+    in_reach = join_within(rows.select("lat", "lon").distinct(), spots, max_m)
+    least = in_reach.groupBy("lat", "lon").agg(F.min("chord_m").alias("least_chord_m"))
     nearest = (
-        join_within(rows.select("lat", "lon").distinct(), spots, max_m)
+        join_within(least, spots, max_m)
+        .where(F.col("chord_m") <= F.col("least_chord_m") + _MARGIN_M)
         .groupBy("lat", "lon")
         .agg(F.min(F.struct("distance_m", "site")).alias("nearest"))
         .select("lat", "lon", "nearest.site.*", "nearest.distance_m")
