@@ -28,8 +28,12 @@ def latest_sighting() -> Column:
     return F.min_by(F.struct(*LATEST_COLUMNS), F.struct(*order))
 
 
-def _last_magnitude() -> Column:
-    return F.max(F.struct("ingested_at", "magnitude"))["magnitude"]
+def _magnitude_at_greatest(time: Column) -> Column:
+    """Aggregate: the magnitude where `time` is greatest, the highest on ties.
+
+    Both go into one wide number, because comparing structs would make Spark sort all sightings.
+    """
+    return F.max_by("magnitude", time.cast("decimal(19, 0)") * 2**32 + F.col("magnitude"))
 
 
 def dedupe_sightings(sightings: DataFrame) -> DataFrame:
@@ -55,8 +59,8 @@ def collapse_sightings(sightings: DataFrame) -> DataFrame:
         F.count_distinct("bbox_name").alias("boxes"),
         F.max("delay_seconds").alias("peak_delay_seconds"),
         F.max("length_meters").alias("peak_length_meters"),
-        F.max(F.struct(descending("ingested_at"), "magnitude"))["magnitude"].alias("first_magnitude"),
-        _last_magnitude().alias("last_magnitude"),
+        _magnitude_at_greatest(descending("ingested_at")).alias("first_magnitude"),
+        _magnitude_at_greatest(F.col("ingested_at")).alias("last_magnitude"),
     )
 
 
@@ -95,7 +99,7 @@ def change_log(sightings: DataFrame) -> DataFrame:
     )
     return (
         sightings.groupBy(*IDENTITY, slot_of().alias("slot"))
-        .agg(_last_magnitude().alias("new_magnitude"))
+        .agg(_magnitude_at_greatest(F.col("ingested_at")).alias("new_magnitude"))
         .withColumns({"old_magnitude": F.lag(new).over(in_time), "is_last": F.lead(slot).over(in_time).isNull()})
         .withColumn("is_gone", F.col("is_last") & (slot < newest_slot(sightings)))
         .select(*IDENTITY, F.inline(events))
