@@ -1,4 +1,4 @@
-"""Speed and congestion reports over a folder of input tables."""
+"""Speed and congestion reports over the input tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

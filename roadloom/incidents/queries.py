@@ -1,4 +1,4 @@
-"""Incident reports over a folder of input tables."""
+"""Incident reports over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

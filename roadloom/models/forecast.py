@@ -16,19 +16,33 @@ _SLOWDOWN_FLOOR = 0.05
 
 
 def forecast_ratios(readings: DataFrame, train_before_ms: int, horizon_slots: int = SLOTS_PER_HOUR) -> DataFrame:
-    """Train on the windows before `train_before_ms` and forecast each later one that has a window an hour earlier.
+    """Train on the windows before `train_before_ms` and forecast each later one that has a window an hour earlier."""
+    return _forecast(_ratio_series(readings), train_before_ms // SLOT_MS, horizon_slots)
 
-    The model corrects the last known ratio by what is usual at the location, and across the network,
-    both then and at the target time. A row's features come only from windows at least the horizon
-    earlier, so training sees what a live forecast would see.
-    """
-    first_test_slot = train_before_ms // SLOT_MS
-    series = (
+
+def forecast_ahead(readings: DataFrame, horizon_slots: int = SLOTS_PER_HOUR) -> DataFrame:
+    """Train on all readings and forecast the hour to come, from each location's windows of the hour just past."""
+    series = materialize(_ratio_series(readings), "series")
+    now = series.agg(F.coalesce(F.max("slot"), F.lit(0))).first()[0]
+    ahead = series.select("location_name", (F.col("slot") + horizon_slots).alias("slot")).where(F.col("slot") > now)
+    return _forecast(series.unionByName(ahead, allowMissingColumns=True), now + 1, horizon_slots).drop("actual_ratio")
+
+
+def _ratio_series(readings: DataFrame) -> DataFrame:
+    return (
         readings.where(F.isnotnull("congestion_ratio"))
         .groupBy("location_name", slot_of().alias("slot"))
         .agg(F.avg(limited_ratio()).alias("actual_ratio"))
-        .withColumn("slowdown", 1 - F.col("actual_ratio"))
     )
+
+
+def _forecast(series: DataFrame, first_test_slot: int, horizon_slots: int) -> DataFrame:
+    """Learn from the slots before `first_test_slot` and predict the others.
+
+    The model corrects the last known ratio by what is usual at the location, and across the network,
+    both then and at the target time. A row's features come only from windows at least the horizon
+    earlier, so training sees what a live forecast sees.
+    """
     origin = looking_back(-horizon_slots, -horizon_slots)
     at_origin = {
         "naive_ratio": F.max("actual_ratio").over(origin),
@@ -38,7 +52,7 @@ def forecast_ratios(readings: DataFrame, train_before_ms: int, horizon_slots: in
     }
     usual_growth = (F.col("network") + _SLOWDOWN_FLOOR) / (F.col("network_before") + _SLOWDOWN_FLOOR)
     examples = materialize(
-        with_usual_slowdown(series, first_test_slot, horizon_slots)
+        with_usual_slowdown(series.withColumn("slowdown", 1 - F.col("actual_ratio")), first_test_slot, horizon_slots)
         .withColumns(at_origin)
         .where(F.isnotnull("naive_ratio"))
         .withColumn("last", 1 - F.col("naive_ratio"))

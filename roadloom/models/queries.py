@@ -1,4 +1,4 @@
-"""Models over a folder of input tables. Each predictor learns from the past and is scored on what came after."""
+"""Models. Those with a `train_before` learn from the time before it and are scored on what came after."""
 
 from datetime import UTC, datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.models.detection import detect_incidents
 from roadloom.models.duration import predict_durations
-from roadloom.models.forecast import forecast_ratios
+from roadloom.models.forecast import forecast_ahead, forecast_ratios
 from roadloom.models.profiles import cluster_profiles
 from roadloom.sources.dataset import Source, open_source
 
@@ -18,6 +18,11 @@ def congestion_forecast(spark: SparkSession, source: Source, train_before: datet
     return forecast_ratios(open_source(spark, source).read("flow_readings"), _millis(train_before))
 
 
+def congestion_outlook(spark: SparkSession, source: Source) -> DataFrame:
+    """Each location's expected speed ratio in the hour after the newest reading."""
+    return forecast_ahead(open_source(spark, source).read("flow_readings"))
+
+
 def incident_duration_model(spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Each incident's duration as predicted from its first report, beside the observed one."""
     return predict_durations(open_source(spark, source).read("incident_sightings"), _millis(train_before))

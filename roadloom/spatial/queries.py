@@ -1,4 +1,4 @@
-"""Spatial analyses over a folder of input tables."""
+"""Spatial analyses over the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

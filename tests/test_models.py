@@ -13,7 +13,7 @@ from roadloom.incidents.reports import distinct_incident_estimates
 from roadloom.models import queries
 from roadloom.models.detection import detect_incidents
 from roadloom.models.duration import predict_durations
-from roadloom.models.forecast import forecast_ratios
+from roadloom.models.forecast import forecast_ahead, forecast_ratios
 from roadloom.models.profiles import cluster_profiles, daily_profiles
 from roadloom.schemas import INCIDENT_RECORD
 from roadloom.sources.dataset import Dataset
@@ -98,6 +98,17 @@ def test_the_forecast_beats_repeating_the_last_value(spark, history_dir):
     assert model <= 0.9 * naive
 
 
+def test_the_outlook_is_what_the_back_test_would_have_predicted(spark, awkward_dir, empty_dir):
+    readings, now = Dataset(spark, awkward_dir).read("flow_readings"), at("00:00", "2025-03-07")
+    outlook = tuples(forecast_ahead(readings.where(F.col("ingested_at") < now)))
+    assert {start for _, start, *_ in outlook} == {instant(now + quarter * 900_000) for quarter in range(4)}
+    back_test = forecast_ratios(readings, now).where(F.unix_millis("window_start") < now + 3_600_000)
+    observed = set(tuples(back_test, "location_name", "window_start"))
+    assert len(observed) > 10
+    assert_same_rows([row for row in outlook if row[:2] in observed], tuples(back_test.drop("actual_ratio")))
+    assert queries.congestion_outlook(spark, empty_dir).isEmpty()
+
+
 @pytest.mark.parametrize("share_of_fields_lost", [0, 0.03])
 def test_the_duration_model_beats_the_typical_duration(spark, history_dir, tmp_path, share_of_fields_lost):
     chance, optional = random.Random(1), [field.name for field in INCIDENT_RECORD if field.nullable]
