@@ -224,8 +224,7 @@ def _rebuild_silver(context: Context) -> None:
 
 def _restate_gold(context: Context) -> None:
     """Recompute some days' facts from Bronze and replace the stored ones."""
-    boxes = context.network.monitored_boxes
-    restate_gold(context.lake, boxes, context.loader, context.days, context.options.watermark)
+    restate_gold(context.lake, context.loader, context.days, context.options.watermark)
 
 
 def _compact(context: Context) -> None:
@@ -284,7 +283,7 @@ _COMMANDS = {
     "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
     "backfill": (_backfill, ("--data", *_LAYERS)),
     "rebuild-silver": (_rebuild_silver, ("--lake", "--network")),
-    "restate-gold": (_restate_gold, (*_LAYERS, *_DAYS, "--watermark")),
+    "restate-gold": (_restate_gold, ("--lake", "--warehouse", "--catchment-m", *_DAYS, "--watermark")),
     "compact": (_compact, ("--lake", "--since")),
     "compact-facts": (_compact_facts, ("--warehouse",)),
     "replay-dead-letters": (_replay, ("--lake", *_BROKER)),

@@ -5,25 +5,43 @@ from pyspark.sql import functions as F
 
 from roadloom.sources.sizes import fits_broadcast
 
-SALTS = 16
+# A busy key is cut into pieces of about one in this many rows. There cannot be more busy keys than that.
+PIECES = 1000
+
+# How many ways a stream, whose keys cannot be counted beforehand, splits every key.
+STREAM_SALTS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, has_busy_keys: bool = True) -> DataFrame:
     """Left-join batch or streaming `rows` to a static `table` that has one row per `key`.
 
-    A small table is broadcast. A larger one is copied `SALTS` times and each input partition joins
-    one copy, which splits a busy key even in stateful streams, where adaptive skew handling is off.
-    Rows that are already aggregated by key have no busy ones and need no copies.
+    A small table is broadcast. In a larger one each busy key's row is copied, and each input partition
+    joins one of the copies. Rows that are already aggregated by key have no busy ones.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     if not has_busy_keys:
         return rows.join(table, key, "left")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    if rows.isStreaming:
+        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    else:
+        busy = F.broadcast(_busy_keys(rows, key))
+        rows, table = (side.join(busy, key, "left").fillna({"_salts": 1}) for side in (rows, table))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def _busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that hold more than one piece of the rows, with the number of `_salts` that each needs."""
+    # The largest count is the grand total, and every busy key is among the `PIECES` that follow it.
+    counts = rows.rollup(key).count().orderBy(F.desc("count"))
+    largest = counts.limit(PIECES + 1).toArrow()
+    total = max(largest["count"].to_pylist(), default=1)
+    salts = F.ceil(F.col("count") * PIECES / total).cast("int").alias("_salts")
+    return rows.sparkSession.createDataFrame(largest, counts.schema).select(key, salts).where(F.col("_salts") > 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.lake.flow import closed_windows
-from roadloom.lake.incidents import enrich_sightings
+from roadloom.lake.incidents import with_incident_measures
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
 from roadloom.plans.settings import job_settings
@@ -55,7 +55,7 @@ def warehouse_database_load(spark: SparkSession, source: Source, work_dir: str |
     data, configured = open_source(spark, source), DatabaseWarehouse.from_settings(spark)
     network = Network.from_dataset(data)
     windows = closed_windows(data.read("flow_readings"))
-    sightings = enrich_sightings(data.read("incident_sightings"), network.monitored_boxes)
+    sightings = with_incident_measures(data.read("incident_sightings"))
     with nullcontext(configured) if configured else DatabaseWarehouse.in_process(spark) as warehouse:
         load_dimensions(warehouse, network)
         loader, load = FactLoader(warehouse, f"{job_folder(spark, work_dir)}/quarantine"), Load(f"tables {data.folder}")

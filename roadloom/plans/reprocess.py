@@ -6,7 +6,7 @@ from roadloom.functions.times import slot_of, slot_start
 from roadloom.lake.compaction import read_compacted
 from roadloom.lake.dataset import Days, bronze_records
 from roadloom.lake.flow import final_watermark, flow_windows
-from roadloom.lake.incidents import enrich_sightings
+from roadloom.lake.incidents import with_incident_measures
 from roadloom.lake.layout import BRONZE_FLOW, BRONZE_INCIDENTS, Lake
 from roadloom.lake.silver import rebuild_silver_flow, rebuild_silver_incidents
 from roadloom.streaming.runner import WATERMARK
@@ -19,7 +19,7 @@ def rebuild_silver(lake: Lake, points: DataFrame, boxes: DataFrame) -> None:
     rebuild_silver_incidents(bronze_records(lake, BRONZE_INCIDENTS), boxes, lake)
 
 
-def restate_gold(lake: Lake, boxes: DataFrame, loader: FactLoader, days: Days, watermark: str = WATERMARK) -> None:
+def restate_gold(lake: Lake, loader: FactLoader, days: Days, watermark: str = WATERMARK) -> None:
     """Replace the facts of some days with what follows from those days of Bronze.
 
     A fact table takes one writer, so run this between two runs of the streaming job. Windows that
@@ -30,4 +30,4 @@ def restate_gold(lake: Lake, boxes: DataFrame, loader: FactLoader, days: Days, w
     readings = days.select(streamed.where(is_closed).unionByName(lake.read_history(BRONZE_FLOW)))
     sightings, load = bronze_records(lake, BRONZE_INCIDENTS, days), new_restatement()
     loader.load_flow(flow_windows(readings), load, restate=True)
-    loader.load_incidents(enrich_sightings(sightings, boxes), load, restate=True)
+    loader.load_incidents(with_incident_measures(sightings), load, restate=True)

@@ -62,7 +62,7 @@ def reconcile_layers(readings: DataFrame, versions: DataFrame, calendar: Calenda
 
     locations = current_by_name(versions, "location_sk").withColumnRenamed("location_name", "source_name")
     return (
-        lookup(checked_windows(readings, calendar), locations, "source_name")
+        lookup(checked_windows(readings, calendar), locations, "source_name", has_busy_keys=False)
         .withColumn("is_closed", F.col("window_end_utc") <= final_watermark(readings))
         .groupBy(times.date_at("window_start_utc").alias("event_date"))
         .agg(

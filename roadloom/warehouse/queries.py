@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.geo import point_geometry
 from roadloom.lake.flow import closed_windows, finalized_windows, flow_windows
-from roadloom.lake.incidents import enrich_sightings
+from roadloom.lake.incidents import with_incident_measures
 from roadloom.session import run_together
 from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.sources.storage import job_folder, materialize
@@ -162,7 +162,7 @@ def gold_incident_load(spark: SparkSession, source: Source, work_dir: str | None
     """Stream the sightings into the incident fact table and return the facts."""
     data = open_source(spark, source)
     loader = _loader(data, work_dir)
-    sightings = enrich_sightings(data.stream("incident_sightings"), data.read("monitored_boxes"))
+    sightings = with_incident_measures(data.stream("incident_sightings"))
     wait_for(for_each_batch(sightings, loader.load_incidents, _progress(loader, FACT_INCIDENTS)))
     return _loaded_columns(loader, FACT_INCIDENTS)
 
@@ -179,7 +179,7 @@ def gold_incident_relink(spark: SparkSession, source: Source, work_dir: str | No
     """Restate the incident facts, each keyed to its nearest location rather than to the name of its box."""
     data = open_source(spark, source)
     loader = _loader(data, work_dir, catchment_m=CATCHMENT_M)
-    sightings = enrich_sightings(data.read("incident_sightings"), data.read("monitored_boxes"))
+    sightings = with_incident_measures(data.read("incident_sightings"))
     loader.load_incidents(sightings, new_restatement(), restate=True)
     return _loaded_columns(loader, FACT_INCIDENTS)
 

@@ -166,7 +166,7 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
         ["stream", *broker, *lake, *network, *gold, "--once"],
         ["compact", *lake],
         ["rebuild-silver", *lake, *network],
-        ["restate-gold", *lake, *network, *gold, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
+        ["restate-gold", *lake, *gold, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
         ["compact-facts", *gold],
         ["check", *gold],
         ["sql", "SELECT * FROM fact_traffic_flow JOIN dim_date USING (date_key)", *gold, "--output", f"{tmp_path}/sql"],

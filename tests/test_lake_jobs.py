@@ -125,7 +125,7 @@ def test_restating_takes_in_late_readings_and_leaves_open_windows_to_the_stream(
     stream("10:00", "10:20")
     stream("10:05")
     assert facts() == [(40, 1)]
-    restate_gold(job.lake, job.boxes, job.loader, Days(date(2025, 3, 3), date(2025, 3, 3)))
+    restate_gold(job.lake, job.loader, Days(date(2025, 3, 3), date(2025, 3, 3)))
     assert facts() == [(40, 2)]
     stream("11:00")
     assert facts() == [(40, 2), (41, 1)]

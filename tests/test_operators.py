@@ -192,6 +192,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_the_busy_key_split(spark,
     salted = lookup(rows, names, "key")
     assert tuples(salted) == broadcast
     assert salted.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
+    assert lookup(rows.where("key < 0"), names, "key").isEmpty()
 
 
 def test_the_running_maximum_crosses_partitions(spark, configure):

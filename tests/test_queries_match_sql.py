@@ -45,6 +45,8 @@ def test_same_result(comparisons, name):
         "peak_period_profile",
         "weekly_local_time_profile",
         "nearest_location",
+        "gold_incident_relink",
+        "watermark_loss_audit",
         "latest_flow_by_location",
         "road_closure_spells",
         "stream_sliding_city_windows",
