@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.geo import METRES_PER_DEGREE, chord_of, distance_m, earth_centred, is_on_earth
+from roadloom.operators.joins import lookup
 
 CELL = ("_band", "_column")
 
@@ -106,11 +107,12 @@ def join_within(
     )
 
 
-def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFrame:
+def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float, has_busy_keys: bool = False) -> DataFrame:
     """Add the columns of the nearest site within `max_m`, and `distance_m`; all null if there is none.
 
     Ties go to the site whose columns sort first. Only distinct positions are compared, so a crowd of
-    rows or of sites at one spot counts as one.
+    rows or of sites at one spot counts as one. `has_busy_keys` is for rows whose copies have not been
+    combined, as in `joins.lookup`.
     """
     columns = [name for name in sites.columns if name not in _SITE]
     spots = sites.groupBy(*_SITE).agg(F.min(F.struct(*columns)).alias("site"))
@@ -123,9 +125,10 @@ def with_nearest_site(rows: DataFrame, sites: DataFrame, max_m: float) -> DataFr
         .where(F.col("chord_m") <= F.col("least_chord_m") + _MARGIN_M)
         .groupBy("lat", "lon")
         .agg(F.min(F.struct("distance_m", "site")).alias("nearest"))
-        .select("lat", "lon", "nearest.site.*", "nearest.distance_m")
+        .select(F.struct("lat", "lon").alias("_position"), "nearest.site.*", "nearest.distance_m")
     )
-    return rows.join(nearest, ["lat", "lon"], "left").select(*rows.columns, *columns, "distance_m")
+    located = lookup(rows.withColumn("_position", F.struct("lat", "lon")), nearest, "_position", has_busy_keys)
+    return located.select(*rows.columns, *columns, "distance_m")
 
 
 def as_sites(places: DataFrame, *columns: Column | str) -> DataFrame:
