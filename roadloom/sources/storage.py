@@ -27,6 +27,10 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._fs.exists(self._at(name))
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with the file system's scheme."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
         return self._fs.isFile(self._at(""))
