@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.functions.common import evaluate_once
-from roadloom.sources.sizes import fits_broadcast
 
 # The busiest keys of a join are cut into pieces. Any other key holds less than one in `BUSY_KEYS` rows.
 BUSY_KEYS = 1000
@@ -45,12 +44,11 @@ def row_key(id_column: str, text_column: str) -> Column:
 
 
 def join_notes(docs: DataFrame, key: Column, notes: DataFrame, name: str, how: str) -> DataFrame:
-    """Join wide rows to stored, narrow `notes`, one per `row_key`, which arrive as the struct column `name`.
+    """Join wide rows to narrow `notes`, one per `row_key`, which arrive as the struct column `name`.
 
-    Notes within Spark's broadcast limit are broadcast. Otherwise the texts are shuffled once, but not sorted.
+    Notes grow with the corpus, so they are never broadcast. The texts are shuffled once, but not sorted.
     """
-    strategy = "broadcast" if fits_broadcast(notes) else "shuffle_hash"
-    packed = notes.select(F.struct("*").alias(name)).hint(strategy)
+    packed = notes.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return docs.join(packed, key == F.col(name)["row_key"], how)
 
 
