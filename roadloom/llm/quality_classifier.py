@@ -27,7 +27,8 @@ _EXAMPLES_PER_TASK = 2500
 _MAX_TASKS = 16
 _BLANKS = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE))
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_WEIGHTS = pa.schema({"share": pa.int64(), "embeddings": pa.binary(), "output": pa.binary()})
+_MODEL_PIECES = 16
+_WEIGHTS = pa.schema({"piece": pa.int64(), "share": pa.int64(), "weights": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,14 @@ class QualityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new Parquet folder."""
-        spark.createDataFrame(pa.Table.from_pylist([_pack(self.embeddings, self.output)])).write.parquet(path)
+        packed = pa.table({"embeddings": [self.embeddings.tobytes()], "output": [self.output.tobytes()]})
+        spark.createDataFrame(packed).write.parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "QualityModel":
         """Read a model that `save` wrote."""
-        return QualityModel(*_unpack(spark.read.parquet(path).first()))
+        embeddings, output = (np.frombuffer(packed, np.float32) for packed in spark.read.parquet(path).first())
+        return QualityModel(embeddings.reshape(-1, len(output) // 2 - 1), output.reshape(-1, 2))
 
 
 def train_quality_model(
@@ -121,13 +124,26 @@ def _train_epoch(model: QualityModel, examples: DataFrame, count: int, training:
         embeddings, output = (weights.copy() for weights in start.value)
         for row, (buckets, shares) in share:
             _step(embeddings, output, buckets, shares, row["label"], *rates)
-        yield {"share": row["share"], **_pack(embeddings, output)}
+        for piece, weights in enumerate(np.array_split(np.append(embeddings, output), _MODEL_PIECES)):
+            yield {"piece": piece, "share": row["share"], "weights": weights}
 
     bags = functools.partial(_bags, bits=training.bucket_bits)
     dealt = dealt.withColumn("share", F.pmod("order", F.lit(tasks)))
-    trained = sorted(map_text_groups(dealt, ["share"], ["order"], bags, descend, _WEIGHTS).collect())
-    start.unpersist()
-    return QualityModel(*(np.mean(weights, axis=0) for weights in zip(*map(_unpack, trained))))
+    trained = map_text_groups(dealt, ["share"], ["order"], bags, descend, _WEIGHTS)
+    averaged = trained.groupBy("piece").applyInArrow(_average, "piece bigint, weights array<float>").toArrow()
+    start.destroy()
+    embeddings, output = np.split(_weights_in_order(averaged, "piece"), [model.embeddings.size])
+    return QualityModel(embeddings.reshape(model.embeddings.shape), output.reshape(model.output.shape))
+
+
+def _average(versions: pa.Table) -> pa.Table:
+    """The mean of the tasks' versions of one piece of the model."""
+    mean = _weights_in_order(versions, "share").reshape(len(versions), -1).mean(axis=0)
+    return pa.table({"piece": versions["piece"][:1], "weights": [mean]})
+
+
+def _weights_in_order(pieces: pa.Table, order: str) -> np.ndarray:
+    return np.concatenate(pieces.sort_by(order)["weights"].to_numpy())
 
 
 def _step(
@@ -183,12 +199,3 @@ def _features(column: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         if length in CHARACTER_NGRAMS:
             starts = np.flatnonzero(is_inside)
             yield grams.take(starts) >> (32 - bits), np.searchsorted(starts, bounds)
-
-
-def _pack(embeddings: np.ndarray, output: np.ndarray) -> dict[str, bytes]:
-    return {"embeddings": embeddings.tobytes(), "output": output.tobytes()}
-
-
-def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
-    output = np.frombuffer(row["output"], np.float32).reshape(-1, 2)
-    return np.frombuffer(row["embeddings"], np.float32).reshape(-1, len(output) - 1), output
