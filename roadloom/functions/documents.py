@@ -14,7 +14,11 @@ from roadloom.functions.common import evaluate_once
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` as a map of variants; null unless all of it is one JSON object with unique member names."""
+    """Add `text` as a map of variants; null unless all of it is one JSON object.
+
+    Of members with the same name the last counts. Spark has only a session setting for that, so this turns it on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value. Inside a list that must end with the text's own
     # length, trailing rubbish makes the parse fail or displaces that last element.
     size = F.octet_length(text)

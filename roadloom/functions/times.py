@@ -33,6 +33,7 @@ _DATE = r"^\d{4}-\d\d-\d\d"
 _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
 _TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_BASIC_FORMAT = rf"^(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)?{_ZONE}?$"
 
 
 def event_time(millis: Column | str = "ingested_at") -> Column:
@@ -111,17 +112,21 @@ def time_band(hour: Column) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """ISO-8601 text in the extended format as an instant; without a zone it is UTC. Anything else is null.
+    """An ISO-8601 calendar date and time as an instant; without a zone it is UTC. Anything else is null.
 
     A bare cast would not do: it reads zoneless text in the session's zone and accepts fragments
     such as `2025` or `T10:00:00`.
     """
-    text = F.trim(text)
+    text = F.replace(F.trim(text), F.lit(","), F.lit("."))
+    seconds, zone = (F.nullif(F.regexp_extract(text, _BASIC_FORMAT, group), F.lit("")) for group in (6, 7))
+    to_minute = F.regexp_replace(text, _BASIC_FORMAT, "$1-$2-$3T$4:$5:")
+    extended = F.concat(to_minute, F.coalesce(seconds, F.lit("00")), F.coalesce(zone, F.lit("Z")))
     complete = (
         F.when(text.rlike(f"{_TO_SECOND}{_ZONE}$"), text)
         .when(text.rlike(f"{_TO_SECOND}$"), F.concat(text, F.lit("Z")))
         .when(text.rlike(f"{_TO_MINUTE}{_ZONE}$"), F.regexp_replace(text, f"{_ZONE}$", ":00$1"))
         .when(text.rlike(f"{_TO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(f"{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(_BASIC_FORMAT), extended)
     )
     return complete.try_cast("timestamp_ltz")

@@ -84,6 +84,9 @@ def test_only_iso_text_is_an_instant_whatever_the_session_zone(spark, configure)
         "2025-03-03T10:00Z": "10:00",
         "2025-03-03T10:00": "10:00",
         "2025-03-03": "00:00",
+        "20250303T100000Z": "10:00",
+        "20250303T1230+0230": "10:00",
+        "2025-03-03T10:00:00,5Z": "10:00:00.500",
     }
     invalid = [None, "", "2025", "T10:00:00", "now", "2025-02-30T10:00:00Z", "2025-03-03T10:00:00 Asia/Tokyo"]
     parsed = evaluate(spark, "text string", [*valid, *invalid], parse_instant("text"))
