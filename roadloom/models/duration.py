@@ -8,7 +8,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.common import clamp
 from roadloom.functions.incidents import magnitude_label
 from roadloom.functions.times import MINUTE_MS, SLOT_MINUTES, parse_instant, slot_of
 from roadloom.incidents.snapshots import IDENTITY, newest_slot
@@ -18,7 +17,6 @@ from roadloom.sources.storage import materialize
 _HASHED_FEATURES = 512
 
 _UNTRAINED_MINUTES = 60
-_LONGEST_MINUTES = 365 * 24 * 60
 _REPORTED = ("ingested_at", "magnitude", "delay_seconds", "length_meters", "end_time", "time_validity")
 
 
@@ -50,7 +48,8 @@ def predict_durations(sightings: DataFrame, train_before_ms: int) -> DataFrame:
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LinearRegression(solver="normal", regParam=0.002, standardization=False)
         scored = Pipeline(stages=[hasher, regression]).fit(training).transform(later)
-    predicted = clamp(F.exp("prediction"), float(SLOT_MINUTES), float(_LONGEST_MINUTES))
+    # An incident that is seen at all is seen for a quarter hour.
+    predicted = F.greatest(F.exp("prediction"), F.lit(float(SLOT_MINUTES)))
     return scored.select(*IDENTITY, "actual_minutes", predicted.alias("predicted_minutes"))
 
 

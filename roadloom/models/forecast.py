@@ -1,10 +1,10 @@
 """Forecast each location's speed ratio an hour ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadloom.functions.common import clamp
-from roadloom.functions.times import SLOT_MS, SLOTS_PER_HOUR, slot_of, slot_start
+from roadloom.functions.times import SLOT_MINUTES, SLOT_MS, SLOTS_PER_HOUR, slot_at, slot_of, slot_start
 from roadloom.models.history import limited_ratio, looking_back, with_usual_slowdown
 from roadloom.models.linear import fit_least_squares
 from roadloom.sources.storage import materialize
@@ -21,11 +21,18 @@ def forecast_ratios(readings: DataFrame, train_before_ms: int, horizon_slots: in
 
 
 def forecast_ahead(readings: DataFrame, horizon_slots: int = SLOTS_PER_HOUR) -> DataFrame:
-    """Train on all readings and forecast the hour to come, from each location's windows of the hour just past."""
+    """Train on all readings and forecast the hour after each location's newest window, from the hour before.
+
+    `age_minutes` tells how far that window lies behind the newest one of any location.
+    """
     series = materialize(_ratio_series(readings), "series")
     now = series.agg(F.coalesce(F.max("slot"), F.lit(0))).first()[0]
-    ahead = series.select("location_name", (F.col("slot") + horizon_slots).alias("slot")).where(F.col("slot") > now)
-    return _forecast(series.unionByName(ahead, allowMissingColumns=True), now + 1, horizon_slots).drop("actual_ratio")
+    of_location = Window.partitionBy("location_name")
+    ahead = series.withColumns({"target": F.col("slot") + horizon_slots, "newest": F.max("slot").over(of_location)})
+    unseen = ahead.where("target > newest").selectExpr("location_name", "target AS slot")
+    forecasts = _forecast(series.unionByName(unseen, allowMissingColumns=True), now + 1, horizon_slots)
+    age_slots = now + horizon_slots - F.max(slot_at()).over(of_location)
+    return forecasts.drop("actual_ratio").withColumn("age_minutes", age_slots * SLOT_MINUTES)
 
 
 def _ratio_series(readings: DataFrame) -> DataFrame:
@@ -37,7 +44,7 @@ def _ratio_series(readings: DataFrame) -> DataFrame:
 
 
 def _forecast(series: DataFrame, first_test_slot: int, horizon_slots: int) -> DataFrame:
-    """Learn from the slots before `first_test_slot` and predict the others.
+    """Learn from the observed slots before `first_test_slot` and predict the others.
 
     The model corrects the last known ratio by what is usual at the location, and across the network,
     both then and at the target time. A row's features come only from windows at least the horizon
@@ -61,7 +68,7 @@ def _forecast(series: DataFrame, first_test_slot: int, horizon_slots: int) -> Da
         "forecast",
     )
 
-    is_training = F.col("slot") < first_test_slot
+    is_training = (F.col("slot") < first_test_slot) & F.isnotnull("actual_ratio")
     change = fit_least_squares(examples.where(is_training), _FEATURES, F.col("actual_ratio") - F.col("naive_ratio"))
     return examples.where(~is_training).select(
         "location_name",

@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_ITERATIONS = 1000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -33,8 +35,9 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, r
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, ridge: float = 1e-4) -> LinearModel:
-    """Logistic regression on a boolean label."""
-    return _fit(LogisticRegression(family="binomial", regParam=ridge, maxIter=30, tol=1e-4), rows, features, label)
+    """Logistic regression on a boolean label. It raises rather than return a model that has not converged."""
+    estimator = LogisticRegression(family="binomial", regParam=ridge, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    return _fit(estimator, rows, features, label)
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
@@ -43,4 +46,6 @@ def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label:
         return LinearModel(0.0, {})
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     fitted = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the regression did not converge in {_MAX_ITERATIONS} iterations")
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -60,14 +60,14 @@ def _k_means(profiles: DataFrame, groups: int) -> tuple[Column, Centres]:
         nearest = F.array_min(_distances(centres | restarts))
         found = _summarize(profiles, nearest["cluster_no"], assignment, nearest["squared"])
         if not restarts and sum(group.moved for group in found) <= _SETTLED_SHARE * locations:
-            break
+            return assignment, centres
         emptied = set(centres) - {group.cluster_no for group in found}
         outlier = max(group.outlier for group in found)
         if emptied and outlier.squared > 0:
             restarts[emptied.pop()] = outlier.profile
         else:
             assignment, centres, restarts = nearest["cluster_no"], _means(found), {}
-    return assignment, centres
+    raise ArithmeticError(f"the groups of profiles did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _band(place: Column, rows: int, bands: int) -> Column:

@@ -19,7 +19,7 @@ def congestion_forecast(spark: SparkSession, source: Source, train_before: datet
 
 
 def congestion_outlook(spark: SparkSession, source: Source) -> DataFrame:
-    """Each location's expected speed ratio in the hour after the newest reading."""
+    """Each location's expected speed ratio in the hour after its newest reading, and how old that is."""
     return forecast_ahead(open_source(spark, source).read("flow_readings"))
 
 

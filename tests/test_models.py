@@ -100,8 +100,9 @@ def test_the_forecast_beats_repeating_the_last_value(spark, history_dir):
 
 def test_the_outlook_is_what_the_back_test_would_have_predicted(spark, awkward_dir, empty_dir):
     readings, now = Dataset(spark, awkward_dir).read("flow_readings"), at("00:00", "2025-03-07")
-    outlook = tuples(forecast_ahead(readings.where(F.col("ingested_at") < now)))
-    assert {start for _, start, *_ in outlook} == {instant(now + quarter * 900_000) for quarter in range(4)}
+    ahead = forecast_ahead(readings.where(F.col("ingested_at") < now))
+    outlook, fresh = tuples(ahead.drop("age_minutes")), tuples(ahead.where("age_minutes = 0"))
+    assert {start for _, start, *_ in fresh} == {instant(now + quarter * 900_000) for quarter in range(4)}
     back_test = forecast_ratios(readings, now).where(F.unix_millis("window_start") < now + 3_600_000)
     observed = set(tuples(back_test, "location_name", "window_start"))
     assert len(observed) > 10
@@ -109,6 +110,14 @@ def test_the_outlook_is_what_the_back_test_would_have_predicted(spark, awkward_d
     assert queries.congestion_outlook(spark, empty_dir).isEmpty()
 
 
+def test_every_location_has_an_outlook_even_if_one_clock_runs_fast(table):
+    readings = table("flow_readings", [reading("steady", at("10:00")), reading("fast clock", at("12:00"))])
+    assert tuples(forecast_ahead(readings), "location_name", "window_start", "age_minutes") == [
+        ("fast clock", instant(at("13:00")), 0),
+        ("steady", instant(at("11:00")), 120),
+    ]
+
+
 @pytest.mark.parametrize("share_of_fields_lost", [0, 0.03])
 def test_the_duration_model_beats_the_typical_duration(spark, history_dir, tmp_path, share_of_fields_lost):
     chance, optional = random.Random(1), [field.name for field in INCIDENT_RECORD if field.nullable]
