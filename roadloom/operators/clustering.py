@@ -1,9 +1,10 @@
 """Exact single-linkage clustering of events in space and time, without listing all close pairs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.geo import distance_m, earth_centred
@@ -15,19 +16,14 @@ from roadloom.sources.storage import materialize
 # Covers rounding and the difference between a chord and its arc, for radii up to 1,000 km.
 _SLACK = 1.01
 
-# Beyond this many event-to-event comparisons it pays to find out first which of them can matter.
-DIRECT_COMPARISONS = 20_000_000
+# Positions that lie closer together than this are one position.
+_RESOLUTION_M = 1e-7
 
+_CUTS_PER_PASS = 4
 _REGION_DEGREES = 0.25
 
 
-def cluster_events(
-    events: DataFrame,
-    radius_m: float,
-    max_slot_gap: int,
-    by: Sequence[str],
-    direct_comparisons: int = DIRECT_COMPARISONS,
-) -> DataFrame:
+def cluster_events(events: DataFrame, radius_m: float, max_slot_gap: int, by: Sequence[str]) -> DataFrame:
     """Add a `cluster` id to events that have a valid `lat` and `lon`, a `slot` and non-null `by` columns.
 
     Two events are linked if they agree in `by` and are at most `radius_m` and `max_slot_gap` slots
@@ -37,29 +33,17 @@ def cluster_events(
     is one node of the graph, so a crowd costs one node, and geometry bounds a node's neighbours.
     """
     side = radius_m / math.sqrt(3) / _SLACK
-    axes = earth_centred()
-    cube = {f"_cube_{name}": F.floor(axis / side) for name, axis in axes.items()}
+    cube = {f"_cube_{name}": F.floor(axis / side) for name, axis in earth_centred().items()}
     node_key = [*by, "slot", *cube]
     events = materialize(events.withColumns(cube), "events")
 
-    diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in axes.values()))
-    groups = events.groupBy(*node_key).agg(
-        F.min(F.struct("lat", "lon")).alias("anchor"),
-        (diagonal * _SLACK).alias("spread_m"),
-        F.count("*").alias("members"),
-    )
     node = node_id(F.monotonically_increasing_id()).alias("node")
-    nodes = materialize(groups.select(*node_key, "anchor.*", "spread_m", "members", node), "nodes")
+    groups = events.groupBy(*node_key).agg(*_outline())
+    nodes = materialize(groups.select(*node_key, "anchor.*", "spread_m", node), "nodes")
     members = events.join(nodes.select(*node_key, "node"), node_key).drop(*cube)
 
     candidates = materialize(_candidate_links(nodes, radius_m, max_slot_gap, by), "links")
-    edges = candidates.where("is_certain").select("src", "dst", "region")
-    doubtful = candidates.where(~F.col("is_certain"))
-    comparisons = doubtful.agg(F.sum("comparisons")).first()[0]
-    if comparisons:
-        if comparisons > direct_comparisons:
-            doubtful = _between_components(doubtful, connected_components(edges))
-        edges = edges.unionByName(_confirmed_links(doubtful.distinct(), members, radius_m))
+    edges = reduce(DataFrame.union, _confirmed_links(candidates, members, radius_m, side))
 
     clustered = members.join(connected_components(edges), "node", "left")
     return clustered.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component")
@@ -68,7 +52,7 @@ def cluster_events(
 def _candidate_links(nodes: DataFrame, radius_m: float, max_slot_gap: int, by: Sequence[str]) -> DataFrame:
     """Node pairs that may be linked. They certainly are if their anchor events are."""
     grid = Grid(2 * radius_m)
-    shape = F.struct("node", "slot", "lat", "lon", "spread_m", "members")
+    shape = F.struct("node", "slot", "lat", "lon", "spread_m")
     earlier = grid.cover(nodes, F.col("spread_m") + radius_m).select(*by, *CELL, "slot", shape.alias("a"))
     reachable_from = F.explode(F.sequence(F.col("slot") - max_slot_gap, F.col("slot")))
     later = grid.cover(nodes, F.col("spread_m")).select(*by, *CELL, shape.alias("b"), reachable_from.alias("slot"))
@@ -83,24 +67,48 @@ def _candidate_links(nodes: DataFrame, radius_m: float, max_slot_gap: int, by: S
             F.col("b.node").alias("dst"),
             F.xxhash64(*area, F.floor(F.col("slot") / SLOTS_PER_DAY)).alias("region"),
             (apart <= radius_m).alias("is_certain"),
-            (F.col("a.members").cast("double") * F.col("b.members")).alias("comparisons"),
         )
     )
 
 
-def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
-    """The links whose ends are not yet known to be connected."""
-    for end in ("src", "dst"):
-        links = links.join(components.toDF(end, f"{end}_component"), end, "left")
-    return links.where(F.coalesce("src_component", "src") != F.coalesce("dst_component", "dst"))
+def _outline() -> list[Column]:
+    """Aggregates: one position of a group as its `anchor`, and a `spread_m` within which all others lie of it."""
+    diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in earth_centred().values()))
+    spread = F.when(diagonal < _RESOLUTION_M, 0.0).otherwise(diagonal * _SLACK)
+    return [F.min(F.struct("lat", "lon")).alias("anchor"), spread.alias("spread_m")]
 
 
-def _confirmed_links(links: DataFrame, members: DataFrame, radius_m: float) -> DataFrame:
-    """The links for which some event at one end is within reach of some event at the other."""
-    positions = members.select("node", "lat", "lon").distinct()
-    near = (F.col("dst") == F.col("other")) & (distance_m("lat", "lon", "other_lat", "other_lon") <= radius_m)
-    return (
-        links.join(positions.toDF("src", "lat", "lon"), "src")
-        .join(positions.toDF("other", "other_lat", "other_lon"), near, "left_semi")
-        .select("src", "dst", "region")
-    )
+def _confirmed_links(candidates: DataFrame, members: DataFrame, radius_m: float, side: float) -> Iterator[DataFrame]:
+    """The candidates for which some event at one end is within reach of some event at the other.
+
+    The cubes of a doubtful pair are cut finer and finer. Two parts whose anchors are in reach settle the link,
+    and parts that are wholly out of reach drop out, so two crowds are never compared event by event.
+    """
+
+    def part(width: float) -> Column:
+        return F.array(*(F.floor(axis / width) for axis in earth_centred().values()))
+
+    link, whole = ["src", "dst", "region"], F.array().cast("array<bigint>")
+    pairs, parent = candidates.withColumns({"src_part": whole, "dst_part": whole}), whole
+    while True:
+        certain = pairs.where("is_certain").select(*link)
+        yield certain
+        doubtful = pairs.where("NOT is_certain").join(certain, link, "left_anti").drop("is_certain").distinct()
+        if doubtful.isEmpty():
+            return
+        side /= _CUTS_PER_PASS
+        involved = doubtful.select(F.explode(F.array("src", "dst")).alias("node"))
+        parts = (
+            members.join(involved, "node", "left_semi")
+            .groupBy("node", parent.alias("parent"), part(side).alias("part"))
+            .agg(*_outline())
+            .select("node", "parent", F.struct("part", "anchor.*", "spread_m"))
+        )
+        apart = distance_m("a.lat", "a.lon", "b.lat", "b.lon")
+        finer = (
+            doubtful.join(parts.toDF("src", "src_part", "a"), ["src", "src_part"])
+            .join(parts.toDF("dst", "dst_part", "b"), ["dst", "dst_part"])
+            .where(apart <= radius_m + F.col("a.spread_m") + F.col("b.spread_m"))
+            .select(*link, "a.part", "b.part", apart <= radius_m)
+        )
+        pairs, parent = materialize(finer.toDF(*link, "src_part", "dst_part", "is_certain"), "links"), part(side)

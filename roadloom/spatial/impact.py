@@ -78,12 +78,13 @@ def explain_congestion(
     )
 
 
-def compare_closures(windows: DataFrame, sightings: DataFrame, points: DataFrame, radius_m: float = 500) -> DataFrame:
-    """Per point, the polled quarter hours in which both feeds, or only one of them, had the road closed."""
+def compare_closures(readings: DataFrame, sightings: DataFrame, points: DataFrame, radius_m: float = 500) -> DataFrame:
+    """Per point, the polled quarter hours in which both feeds, or only one of them, had the road closed at any time."""
     reported = slots_with_incident(sightings.where(is_road_closure()), points, radius_m)
-    is_flagged, is_reported = F.col("road_closed_flag"), F.isnotnull("is_reported")
+    is_flagged, is_reported = F.col("is_flagged"), F.isnotnull("is_reported")
     return (
-        windows.withColumn("slot", slot_at())
+        readings.groupBy("location_name", slot_of().alias("slot"))
+        .agg(F.bool_or("road_closed").alias("is_flagged"))
         .join(reported.withColumn("is_reported", F.lit(True)), ["location_name", "slot"], "left")
         .where(is_flagged | is_reported)
         .groupBy("location_name")

@@ -76,9 +76,9 @@ def blind_spots(
     """Incidents with no monitored point within `radius_m`, per map cell: where a new point would tell most."""
     incidents = collapse_sightings(sightings.where(is_on_earth())).select("lat", "lon", "peak_delay_seconds")
     cell = map_cell(cells_per_degree)
+    watched = join_within(sightings.select("lat", "lon").distinct(), as_sites(points).distinct(), radius_m)
     return (
-        with_nearest_site(incidents, as_sites(points, "location_name"), radius_m)
-        .where(F.isnull("location_name"))
+        incidents.join(watched.select("lat", "lon").distinct(), ["lat", "lon"], "left_anti")
         .withColumns(cell)
         .groupBy(*cell)
         .agg(

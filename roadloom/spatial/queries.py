@@ -63,7 +63,7 @@ def unexplained_congestion(spark: SparkSession, source: Source) -> DataFrame:
 def closure_cross_check(spark: SparkSession, source: Source) -> DataFrame:
     """How well the flow feed's closure flag and the reported road closures agree at each point."""
     data = open_source(spark, source)
-    return impact.compare_closures(_windows(data), data.read("incident_sightings"), data.read("monitored_points"))
+    return impact.compare_closures(*map(data.read, ("flow_readings", "incident_sightings", "monitored_points")))
 
 
 def congestion_propagation(spark: SparkSession, source: Source) -> DataFrame:

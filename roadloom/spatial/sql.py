@@ -133,7 +133,7 @@ reported AS MATERIALIZED (
     WHERE is_road_closure),
 compared AS (
     SELECT location_name, slot, reported.slot IS NOT NULL AS is_reported,
-           first(road_closed ORDER BY ingested_at, road_closed) AS is_flagged
+           bool_or(road_closed) AS is_flagged
     FROM readings JOIN monitored_points USING (location_name) LEFT JOIN reported USING (location_name, slot)
     GROUP BY ALL)""",
     """

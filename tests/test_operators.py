@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadloom.operators import clustering
 from roadloom.operators.clustering import cluster_events
 from roadloom.operators.components import connected_components
 from roadloom.operators.copies import repeat_rows
@@ -19,6 +20,7 @@ from roadloom.operators.percentiles import interpolated_percentile, nearest_rank
 from roadloom.operators.proximity import join_containing_boxes, join_within
 from roadloom.operators.runs import find_runs
 from roadloom.sources.sizes import fits_broadcast
+from roadloom.sources.storage import materialize
 from tests.comparison import assert_same_rows
 from tests.rows import metres, tuples
 
@@ -151,8 +153,7 @@ def test_components_span_tasks_chains_and_hubs(spark, configure):
     assert_same_rows(tuples(components), [(node, min(group)) for group in expected for node in group])
 
 
-@pytest.mark.parametrize("direct_comparisons", [0, 10**9])
-def test_clusters_equal_those_of_comparing_every_pair(spark, direct_comparisons):
+def test_clusters_equal_those_of_comparing_every_pair(spark):
     chance = random.Random(8)
     places = [*scatter(chance, 500, 0.012), *scatter(chance, 150, 0.0008)]
     events = [(n, chance.choice("ab"), chance.choice([0, 0, 0, 1, 3, 4]), *place) for n, place in enumerate(places)]
@@ -162,12 +163,30 @@ def test_clusters_equal_those_of_comparing_every_pair(spark, direct_comparisons)
         if a[1] == b[1] and abs(a[2] - b[2]) <= 1 and metres(a[3:], b[3:]) <= 400
     ]
     rows = spark.createDataFrame(events, "event int, kind string, slot long, lat double, lon double")
-    clustered = cluster_events(rows, 400, max_slot_gap=1, by=["kind"], direct_comparisons=direct_comparisons)
+    clustered = cluster_events(rows, 400, max_slot_gap=1, by=["kind"])
     expected = groups_of(range(len(events)), links)
     assert 50 < len(expected) < 400
     assert found_groups(tuples(clustered, "event", "cluster")) == expected
 
 
+def test_two_crowds_just_out_of_reach_are_told_apart_without_pairing_their_events(spark, monkeypatch):
+    stored = []
+
+    def counted(rows, label):
+        rows = materialize(rows, label)
+        stored.extend([rows.count()] if label == "links" else [])
+        return rows
+
+    monkeypatch.setattr(clustering, "materialize", counted)
+    # Two 20 m squares of 50,000 distinct positions each, 403 m apart.
+    events = spark.range(100_000).selectExpr(
+        "0L AS slot", "30 + rand(1) * 0.00018 + id % 2 * 0.0038D AS lat", "31 + rand(2) * 0.0002 AS lon"
+    )
+    clustered = cluster_events(events, 400, max_slot_gap=0, by=[])
+    assert tuples(clustered.groupBy("cluster").count(), "count") == [(50_000,)] * 2
+    assert sum(stored) < 10_000
+
+
 def test_numbers_and_ranks_run_across_partitions(spark, configure):
     configure(NO_COALESCING)
     chance = random.Random(9)
