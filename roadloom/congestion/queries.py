@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadloom.congestion import distributions, series, summaries
 from roadloom.lake.cities import windows_with_city
-from roadloom.lake.flow import flow_days, flow_windows, location_totals, recent_windows
+from roadloom.lake.flow import flow_days, flow_windows, location_totals
 from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.warehouse.calendar import build_dim_time
 
@@ -15,7 +15,7 @@ LOCAL_ZONE = "+02:00"
 def latest_flow_by_location(spark: SparkSession, source: Source) -> DataFrame:
     """The live map: each current location's newest window, ranked worst first within its city."""
     data = open_source(spark, source)
-    return summaries.latest_by_location(recent_windows(data.read("flow_readings")), data.read("location_versions"))
+    return summaries.latest_by_location(flow_windows(data.read("flow_readings")), data.read("location_versions"))
 
 
 def daily_location_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,8 +10,10 @@ from roadloom.feeds.responses import with_poll_outcome
 from roadloom.functions.common import inner_gaps, single_bit
 from roadloom.functions.times import hour_at, time_band, utc_date
 from roadloom.operators.percentiles import nearest_rank_percentile, with_cumulative_counts
+from roadloom.sources.storage import materialize
 
 LAG_PERCENTILES = (50, 95, 99)
+_LAG_BUCKET_BITS = 14
 
 _PARTITION = ["topic", "partition_no"]
 
@@ -46,12 +48,23 @@ def arrival_lags(readings: DataFrame, sightings: DataFrame) -> DataFrame:
         records.select(F.lit(feed.name).alias("feed"), time_band(hour_at("broker_time")).alias("time_band"), lag)
         for feed, records in ((FLOW, readings), (INCIDENTS, sightings))
     )
-    group, count = ["feed", "time_band"], F.col("count")
+    group, count, up_to = ["feed", "time_band"], F.col("count"), F.col("rows_up_to")
+    histogram = flow.unionByName(incidents).groupBy(*group, "lag").count()
+    histogram = materialize(histogram.withColumn("bucket", F.shiftright("lag", _LAG_BUCKET_BITS)), "lags")
+
+    # Lags reach as far back as the history does, so only the coarse buckets that hold a wanted rank are sorted.
+    buckets = histogram.groupBy(*group, "bucket").agg(F.sum(count).alias("count"))
+    ranks = F.array(*(F.col("group_rows") * (percent / 100) for percent in (*LAG_PERCENTILES, 100)))
+    wanted = (
+        with_cumulative_counts(buckets, group, "bucket")
+        .where(F.exists(ranks, lambda rank: rank.between(up_to - count, up_to)))
+        .select(*group, "bucket", (up_to - count).alias("rows_before"), F.col("group_rows").alias("records"))
+    )
     return (
-        with_cumulative_counts(flow.unionByName(incidents).groupBy(*group, "lag").count(), group, "lag")
-        .groupBy(*group)
+        with_cumulative_counts(histogram.join(wanted, [*group, "bucket"]), [*group, "bucket"], "lag")
+        .withColumns({"rows_up_to": up_to + F.col("rows_before"), "group_rows": F.col("records")})
+        .groupBy(*group, "records")
         .agg(
-            F.sum(count).alias("records"),
             *(nearest_rank_percentile("lag", p / 100).alias(f"p{p}_seconds") for p in LAG_PERCENTILES),
             F.max("lag").alias("max_seconds"),
         )

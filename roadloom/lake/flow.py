@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from roadloom.functions import flow
 from roadloom.functions.common import round_quotient, set_bits
 from roadloom.functions.times import SLOT_MINUTES, day_coverage, event_time, slot_of, slot_start, utc_date
-from roadloom.sources.sizes import fits_broadcast
-from roadloom.sources.storage import materialize
 from roadloom.streaming.runner import WATERMARK
 
 # Window columns and the per-reading values they are taken from.
@@ -80,17 +78,6 @@ def flow_windows(readings: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
-def recent_windows(readings: DataFrame) -> DataFrame:
-    """`flow_windows` among which is each location's newest.
-
-    If the locations are few enough to broadcast, those are the only ones, and older readings are never shuffled.
-    """
-    newest = materialize(readings.groupBy("location_name").agg(F.max(slot_of()).alias("slot")), "newest")
-    if fits_broadcast(newest):
-        readings = readings.withColumn("slot", slot_of()).join(F.broadcast(newest), newest.columns, "left_semi")
-    return flow_windows(readings)
-
-
 def final_watermark(readings: DataFrame, watermark: str = WATERMARK) -> Column:
     """Where a stream's watermark would stand after all stored readings, as a scalar subquery."""
     return readings.agg(event_time(F.max("ingested_at")) - F.expr(f"INTERVAL '{watermark}'")).scalar()

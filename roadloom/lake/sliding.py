@@ -5,8 +5,6 @@ Here readings are summed once, per quarter hour. Each quarter hour then makes th
 first with readings: it keeps its own labels and position, and adds the sums of the quarter hours that follow.
 """
 
-import operator
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +14,15 @@ from roadloom.lake.flow import MAY_BE_NULL, MEANS, RANGES, flow_windows
 # Each mean and the count that its sum is divided by.
 _COUNTS = {mean: f"count_{mean}" if source in MAY_BE_NULL else "sample_count" for mean, source in MEANS.items()}
 
-# The parts of a quarter hour's summary, and how two of each combine.
+
+def _total(*values: Column) -> Column:
+    return sum(F.coalesce(value, F.lit(0)) for value in values)
+
+
+# The parts of a quarter hour's summary, and how those of several combine. Absent ones are null.
 _PARTS = {
-    **{f"sum_{mean}": operator.add for mean in MEANS},
-    **{count: operator.add for count in _COUNTS.values()},
+    **{f"sum_{mean}": _total for mean in MEANS},
+    **{count: _total for count in _COUNTS.values()},
     **{f"min_{name}": F.least for name in RANGES},
     **{f"max_{name}": F.greatest for name in RANGES},
 }
@@ -30,23 +33,21 @@ def sliding_windows(readings: DataFrame, length_slots: int = SLOTS_PER_HOUR) ->
     totals = {f"sum_{mean}": F.coalesce(F.sum(source), F.lit(0)) for mean, source in MEANS.items()}
     totals |= {_COUNTS[mean]: F.count(source) for mean, source in MEANS.items() if source in MAY_BE_NULL}
     in_time = Window.partitionBy("location_name").orderBy("slot")
-    onward = F.array(*(F.lead("summary", step).over(in_time) for step in range(length_slots)))
+    onward = {f"onward_{step}": F.lead("summary", step).over(in_time) for step in range(1, max(length_slots, 2))}
     first_start = F.greatest(F.lag("slot").over(in_time), F.col("slot") - length_slots) + 1
-    end, whole = F.col("start") + length_slots, F.col("whole")
-    following = F.filter("onward", lambda other: (other["slot"] > F.col("slot")) & (other["slot"] < end))
+    end = F.col("start") + length_slots
+
+    def in_window(part: str) -> list[Column]:
+        return [F.col(part), *(F.when(F.col(other)["slot"] < end, F.col(other)[part]) for other in onward)]
+
     return (
         flow_windows(readings, **totals)
         .withColumn("slot", slot_at())
         .withColumn("summary", F.struct("slot", *_PARTS))
-        .withColumns({"first_start": first_start, "onward": onward})
+        .withColumns({"first_start": first_start, **onward})
         .withColumn("start", F.explode(F.sequence("first_start", "slot")))
-        .withColumn("whole", F.aggregate(following, F.struct(*_PARTS), _combine))
-        .withColumns({part: whole[part] for part in _PARTS})
+        .withColumns({part: combine(*in_window(part)) for part, combine in _PARTS.items()})
         .withColumns({mean: F.try_divide(f"sum_{mean}", count) for mean, count in _COUNTS.items()})
         .withColumns({"window_start": slot_start("start"), "window_end": slot_start(end)})
-        .drop("slot", "summary", "first_start", "onward", "start", "whole", *totals)
+        .drop("slot", "summary", "first_start", "start", *onward, *totals)
     )
-
-
-def _combine(one: Column, other: Column) -> Column:
-    return F.struct(*(combine(one[part], other[part]).alias(part) for part, combine in _PARTS.items()))
