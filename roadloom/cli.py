@@ -138,7 +138,8 @@ class Context:
 
     @property
     def loader(self) -> FactLoader:
-        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", catchment_m=self.options.catchment_m)
+        catchment_m = getattr(self.options, "catchment_m", None)
+        return FactLoader(self.warehouse, f"{self.lake.root}/quarantine", catchment_m=catchment_m)
 
     @property
     def interval(self) -> str | None:
@@ -214,7 +215,7 @@ def _stream(context: Context) -> None:
 def _backfill(context: Context) -> None:
     """Load archived API responses into the lake's history and the warehouse."""
     job = Backfill(context.lake, context.network.monitored_points, context.network.monitored_boxes, context.loader)
-    job.run(context.data.read("flow_responses"), context.data.read("incident_responses"), context.options.data)
+    job.run(context.data.read("flow_responses"), context.data.read("incident_responses"))
 
 
 def _rebuild_silver(context: Context) -> None:
@@ -224,7 +225,16 @@ def _rebuild_silver(context: Context) -> None:
 
 def _restate_gold(context: Context) -> None:
     """Recompute some days' facts from Bronze and replace the stored ones."""
-    restate_gold(context.lake, context.loader, context.days, context.options.watermark)
+    points, boxes = context.network.monitored_points, context.network.monitored_boxes
+    job = MedallionJob(context.lake, points, boxes, context.loader, watermark=context.options.watermark)
+    restate_gold(job, context.days)
+
+
+def _repair_gold(context: Context) -> None:
+    """After the dimensions have grown, fill in the facts' missing keys and recover quarantined facts."""
+    for table in FACTS:
+        context.loader.repair_keys(table)
+        context.loader.recover(table)
 
 
 def _compact(context: Context) -> None:
@@ -283,7 +293,8 @@ _COMMANDS = {
     "stream": (_stream, (*_LAYERS, *_BROKER, *_SCHEDULE, "--starting-offsets", "--watermark")),
     "backfill": (_backfill, ("--data", *_LAYERS)),
     "rebuild-silver": (_rebuild_silver, ("--lake", "--network")),
-    "restate-gold": (_restate_gold, ("--lake", "--warehouse", "--catchment-m", *_DAYS, "--watermark")),
+    "restate-gold": (_restate_gold, (*_LAYERS, *_DAYS, "--watermark")),
+    "repair-gold": (_repair_gold, ("--lake", "--warehouse")),
     "compact": (_compact, ("--lake", "--since")),
     "compact-facts": (_compact_facts, ("--warehouse",)),
     "replay-dead-letters": (_replay, ("--lake", *_BROKER)),

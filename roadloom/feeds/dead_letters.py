@@ -38,7 +38,9 @@ def open_letters(messages: DataFrame) -> DataFrame:
 
     Each of the three is null where it cannot be made out.
     """
-    letters = messages.where(F.col("topic") == DEAD_LETTER_TOPIC).distinct()
+    letters = messages.where(F.col("topic") == DEAD_LETTER_TOPIC)
+    # Only an offset can tell that two equal rows are one letter that was read twice.
+    letters = letters.where("msg_offset IS NOT NULL").distinct().union(letters.where("msg_offset IS NULL"))
     letter, record = F.col("letter"), F.col("record")
     return (
         with_json_object(letters, "letter", F.col("msg_value").cast("string"))
@@ -70,7 +72,10 @@ def replay_letters(messages: DataFrame, broker: Broker, ledger_path: str) -> Dat
     message but not lose one.
     """
     ledger = VersionedTable(broker.spark, ledger_path, REPLAY_LEDGER)
-    letters = open_letters(messages.join(ledger.read(), LETTER_ID, "left_anti"))
+    # A letter that was published to a folder has no offset, and is known by its content instead.
+    offset = F.coalesce("msg_offset", F.xxhash64("msg_key", "msg_value", "broker_time"))
+    identified = messages.withColumn("msg_offset", offset).fillna({"partition_no": -1})
+    letters = open_letters(identified.join(ledger.read(), LETTER_ID, "left_anti"))
     encoded = reduce(DataFrame.unionByName, (_encode_valid(letters, feed) for feed in FEEDS))
     outcomes = {"unreadable": F.col("feed").isNull(), "invalid": F.col("msg_value").isNull()}
     decisions = (

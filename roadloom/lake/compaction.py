@@ -6,19 +6,18 @@ Batch jobs go through `read_compacted`, which takes each day from whichever form
 
 import itertools
 import math
-import re
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.layout import BRONZE_FLOW, DAY_PARTITIONS, Lake, LakeTable
+from roadloom.sources.storage import Folder
 from roadloom.sources.versioned import Marks
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_DAY_FOLDER = re.compile(r"/year=(-?\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+_DAY_FOLDER = r"/year=(-?\d+)/month=(\d+)/day=(\d+)/[^/]+$"
 
 
 class CompactionError(RuntimeError):
@@ -34,7 +33,7 @@ def compact_bronze(
     count only once every day's rows have been counted in them.
     """
     streamed, compacted = lake.read(table), lake.compacted(table)
-    outdated = _outdated_days(streamed, compacted.marks())
+    outdated = _outdated_days(lake, table, compacted.marks())
     if not outdated:
         return
     bronze = streamed.where(_date_key().isin(list(outdated)))
@@ -66,14 +65,14 @@ def read_compacted(lake: Lake, table: LakeTable) -> DataFrame:
     """The rows of `Lake.read`, from large files for every day that has gained none since its compaction."""
     compacted = lake.compacted(table)
     marks, streamed = compacted.marks(), lake.read(table)
-    is_outdated = _date_key().isin(list(_outdated_days(streamed, marks)))
+    is_outdated = _date_key().isin(list(_outdated_days(lake, table, marks)))
     return streamed.where(is_outdated).unionByName(compacted.read().where(~is_outdated))
 
 
 def day_files(bronze: DataFrame, *measures: Column) -> DataFrame:
     """`files`, `bytes`, `rows` and any further aggregates of each day in a scan of day-partitioned Parquet."""
     # Only a scan of at least one file has the `_metadata` column.
-    size = F.expr("IF(_metadata.row_index = 0, _metadata.file_size, NULL)" if bronze.inputFiles() else "0L")
+    size = F.expr("0L" if bronze.isEmpty() else "IF(_metadata.row_index = 0, _metadata.file_size, NULL)")
     sized = bronze.withColumn("file_size", size).groupBy(*DAY_PARTITIONS)
     return sized.agg(
         F.count("file_size").alias("files"), F.sum("file_size").alias("bytes"), F.count("*").alias("rows"), *measures
@@ -96,11 +95,15 @@ def compaction_report(lake: Lake) -> DataFrame:
     )
 
 
-def _outdated_days(streamed: DataFrame, marks: Marks) -> dict[int, int]:
+def _outdated_days(lake: Lake, table: LakeTable, marks: Marks) -> dict[int, int]:
     """The days that have more files than were compacted, with that number. A stream only ever adds files."""
-    folders = (map(int, _DAY_FOLDER.search(path).groups()) for path in streamed.inputFiles())
-    files = Counter(year * 10_000 + month * 100 + day for year, month, day in folders)
-    return {day: count for day, count in files.items() if count > marks.get(_mark(day), 0)}
+    if not Folder(lake.spark, lake.path(table)).exists():
+        return {}
+    # This source opens no file as long as its content is not asked for.
+    files = lake.spark.read.format("binaryFile").load(lake.path(table))
+    parts = {name: F.regexp_extract("path", _DAY_FOLDER, n).cast("int") for n, name in enumerate(DAY_PARTITIONS, 1)}
+    counts = files.withColumns(parts).groupBy(_date_key()).count().collect()
+    return {day: count for day, count in counts if count > marks.get(_mark(day), 0)}
 
 
 def _mark(day: int) -> str:

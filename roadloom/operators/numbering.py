@@ -19,7 +19,7 @@ def partition_sizes(rows: DataFrame) -> dict[int, int]:
 def with_serial(rows: DataFrame, name: str, sizes: Mapping[int, int], after: int = 0) -> DataFrame:
     """Number rows from `after` + 1 in the order in which they lie.
 
-    `sizes` are their `partition_sizes`. The rows must be persisted or checkpointed, so that their
+    `sizes` are their `partition_sizes`. The rows must be checkpointed, so that their
     partitions stay the ones that were counted.
     """
     counts = [sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadloom.feeds.dead_letters import as_dead_letters
 from roadloom.feeds.messages import FLOW, INCIDENTS, Feed
 from roadloom.feeds.responses import parse_responses, records, rejects
+from roadloom.functions.times import date_key, utc_date
 from roadloom.lake.bronze import with_day_partitions
 from roadloom.lake.cities import windows_with_city
 from roadloom.lake.flow import flow_windows
@@ -16,11 +17,7 @@ from roadloom.lake.incidents import enrich_sightings
 from roadloom.lake.layout import BRONZE, DEAD_LETTERS, SILVER, Lake
 from roadloom.session import run_together
 from roadloom.sources.storage import computed_once
-from roadloom.sources.versioned import Load
-from roadloom.warehouse.facts import FactLoader
-from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
-
-_FACTS = {FLOW.name: FACT_FLOW, INCIDENTS.name: FACT_INCIDENTS}
+from roadloom.warehouse.facts import FactLoader, new_restatement
 
 
 @dataclass(frozen=True)
@@ -32,13 +29,13 @@ class Backfill:
     boxes: DataFrame
     loader: FactLoader
 
-    def run(self, flow_responses: DataFrame, incident_responses: DataFrame, archive: str) -> None:
-        """Load an archive. Every output takes the name `archive` once, so a rerun only finishes what is missing."""
-        load, loader = Load(f"backfill {archive}"), self.loader
+    def run(self, flow_responses: DataFrame, incident_responses: DataFrame) -> None:
+        """Replace, in every layer, the days that a feed has responses of. So a rerun changes no count."""
+        loader = self.loader
         run_together(
             self.lake.spark,
-            lambda: self._run_feed(FLOW, flow_responses, self._flow_silver, loader.load_flow, load),
-            lambda: self._run_feed(INCIDENTS, incident_responses, self._incident_silver, loader.load_incidents, load),
+            lambda: self._run_feed(FLOW, flow_responses, self._flow_silver, loader.load_flow),
+            lambda: self._run_feed(INCIDENTS, incident_responses, self._incident_silver, loader.load_incidents),
         )
 
     def _flow_silver(self, readings: DataFrame) -> DataFrame:
@@ -52,16 +49,13 @@ class Backfill:
         feed: Feed,
         responses: DataFrame,
         to_silver: Callable[[DataFrame], DataFrame],
-        load_facts: Callable[[DataFrame, Load], None],
-        load: Load,
+        load_facts: Callable[..., None],
     ) -> None:
-        # The facts are written last.
-        if self.loader.warehouse.has_load(_FACTS[feed.name], load):
-            return
+        days = [day for (day,) in responses.select(date_key(utc_date())).distinct().collect()]
         with computed_once(parse_responses(responses, feed), "records") as parsed:
             accepted = records(parsed).withColumn("broker_time", F.timestamp_millis("ingested_at"))
-            self.lake.append_history(BRONZE[feed.name], with_day_partitions(accepted), load)
-            self.lake.append_history(DEAD_LETTERS[feed.name], as_dead_letters(rejects(parsed)), load)
+            self.lake.replace_history(BRONZE[feed.name], with_day_partitions(accepted), days)
+            self.lake.replace_history(DEAD_LETTERS[feed.name], as_dead_letters(rejects(parsed)), days)
             with computed_once(to_silver(accepted), "silver") as silver:
-                self.lake.append_history(SILVER[feed.name], silver, load)
-                load_facts(silver, load)
+                self.lake.replace_history(SILVER[feed.name], silver, days)
+                load_facts(silver, new_restatement(), restate=True, days=days)

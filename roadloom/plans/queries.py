@@ -1,23 +1,27 @@
 """End-to-end jobs. Each stores its layers in `work_dir` and returns control totals of them."""
 
 from contextlib import nullcontext
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadloom.feeds.messages import FEEDS
+from roadloom.functions.times import date_at
 from roadloom.lake.flow import closed_windows
 from roadloom.lake.incidents import with_incident_measures
+from roadloom.lake.layout import QUARANTINE, Lake
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
 from roadloom.plans.settings import job_settings
 from roadloom.session import run_together
-from roadloom.sources.brokers import FolderBroker
+from roadloom.sources.brokers import FolderBroker, KafkaBroker, kafka_options
 from roadloom.sources.dataset import Source, open_source
 from roadloom.sources.storage import job_folder, materialize
-from roadloom.sources.versioned import Load
 from roadloom.warehouse.bootstrap import load_dimensions
 from roadloom.warehouse.database import DatabaseWarehouse
-from roadloom.warehouse.facts import FactLoader
+from roadloom.warehouse.facts import FactLoader, new_restatement
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import Warehouse
@@ -31,11 +35,40 @@ def medallion_stream_job(spark: SparkSession, source: Source, work_dir: str | No
     return job.control_totals()
 
 
+def live_broker_ingest(
+    spark: SparkSession,
+    source: Source,
+    work_dir: str | None = None,
+    interval: str | None = None,
+    subscribed_at: datetime = datetime(2025, 2, 24, tzinfo=UTC),
+) -> DataFrame:
+    """Follow both topics from the moment of subscribing into Bronze and Silver, and total each output by day.
+
+    The broker is the Kafka cluster in `spark.roadloom.kafka.bootstrap.servers`, from its latest offsets.
+    Without that setting the stored messages stand for it, from `subscribed_at` on. With an `interval`,
+    such as `15 minutes`, the job runs until it is stopped.
+    """
+    data, lake, options = open_source(spark, source), Lake(spark, job_folder(spark, work_dir)), kafka_options(spark)
+    job = MedallionJob(lake, data.read("monitored_points"), data.read("monitored_boxes"), interval=interval)
+    unused = []
+    if servers := options.get("kafka.bootstrap.servers"):
+        job.run(KafkaBroker(spark, servers, options=options))
+    else:
+        broker = FolderBroker(spark, data.path("topic_messages"), fail_on_data_loss=False, starting_at=subscribed_at)
+        job.run(broker)
+        earlier = broker.read(*(feed.topic for feed in FEEDS)).where(F.col("broker_time") < subscribed_at)
+        unused.append(("skipped", earlier))
+    unused += [("quarantined", lake.read(table)) for table in QUARANTINE.values()]
+    entries = (rows.select(F.lit(name).alias("output_name"), "broker_time") for name, rows in unused)
+    by_day = reduce(DataFrame.union, entries).groupBy("output_name", date_at("broker_time").alias("event_date"))
+    return job.control_totals().union(by_day.agg(F.count("*"), F.lit(0)))
+
+
 def response_backfill_to_gold(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Backfill lake and warehouse from the archived responses, and total the facts by day and location."""
     data = open_source(spark, source)
     job = Backfill(**job_settings(data, work_dir))
-    job.run(data.read("flow_responses"), data.read("incident_responses"), archive=data.folder)
+    job.run(data.read("flow_responses"), data.read("incident_responses"))
     return (
         _stored_facts(job.loader.warehouse)
         .groupBy("fact_table", "date_key", "location_sk")
@@ -51,6 +84,7 @@ def warehouse_database_load(spark: SparkSession, source: Source, work_dir: str |
     """Load dimensions and facts into a relational database, and total the facts read back from it by day.
 
     The database is the one in the session's settings; without any, a throwaway one in this process.
+    The days of the input replace those days' earlier facts, so a rerun adds only what is new.
     """
     data, configured = open_source(spark, source), DatabaseWarehouse.from_settings(spark)
     network = Network.from_dataset(data)
@@ -58,8 +92,12 @@ def warehouse_database_load(spark: SparkSession, source: Source, work_dir: str |
     sightings = with_incident_measures(data.read("incident_sightings"))
     with nullcontext(configured) if configured else DatabaseWarehouse.in_process(spark) as warehouse:
         load_dimensions(warehouse, network)
-        loader, load = FactLoader(warehouse, f"{job_folder(spark, work_dir)}/quarantine"), Load(f"tables {data.folder}")
-        run_together(spark, lambda: loader.load_flow(windows, load), lambda: loader.load_incidents(sightings, load))
+        loader, load = FactLoader(warehouse, f"{job_folder(spark, work_dir)}/quarantine"), new_restatement()
+        run_together(
+            spark,
+            lambda: loader.load_flow(windows, load, restate=True),
+            lambda: loader.load_incidents(sightings, load, restate=True),
+        )
         totals = (
             _stored_facts(warehouse)
             .groupBy("fact_table", "date_key")

@@ -9,8 +9,8 @@ from roadloom.lake.flow import final_watermark, flow_windows
 from roadloom.lake.incidents import with_incident_measures
 from roadloom.lake.layout import BRONZE_FLOW, BRONZE_INCIDENTS, Lake
 from roadloom.lake.silver import rebuild_silver_flow, rebuild_silver_incidents
-from roadloom.streaming.runner import WATERMARK
-from roadloom.warehouse.facts import FactLoader, new_restatement
+from roadloom.plans.medallion import MedallionJob
+from roadloom.warehouse.facts import new_restatement
 
 
 def rebuild_silver(lake: Lake, points: DataFrame, boxes: DataFrame) -> None:
@@ -19,12 +19,14 @@ def rebuild_silver(lake: Lake, points: DataFrame, boxes: DataFrame) -> None:
     rebuild_silver_incidents(bronze_records(lake, BRONZE_INCIDENTS), boxes, lake)
 
 
-def restate_gold(lake: Lake, loader: FactLoader, days: Days, watermark: str = WATERMARK) -> None:
+def restate_gold(job: MedallionJob, days: Days) -> None:
     """Replace the facts of some days with what follows from those days of Bronze.
 
-    A fact table takes one writer, so run this between two runs of the streaming job. Windows that
-    the job's `watermark` has not closed yet are left to it, or they would be loaded twice.
+    A fact table takes one writer, so run this between two runs of the streaming job. The job is first
+    brought level with Bronze and keeps its open windows, so it never loads a restated row again.
     """
+    job.catch_up()
+    lake, loader, watermark = job.lake, job.loader, job.watermark
     streamed = read_compacted(lake, BRONZE_FLOW)
     is_closed = slot_start(slot_of() + 1) <= final_watermark(Days(days.first).select(streamed), watermark)
     readings = days.select(streamed.where(is_closed).unionByName(lake.read_history(BRONZE_FLOW)))

@@ -6,9 +6,11 @@ from roadloom.sql import READINGS, SIGHTINGS, readings_from, sightings_from, sta
 from roadloom.warehouse.sql import FLOW_LAYERS, INCIDENT_LAYERS, flow_facts
 
 _ALL_FACTS = """
-facts(fact_table, date_key, location_sk, amount, is_closed) AS (
-    SELECT 'fact_traffic_flow', date_key, location_sk, sample_count::INT, road_closed_flag FROM flow_facts
-    UNION ALL SELECT 'fact_incidents', date_key, location_sk, delay_seconds, is_road_closure FROM incident_facts)"""
+facts(fact_table, date_key, location_sk, amount, is_closed, is_finite) AS (
+    SELECT 'fact_traffic_flow', date_key, location_sk, sample_count::INT, road_closed_flag,
+           isfinite(avg_congestion_ratio) AND isfinite(avg_confidence) FROM flow_facts
+    UNION ALL SELECT 'fact_incidents', date_key, location_sk, delay_seconds, is_road_closure,
+                     isfinite(coalesce(lat, 0)) AND isfinite(coalesce(lon, 0)) FROM incident_facts)"""
 
 WAREHOUSE_DATABASE_LOAD = statement(
     READINGS,
@@ -19,7 +21,7 @@ WAREHOUSE_DATABASE_LOAD = statement(
     """
 SELECT fact_table, date_key, count(*) AS row_count, count(location_sk) AS located_rows,
        count(DISTINCT location_sk) AS locations, sum(amount)::BIGINT AS control_total
-FROM facts GROUP BY ALL""",
+FROM facts WHERE is_finite GROUP BY ALL""",
 )
 
 RESPONSE_BACKFILL_TO_GOLD = statement(

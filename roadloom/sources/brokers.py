@@ -6,13 +6,13 @@ Both hand out rows in the `TOPIC_MESSAGE` layout, so jobs do not care which one
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadloom.functions.common import position_in_partition
 from roadloom.schemas import TOPIC_MESSAGE
 from roadloom.sources.storage import read_parquet, stream_parquet
 from roadloom.streaming.runner import Progress, append_to_parquet
@@ -22,7 +22,7 @@ KAFKA_SETTINGS_PREFIX = "spark.roadloom.kafka."
 
 _APPEND_TIME = 1
 
-# Spark jobs that append to one folder share its staging area, and offsets are handed out in turn.
+# Spark jobs that append to one folder share its staging area.
 _FOLDER_WRITE = threading.RLock()
 
 # The connector's column names and ours.
@@ -91,7 +91,7 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Messages in Parquet at `path`. Naming no topic selects them all.
+    """Messages in Parquet at `path`. Naming no topic selects them all. A subscriber gets those from `starting_at` on.
 
     Streams take whole files, so `max_rows_per_batch` holds for folders written through this class
     with the same setting: it sizes the files such that `files_per_batch` of them fit a batch.
@@ -102,6 +102,7 @@ class FolderBroker:
     max_rows_per_batch: int | None = None
     files_per_batch: int = 8
     fail_on_data_loss: bool = True
+    starting_at: datetime | None = None
 
     def read(self, *topics: str) -> DataFrame:
         return _of_topics(read_parquet(self.spark, self.path, TOPIC_MESSAGE), topics)
@@ -110,22 +111,19 @@ class FolderBroker:
         options = {"ignoreMissingFiles": not self.fail_on_data_loss}
         if self.max_rows_per_batch:
             options["maxFilesPerTrigger"] = self._max_files()
-        return _of_topics(stream_parquet(self.spark, self.path, TOPIC_MESSAGE, **options), topics)
+        messages = _of_topics(stream_parquet(self.spark, self.path, TOPIC_MESSAGE, **options), topics)
+        return messages.where(F.col("broker_time") >= self.starting_at) if self.starting_at else messages
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        """Each task appends to the partition of its own number, so a busy key causes no shuffle."""
-        places = {"partition_no": F.spark_partition_id(), "position": position_in_partition()}
-        placed = messages.select("msg_key", "msg_value").withColumns(places)
+        """A folder has neither partitions nor offsets, so both stay null."""
         envelope = {
             "topic": F.lit(topic),
-            "msg_offset": F.coalesce("next_offset", F.lit(0)) + F.col("position"),
+            "partition_no": F.lit(None).cast("int"),
+            "msg_offset": F.lit(None).cast("bigint"),
             "broker_time": F.current_timestamp(),
             "broker_time_type": F.lit(_APPEND_TIME),
         }
-        with _FOLDER_WRITE:
-            # One row per partition of the topic.
-            ends = self.read(topic).groupBy("partition_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
-            self.mirror(placed.join(F.broadcast(ends), "partition_no", "left").withColumns(envelope))
+        self.mirror(messages.select("msg_key", "msg_value").withColumns(envelope))
 
     def mirror(self, messages: DataFrame) -> None:
         """Store messages that were read elsewhere, with their offsets and times as they are."""

@@ -1,15 +1,8 @@
-"""How large rows are, estimated before they are computed, so that a job can choose how to move them."""
+"""The size check that guards every broadcast of a table that can grow."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BULK_SETTING = "spark.roadloom.bulkBytes"
-
-_DEFAULT_BULK_BYTES = 2**30
-
-# What Spark assumes about a source that reports no size.
-_UNKNOWN_BYTES = 2**63 - 1
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
@@ -19,30 +12,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit:
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
         return True
     if table.inputFiles():
         return False
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
-
-
-def is_bulk(rows: DataFrame) -> bool:
-    """Whether the files that rows come from exceed `spark.roadloom.bulkBytes`. A micro-batch has no such files."""
-    limit = int(rows.sparkSession.conf.get(BULK_SETTING, None) or _DEFAULT_BULK_BYTES)
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(index) for index in range(leaves.size()))
-    sizes = [_estimated_bytes(source) for source in sources if source.nodeName() == "LogicalRelation"]
-    return sum(size for size in sizes if size < _UNKNOWN_BYTES) > limit
-
-
-def gathered_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Bring bulk rows together by the folders they are bound for.
-
-    Left as they lie, every task would write a small file to every folder. A rebalance, unlike a
-    repartition, still splits a crowded folder over many tasks. Small outputs are spared the shuffle.
-    """
-    return rows.hint("rebalance", *partition_by) if is_bulk(rows) else rows
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))

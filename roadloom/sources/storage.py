@@ -4,13 +4,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadloom.sources.sizes import is_bulk
-
 
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
@@ -46,6 +44,16 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_subfolder(self, label: str) -> Iterator[str]:
+        """A `temporary_subfolder` that goes away already on leaving, for jobs that never end."""
+        path = self.temporary_subfolder(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern."""
         depth = pattern.count("/") + 1
@@ -115,19 +123,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a few actions. They keep their lineage, so a lost executor only costs time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def computed_once(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that a few actions share. Their files are removed on leaving."""
+    spark = rows.sparkSession
+    with Folder(spark, _shared_folder(spark)).passing_subfolder(label) as path:
+        rows.write.mode("append").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def computed_once(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Share rows between a few actions: through the cache, or through storage if they are too many for that."""
-    with nullcontext(materialize(rows, label)) if is_bulk(rows) else persisted(rows) as shared:
-        yield shared
+def gathered_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring rows together by the folders they are bound for.
+
+    Left as they lie, every task would write a small file to every folder. A rebalance, unlike a
+    repartition, still splits a crowded folder over many tasks.
+    """
+    return rows.hint("rebalance", *partition_by)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ A table takes one writer at a time: of two changes that overlap, the later one t
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +42,9 @@ class _Commit:
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, -1) >= load.number
 
-    def folders_outside(self, partitions: set[str | None]) -> list[str]:
-        return [name for name in self.folders if _partition_of(name) not in partitions]
+    def folders_outside(self, partitions: Collection[str]) -> list[str]:
+        endings = tuple(f"/{partition}" for partition in partitions)
+        return [name for name in self.folders if not name.endswith(endings)]
 
 
 class VersionedTable:
@@ -81,12 +82,12 @@ class VersionedTable:
         return self._read_folders([name for name in self._latest().folders if partition in (None, _partition_of(name))])
 
     def append(
-        self, rows: DataFrame, load: Load | None = None, *, marks: Marks | None = None, dropping: str | None = None
+        self, rows: DataFrame, load: Load | None = None, *, marks: Marks | None = None, dropping: Collection[str] = ()
     ) -> None:
-        """Add rows, and in the same step drop what the partition `dropping` held before."""
+        """Add rows, and in the same step drop the partitions whose names end as one of `dropping` does."""
         before = self._latest()
         if not before.holds(load):
-            self._commit(before, before.folders_outside({dropping}) + self._write(rows), load, marks)
+            self._commit(before, before.folders_outside(dropping) + self._write(rows), load, marks)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""

@@ -1,6 +1,4 @@
-"""How topic messages are taken in: in batches of bounded size, or only from now on."""
-
-from dataclasses import dataclass
+"""Take topic messages in, in batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadloom.schemas import TOPIC_MESSAGE, schema_of
 from roadloom.session import run_together
-from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.streaming.runner import Progress, for_each_batch
 
 _PARTITION = ["topic", "partition_no"]
-_START_OFFSETS = schema_of(topic="string", partition_no="int", skip_to="bigint")
 
 
 class Landing:
@@ -47,23 +43,3 @@ class Landing:
         run_together(
             batch.sparkSession, lambda: self.messages.append(batch, load), lambda: self.batches.append(size, load)
         )
-
-
-@dataclass(frozen=True, kw_only=True)
-class LiveFolderBroker(FolderBroker):
-    """A folder followed as `KafkaBroker` follows a cluster: from its latest offsets, past expired files.
-
-    The offsets found at the first subscription are saved under `offsets_path` and hold for every restart.
-    """
-
-    offsets_path: str
-    fail_on_data_loss: bool = False
-
-    def subscribe(self, *topics: str) -> DataFrame:
-        saved = VersionedTable(self.spark, self.offsets_path, _START_OFFSETS)
-        latest = self.read().groupBy(*_PARTITION).agg(F.max("msg_offset").alias("skip_to"))
-        saved.append(latest, Load("first subscription"))
-        # There is one saved row per topic partition.
-        marked = super().subscribe(*topics).join(F.broadcast(saved.read()), _PARTITION, "left")
-        is_new = F.isnull("skip_to") | (F.col("msg_offset") > F.col("skip_to"))
-        return marked.where(is_new).select(*TOPIC_MESSAGE.names)

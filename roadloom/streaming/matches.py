@@ -1,113 +1,81 @@
-"""Slow readings paired with the incidents reported nearby, as both feeds arrive.
+"""Slow readings paired with the incidents reported nearby, by a watermarked join of the two streams.
 
-Spark's stream-stream join would put every row of a busy junction into one task's state, since it can
-neither combine copies nor split a key. Here each batch is an ordinary spatial join, which can do both,
-and only the rows that may still find a partner are carried over to the next.
+The join key is a grid cell, a period of time and a salt, so a busy junction's state is spread over several
+tasks. A join cannot combine copies of a row, so each task counts those before they are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.flow import is_congested, reading_position
 from roadloom.functions.geo import is_on_earth
-from roadloom.functions.times import MINUTE_MS, SLOT_MS, WATERMARK_MINUTES
-from roadloom.operators.copies import repeat_rows
+from roadloom.functions.times import SLOT_MS
 from roadloom.operators.proximity import as_sites, join_within
 from roadloom.schemas import schema_of
-from roadloom.sources.storage import persisted
-from roadloom.sources.versioned import Load
-from roadloom.streaming.tracking import Tracker
-
-_READING = schema_of(location_name="string?", reading_at="bigint?", current_speed_kmh="int?")
-_SIGHTING = schema_of(bbox_name="string?", sighted_at="bigint?", category="string?", delay_seconds="int?")
+from roadloom.streaming.runner import WATERMARK
 
-# A settled row is a pair. A pending one is a reading or a sighting with its position, or else the
-# *clock*: a row without a position that holds the newest time of each feed.
-_ROW = schema_of(_READING, _SIGHTING, distance_m="double?", lat="double?", lon="double?", copies="bigint?")
-
-_TIMES = ("reading_at", "sighted_at")
+_READING = ["location_name", "reading_at", "current_speed_kmh"]
+_SIGHTING = ["bbox_name", "sighted_at", "category", "delay_seconds"]
 
 # A join key spans this many tolerances in space and in time, so a reading is copied to about three keys.
 _KEY_WIDTH = 4
 
 
-def both_feeds(readings: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The input of `IncidentMatches`. Readings that are not slow lose their position, and only move the clock on."""
-    position = {axis: F.when(is_congested("congestion_ratio"), value) for axis, value in reading_position().items()}
-    slow = readings.withColumns({"reading_at": F.col("ingested_at"), **position}).select(*_READING.names, *position)
-    reported = sightings.withColumnRenamed("ingested_at", "sighted_at").select(*_SIGHTING.names, *position)
-    return slow.unionByName(reported, allowMissingColumns=True)
-
+def incident_matches(
+    readings: DataFrame,
+    sightings: DataFrame,
+    radius_m: float = 500,
+    tolerance_ms: int = SLOT_MS,
+    watermark: str = WATERMARK,
+    salts: int = 4,
+) -> DataFrame:
+    """The pairs at most `radius_m` and `tolerance_ms` apart, each standing for `copies` equal ones.
 
-class IncidentMatches(Tracker):
-    """Stores a pair as soon as both of its rows have arrived, at most `radius_m` and `tolerance_ms` apart.
-
-    A row is let go once the other feed's watermark has moved out of its reach. So a row that arrives
-    behind its own feed's watermark finds only the partners that are still held.
+    A pair comes as soon as both of its rows have arrived. A row is let go once the watermark, which
+    follows the slower feed, has moved out of its reach.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        radius_m: float = 500,
-        tolerance_ms: int = SLOT_MS,
-        watermark_minutes: int = WATERMARK_MINUTES,
-    ):
-        super().__init__(spark, path, _ROW)
-        self._radius_m = radius_m
-        self._tolerance_ms = tolerance_ms
-        self._held_for_ms = tolerance_ms + watermark_minutes * MINUTE_MS
-
-    def advance(self, batch: DataFrame, load: Load) -> None:
-        with persisted(_with_copies_counted(batch)) as distinct:
-            super().advance(distinct, load)
-
-    def step(self, batch: DataFrame, pending: DataFrame) -> DataFrame:
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-            pending.withColumn("is_new", F.lit(False)), allowMissingColumns=True
-        )
-        pairs = self._new_pairs(rows).withColumn("is_settled", F.lit(True))
-        return pairs.unionByName(self._held(rows).withColumn("is_settled", F.lit(False)), allowMissingColumns=True)
-
-    def report(self) -> DataFrame:
-        pairs = self.rows().where(F.isnotnull("distance_m")).drop("lat", "lon")
-        return repeat_rows(pairs, "copies")
-
-    def _new_pairs(self, rows: DataFrame) -> DataFrame:
-        def period(time: Column) -> Column:
-            return F.floor(time / max(_KEY_WIDTH * self._tolerance_ms, 1))
+    def period(time: Column) -> Column:
+        return F.floor(time / max(_KEY_WIDTH * tolerance_ms, 1))
+
+    read, sighted = F.col("reading_at"), F.col("sighted_at")
+    slow = readings.where(is_congested("congestion_ratio")).withColumns(reading_position())
+    slow = as_sites(
+        _with_copies_counted(slow.withColumnRenamed("ingested_at", "reading_at"), _READING),
+        *_READING,
+        F.col("copies").alias("reading_copies"),
+        F.timestamp_millis(read).alias("reading_time"),
+        F.pmod(F.xxhash64(*_READING), F.lit(salts)).cast("int").alias("salt"),
+        F.explode(F.sequence(period(read - tolerance_ms), period(read + tolerance_ms))).alias("period"),
+    )
+    reported = (
+        _with_copies_counted(sightings.withColumnRenamed("ingested_at", "sighted_at"), _SIGHTING)
+        .withColumns({"sighting_time": F.timestamp_millis(sighted), "period": period(sighted)})
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    tolerance, reading_time = F.expr(f"INTERVAL {tolerance_ms} MILLISECONDS"), F.col("reading_time")
+    pairs = join_within(
+        reported.withWatermark("sighting_time", watermark),
+        slow.withWatermark("reading_time", watermark),
+        radius_m,
+        on=["period", "salt"],
+        where=F.col("sighting_time").between(reading_time - tolerance, reading_time + tolerance),
+        cell_radii=_KEY_WIDTH,
+    )
+    copies = (F.col("copies") * F.col("reading_copies")).alias("copies")
+    return pairs.select(*_READING, *_SIGHTING, "distance_m", copies)
 
-        read, sighted = map(F.col, _TIMES)
-        periods_in_reach = F.sequence(period(read - self._tolerance_ms), period(read + self._tolerance_ms))
-        slow = as_sites(
-            rows.where(read.isNotNull()),
-            *_READING.names,
-            F.col("copies").alias("reading_copies"),
-            F.col("is_new").alias("is_new_reading"),
-            F.explode(periods_in_reach).alias("period"),
-        )
-        reported = rows.where(sighted.isNotNull() & is_on_earth()).select(
-            *_SIGHTING.names, "lat", "lon", "copies", "is_new", period(sighted).alias("period")
-        )
-        is_wanted = (F.col("is_new") | F.col("is_new_reading")) & (F.abs(sighted - read) <= self._tolerance_ms)
-        pairs = join_within(reported, slow, self._radius_m, on=["period"], where=is_wanted, cell_radii=_KEY_WIDTH)
-        copies = (F.col("copies") * F.col("reading_copies")).alias("copies")
-        return pairs.select(*_READING.names, *_SIGHTING.names, "distance_m", copies)
 
-    def _held(self, rows: DataFrame) -> DataFrame:
-        clock = rows.agg(*(F.max(time).alias(time) for time in _TIMES))
-        is_out_of_reach = F.lit(False)
-        for own, other in zip(_TIMES, reversed(_TIMES)):
-            is_out_of_reach |= F.col(own) < clock.select(other).scalar() - self._held_for_ms
-        waiting = rows.where(is_on_earth() & ~F.coalesce(is_out_of_reach, F.lit(False)))
-        return waiting.unionByName(clock, allowMissingColumns=True)
+def _with_copies_counted(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The validly placed rows, with the equal ones of each Arrow batch as one. This needs no state."""
 
+    def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
-def _with_copies_counted(batch: DataFrame) -> DataFrame:
-    """One row per distinct placed row, with its `copies`. All unplaced rows merge into the batch's clock."""
-    return (
-        batch.groupBy(F.when(is_on_earth(), F.struct(*batch.columns)).alias("row"))
-        .agg(F.count("*").alias("copies"), *(F.max(time).alias(time) for time in _TIMES))
-        .select(*(f"row.{name}" for name in batch.columns if name not in _TIMES), *_TIMES, "copies")
-    )
+    placed = rows.where(is_on_earth()).select(*columns, "lat", "lon")
+    return placed.mapInArrow(count_copies, schema_of(placed.schema, copies="bigint?"))

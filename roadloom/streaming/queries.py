@@ -9,13 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadloom.operators.copies import repeat_rows
 from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Source, open_source
 from roadloom.sources.storage import job_folder
 from roadloom.streaming import windows
 from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.intake import Landing
-from roadloom.streaming.matches import IncidentMatches, both_feeds
+from roadloom.streaming.matches import incident_matches
 from roadloom.streaming.runner import Progress, append_to_parquet, wait_for
 from roadloom.streaming.silences import Silences
 from roadloom.streaming.status import LiveStatus
@@ -58,8 +59,8 @@ def stream_flow_incident_join(
 ) -> DataFrame:
     """Slow readings paired with incidents reported nearby at about the same time."""
     data = open_source(spark, source)
-    feeds = both_feeds(data.stream("flow_readings"), data.stream("incident_sightings"))
-    return _track(IncidentMatches, feeds, f"{job_folder(spark, work_dir)}/incident_matches", interval)
+    pairs = incident_matches(data.stream("flow_readings"), data.stream("incident_sightings"))
+    return repeat_rows(_append(pairs, f"{job_folder(spark, work_dir)}/incident_matches", interval), "copies")
 
 
 def stream_live_location_status(

@@ -49,7 +49,7 @@ class Tracker(ABC):
         part, place = divmod(load.number, BATCHES_PER_PART)
         rows = self.step(batch, self._table.read(_PENDING).drop("part"))
         placed = rows.withColumn("part", F.when(F.col("is_settled"), part).otherwise(_PENDING_PART))
-        self._table.append(placed, load, dropping=_PENDING)
+        self._table.append(placed, load, dropping=[_PENDING])
         if place == BATCHES_PER_PART - 1:
             self._table.compact()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadloom.warehouse.model import Field, Table
@@ -19,13 +19,13 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.kind}) AS `{field.name}`" for field in table.fields))
 
 
-def with_broken_rules(rows: DataFrame, table: Table) -> DataFrame:
+def with_broken_rules(rows: DataFrame, table: Table, finite_only: bool = False) -> DataFrame:
     """Add `broken_rules`: the rules that a row's columns break, sorted and joined by commas; empty if none."""
     given = set(rows.columns)
     violations: dict[str, list[str]] = {}
     for field in table.fields:
         if field.name in given:
-            for fault, condition in _faults(field).items():
+            for fault, condition in _faults(field, finite_only).items():
                 violations.setdefault(f"{field.subject or field.name}_{fault}", []).append(condition)
     names = [F.expr(f"IF({' OR '.join(tests)}, '{rule}', NULL)") for rule, tests in sorted(violations.items())]
     return rows.withColumn("broken_rules", F.concat_ws(",", *names))
@@ -53,6 +53,21 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
+def with_conflicts(checked: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give a sound row the broken rule of a unique key if a stored row, or another one before it, holds its key."""
+    contenders = is_sound() & has_whole_key(key)
+    taken = stored.where(has_whole_key(key)).select(*key, F.lit(True).alias("_is_taken")).distinct()
+    is_second = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*checked.columns))) > 1
+    broken = F.when(F.isnotnull("_is_taken") | is_second, repeated_key_rule(key)).otherwise("")
+    judged = checked.where(contenders).join(taken, list(key), "left").withColumn("broken_rules", broken)
+    return checked.where(~contenders).unionByName(judged.drop("_is_taken"))
+
+
+def repeated_key_rule(key: Sequence[str]) -> str:
+    """The name of the rule that a unique key stands for."""
+    return f"{'_'.join(key)}_repeated"
+
+
 def orphaned_keys(rows: DataFrame, parent: DataFrame, key: str, *measures: Column) -> DataFrame:
     """The non-null values of `key` that `parent` lacks, with their `row_count` and any further aggregates."""
     used = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"), *measures)
@@ -63,13 +78,15 @@ def _default(field: Field) -> Column:
     return field.default() if callable(field.default) else F.lit(field.default).cast(field.kind)
 
 
-def _faults(field: Field) -> dict[str, str]:
+def _faults(field: Field, finite_only: bool) -> dict[str, str]:
     value = f"`{field.name}`"
     faults = {}
     if field.required:
         faults["missing"] = f"{value} IS NULL"
     if field.width:
         faults["too_long"] = f"length({value}) > {field.width}"
+    if finite_only and field.kind == "double":
+        faults["not_finite"] = f"abs({value}) >= double('infinity')"
     if field.allowed:
         faults["out_of_range"] = f"{value} NOT IN ({', '.join(map(str, field.allowed))})"
     elif field.kind in _INTEGER_BITS:

@@ -3,18 +3,18 @@
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadloom.sources.storage import runs_in_one_process
 from roadloom.sources.versioned import Load
 from roadloom.warehouse.constraints import conform
-from roadloom.warehouse.model import Field, Table
+from roadloom.warehouse.model import DIM_LOCATION, Field, Table
 
 log = logging.getLogger(__name__)
 
@@ -121,9 +121,16 @@ class DatabaseWarehouse:
                 java.sql.DriverManager.getConnection(f"{url};drop=true")
 
     def create_statement(self, table: Table, name: str | None = None) -> str:
-        """The table's DDL. Rules other than types, required columns and the primary key are checked in Spark."""
-        columns = [f'"{f.name}" {self._sql_type(f)}{" NOT NULL" if f.required else ""}' for f in table.fields]
-        return f'CREATE TABLE {name or table.name} ({", ".join(columns)}, PRIMARY KEY ("{table.key}"))'
+        """The table's DDL, with its defaults, required columns, range checks, unique keys and references."""
+        parts = [f'"{f.name}" {self._sql_type(f)}{_column_rules(f)}' for f in table.fields]
+        parts += [f'PRIMARY KEY ("{table.key}")', *(f"UNIQUE ({_listed(key)})" for key in table.unique)]
+        # References are checked at commit, so that a dimension can be replaced within one transaction.
+        parts += [
+            f'FOREIGN KEY ("{f.name}") REFERENCES {f.parent.name} ("{f.parent.key}") DEFERRABLE INITIALLY DEFERRED'
+            for f in table.fields
+            if f.parent
+        ]
+        return f"CREATE TABLE {name or table.name} ({', '.join(parts)})"
 
     def create(self, table: Table) -> None:
         with self._transaction() as database:
@@ -138,17 +145,29 @@ class DatabaseWarehouse:
         return reader.option("customSchema", ", ".join(f"`{f.name}` {f.kind}" for f in table.fields)).load()
 
     def insert(self, table: Table, rows: DataFrame) -> None:
+        """Of rows that share a unique key, the one that lookups would choose is stored."""
+        preference = [F.desc("is_current"), F.desc(table.key)] if table is DIM_LOCATION else [table.key]
+        for key in table.unique:
+            place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference))
+            rows = rows.withColumn("_place", place).where("_place = 1")
         self._write(conform(rows, table), table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        staging = f"staging_{uuid.uuid4().hex}"
-        columns = ", ".join(f'"{f.name}"' for f in table.fields)
+        self._swap_in(table, rows, "")
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        self._swap_in(table, rows, f'WHERE "{table.key}" IN (SELECT "{table.key}" FROM {{staging}})')
+
+    def _swap_in(self, table: Table, rows: DataFrame, superseded: str, ledger_entry: tuple = ()) -> None:
+        staging, columns = f"staging_{uuid.uuid4().hex}", _listed(table.schema.names)
         self._run(self.create_statement(table, staging))
         try:
             self._write(conform(rows, table), staging)
             with self._transaction() as database:
-                database.run(f"DELETE FROM {table.name}")
+                database.run(f"DELETE FROM {table.name} {superseded.format(staging=staging)}")
                 database.run(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}")
+                if ledger_entry:
+                    database.run("INSERT INTO load_ledger VALUES (?, ?, ?, ?, ?, ?, TRUE)", *ledger_entry)
         finally:
             self._run(f"DROP TABLE {staging}")
 
@@ -160,17 +179,21 @@ class DatabaseWarehouse:
         newest = self._run(query, table.name, load.writer)
         return newest is not None and newest >= load.number
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, replacing: Collection[int] = ()) -> None:
         """Tasks commit one by one, so a failed attempt leaves rows behind; the next one first takes them out.
 
         That also covers a task that is run again after committing, which the primary key refuses.
+        Facts that replace others would break the unique key beside them, so they are staged and swapped in.
         """
+        entry = (table.name, load.writer, load.number, keys.start, keys.stop - 1)
+        if replacing:
+            days = ", ".join(str(int(day)) for day in replacing)
+            self._swap_in(table, rows, f'WHERE "date_key" IN ({days})', (uuid.uuid4().hex, *entry))
+            return
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
             attempt = uuid.uuid4().hex
-            with self._transaction() as database:
-                self._undo_unfinished(database, table)
-                entry = (attempt, table.name, load.writer, load.number, keys[0], keys[-1])
-                database.run("INSERT INTO load_ledger VALUES (?, ?, ?, ?, ?, ?, FALSE)", *entry)
+            self.undo_unfinished(table)
+            self._run("INSERT INTO load_ledger VALUES (?, ?, ?, ?, ?, ?, FALSE)", attempt, *entry)
             try:
                 self._write(conform(rows, table), table.name)
             except Py4JJavaError:
@@ -179,19 +202,20 @@ class DatabaseWarehouse:
                 log.warning("load %s into %s failed and is tried again", load, table.name)
             else:
                 break
-        with self._transaction() as database:
-            database.run('UPDATE load_ledger SET "is_finished" = TRUE WHERE "attempt_id" = ?', attempt)
-            if restate:
-                new_days = f'SELECT DISTINCT "date_key" FROM {table.name} WHERE "{table.key}" >= ?'
-                older = f'FROM {table.name} WHERE "{table.key}" < ? AND "date_key" IN ({new_days})'
-                database.run(f"DELETE {older}", keys[0], keys[0])
+        self._run('UPDATE load_ledger SET "is_finished" = TRUE WHERE "attempt_id" = ?', attempt)
 
-    def _undo_unfinished(self, database: _Transaction, table: Table) -> None:
+    def undo_unfinished(self, table: Table) -> None:
         unfinished = 'FROM load_ledger WHERE "fact_table" = ? AND NOT "is_finished"'
-        first, last = (database.run(f'SELECT "{end}" {unfinished}', table.name) for end in ("first_key", "last_key"))
-        if first is not None:
-            database.run(f'DELETE FROM {table.name} WHERE "{table.key}" BETWEEN ? AND ?', first, last)
-            database.run(f"DELETE {unfinished}", table.name)
+        with self._transaction() as database:
+            first, last = (database.run(f'SELECT "{end}_key" {unfinished}', table.name) for end in ("first", "last"))
+            if first is not None:
+                database.run(f'DELETE FROM {table.name} WHERE "{table.key}" BETWEEN ? AND ?', first, last)
+                database.run(f"DELETE {unfinished}", table.name)
+
+    @property
+    def finite_only(self) -> bool:
+        """Derby has neither NaN nor infinity."""
+        return self._is_derby
 
     @property
     def _is_derby(self) -> bool:
@@ -215,9 +239,11 @@ class DatabaseWarehouse:
 
     def _write(self, rows: DataFrame, name: str) -> None:
         if self._is_derby:
-            # Derby has neither NaN nor infinity.
+            # Facts with NaN or infinity are in quarantine by now. In a location they stand for no position.
             doubles = [column for column, kind in rows.dtypes if kind == "double"]
             rows = rows.withColumns({column: F.when(F.abs(column) < math.inf, F.col(column)) for column in doubles})
+            # Writers that share a unique index with a nullable column would deadlock.
+            rows = rows.coalesce(1)
         rows.write.format("jdbc").options(**self._spark_options(name)).mode("append").save()
 
     def _run(self, statement: str, *parameters: str | int):
@@ -243,3 +269,17 @@ class DatabaseWarehouse:
             raise
         finally:
             connection.close()
+
+
+def _listed(columns: Collection[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _column_rules(column: Field) -> str:
+    default = "CURRENT_TIMESTAMP" if callable(column.default) else str(column.default).upper()
+    rules = {
+        f" DEFAULT {default}": column.default is not None,
+        " NOT NULL": column.required,
+        f' CHECK ("{column.name}" IN ({", ".join(map(str, column.allowed or ()))}))': column.allowed,
+    }
+    return "".join(rule for rule, applies in rules.items() if applies)

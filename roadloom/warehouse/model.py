@@ -18,6 +18,7 @@ class Field:
 
     `default` fills the column when a load leaves it out, whereas `computed` is applied on every write.
     `parent` is the dimension that it refers to. `subject` stands for the column in rule names.
+    An `is_trace` column tells where a row came from rather than what it measures.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Field:
     computed: Callable[[], Column] | None = None
     parent: "Table | None" = None
     subject: str | None = None
+    is_trace: bool = False
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,12 @@ class Table:
     @property
     def loaded_fields(self) -> list[Field]:
         """The fields that a load brings along, as opposed to the key, geometry and load time added to them."""
-        return [field for field in self.fields[1:] if not field.computed and not callable(field.default)]
+        return [field for field in self.fields[1:] if not (field.computed or field.is_trace or callable(field.default))]
+
+    @property
+    def source_columns(self) -> list[str]:
+        """The texts from the feed that a fact's dimension keys are looked up by."""
+        return [field.name for field in self.fields if field.is_trace and field.kind == "string"]
 
     @property
     def schema(self) -> StructType:
@@ -164,6 +171,7 @@ _WHEN_AND_WHERE = (
     Field("location_sk", "bigint", parent=DIM_LOCATION),
 )
 _LOAD_TIME = Field("inserted_at", "timestamp", required=True, default=F.current_timestamp)
+_TRACE = (Field("repaired_at", "timestamp", is_trace=True), Field("source_name", "string", is_trace=True))
 
 FACT_FLOW = Table(
     "fact_traffic_flow",
@@ -193,6 +201,7 @@ FACT_FLOW = Table(
         Field("max_speed_kmh", "smallint", subject="speed"),
         Field("sample_count", "smallint", subject="count"),
         _LOAD_TIME,
+        *_TRACE,
     ),
     unique=(("date_key", "time_key", "location_sk"),),
     partition_by=("date_key",),
@@ -222,6 +231,8 @@ FACT_INCIDENTS = Table(
         _flag("is_road_closure"),
         _flag("is_active_at_ingestion", default=True),
         _LOAD_TIME,
+        *_TRACE,
+        Field("source_category", "string", is_trace=True),
     ),
     partition_by=("date_key",),
 )

@@ -1,23 +1,30 @@
 """Dimension and fact jobs. Each builds a Parquet warehouse in `work_dir`, and can be run there again."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadloom.functions.geo import point_geometry
+from roadloom.functions.times import date_at
 from roadloom.lake.flow import closed_windows, finalized_windows, flow_windows
 from roadloom.lake.incidents import with_incident_measures
+from roadloom.operators.merge import absent_rows
 from roadloom.session import run_together
 from roadloom.sources.dataset import Dataset, Source, open_source
 from roadloom.sources.storage import job_folder, materialize
 from roadloom.sources.versioned import save_table
 from roadloom.streaming.runner import Progress, for_each_batch, wait_for
-from roadloom.warehouse.bootstrap import bootstrap, insert_missing
-from roadloom.warehouse.calendar import build_dim_date
+from roadloom.warehouse import maintenance
+from roadloom.warehouse.bootstrap import bootstrap, insert_missing, load_dimensions
+from roadloom.warehouse.calendar import Calendar, build_dim_date
 from roadloom.warehouse.categories import placeholder_categories
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.facts import FactLoader, dimensions_in, new_restatement
+from roadloom.warehouse.integrity import integrity_findings
 from roadloom.warehouse.locations import (
     CATCHMENT_M,
     VERSION_COLUMNS,
@@ -26,7 +33,6 @@ from roadloom.warehouse.locations import (
     seed_locations,
     with_version_as_of,
 )
-from roadloom.warehouse.maintenance import update_calendar
 from roadloom.warehouse.model import (
     DIM_CATEGORY,
     DIM_DATE,
@@ -34,6 +40,7 @@ from roadloom.warehouse.model import (
     DIM_TIME,
     FACT_FLOW,
     FACT_INCIDENTS,
+    FACTS,
     STAR_SCHEMA,
     Table,
 )
@@ -81,7 +88,7 @@ def calendar_overlay(spark: SparkSession, source: Source, work_dir: str | None =
     """Update a stored calendar with the announced holidays, Ramadan and school terms."""
     warehouse, periods = _warehouse(spark, work_dir), open_source(spark, source).read("calendar_periods")
     insert_missing(warehouse, DIM_DATE, build_dim_date(periods))
-    update_calendar(warehouse, periods)
+    maintenance.update_calendar(warehouse, periods)
     return warehouse.read(DIM_DATE).select(
         "date_key", "full_date", "is_weekend", "is_public_holiday", "is_ramadan", "is_school_term", "day_type"
     )
@@ -91,10 +98,11 @@ def dim_location_seed(spark: SparkSession, source: Source, work_dir: str | None
     """The location dimension after adding the monitored points that it lacks; `is_new` marks them."""
     data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
     versions = data.read("location_versions")
-    added, rejected = seed_locations(versions, data.read("monitored_points"))
+    known = _stored_and_given(warehouse, DIM_LOCATION, versions)
+    added, rejected = seed_locations(known, data.read("monitored_points"))
     run_together(
         spark,
-        lambda: warehouse.replace(DIM_LOCATION, conform(versions, DIM_LOCATION).unionByName(added)),
+        lambda: warehouse.replace(DIM_LOCATION, known.unionByName(added)),
         lambda: save_table(rejected, f"{warehouse.root}/quarantine/monitored_points"),
     )
     return _mark_new(warehouse.read(DIM_LOCATION).select(*VERSION_COLUMNS), versions, DIM_LOCATION)
@@ -105,7 +113,8 @@ def dim_category_extend(spark: SparkSession, source: Source, work_dir: str | Non
     data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
     categories = data.read("incident_categories")
     reported = materialize(data.read("incident_sightings").groupBy("category").count(), "categories")
-    warehouse.replace(DIM_CATEGORY, categories.unionByName(placeholder_categories(categories, reported)))
+    known = _stored_and_given(warehouse, DIM_CATEGORY, categories)
+    warehouse.replace(DIM_CATEGORY, known.unionByName(placeholder_categories(known, reported)))
     stored = warehouse.read(DIM_CATEGORY).drop("icon_category_id", "category_label_ar")
     return (
         _mark_new(stored, categories, DIM_CATEGORY)
@@ -117,7 +126,8 @@ def dim_category_extend(spark: SparkSession, source: Source, work_dir: str | Non
 def location_scd2_apply(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """The location dimension after the pending edits. Back-dated edits are set aside."""
     data, warehouse = open_source(spark, source), _warehouse(spark, work_dir)
-    merged, back_dated = apply_changes(data.read("location_versions"), data.read("location_changes"))
+    known = _stored_and_given(warehouse, DIM_LOCATION, data.read("location_versions"))
+    merged, back_dated = apply_changes(known, data.read("location_changes"))
     run_together(
         spark,
         lambda: warehouse.replace(DIM_LOCATION, merged),
@@ -129,7 +139,7 @@ def location_scd2_apply(spark: SparkSession, source: Source, work_dir: str | Non
 def road_class_edits(spark: SparkSession, source: Source) -> DataFrame:
     """Location edits for the roads whose class in the feed has lastingly moved away from the dimension's."""
     data = open_source(spark, source)
-    return propose_edits(data.read("flow_readings"), data.read("location_versions"))
+    return propose_edits(data.read("flow_readings"), data.read("location_versions"), data.read("location_changes"))
 
 
 def current_location_geometry(spark: SparkSession, source: Source) -> DataFrame:
@@ -153,8 +163,8 @@ def flow_location_as_of(spark: SparkSession, source: Source) -> DataFrame:
 def gold_flow_load(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
     """Stream the readings' finalized windows into the flow fact table and return the facts."""
     data = open_source(spark, source)
-    loader, windows = _loader(data, work_dir), finalized_windows(data.stream("flow_readings"))
-    wait_for(for_each_batch(windows, loader.load_flow, _progress(loader, FACT_FLOW)))
+    loader = _loader(data, work_dir)
+    wait_for(_start_flow_load(data, loader))
     return _loaded_columns(loader, FACT_FLOW)
 
 
@@ -162,8 +172,7 @@ def gold_incident_load(spark: SparkSession, source: Source, work_dir: str | None
     """Stream the sightings into the incident fact table and return the facts."""
     data = open_source(spark, source)
     loader = _loader(data, work_dir)
-    sightings = with_incident_measures(data.stream("incident_sightings"))
-    wait_for(for_each_batch(sightings, loader.load_incidents, _progress(loader, FACT_INCIDENTS)))
+    wait_for(_start_incident_load(data, loader))
     return _loaded_columns(loader, FACT_INCIDENTS)
 
 
@@ -184,6 +193,96 @@ def gold_incident_relink(spark: SparkSession, source: Source, work_dir: str | No
     return _loaded_columns(loader, FACT_INCIDENTS)
 
 
+def gold_quarantine_recovery(
+    spark: SparkSession,
+    source: Source,
+    work_dir: str | None = None,
+    calendar: Calendar = Calendar(first_day=date(2023, 1, 1), last_day=date(2027, 12, 31)),
+) -> DataFrame:
+    """Load both fact tables, extend the calendar, and move the quarantined rows that then pass into the warehouse."""
+    data = open_source(spark, source)
+    loader = _loaded_warehouse(data, work_dir)
+    maintenance.extend_calendar(loader.warehouse, data.read("calendar_periods"), calendar)
+    run_together(spark, lambda: loader.recover(FACT_FLOW), lambda: loader.recover(FACT_INCIDENTS))
+    counted = {
+        "row_count": loader.warehouse.read,
+        "recovered_rows": loader.recovered,
+        "quarantined_rows": loader.rejected,
+    }
+    entries = (_of_both_facts(read).withColumn("tally", F.lit(name)) for name, read in counted.items())
+    totals = (
+        reduce(DataFrame.unionByName, (rows.select("fact_table", "event_date", "amount", "tally") for rows in entries))
+        .groupBy("fact_table", "event_date")
+        .agg(
+            *(F.count_if(F.col("tally") == name).alias(name) for name in counted),
+            F.sum(F.when(F.col("tally") == "row_count", F.col("amount")).otherwise(0)).alias("control_total"),
+        )
+    )
+    days = loader.warehouse.read(DIM_DATE).selectExpr("full_date AS event_date", "day_type")
+    labelled = totals.join(days, "event_date", "left")
+    return labelled.select("fact_table", "event_date", "day_type", *counted, "control_total")
+
+
+def warehouse_maintenance_job(spark: SparkSession, source: Source, work_dir: str | None = None) -> DataFrame:
+    """Load both fact tables, bring the dimensions up to date, and give the facts the keys that they lacked."""
+    data = open_source(spark, source)
+    loader = _loaded_warehouse(data, work_dir)
+    warehouse = loader.warehouse
+    back_dated = maintenance.edit_locations(warehouse, data.read("location_changes"))
+    save_table(back_dated, f"{loader.quarantine}/location_changes")
+    misfits = maintenance.add_locations(warehouse, data.read("monitored_points"))
+    save_table(misfits, f"{loader.quarantine}/monitored_points")
+    maintenance.extend_categories(warehouse, data.read("incident_sightings"))
+    run_together(spark, lambda: loader.repair_keys(FACT_FLOW), lambda: loader.repair_keys(FACT_INCIDENTS))
+    if findings := integrity_findings(warehouse, FACTS).collect():
+        raise ValueError(f"the stored facts break their rules: {findings}")
+
+    measures = {"row_count": F.count("*"), "repaired_rows": F.count("repaired_at"), "control_total": F.sum("amount")}
+    return (
+        _of_both_facts(warehouse.read)
+        .groupBy("fact_table", "date_key", "location_sk", "category_sk")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(warehouse.read(DIM_LOCATION), "location_sk", "left")
+        .join(warehouse.read(DIM_CATEGORY), "category_sk", "left")
+        .groupBy("fact_table", "date_key", "location_key", "version_number", "category_raw")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+
+
+def _loaded_warehouse(data: Dataset, work_dir: str | None) -> FactLoader:
+    """Store the dimensions, and stream into both fact tables whatever they have not taken yet."""
+    warehouse = _warehouse(data.spark, work_dir)
+    load_dimensions(warehouse, Network.from_dataset(data))
+    loader = FactLoader(warehouse, f"{warehouse.root}/quarantine")
+    wait_for(_start_flow_load(data, loader), _start_incident_load(data, loader))
+    return loader
+
+
+def _start_flow_load(data: Dataset, loader: FactLoader) -> StreamingQuery:
+    windows = finalized_windows(data.stream("flow_readings"))
+    return for_each_batch(windows, loader.load_flow, _progress(loader, FACT_FLOW))
+
+
+def _start_incident_load(data: Dataset, loader: FactLoader) -> StreamingQuery:
+    sightings = with_incident_measures(data.stream("incident_sightings"))
+    return for_each_batch(sightings, loader.load_incidents, _progress(loader, FACT_INCIDENTS))
+
+
+def _of_both_facts(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Rows of both fact tables, with their `fact_table`, `event_date` and the `amount` that control totals sum."""
+    flow, incidents = (
+        read(table).withColumns({"fact_table": F.lit(table.name), "amount": F.col(amount)})
+        for table, amount in ((FACT_FLOW, "sample_count"), (FACT_INCIDENTS, "delay_seconds"))
+    )
+    return flow.unionByName(incidents, allowMissingColumns=True).withColumn("event_date", date_at("window_start_utc"))
+
+
+def _stored_and_given(warehouse: ParquetWarehouse, table: Table, given: DataFrame) -> DataFrame:
+    """A dimension's stored rows, and those of the input table that clash with none of them."""
+    stored = warehouse.read(table)
+    return stored.unionByName(conform(absent_rows(given, stored, table.unique_keys), table))
+
+
 def _warehouse(spark: SparkSession, work_dir: str | None) -> ParquetWarehouse:
     return ParquetWarehouse(spark, job_folder(spark, work_dir))
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from roadloom.functions.common import descending
 from roadloom.functions.flow import ROAD_CLASS_LABELS
 from roadloom.functions.times import utc_date
-from roadloom.operators.numbering import number_in_order
+from roadloom.operators.numbering import greatest_key, number_in_order
 from roadloom.schemas import INPUT_TABLES, LOCATION_ATTRIBUTES
 from roadloom.warehouse.locations import current_versions
 
 
 def reported_road_classes(readings: DataFrame) -> DataFrame:
-    """Each location's `reported_frc` on its last polled day, with `since` when and for how many `days` it has held.
+    """Each location's `reported_frc` on its last polled day, once for every `day` of the run in which it has held.
 
     A day's class is the known code that most of its readings carry, so a stray value changes nothing.
     """
@@ -27,20 +27,25 @@ def reported_road_classes(readings: DataFrame) -> DataFrame:
     return (
         daily.withColumn("has_held", F.min("frc").over(newest_first) == F.max("frc").over(newest_first))
         .where("has_held")
-        .groupBy(F.col("location_name").alias("location_key"), F.col("frc").alias("reported_frc"))
-        .agg(F.min("day").alias("since"), F.count("*").alias("days"))
+        .selectExpr("location_name AS location_key", "frc AS reported_frc", "day")
     )
 
 
-def propose_edits(readings: DataFrame, versions: DataFrame, min_days: int = 2) -> DataFrame:
+def propose_edits(readings: DataFrame, versions: DataFrame, pending: DataFrame, min_days: int = 2) -> DataFrame:
     """Rows for `location_changes`, where the feed has contradicted the current version for `min_days` polled days.
 
-    An edit dates from the first of those days, or from the day after that version began if that is later.
+    Only days after that version began count, and an edit dates from the first of them. The edits are
+    numbered after the `pending` ones.
     """
     current = current_versions(versions, *LOCATION_ATTRIBUTES.names, "valid_from")
+    contradicts = (F.col("day") > F.col("valid_from")) & ~F.col("frc").eqNullSafe(F.col("reported_frc"))
     edits = (
         current.join(reported_road_classes(readings), "location_key")
-        .where((F.col("days") >= min_days) & ~F.col("frc").eqNullSafe(F.col("reported_frc")))
-        .withColumns({"frc": F.col("reported_frc"), "effective_date": F.greatest("since", F.date_add("valid_from", 1))})
+        .where(contradicts)
+        .withColumn("frc", F.col("reported_frc"))
+        .groupBy("location_key", *LOCATION_ATTRIBUTES.names)
+        .agg(F.min("day").alias("effective_date"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_days)
     )
-    return number_in_order(edits, "change_id", ["location_key"]).select(*INPUT_TABLES["location_changes"].names)
+    numbered = number_in_order(edits, "change_id", ["location_key"], after=greatest_key(pending, "change_id"))
+    return numbered.select(*INPUT_TABLES["location_changes"].names)

@@ -25,7 +25,7 @@ def _time_key(instant: str) -> str:
     return f"(hour({instant}) * 4 + minute({instant}) // 15)::SMALLINT"
 
 
-def flow_facts(condition: str) -> str:
+def flow_facts(condition: str, in_calendar: str = IN_CALENDAR) -> str:
     """`flow_facts`: the accepted ones among the `silver_flow` windows that meet a condition."""
     return f"""
 flow_facts AS (
@@ -33,13 +33,15 @@ flow_facts AS (
            window_start AS window_start_utc, window_end AS window_end_utc,
            w.* EXCLUDE (location_name, window_start, window_end, city, lat, lon)
                REPLACE (min_speed_kmh::SMALLINT AS min_speed_kmh, max_speed_kmh::SMALLINT AS max_speed_kmh,
-                        sample_count::SMALLINT AS sample_count)
+                        sample_count::SMALLINT AS sample_count), w.location_name AS source_name
     FROM silver_flow w LEFT JOIN current_versions ON location_key = w.location_name
-    WHERE {condition} AND window_start::DATE {IN_CALENDAR} AND length(frc_code) <= 5
+    WHERE {condition} AND window_start::DATE {in_calendar} AND length(frc_code) <= 5
           AND w.min_speed_kmh {IN_SMALLINT} AND w.max_speed_kmh {IN_SMALLINT} AND w.sample_count {IN_SMALLINT})"""
 
 
-def incident_facts(locations: str = "current_versions ON location_key = bbox_name") -> str:
+def incident_facts(
+    locations: str = "current_versions ON location_key = bbox_name", in_calendar: str = IN_CALENDAR
+) -> str:
     """`incident_facts`: the accepted `silver_incidents`, keyed by a join to `locations`."""
     return f"""
 incident_facts AS (
@@ -47,18 +49,20 @@ incident_facts AS (
            event_time AS window_start_utc, start_time_parsed AS incident_start_utc, end_time_parsed AS incident_end_utc,
            incident_duration_minutes, from_location, to_location, road_numbers, s.lat, s.lon, has_known_location,
            magnitude::SMALLINT AS magnitude, magnitude_label, delay_seconds, delay_minutes, length_meters, length_km,
-           is_road_closure, is_active AS is_active_at_ingestion
+           is_road_closure, is_active AS is_active_at_ingestion, bbox_name AS source_name, category AS source_category
     FROM silver_incidents s LEFT JOIN {locations} LEFT JOIN incident_categories ON category_raw = category
-    WHERE event_time::DATE {IN_CALENDAR} AND coalesce(length(road_numbers), 0) <= 100 AND s.magnitude {IN_SMALLINT})"""
+    WHERE event_time::DATE {in_calendar} AND coalesce(length(road_numbers), 0) <= 100 AND s.magnitude {IN_SMALLINT})"""
 
 
 # From `readings` to `flow_facts`, and from `sightings` to `incident_facts`.
 FLOW_LAYERS = (ENRICHED, silver_flow(), CURRENT_VERSIONS, flow_facts(IS_FINALIZED))
 INCIDENT_LAYERS = (SILVER_INCIDENTS, CURRENT_VERSIONS, incident_facts())
 
-GOLD_FLOW_LOAD = statement(READINGS, *FLOW_LAYERS, "SELECT * FROM flow_facts")
+_LOADED_INCIDENTS = "SELECT * EXCLUDE (source_name, source_category) FROM incident_facts"
 
-GOLD_INCIDENT_LOAD = statement(SIGHTINGS, *INCIDENT_LAYERS, "SELECT * FROM incident_facts")
+GOLD_FLOW_LOAD = statement(READINGS, *FLOW_LAYERS, "SELECT * EXCLUDE (source_name) FROM flow_facts")
+
+GOLD_INCIDENT_LOAD = statement(SIGHTINGS, *INCIDENT_LAYERS, _LOADED_INCIDENTS)
 
 GOLD_FLOW_RESTATE = GOLD_FLOW_LOAD
 
@@ -68,7 +72,7 @@ GOLD_INCIDENT_RELINK = statement(
     CURRENT_VERSIONS,
     NEAREST,
     incident_facts("nearest USING (lat, lon)"),
-    "SELECT * FROM incident_facts",
+    _LOADED_INCIDENTS,
 )
 
 _DAYS = f"""
@@ -210,11 +214,66 @@ daily AS (
     QUALIFY row_number() OVER (PARTITION BY location_name, event_date ORDER BY count(*) DESC, frc) = 1),
 reported AS (
     SELECT location_key, frc AS reported_frc, min(event_date) AS since, count(*) AS days FROM daily d
-    WHERE NOT EXISTS (FROM daily WHERE location_key = d.location_key AND event_date > d.event_date AND frc <> d.frc)
+    WHERE event_date > (SELECT valid_from FROM current_versions WHERE location_key = d.location_key) AND
+          NOT EXISTS (FROM daily WHERE location_key = d.location_key AND event_date > d.event_date AND frc <> d.frc)
     GROUP BY ALL)""",
     """
-SELECT row_number() OVER (ORDER BY location_key) AS change_id, location_key,
-       greatest(since, valid_from + 1) AS effective_date, location_name, city, governorate, area_zone, road_type,
+SELECT (SELECT coalesce(max(change_id), 0) FROM location_changes) + row_number() OVER (ORDER BY location_key)
+           AS change_id,
+       location_key, since AS effective_date, location_name, city, governorate, area_zone, road_type,
        reported_frc AS frc, lat, lon
 FROM current_versions JOIN reported USING (location_key) WHERE days >= 2 AND frc IS DISTINCT FROM reported_frc""",
 )
+
+_IN_LONGER_CALENDAR = "BETWEEN DATE '2023-01-01' AND DATE '2027-12-31'"
+
+GOLD_QUARANTINE_RECOVERY = statement(
+    READINGS,
+    SIGHTINGS,
+    ENRICHED,
+    silver_flow(),
+    SILVER_INCIDENTS,
+    CURRENT_VERSIONS,
+    flow_facts(IS_FINALIZED, _IN_LONGER_CALENDAR),
+    incident_facts(in_calendar=_IN_LONGER_CALENDAR),
+    f"""
+entries(fact_table, event_date, offered, stored, amount) AS (
+    SELECT 'fact_traffic_flow', window_start::DATE, 1, 0, 0 FROM silver_flow WHERE {IS_FINALIZED}
+    UNION ALL SELECT 'fact_incidents', event_time::DATE, 1, 0, 0 FROM silver_incidents
+    UNION ALL SELECT 'fact_traffic_flow', window_start_utc::DATE, 0, 1, sample_count FROM flow_facts
+    UNION ALL SELECT 'fact_incidents', window_start_utc::DATE, 0, 1, delay_seconds FROM incident_facts)""",
+    f"""
+SELECT fact_table, event_date,
+       CASE WHEN event_date NOT {_IN_LONGER_CALENDAR} THEN NULL
+            WHEN EXISTS ({covered_by("holiday", "event_date")}) THEN 'Holiday'
+            WHEN dayname(event_date) IN ('Friday', 'Saturday') THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       sum(stored)::BIGINT AS row_count, if(event_date {IN_CALENDAR}, 0, sum(stored))::BIGINT AS recovered_rows,
+       sum(offered - stored)::BIGINT AS quarantined_rows, sum(amount)::BIGINT AS control_total
+FROM entries GROUP BY fact_table, event_date""",
+)
+
+WAREHOUSE_MAINTENANCE_JOB = statement(
+    READINGS,
+    SIGHTINGS,
+    *FLOW_LAYERS,
+    *INCIDENT_LAYERS,
+    f"edited AS MATERIALIZED (FROM ({LOCATION_SCD2_APPLY}))",
+    _SEEDED.replace("location_versions", "edited"),
+    f"categories AS MATERIALIZED (FROM ({DIM_CATEGORY_EXTEND}))",
+    CURRENT_VERSIONS.replace("current_versions", "now_current").replace("location_versions", "seeded"),
+    """
+facts(fact_table, date_key, location_sk, category_sk, source_name, source_category, amount) AS (
+    SELECT 'fact_incidents', date_key, location_sk, category_sk, source_name, source_category, delay_seconds
+    FROM incident_facts
+    UNION ALL SELECT 'fact_traffic_flow', date_key, location_sk, NULL, source_name, NULL, sample_count
+    FROM flow_facts)""",
+    """
+SELECT fact_table, date_key, v.location_key, v.version_number, category_raw, count(*) AS row_count,
+       count(*) FILTER (f.location_sk IS NULL AND n.location_sk IS NOT NULL
+                        OR f.category_sk IS NULL AND category_raw IS NOT NULL) AS repaired_rows,
+       sum(amount)::BIGINT AS control_total
+FROM facts f LEFT JOIN now_current n ON n.location_key = source_name
+     LEFT JOIN seeded v ON v.location_sk = coalesce(f.location_sk, n.location_sk)
+     LEFT JOIN (SELECT DISTINCT category_raw FROM categories) ON category_raw = source_category
+GROUP BY ALL""",
+)

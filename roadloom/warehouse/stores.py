@@ -1,10 +1,13 @@
 """What a warehouse must offer, and the one that lives in Parquet. `warehouse.database` has the other."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadloom.sources.storage import gathered_for_writing
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.model import STAR_SCHEMA, Table
@@ -17,6 +20,9 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
+    # Whether the store has no NaN and no infinity.
+    finite_only: bool
+
     def create(self, table: Table) -> None:
         """Create the empty table unless it exists."""
 
@@ -35,8 +41,14 @@ class Warehouse(Protocol):
     def has_load(self, table: Table, load: Load) -> bool:
         """Whether a fact table has taken this load."""
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
-        """Add facts with the surrogate `keys` and remember the load. To `restate` drops their days' older facts."""
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, replacing: Collection[int] = ()) -> None:
+        """Add facts with the surrogate `keys`, drop the older facts of the days `replacing`, and remember the load."""
+
+    def undo_unfinished(self, table: Table) -> None:
+        """Take out the facts of a load that was interrupted, so that its repeat does not clash with them."""
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Store whole facts in one step, each in place of the fact that has its primary key and day."""
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -52,6 +64,8 @@ class ParquetWarehouse:
     spark: SparkSession
     root: str
 
+    finite_only = False
+
     def create(self, table: Table) -> None:
         self._stored(table).create()
 
@@ -70,10 +84,18 @@ class ParquetWarehouse:
     def has_load(self, table: Table, load: Load) -> bool:
         return self._stored(table).has_load(load)
 
-    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, restate: bool = False) -> None:
-        stored = self._stored(table)
-        write = stored.replace_partitions if restate else stored.append
-        write(conform(rows, table), load, marks={_LAST_KEY: keys[-1]})
+    def append(self, table: Table, rows: DataFrame, load: Load, keys: range, replacing: Collection[int] = ()) -> None:
+        days = [f"date_key={day}" for day in replacing]
+        self._stored(table).append(conform(rows, table), load, marks={_LAST_KEY: keys.stop - 1}, dropping=days)
+
+    def undo_unfinished(self, table: Table) -> None:
+        """Nothing of an interrupted load is ever visible here."""
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        days = [day for (day,) in rows.select("date_key").distinct().collect()]
+        others = self.read(table).where(F.col("date_key").isin(days)).join(rows, table.key, "left_anti")
+        merged = others.unionByName(conform(rows, table))
+        self._stored(table).replace_partitions(gathered_for_writing(merged, *table.partition_by))
 
     def compact(self, table: Table) -> None:
         """Merge the small files of the days that several loads have added to."""

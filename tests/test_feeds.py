@@ -7,8 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from roadloom.feeds import queries
-from roadloom.feeds.audits import offset_audit
-from roadloom.feeds.dead_letters import replay_letters
+from roadloom.feeds.dead_letters import open_letters, replay_letters
 from roadloom.feeds.messages import DEAD_LETTER_TOPIC, FEEDS, FLOW, INCIDENTS
 from roadloom.feeds.publisher import publish_responses
 from roadloom.feeds.responses import parse_flow_responses, parse_incident_responses
@@ -46,6 +45,21 @@ def test_which_flow_bodies_are_skipped_rejected_or_taken(table):
     assert {body: found.get(body, "skipped") for body in outcomes} == outcomes
 
 
+def test_of_repeated_member_names_the_last_counts_in_any_session(table, configure):
+    def in_plain_session(name, row):
+        configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+        return table(name, [row])
+
+    unused = '"x": {"a": 1, "a": 2}'
+    flow = flow_response('{"flowSegmentData": {"currentSpeed": 1, "currentSpeed": 2}, %s}' % unused)
+    incidents = incident_response('{"incidents": [{"properties": {"delay": 3, "delay": 4}}], %s}' % unused)
+    letter = message(DEAD_LETTER_TOPIC, 0, ('{"reason": "first", "reason": "last", %s}' % unused).encode())
+    assert tuples(parse_flow_responses(in_plain_session("flow_responses", flow)), "current_speed_kmh") == [(2,)]
+    parsed = parse_incident_responses(in_plain_session("incident_responses", incidents))
+    assert tuples(parsed, "delay_seconds", "reason") == [(4, None)]
+    assert tuples(open_letters(in_plain_session("topic_messages", letter)), "reason") == [("last",)]
+
+
 def test_a_segment_is_placed_at_its_middle_vertex(table):
     lines = [[{"latitude": index, "longitude": -index} for index in range(size)] for size in range(5)]
     responses = [flow_response(segment(coordinates={"coordinate": line}), name=str(len(line))) for line in lines]
@@ -69,13 +83,15 @@ def test_a_bad_incident_uses_up_its_place_and_spares_the_others(table):
     ]
 
 
-def test_publishing_writes_letters_and_continues_the_offsets(spark, table, tmp_path):
+def test_publishing_appends_messages_and_letters_that_are_replayed_once(spark, table, tmp_path):
     responses = [flow_response(segment(currentSpeed=40))] * 9 + [flow_response("<html>"), flow_response(None, 503)]
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     for _ in range(2):
         publish_responses(table("flow_responses", responses), FLOW, broker)
     assert broker.read(FLOW.topic).count() == 18
-    assert set(tuples(offset_audit(broker.read()), "first_offset", "redelivered", "gap_count")) == {(0, 0, 0)}
+    assert set(tuples(broker.read(), "partition_no", "msg_offset")) == {(None, None)}
+    for _ in range(2):
+        assert replay_letters(broker.read(), broker, str(tmp_path / "ledger")).count() == 2
     letter, _ = dicts(broker.read(DEAD_LETTER_TOPIC))
     content = json.loads(letter["msg_value"])
     assert letter["msg_key"] == b"north_gate"

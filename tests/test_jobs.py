@@ -18,7 +18,7 @@ from roadloom.lake.layout import BRONZE_FLOW, DEAD_LETTERS, QUARANTINE, SILVER_F
 from roadloom.lake.queries import bronze_flow_ingest, bronze_incident_ingest
 from roadloom.plans.backfill import Backfill
 from roadloom.plans.medallion import MedallionJob
-from roadloom.plans.queries import medallion_stream_job
+from roadloom.plans.queries import live_broker_ingest, medallion_stream_job, response_backfill_to_gold
 from roadloom.plans.settings import job_settings
 from roadloom.schemas import INPUT_TABLES
 from roadloom.sources.brokers import FolderBroker
@@ -29,7 +29,18 @@ from roadloom.warehouse.model import DIM_LOCATION, FACT_FLOW, FACT_INCIDENTS, FA
 from roadloom.warehouse.stores import ParquetWarehouse
 from tests import plain_avro
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, deliver, incident_response, instant, message, reading, stored_rows, tuples, write_tables
+from tests.rows import (
+    at,
+    deliver,
+    flow_response,
+    incident_response,
+    instant,
+    message,
+    reading,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 FEED_TABLES = {"flow_readings": FLOW, "incident_sightings": INCIDENTS}
 
@@ -147,13 +158,43 @@ def test_a_second_backfill_of_the_same_archive_adds_nothing(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     job, sizes = Backfill(**job_settings(data)), []
     for _ in range(2):
-        job.run(data.read("flow_responses"), data.read("incident_responses"), "march")
+        job.run(data.read("flow_responses"), data.read("incident_responses"))
         stored = [job.lake.read_history(table) for table in (BRONZE_FLOW, SILVER_INCIDENTS, DEAD_LETTERS["flow"])]
         stored += [read(fact) for fact in FACTS for read in (job.loader.warehouse.read, job.loader.rejected)]
         sizes.append([rows.count() for rows in stored])
     assert sizes[0] == sizes[1] and all(sizes[0])
 
 
+def test_a_backfill_goes_by_the_days_of_its_archive_and_not_by_its_path(spark, tmp_path):
+    def facts_after(path, *days):
+        body = {"flowSegmentData": {"currentSpeed": 40}}
+        write_tables(tmp_path, flow_responses=[flow_response(body, time=at("10:00", day)) for day in days])
+        return tuples(response_backfill_to_gold(spark, path, f"{tmp_path}/work"), "date_key", "row_count")
+
+    assert facts_after(str(tmp_path), "2025-03-03") == facts_after(f"{tmp_path}/", "2025-03-03") == [(20250303, 1)]
+    assert facts_after(str(tmp_path), "2025-03-03", "2025-03-04") == [(20250303, 1), (20250304, 1)]
+    lake = Lake(spark, f"{tmp_path}/work")
+    assert [lake.read_history(table).count() for table in (BRONZE_FLOW, SILVER_FLOW)] == [2, 2]
+
+
+def test_a_live_subscriber_accounts_for_every_message_of_both_topics(spark, sample_dir, tmp_path):
+    tables, topics = {name: stored_rows(sample_dir, name) for name in INPUT_TABLES}, (FLOW.topic, INCIDENTS.topic)
+    messages = [row for row in tables["topic_messages"] if row["topic"] in topics]
+    arrived = [row for row in messages if row["broker_time"] >= instant(at("00:00", "2025-02-24"))]
+    write_tables(tmp_path, topic_messages=arrived)
+    records = {name: decoded(tmp_path, feed) for name, feed in FEED_TABLES.items()}
+    write_tables(tmp_path, **tables | records)
+
+    totals = live_broker_ingest(spark, sample_dir)
+    is_unused = totals.output_name.isin("skipped", "quarantined")
+    lake_totals = f"FROM ({CONTROL_TOTALS}) WHERE output_name NOT LIKE 'fact%'"
+    assert_matches_sql(totals.where(~is_unused), open_tables(tmp_path), lake_totals)
+    assert dict(totals.where(is_unused).groupBy("output_name").sum("row_count").collect()) == {
+        "skipped": len(messages) - len(arrived),
+        "quarantined": len(arrived) - sum(map(len, records.values())),
+    }
+
+
 def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sample_dir, tmp_path):
     data, network = ["--data", sample_dir], ["--network", sample_dir]
     lake, gold, broker = (["--" + name, f"{tmp_path}/{name}"] for name in ("lake", "warehouse", "broker"))
@@ -166,7 +207,8 @@ def test_the_commands_take_responses_all_the_way_to_a_sound_warehouse(spark, sam
         ["stream", *broker, *lake, *network, *gold, "--once"],
         ["compact", *lake],
         ["rebuild-silver", *lake, *network],
-        ["restate-gold", *lake, *gold, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
+        ["repair-gold", *lake, *gold],
+        ["restate-gold", *lake, *gold, *network, "--first-day", "2025-02-24", "--last-day", "2025-03-02"],
         ["compact-facts", *gold],
         ["check", *gold],
         ["sql", "SELECT * FROM fact_traffic_flow JOIN dim_date USING (date_key)", *gold, "--output", f"{tmp_path}/sql"],

@@ -3,6 +3,7 @@
 import inspect
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -17,21 +18,20 @@ from roadloom.lake.bronze import land_records, with_day_partitions
 from roadloom.lake.compaction import compact_bronze
 from roadloom.lake.dataset import Days, LakeDataset
 from roadloom.lake.flow import flow_windows
-from roadloom.lake.layout import BRONZE_FLOW, Lake
+from roadloom.lake.layout import BRONZE_FLOW, SILVER_FLOW, SILVER_INCIDENTS, Lake
+from roadloom.lake.silver import read_silver
 from roadloom.lake.sliding import sliding_windows
 from roadloom.plans.medallion import MedallionJob
-from roadloom.plans.reprocess import restate_gold
+from roadloom.plans.reprocess import rebuild_silver, restate_gold
 from roadloom.plans.settings import job_settings
 from roadloom.sources.dataset import Dataset
-from roadloom.sources.sizes import BULK_SETTING
-from roadloom.sources.versioned import Load
 from roadloom.streaming import queries as monitors
 from roadloom.streaming import sql as streaming_sql
 from roadloom.streaming.intake import Landing
 from roadloom.streaming.runner import wait_for
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, deliver, message, reading, sighting, stored_rows, tuples
+from tests.rows import at, deliver, instant, message, reading, sighting, stored_rows, tuples
 from tests.side_by_side import outcomes_of, selected_values
 
 JOBS = {
@@ -61,7 +61,7 @@ def test_a_job_can_be_run_again_in_its_folder(two_runs, name):
 
 def test_a_report_reads_streamed_compacted_and_backfilled_bronze_alike(spark, awkward_dir, table, tmp_path):
     lake, readings = Lake(spark, f"{tmp_path}/lake"), stored_rows(awkward_dir, "flow_readings")
-    lake.append_history(BRONZE_FLOW, with_day_partitions(table("flow_readings", readings[:300])), Load("archive"))
+    lake.replace_history(BRONZE_FLOW, with_day_partitions(table("flow_readings", readings[:300])))
     for part in (readings[300:-1], readings[-1:]):
         compact_bronze(lake, BRONZE_FLOW)
         deliver(tmp_path, "flow_readings", part)
@@ -125,23 +125,38 @@ def test_restating_takes_in_late_readings_and_leaves_open_windows_to_the_stream(
     stream("10:00", "10:20")
     stream("10:05")
     assert facts() == [(40, 1)]
-    restate_gold(job.lake, job.loader, Days(date(2025, 3, 3), date(2025, 3, 3)))
+    restate_gold(job, Days(date(2025, 3, 3), date(2025, 3, 3)))
     assert facts() == [(40, 2)]
     stream("11:00")
     assert facts() == [(40, 2), (41, 1)]
     assert job.loader.warehouse.read(FACT_INCIDENTS).count() == 3
 
 
-def test_a_bulk_rebuild_writes_one_file_per_city_however_many_tasks_it_has(spark, configure, awkward_dir):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_restating_and_rebuilding_ahead_of_the_stream_repeat_nothing(spark, empty_dir, tmp_path):
+    job = MedallionJob(**job_settings(Dataset(spark, empty_dir)))
+
+    def stream(settings, *clocks):
+        deliver(tmp_path, "flow_readings", [reading(time=at(clock)) for clock in clocks])
+        deliver(tmp_path, "incident_sightings", [sighting(at(clocks[0]))])
+        settings.run_decoded(*map(Dataset(spark, tmp_path).stream, ("flow_readings", "incident_sightings")))
+
+    stream(replace(job, loader=None), "10:00", "10:20")
+    restate_gold(job, Days())
+    stream(job, "10:05")
+    assert [job.loader.warehouse.read(table).count() for table in (FACT_FLOW, FACT_INCIDENTS)] == [1, 2]
 
-    def files_per_city():
-        folders = [Path(path).parent for path in lake_queries.silver_flow_windows(spark, awkward_dir).inputFiles()]
-        return len(folders) / len(set(folders))
+    rebuild_silver(job.lake, job.points, job.boxes)
+    stream(job, "10:21", "10:40", "11:30")
+    assert tuples(read_silver(job.lake, SILVER_FLOW), "window_start", "sample_count") == [
+        (instant(at(clock)), samples) for clock, samples in (("10:00", 2), ("10:15", 2), ("10:30", 1))
+    ]
+    assert read_silver(job.lake, SILVER_INCIDENTS).count() == 3
 
-    assert files_per_city() > 1
-    configure({BULK_SETTING: "1"})
-    assert files_per_city() == 1
+
+def test_a_rebuild_writes_one_file_per_city_and_day_however_many_tasks_it_has(spark, configure, awkward_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folders = [Path(path).parent for path in lake_queries.silver_flow_windows(spark, awkward_dir).inputFiles()]
+    assert len(folders) == len(set(folders)) and all(folder.match("city=*/date_key=*") for folder in folders)
 
 
 def test_a_window_that_slides_by_its_own_length_is_a_plain_one(spark, awkward_dir):

@@ -6,7 +6,6 @@ import importlib.util
 import pytest
 
 from roadloom import catalog
-from roadloom.sources.sizes import BULK_SETTING
 from tests.comparison import assert_matches_sql, open_tables
 from tests.side_by_side import outcomes_of, selected_values
 
@@ -61,11 +60,3 @@ def test_in_a_differently_configured_session(spark, configure, awkward_dir, name
         }
     )
     check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["silver_flow_windows", "gold_flow_restate", "gold_incident_relink", "response_backfill_to_gold"]
-)
-def test_when_the_input_counts_as_bulk(spark, configure, awkward_dir, name):
-    configure({BULK_SETTING: "1"})
-    check(spark, name, awkward_dir)

@@ -28,6 +28,17 @@ COPIES_PER_FILE = 4000
 
 FORBIDDEN_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
+# These store every sighting, gathered by day. Spark splits a crowded day by its bytes, of which the flood
+# has few, so they run with a task size that is scaled down as far as the tables are.
+GATHERING = {
+    "silver_incident_rebuild",
+    "gold_incident_load",
+    "gold_incident_relink",
+    "gold_quarantine_recovery",
+    "warehouse_maintenance_job",
+    "warehouse_database_load",
+}
+
 
 @dataclass
 class Work:
@@ -59,9 +70,12 @@ def run_logged(names: list[str], tables: str, log_folder: str) -> None:
     spark = build_session("roadloom flood", SESSION_SETTINGS | {f"spark.eventLog.{k}": v for k, v in logging.items()})
     spark.sparkContext.setLogLevel("OFF")
 
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
     def run(name):
         spark.sparkContext.setLocalProperty("query", name)
-        QUERIES[name](spark, tables).write.format("noop").mode("append").save()
+        QUERIES[name](small_tasks if name in GATHERING else spark, tables).write.format("noop").mode("append").save()
 
     failures = {name: repr(done.exception()) for name, done in outcomes_of(run, names).items() if done.exception()}
     spark.stop()
@@ -124,3 +138,11 @@ def test_a_report_reads_and_aggregates_only_what_it_uses(spark, sample_dir, caps
 def test_filters_reach_the_scan(spark, sample_dir, capsys):
     plan = plan_of(QUERIES["travel_time_reliability"](spark, sample_dir), capsys)
     assert "GreaterThan(current_travel_time,0)" in plan
+
+
+def test_sliding_windows_are_combined_without_interpreted_lambdas(spark, sample_dir, capsys):
+    assert "lambda" not in plan_of(QUERIES["sliding_flow_windows"](spark, sample_dir), capsys)
+
+
+def test_the_nearest_location_takes_one_spatial_join(spark, sample_dir, capsys):
+    assert plan_of(QUERIES["nearest_location"](spark, sample_dir), capsys).count("location_versions.parquet") == 1

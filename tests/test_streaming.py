@@ -11,13 +11,15 @@ from pyspark.sql.streaming.listener import QueryProgressEvent
 from roadloom.incidents.snapshots import IDENTITY
 from roadloom.lake.flow import finalized_windows
 from roadloom.lake.layout import BRONZE_FLOW, Lake
+from roadloom.operators.copies import repeat_rows
+from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Dataset
 from roadloom.sources.versioned import Load
 from roadloom.streaming import queries, sql, tracking, windows
 from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.deliveries import DeliveryWindows
-from roadloom.streaming.intake import Landing, LiveFolderBroker
-from roadloom.streaming.matches import IncidentMatches, both_feeds
+from roadloom.streaming.intake import Landing
+from roadloom.streaming.matches import incident_matches
 from roadloom.streaming.runner import LateDataLog, Progress, append_to_parquet, dropped_as_late, wait_for
 from roadloom.streaming.silences import Silences
 from roadloom.streaming.status import LiveStatus
@@ -105,36 +107,27 @@ def test_a_session_spans_a_restart_and_closes_exactly_on_the_watermark(spark, tm
 
 
 def test_the_two_streams_match_across_a_restart_and_then_let_go(spark, tmp_path):
-    def after(readings, sightings):
-        tables = {"flow_readings": readings, "incident_sightings": sightings}
-        for name, rows in tables.items():
-            deliver(tmp_path, name, rows)
-        matches = IncidentMatches(spark, f"{tmp_path}/table")
-        feeds = both_feeds(*map(Dataset(spark, tmp_path).stream, tables))
-        wait_for(matches.start(feeds, Progress(f"{tmp_path}/checkpoint")))
-        return matches
-
-    assert after([reading(time=at("10:50"), speed=10)], [sighting(at("10:34:59.999"))]).report().isEmpty()
-    assert after([reading(time=at("11:04"))], [sighting(at("11:04"), lat=30.01)]).report().isEmpty()
-    matched = after([reading(time=at("11:05"))], [sighting(at("11:05")), sighting(at("11:05:00.001"))]).report()
+    stream = Deliveries(spark, tmp_path, incident_matches, "flow_readings", "incident_sightings")
+    assert stream.take([reading(time=at("10:50"), speed=10)], [sighting(at("10:34:59.999"))]).isEmpty()
+    state_of_two_rows = stream.rows_in_state()
+    assert stream.take([reading(time=at("11:04"))], [sighting(at("11:04"), lat=30.01)]).isEmpty()
+    matched = stream.take([reading(time=at("11:05"))], [sighting(at("11:05")), sighting(at("11:05:00.001"))])
     assert tuples(matched, "reading_at", "sighted_at", "distance_m") == [(at("10:50"), at("11:05"), 0.0)]
-    finished = after([reading(time=at("13:30"))], [sighting(at("13:30"))])
-    assert tuples(finished.report()) == tuples(matched)
-    held = finished.rows().where("lat IS NOT NULL")
-    assert tuples(held, "reading_at", "sighted_at") == [(None, at("13:30"))]
+    finished = stream.take([reading(time=at("13:50"), speed=10)], [sighting(at("13:30"))])
+    assert tuples(finished) == tuples(matched)
+    assert stream.rows_in_state() == state_of_two_rows
 
 
 def test_matches_do_not_depend_on_the_batches_or_on_one_feed_lagging(spark, awkward_dir, tmp_path):
-    data, matches = Dataset(spark, awkward_dir), IncidentMatches(spark, str(tmp_path))
+    stream = Deliveries(spark, tmp_path, incident_matches, "flow_readings", "incident_sightings")
     cuts = [0, at("22:31", "2025-02-27"), at("22:40", "2025-02-27"), at("23:50", "2025-03-06"), 2**62]
-    parts = [f"ingested_at >= {first} AND ingested_at < {end}" for first, end in itertools.pairwise(cuts)]
-    for number, (flow_part, incident_part) in enumerate(zip([*parts, "false"], ["false", *parts])):
-        feeds = both_feeds(
-            data.read("flow_readings").where(flow_part), data.read("incident_sightings").where(incident_part)
-        )
-        for _ in range(2):
-            matches.advance(feeds, Load("stream", number))
-    assert_matches_sql(matches.report(), open_tables(awkward_dir), sql.STREAM_FLOW_INCIDENT_JOIN)
+    flow, incidents = (
+        [[row for row in rows if first <= row["ingested_at"] < end] for first, end in itertools.pairwise(cuts)]
+        for rows in (stored_rows(awkward_dir, name) for name in stream.tables)
+    )
+    for delivery in zip([*flow, []], [[], *incidents]):
+        pairs = stream.take(*delivery)
+    assert_matches_sql(repeat_rows(pairs, "copies"), open_tables(awkward_dir), sql.STREAM_FLOW_INCIDENT_JOIN)
 
 
 def alerts_of(polls):
@@ -229,12 +222,14 @@ def test_an_empty_backlog_lands_nothing(spark, empty_dir):
 
 
 def test_a_live_subscription_skips_what_was_there_and_resumes_past_lost_offsets(spark, table, tmp_path):
-    broker = LiveFolderBroker(spark, f"{tmp_path}/topics", offsets_path=f"{tmp_path}/offsets")
+    broker = FolderBroker(spark, f"{tmp_path}/topics", starting_at=instant(at("10:03")))
     landing = Landing(spark, f"{tmp_path}/landing")
     for places in ([(0, 1), (0, 2)], [(0, 2), (0, 3)], [(0, 9), (1, 0)]):
-        broker.mirror(
-            table("topic_messages", [message("t", offset, b"", partition_no=part) for part, offset in places])
-        )
+        sent = [
+            message("t", offset, b"", partition_no=part, broker_time=instant(at(f"1{part}:0{offset}")))
+            for part, offset in places
+        ]
+        broker.mirror(table("topic_messages", sent))
         wait_for(landing.start(broker.subscribe("t"), Progress(f"{tmp_path}/checkpoint")))
     assert tuples(landing.messages.read(), "partition_no", "msg_offset") == [(0, 3), (0, 9), (1, 0)]
     assert tuples(landing.batches.read()) == [(0, 0), (1, 1), (2, 2)]

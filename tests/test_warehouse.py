@@ -1,5 +1,6 @@
 """The star schema, in Parquet and in an in-process database."""
 
+import math
 from dataclasses import replace
 from datetime import date
 from unittest.mock import MagicMock
@@ -10,9 +11,8 @@ from py4j.protocol import Py4JJavaError
 from roadloom.lake.flow import flow_windows
 from roadloom.lake.incidents import enrich_sightings
 from roadloom.sources.dataset import Dataset
-from roadloom.sources.sizes import BULK_SETTING
 from roadloom.sources.versioned import Load
-from roadloom.warehouse import maintenance
+from roadloom.warehouse import maintenance, queries
 from roadloom.warehouse.bootstrap import bootstrap, load_dimensions
 from roadloom.warehouse.calendar import Calendar, build_dim_time
 from roadloom.warehouse.constraints import conform, with_broken_rules
@@ -32,7 +32,20 @@ from roadloom.warehouse.model import (
 from roadloom.warehouse.road_classes import propose_edits
 from roadloom.warehouse.seeds import Network
 from roadloom.warehouse.stores import ParquetWarehouse
-from tests.rows import at, category, change, dicts, instant, period, reading, sighting, tuples, version, write_tables
+from tests.rows import (
+    at,
+    category,
+    change,
+    dicts,
+    instant,
+    period,
+    point,
+    reading,
+    sighting,
+    tuples,
+    version,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -124,11 +137,8 @@ def lose_executor(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
-@pytest.mark.parametrize("bulk_bytes", ["1", str(2**40)], ids=["bulk", "small"])
-def test_keys_stay_consecutive_when_an_executor_is_lost_after_counting(
-    spark, loader, configure, monkeypatch, tmp_path, bulk_bytes
-):
-    configure({BULK_SETTING: bulk_bytes, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_keys_stay_consecutive_when_an_executor_is_lost_after_counting(spark, loader, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     readings = [reading(f"point {n}", at("10:00", f"2025-03-0{n % 7 + 1}"), speed=n) for n in range(200)]
     stored = Dataset(spark, write_tables(tmp_path, flow_readings=readings)).read("flow_readings")
     append = type(loader.warehouse).append
@@ -174,18 +184,21 @@ def test_each_batch_sees_the_dimensions_as_they_stand(loader, network, table):
 
 
 def test_a_lasting_change_of_road_class_becomes_a_new_version_once(table):
-    classes = {"rebuilt": "3113111", "blip": "3333331", "stray": "333333x"}
+    classes = {"rebuilt": "3113111", "blip": "3333331", "stray": "333333x", "edited since": "1111111"}
     rows = [
         reading(name, at("10:00", f"2025-03-0{day}"), frc=f"FRC{code}")
         for name, codes in classes.items()
         for day, code in enumerate(codes, start=1)
     ]
     readings = table("flow_readings", rows)
-    versions = table("location_versions", [version(sk, name, frc="FRC3") for sk, name in enumerate(classes)])
-    edits = propose_edits(readings, versions)
-    assert tuples(edits, "location_key", "frc", "effective_date") == [("rebuilt", "FRC1", date(2025, 3, 5))]
+    older = [version(sk, name) for sk, name in enumerate(["rebuilt", "blip", "stray"])]
+    versions = table("location_versions", [*older, version(3, "edited since", valid_from=date(2025, 3, 6))])
+    pending = table("location_changes", [change(41, "elsewhere", date(2025, 1, 1))])
+    edits = propose_edits(readings, versions, pending)
+    assert tuples(edits, "change_id", "location_key", "frc") == [(42, "rebuilt", "FRC1")]
+    assert tuples(edits, "effective_date") == [(date(2025, 3, 5),)]
     merged, _ = apply_changes(versions, edits)
-    assert propose_edits(readings, merged).isEmpty()
+    assert propose_edits(readings, merged, pending).isEmpty()
 
 
 def test_the_calendar_overlay_changes_only_its_own_columns(loader, table):
@@ -199,15 +212,25 @@ def test_the_calendar_overlay_changes_only_its_own_columns(loader, table):
     assert tuples(warehouse.read(DIM_DATE).drop(*own)) == before
 
 
-def test_a_stored_row_wins_and_damage_is_found(loader, network, table):
+def test_a_stored_row_wins(loader, network, table):
     warehouse = loader.warehouse
     rivals = [version(7, "other key"), version(8, city="other city")]
     load_dimensions(warehouse, replace(network, location_versions=table("location_versions", rivals)))
     assert tuples(warehouse.read(DIM_LOCATION), "location_sk", "location_key", "city") == [(7, "north_gate", "aldon")]
 
-    windows = flow_windows(table("flow_readings", [reading()]))
-    for writer in ("one job", "another job"):
-        loader.load_flow(windows, Load(writer))
+    for writer, speed in (("one job", 60), ("another job", 20)):
+        readings = [reading(speed=speed), reading("unlisted", speed=speed)]
+        loader.load_flow(flow_windows(table("flow_readings", readings)), Load(writer))
+    assert tuples(warehouse.read(FACT_FLOW), "location_sk", "max_speed_kmh") == [(7, 60), (None, 20), (None, 60)]
+    assert tuples(loader.rejected(FACT_FLOW), "broken_rules") == [("date_key_time_key_location_sk_repeated",)]
+
+
+@pytest.mark.parametrize("warehouse", ["parquet"], indirect=True)
+def test_damage_done_behind_the_loaders_back_is_found(loader, table):
+    warehouse = loader.warehouse
+    loader.load_flow(flow_windows(table("flow_readings", [reading()])), Load("stream"))
+    facts = warehouse.read(FACT_FLOW)
+    warehouse.insert(FACT_FLOW, facts.withColumn("flow_sk", facts.flow_sk + 1))
     warehouse.replace(DIM_LOCATION, table("location_versions", [version(9, frc="FRC123")]))
     assert tuples(integrity_findings(warehouse)) == [
         ("dim_location", "frc_too_long", 1),
@@ -216,6 +239,73 @@ def test_a_stored_row_wins_and_damage_is_found(loader, network, table):
     ]
 
 
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_the_database_itself_refuses_repeated_keys_orphans_and_values_out_of_range(loader, table):
+    loader.load_flow(flow_windows(table("flow_readings", [reading(), reading("unlisted")])), Load("stream"))
+    for statement, complaint in {
+        'UPDATE fact_traffic_flow SET "location_sk" = 7': "duplicate key",
+        "DELETE FROM dim_location": "constraint",
+        'UPDATE dim_date SET "quarter" = 5': "check constraint",
+    }.items():
+        with pytest.raises(Py4JJavaError, match=complaint):
+            loader.warehouse._run(statement)
+
+
+@pytest.mark.parametrize("warehouse", ["database"], indirect=True)
+def test_a_number_that_the_database_cannot_hold_sends_its_row_to_quarantine(loader, network, table):
+    sightings = table("incident_sightings", [sighting(lat=math.nan), sighting(lon=-math.inf), sighting()])
+    loader.load_incidents(enrich_sightings(sightings, network.monitored_boxes), Load("stream"))
+    assert tuples(loader.rejected(FACT_INCIDENTS), "broken_rules") == [("lat_not_finite",), ("lon_not_finite",)]
+    assert loader.warehouse.read(FACT_INCIDENTS).count() == 1
+
+
+def test_a_wholly_rejected_day_loses_its_facts_and_is_quarantined_once(loader, table):
+    loader.load_flow(flow_windows(table("flow_readings", [reading()])), Load("stream"))
+    with_faulty_reading = flow_windows(table("flow_readings", [reading(), reading(speed=40_000)]))
+    for name in ("first repair", "second repair"):
+        loader.load_flow(with_faulty_reading, Load(name), restate=True)
+        assert loader.warehouse.read(FACT_FLOW).isEmpty()
+        assert tuples(loader.rejected(FACT_FLOW), "broken_rules") == [("speed_overflow",)]
+
+
+def test_an_interrupted_recovery_neither_loses_nor_repeats_rows(loader, network, table, monkeypatch):
+    early = at("10:00", "2023-12-31")
+    windows = flow_windows(table("flow_readings", [reading(time=early), reading("fast", early, speed=40_000)]))
+    for writer in ("one job", "another job"):
+        loader.load_flow(windows, Load(writer))
+    maintenance.extend_calendar(loader.warehouse, network.calendar_periods, Calendar(first_day=date(2023, 12, 31)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(type(loader.warehouse), "append", MagicMock(side_effect=OSError("connection lost")))
+        loader.recover(FACT_FLOW)
+    for _ in range(2):
+        loader.recover(FACT_FLOW)
+        assert tuples(loader.warehouse.read(FACT_FLOW), "flow_sk", "date_key", "location_sk") == [(1, 20231231, 7)]
+        left = [rules for (rules,) in tuples(loader.rejected(FACT_FLOW), "broken_rules")]
+        assert left == ["date_key_time_key_location_sk_repeated", "speed_overflow", "speed_overflow"]
+
+
+def test_repair_fills_missing_keys_in_place_and_leaves_set_ones(loader, table):
+    warehouse = loader.warehouse
+    loader.load_flow(flow_windows(table("flow_readings", [reading(), reading("new"), reading("stray")])), Load("stream"))
+    numbers = tuples(warehouse.read(FACT_FLOW), "source_name", "flow_sk", "inserted_at")
+    maintenance.edit_locations(warehouse, table("location_changes", [change(1, "north_gate", date(2025, 1, 1), lat=1)]))
+    maintenance.add_locations(warehouse, table("monitored_points", [point("new")]))
+    for _ in range(2):
+        loader.repair_keys(FACT_FLOW)
+        facts = warehouse.read(FACT_FLOW)
+        assert tuples(facts, "source_name", "location_sk") == [("new", 9), ("north_gate", 7), ("stray", None)]
+        assert tuples(facts, "source_name", "flow_sk", "inserted_at") == numbers
+
+
+def test_seeding_after_edits_keeps_every_version_and_key(spark, tmp_path):
+    edit = change(1, "north_gate", date(2025, 1, 1), road_type="highway")
+    data = write_tables(tmp_path, location_versions=[version(7)], location_changes=[edit], monitored_points=[point("new")])
+    queries.location_scd2_apply(spark, data, f"{tmp_path}/work")
+    seeded = queries.dim_location_seed(spark, data, f"{tmp_path}/work")
+    expected = [(7, "north_gate", 1), (8, "north_gate", 2), (9, "new", 1)]
+    assert tuples(seeded, "location_sk", "location_key", "version_number") == expected
+
+
 @pytest.mark.parametrize("warehouse", ["database"], indirect=True)
 @pytest.mark.parametrize("mishap", ["crash", "task runs twice"])
 def test_a_database_load_that_went_wrong_half_way_ends_up_whole(loader, table, monkeypatch, mishap):
@@ -228,7 +318,7 @@ def test_a_database_load_that_went_wrong_half_way_ends_up_whole(loader, table, m
             raise KeyboardInterrupt
         write(self, rows, name)
 
-    windows = flow_windows(table("flow_readings", [reading(f"point {n}", speed=n) for n in range(5)]))
+    windows = flow_windows(table("flow_readings", [reading(time=at(f"1{n}:00"), speed=n) for n in range(5)]))
     monkeypatch.setattr(DatabaseWarehouse, "_write", go_wrong)
     if mishap == "crash":
         with pytest.raises(KeyboardInterrupt):
@@ -273,7 +363,10 @@ def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark, con
     assert "not-a-real-one" not in repr(database)
     ddl = replace(database, column_types={"geom": "GEOMETRY(Point, 4326)"}).create_statement(FACT_INCIDENTS)
     for column in (
-        '"geom" GEOMETRY(Point, 4326)', '"road_numbers" VARCHAR(100)', '"inserted_at" TIMESTAMP WITH TIME ZONE NOT NULL'
+        '"geom" GEOMETRY(Point, 4326)',
+        '"road_numbers" VARCHAR(100)',
+        '"delay_seconds" INTEGER DEFAULT 0 NOT NULL',
+        '"inserted_at" TIMESTAMP WITH TIME ZONE DEFAULT CURRENT_TIMESTAMP NOT NULL',
     ):
         assert column in ddl
 
