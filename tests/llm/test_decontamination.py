@@ -38,8 +38,9 @@ def test_the_automaton_reports_every_window_with_the_longest_match(seed):
         for end, run in enumerate(windows(stream, width), width)
         if run in windows(sequence, width)
     }
-    found = automaton.scan(stream)
-    assert {(place, owner, matched) for place, window, matched in found for owner in automaton.owners(window)} == expected
+    hits = automaton.scan(stream)
+    found = {(place, owner, matched) for place, window, matched in hits for owner in automaton.owners(window)}
+    assert found == expected
 
 
 @pytest.mark.parametrize(

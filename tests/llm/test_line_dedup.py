@@ -38,7 +38,8 @@ def test_an_index_grows_by_batches_compacts_and_ignores_replays(spark, tmp_path)
         texts, index = made_up_pages(batch, 12), LineIndex(spark, str(tmp_path), min_documents=3, fanout=2)
         seen += texts
         for _ in range(2 if batch == 2 else 1):
-            assert in_order(clean_batch(documents(spark, texts), index, batch), "text") == without_frequent_lines(seen, 3)[-12:]
+            cleaned = clean_batch(documents(spark, texts), index, batch)
+            assert in_order(cleaned, "text") == without_frequent_lines(seen, 3)[-12:]
         layouts.append([(run.first, run.end) for run in index.runs()])
     assert layouts == [[(0, 1)], [(0, 2)], [(0, 2), (2, 3)], [(0, 4)]]
 

@@ -59,9 +59,10 @@ def test_the_threshold_itself_links(kept_words, is_linked):
 
 def test_one_row_of_each_component_stays_whatever_its_id(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
-    rows = [(5, first), (5, first), (None, first), (9, edited(first, 0, 1)), (None, second), (9, third), (1, None), (2, "")]
+    staying = [(5, first), (None, second), (9, third), (1, None), (2, "")]
+    rows = [(None, first), (9, edited(first, 0, 1)), (5, first), *staying]
     kept = drop_near_duplicates(frame(spark, "documents", rows)).select("doc_id", "text").collect()
-    assert sorted(map(tuple, kept), key=str) == sorted([(5, first), (None, second), (9, third), (1, None), (2, "")], key=str)
+    assert sorted(map(tuple, kept), key=str) == sorted(staying, key=str)
 
 
 def test_a_sketch_too_small_for_the_threshold_is_refused():

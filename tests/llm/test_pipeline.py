@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roadloom.llm.tables import read_table
 from roadloom.sources.storage import materialize
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, words, write_corpus
+from tests.llm.corpus import ODD_TEXTS, edited, frame, in_order, prose, words, write_corpus
 from tests.side_by_side import outcomes_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -29,7 +29,7 @@ def test_every_stage_acts_on_its_case_and_leaves_clean_documents_alone(spark, tm
     for name, kept in expected.items():
         docs = materialize(STAGES[name](spark, docs, folder), name)
         assert docs.dtypes == source.dtypes
-        assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(n, kept[n], len(kept[n])) for n in sorted(kept)]
+        assert in_order(docs, "doc_id", "text", "n_chars") == [(n, kept[n], len(kept[n])) for n in sorted(kept)]
 
     taken = Counter()
     for row in STAGES["mixing"](spark, docs, folder).collect():

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from roadloom import catalog
 from roadloom.llm import queries, sql
 from roadloom.llm.decontamination import Benchmark
 from roadloom.llm.frames import literal_table
@@ -22,8 +23,7 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, edited, frame, prose, write_corpus
 from tests.side_by_side import outcomes_of, selected_values
 
-QUERIES = {name: query for name, query in vars(queries).items() if getattr(query, "__module__", "") == queries.__name__}
-QUERIES = {name: query for name, query in QUERIES.items() if not name.startswith("_")}
+QUERIES = catalog.queries_of("llm")
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,10 @@ def test_a_query_matches_its_sql_or_reports_on_every_row(query_checks, name):
     query_checks[name].result()
 
 
+def judge(docs):
+    return judge_urls(docs, literal_table(docs.sparkSession, RULE_COLUMNS, queries.URL_RULES), url="text")
+
+
 def classify(docs):
     labels = frame(docs.sparkSession, "labels", [(1, 1)])
     return train_quality_model(docs, labels, Training(epochs=1)).score(docs)
@@ -73,7 +77,7 @@ def classify(docs):
 # Each operator, and one of the columns that it adds.
 OPERATORS = {
     "n_tokens": lambda docs: count_tokens(docs, Vocabulary(queries.TOKENIZER_FILE)),
-    "verdict": lambda docs: judge_urls(docs, literal_table(docs.sparkSession, RULE_COLUMNS, queries.URL_RULES), url="text"),
+    "verdict": judge,
     "n_hit": lambda docs: Benchmark(frame(docs.sparkSession, "benchmark", [(0, "a")])).find_in(docs),
     "secrets": lambda docs: scan_secrets(docs, RandomnessModel.train(labelled_samples(docs, 2))),
     "score": classify,
@@ -82,7 +86,9 @@ OPERATORS = {
     "taken": lambda docs: plan_mixture(docs, rotating_weights(docs), size="n_chars"),
     None: drop_near_duplicates,
 }
-WORKING_NAMES = "id count hash row_key node group range page address _fields _FINDINGS _quality _cuts _keeper _plan _salt a.b"
+WORKING_NAMES = (
+    "id count hash row_key node group range page address _fields _FINDINGS _quality _cuts _keeper _outcome _salt a.b"
+)
 
 
 @pytest.fixture(scope="module")

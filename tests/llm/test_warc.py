@@ -8,12 +8,14 @@ import pytest
 
 from roadloom.llm.warc_reader import DamagedArchive, index_pages, read_warc
 from roadloom.llm.warc_writer import write_warc
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 
 def record(block: bytes, claimed: int | None = None) -> bytes:
     length = len(block) if claimed is None else claimed
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n  line\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (length, block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n  line\r\ncontent-length: %d" % length
+    return b"\r\n\r\n".join([head, block, b""])
 
 
 def payloads(records) -> list[bytes]:
@@ -46,8 +48,9 @@ def test_a_plain_sequential_reader_understands_the_files(spark, tmp_path):
         end = int(fields["Content-Length"])
         assert head.startswith(b"WARC/1.1\r\n") and rest[end : end + 4] == b"\r\n\r\n"
         heads[fields["WARC-Type"]], content = fields, rest[end + 4 :]
-    assert heads["revisit"]["WARC-Refers-To"] == heads["response"]["WARC-Record-ID"] != heads["revisit"]["WARC-Record-ID"]
-    assert int(heads["revisit"]["Content-Length"]) < 200 < len(long) < int(heads["response"]["Content-Length"])
+    response, revisit = heads["response"], heads["revisit"]
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
+    assert int(revisit["Content-Length"]) < 200 < len(long) < int(response["Content-Length"])
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
@@ -57,13 +60,15 @@ def test_large_equal_payloads_revisit_the_greatest_id(spark, configure, tmp_path
     expected = [(number, large, "revisit", 900) for number in [None, 3, *range(600)]]
     expected += [(900, large, "response", None)] * 2 + [(number, small, "response", None) for number in (901, 902)]
     write_warc(frame(spark, "pages", [(number, "http://a/", html) for number, html, *_ in expected]), str(tmp_path))
-    digested = [(number, len(html.encode()), hashlib.sha1(html.encode()).hexdigest(), *rest) for number, html, *rest in expected]
-    assert sorted(map(tuple, index_pages(read_warc(spark, str(tmp_path))).collect()), key=str) == sorted(digested, key=str)
+    digests = {html: (len(html.encode()), hashlib.sha1(html.encode()).hexdigest()) for html in (large, small)}
+    index = index_pages(read_warc(spark, str(tmp_path))).collect()
+    assert_same_rows(index, [(number, *digests[html], *rest) for number, html, *rest in expected])
 
 
 def test_gzip_members_inside_payloads_are_not_records(spark, tmp_path):
     blocks = [b"first", gzip.compress(record(b"archive in an archive")) * 30, b"\x1f\x8b\x08" * 50, b"last"]
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(record(block), compresslevel=0) for block in blocks))
+    members = [gzip.compress(record(block), compresslevel=0) for block in blocks]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
     assert payloads(read_warc(spark, str(tmp_path), split_bytes=1000)) == blocks
 
 
