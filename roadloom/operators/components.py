@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     by_root = Window.partitionBy("node").orderBy("root")
     passes = []
     while True:
-        pieces = shares.select("src", "dst").mapInArrow(
-            lambda batches: label_edges(batches, edges_per_task), "node bigint, root bigint"
-        )
+        # In a fixed order, a task that is run again cuts its edges into the same pieces as before.
+        ordered = shares.select("src", "dst").sortWithinPartitions("src", "dst")
+        pieces = ordered.mapInArrow(lambda batches: label_edges(batches, edges_per_task), "node bigint, root bigint")
         ranked = {"component": F.first("root").over(by_root), "is_least": F.row_number().over(by_root) == 1}
         pieces = materialize(pieces.withColumns(ranked), "components")
         passes.append(pieces.where("is_least").select("node", "component"))
