@@ -285,8 +285,8 @@ def test_an_interrupted_recovery_neither_loses_nor_repeats_rows(loader, network,
 
 
 def test_repair_fills_missing_keys_in_place_and_leaves_set_ones(loader, table):
-    warehouse = loader.warehouse
-    loader.load_flow(flow_windows(table("flow_readings", [reading(), reading("new"), reading("stray")])), Load("stream"))
+    warehouse, readings = loader.warehouse, table("flow_readings", [reading(), reading("new"), reading("stray")])
+    loader.load_flow(flow_windows(readings), Load("stream"))
     numbers = tuples(warehouse.read(FACT_FLOW), "source_name", "flow_sk", "inserted_at")
     maintenance.edit_locations(warehouse, table("location_changes", [change(1, "north_gate", date(2025, 1, 1), lat=1)]))
     maintenance.add_locations(warehouse, table("monitored_points", [point("new")]))
@@ -299,7 +299,9 @@ def test_repair_fills_missing_keys_in_place_and_leaves_set_ones(loader, table):
 
 def test_seeding_after_edits_keeps_every_version_and_key(spark, tmp_path):
     edit = change(1, "north_gate", date(2025, 1, 1), road_type="highway")
-    data = write_tables(tmp_path, location_versions=[version(7)], location_changes=[edit], monitored_points=[point("new")])
+    data = write_tables(
+        tmp_path, location_versions=[version(7)], location_changes=[edit], monitored_points=[point("new")]
+    )
     queries.location_scd2_apply(spark, data, f"{tmp_path}/work")
     seeded = queries.dim_location_seed(spark, data, f"{tmp_path}/work")
     expected = [(7, "north_gate", 1), (8, "north_gate", 2), (9, "new", 1)]
