@@ -8,7 +8,7 @@ runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,7 +104,7 @@ class Benchmark:
         return docs
 
 
-def _search_for(items: DataFrame, limits: MatchLimits):
+def _search_for(items: DataFrame, limits: MatchLimits) -> Callable[[Column, Column], Column]:
     """A column function that adds the hits on these items to a text's earlier findings."""
     built = _Matcher(items.toArrow(), limits)
     matcher = PerWorker(items.sparkSession, lambda: built)
