@@ -7,7 +7,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.sources.storage import gathered_for_writing
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.constraints import conform
 from roadloom.warehouse.model import STAR_SCHEMA, Table
@@ -95,7 +94,8 @@ class ParquetWarehouse:
         days = [day for (day,) in rows.select("date_key").distinct().collect()]
         others = self.read(table).where(F.col("date_key").isin(days)).join(rows, table.key, "left_anti")
         merged = others.unionByName(conform(rows, table))
-        self._stored(table).replace_partitions(gathered_for_writing(merged, *table.partition_by))
+        # Ranges of the primary key split a crowded day evenly, however its files were packed into tasks.
+        self._stored(table).replace_partitions(merged.repartitionByRange(*table.partition_by, table.key))
 
     def compact(self, table: Table) -> None:
         """Merge the small files of the days that several loads have added to."""

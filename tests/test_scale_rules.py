@@ -71,7 +71,8 @@ def run_logged(names: list[str], tables: str, log_folder: str) -> None:
     spark.sparkContext.setLogLevel("OFF")
 
     small_tasks = spark.newSession()
-    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    for setting in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        small_tasks.conf.set(f"spark.sql.adaptive.{setting}", "8k")
 
     def run(name):
         spark.sparkContext.setLocalProperty("query", name)
