@@ -19,7 +19,7 @@ CELL = ("_band", "_column")
 _SITE = ("site_lat", "site_lon")
 
 # Discs are widened by this much, so that rounding at a cell's edge cannot lose a pair.
-_MARGIN_M = 0.001
+MARGIN_M = 0.001
 
 # The finest box grid has cells of 2^-12 degrees, about 27 m. Coordinates are clamped to ±2^9 degrees.
 _FINEST_LEVEL = -12
@@ -49,7 +49,7 @@ class Grid:
 
     def cover(self, rows: DataFrame, radius_m: Column | float, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Repeat each validly placed row once for every cell that a disc around it may touch."""
-        reach = F.lit((radius_m + _MARGIN_M) / METRES_PER_DEGREE)
+        reach = F.lit((radius_m + MARGIN_M) / METRES_PER_DEGREE)
         bands = F.sequence(F.floor((F.col(lat) - reach) / self._degrees), F.floor((F.col(lat) + reach) / self._degrees))
         # A disc spans asin(sin r / cos lat) of longitude either way, or all of it if it holds a pole.
         sine = F.least(F.sin(F.radians(reach)) / F.cos(F.radians(lat)), F.lit(1.0))
@@ -96,7 +96,7 @@ def join_within(
     site_axes = {f"_site_{name}": axis for name, axis in earth_centred("site_lat", "site_lon").items()}
     x, y, z = (F.col(own) - F.col(other) for own, other in zip(row_axes, site_axes))
     chord, distance, rim = F.sqrt(x * x + y * y + z * z), distance_m("lat", "lon", *_SITE), chord_of(radius_m)
-    condition &= (chord <= rim + _MARGIN_M) & ((chord < rim - _MARGIN_M) | (distance <= radius_m))
+    condition &= (chord <= rim + MARGIN_M) & ((chord < rim - MARGIN_M) | (distance <= radius_m))
 
     covered = grid.cover(sites.withColumns(site_axes), radius_m, *_SITE).withColumnsRenamed(site_keys)
     return (

@@ -1,77 +1,179 @@
 """Knock-on incidents: those that appear near an accident soon after it.
 
-Incidents are never paired with each other. Accidents are reduced to *origins*, their distinct places and
-times, and all incidents to *spots*: one position during one period, which is as long as the horizon.
+Accidents are reduced to *origins* and all incidents to *arrivals*, their distinct places and times. The arrivals
+of one grid cell and one period, which is as long as the horizon, form a tree of ever smaller cubes. All origins
+descend it together, one join per level:
+
+- A cube out of reach, or without an arrival in the origin's horizon, is left.
+- A cube wholly in reach adds a share of its running totals. It is entered only if it may hold the nearest follower.
+- A cube on the rim is entered, until it holds so few arrivals that each is tested.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadloom.functions.geo import arc_m
+from roadloom.functions.geo import arc_m, chord_of, distance_m, earth_centred, is_on_earth
 from roadloom.functions.times import HOUR_MS, MINUTE_MS
 from roadloom.incidents.snapshots import IDENTITY, collapse_sightings
-from roadloom.operators.proximity import as_sites, join_within
+from roadloom.operators.proximity import CELL, MARGIN_M, Grid, as_sites
 from roadloom.sources.storage import materialize
 
+LEAF_ARRIVALS = 128
+
+# The sides of the cubes below a grid cell, from 128 m down to about a nanometre, where doubles run out.
+_SIDES_M = [2.0**exponent for exponent in range(7, -31, -2)]
+
 _ORIGIN = ["lat", "lon", "first_ingested_at"]
-_SPOT = ["site_lat", "site_lon", "spot_period"]
-_COUNTS = ("followers", "follower_accidents")
+_SITE = ["site_lat", "site_lon"]
+_COUNTS = ["followers", "follower_accidents"]
+_AXES = ["x", "y", "z"]
+_OWN_AXES = [f"own_{axis}" for axis in _AXES]
 
 
-def knock_on_incidents(sightings: DataFrame, radius_m: float = 500, horizon_ms: int = HOUR_MS) -> DataFrame:
+def knock_on_incidents(
+    sightings: DataFrame, radius_m: float = 500, horizon_ms: int = HOUR_MS, leaf_arrivals: int = LEAF_ARRIVALS
+) -> DataFrame:
     """For each accident, the incidents that first appear within `radius_m` and `horizon_ms` after it.
 
-    A spot that lies wholly within an origin's horizon adds its totals. For one that lies partly within
-    it, the share is read off running totals.
+    `leaf_arrivals` trades levels of the tree for distance tests; the result does not depend on it.
     """
     is_accident, began = F.col("category") == "Accident", F.col("first_ingested_at")
     incidents = materialize(collapse_sightings(sightings).select(*IDENTITY, began), "incidents")
     accidents = incidents.where(is_accident)
-    origins = accidents.select(*_ORIGIN).distinct().withColumn("period", F.floor(began / horizon_ms))
     arrivals = (
-        as_sites(incidents, "category", began.alias("at"), F.floor(began / horizon_ms).alias("spot_period"))
-        .groupBy(*_SPOT, "at")
+        as_sites(incidents.where(is_on_earth()), "category", began.alias("at"))
+        .groupBy(*_SITE, "at")
         .agg(F.count("*").alias("followers"), F.count_if(is_accident).alias("follower_accidents"))
     )
-    spots = _spots(arrivals)
-
-    first_at, last_at, deadline = F.col("first_at"), F.col("last_at"), began + horizon_ms
-    is_within = (first_at > began) & (last_at <= deadline)
-    is_cut = (last_at > began) & (first_at <= deadline) & ~is_within
-    whole = join_within(origins, spots, radius_m, on=["period"], where=is_within)
-    cut = join_within(origins, spots.where(first_at < last_at), radius_m, on=["period"], where=is_cut)
-    cut = cut.withColumn("at", F.when(first_at <= began, began).otherwise(deadline))
-    followers = _per_origin(_per_origin(whole).unionByName(_per_origin(_part_within_horizon(cut, arrivals))))
+    shares = _descend(accidents.select(*_ORIGIN).distinct(), arrivals, radius_m, horizon_ms, leaf_arrivals)
+    totals = [*(F.sum(name).alias(name) for name in _COUNTS), *(F.min(name).alias(name) for name in ("chord_m", "at"))]
+    followers = reduce(DataFrame.unionByName, shares).groupBy(*_ORIGIN).agg(*totals)
     return accidents.join(followers, _ORIGIN, "left").select(
         *accidents.columns,
         *(F.coalesce(name, F.lit(0)).alias(name) for name in _COUNTS),
         arc_m(F.col("chord_m")).alias("nearest_follower_m"),
-        ((first_at - began) / MINUTE_MS).alias("first_follower_minutes"),
+        ((F.col("at") - began) / MINUTE_MS).alias("first_follower_minutes"),
+    )
+
+
+def _descend(
+    origins: DataFrame, arrivals: DataFrame, radius_m: float, horizon_ms: int, leaf_arrivals: int
+) -> Iterator[DataFrame]:
+    """Shares of each origin's followers: their counts, the time `at` which they begin and a bound on the nearest."""
+    grid, period = Grid(2 * max(radius_m, 1.0)), F.floor(F.col("first_ingested_at") / horizon_ms)
+    searches = (
+        grid.cover(origins.withColumns(dict(zip(_OWN_AXES, earth_centred().values()))), radius_m)
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .select(*_ORIGIN, *_OWN_AXES, _cube(None).alias("parent"), F.lit(False).alias("is_counted"))
     )
+    arrivals = (
+        grid.place(arrivals, *_SITE)
+        .withColumns({**earth_centred(*_SITE), "period": F.floor(F.col("at") / horizon_ms)})
+        .withColumn("parent", _cube(None))
+    )
+    for side_m in [None, *_SIDES_M]:
+        arrivals = materialize(arrivals.withColumn("cube", _cube(side_m)), "arrivals")
+        met = materialize(_meet(searches, _cubes(arrivals), radius_m, horizon_ms), "cubes-met")
+        is_leaf = (F.col("arrivals") <= leaf_arrivals) | F.lit(side_m == _SIDES_M[-1])
+        yield _tested_shares(met.where(is_leaf), arrivals, radius_m, horizon_ms)
+        crowded = met.where(~is_leaf)
+        if crowded.isEmpty():
+            return
+        yield _whole_shares(crowded.where("is_inside"), arrivals, horizon_ms)
+        entered = crowded.where("NOT is_point AND (may_be_nearest OR NOT is_inside)")
+        searches = entered.selectExpr(*_ORIGIN, *_OWN_AXES, "cube AS parent", "is_inside AS is_counted")
+        parents = searches.select("parent").distinct()
+        arrivals = arrivals.withColumn("parent", F.col("cube")).join(parents, "parent", "left_semi")
 
 
-def _per_origin(met: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in _COUNTS]
-    return met.groupBy(*_ORIGIN).agg(*totals, *(F.min(name).alias(name) for name in ("chord_m", "first_at")))
+def _cube(side_m: float | None) -> Column:
+    """The cube of this side that holds an arrival; without a side, its whole cell."""
+    corner = [(F.floor(F.col(axis) / side_m) if side_m else F.lit(0).cast("bigint")).alias(axis) for axis in _AXES]
+    return F.struct(*CELL, "period", *corner)
 
 
-def _spots(arrivals: DataFrame) -> DataFrame:
-    """Each spot's totals and time span, once for each `period` whose origins can reach it."""
-    totals = [F.sum(name).alias(name) for name in _COUNTS]
+def _cubes(arrivals: DataFrame) -> DataFrame:
+    """Each cube's number of `arrivals`, its `first` and `last`, their extent, and whether they share one position."""
+    extents = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*_AXES, *_SITE) for end in ("min", "max")]
+    arrival = F.struct("at", *_AXES)
+    cubes = arrivals.groupBy("parent", "cube").agg(
+        F.count("*").alias("arrivals"), F.min(arrival).alias("first"), F.max(arrival).alias("last"), *extents
+    )
+    return cubes.withColumn("is_point", F.expr("min_site_lat = max_site_lat AND min_site_lon = max_site_lon"))
+
+
+def _meet(searches: DataFrame, cubes: DataFrame, radius_m: float, horizon_ms: int) -> DataFrame:
+    """Each origin with those cubes of its `parent` that still have to be counted or may hold its nearest follower."""
+    gaps = [(F.expr(f"min_{axis} - own_{axis}"), F.expr(f"own_{axis} - max_{axis}")) for axis in _AXES]
+    # A horizon covers the end of one period and the start of the next. If it holds any of a cube, it holds this one.
+    witness = F.when(_shares_period(horizon_ms), F.col("last")).otherwise(F.col("first"))
+    bounds = {
+        "witness_m": _length([F.col(own) - witness[axis] for own, axis in zip(_OWN_AXES, _AXES)]),
+        "near_m": _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]),
+        "far_m": _length([F.least(below, above) for below, above in gaps]),
+    }
+    near, far, rim = F.col("near_m"), F.col("far_m"), chord_of(radius_m)
+    is_point_inside = _is_in_reach(far, radius_m, "min_site_lat", "min_site_lon")
+    is_inside = F.when(F.col("is_point"), is_point_inside).otherwise(far < rim - MARGIN_M)
+    carried = [*_ORIGIN, *_OWN_AXES, "cube", "arrivals", "is_point", "is_counted", *bounds]
     return (
-        arrivals.groupBy(*_SPOT)
-        .agg(*totals, F.min("at").alias("first_at"), F.max("at").alias("last_at"))
-        .withColumn("period", F.explode(F.array(F.col("spot_period") - 1, "spot_period")))
+        searches.join(cubes, "parent")
+        .withColumns(bounds)
+        .where(_is_timely(witness["at"], horizon_ms) & (near <= rim + MARGIN_M))
+        .select(*carried, is_inside.alias("is_inside"))
+        .withColumn("may_be_nearest", near <= F.min("witness_m").over(Window.partitionBy(*_ORIGIN)))
+        .where("may_be_nearest OR NOT is_counted")
+    )
+
+
+def _tested_shares(leaves: DataFrame, arrivals: DataFrame, radius_m: float, horizon_ms: int) -> DataFrame:
+    chord = _length([F.col(own) - F.col(axis) for own, axis in zip(_OWN_AXES, _AXES)])
+    follows = _is_timely(F.col("at"), horizon_ms) & _is_in_reach(chord, radius_m, *_SITE)
+    return _as_shares(leaves.join(arrivals, "cube").where(follows), chord)
+
+
+def _whole_shares(inside: DataFrame, arrivals: DataFrame, horizon_ms: int) -> DataFrame:
+    """What each cube holds after an origin began, if they share a period, or else up to the origin's deadline.
+
+    The running totals are over distinct times, so they have at most two rows per millisecond of a period.
+    """
+    began, shares_period = F.col("first_ingested_at"), _shares_period(horizon_ms)
+    cut = F.when(shares_period, began).otherwise(began + horizon_ms)
+    cuts = inside.select("cube", began, cut.alias("time")).distinct()
+    times = arrivals.groupBy("cube", "at").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    timeline = cuts.unionByName(times.withColumn("time", F.col("at")), allowMissingColumns=True)
+
+    later = Window.partitionBy("cube").orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("cube").orderBy("time")
+    totals = {name: F.sum(name) for name in _COUNTS} | {"at": F.min("at")}
+    shares = timeline.withColumns(
+        {name: F.when(shares_period, total.over(later)).otherwise(total.over(so_far)) for name, total in totals.items()}
     )
+    return _as_shares(inside.join(shares, ["cube", "first_ingested_at"]), F.col("witness_m"))
+
+
+def _as_shares(met: DataFrame, chord: Column) -> DataFrame:
+    counts = [F.when(~F.col("is_counted"), F.col(name)).alias(name) for name in _COUNTS]
+    return met.select(*_ORIGIN, *counts, "at", chord.alias("chord_m"))
+
+
+def _shares_period(horizon_ms: int) -> Column:
+    return F.floor(F.col("first_ingested_at") / horizon_ms) == F.col("cube.period")
+
+
+def _is_timely(at: Column, horizon_ms: int) -> Column:
+    return (at - F.col("first_ingested_at")).between(1, horizon_ms)
+
+
+def _is_in_reach(chord: Column, radius_m: float, lat: str, lon: str) -> Column:
+    """The chord decides, except right on the rim."""
+    rim = chord_of(radius_m)
+    return (chord <= rim + MARGIN_M) & ((chord < rim - MARGIN_M) | (distance_m("lat", "lon", lat, lon) <= radius_m))
 
 
-def _part_within_horizon(cut: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Trim each spot's counts at `at`: keep what comes after the accident itself, or up to its deadline."""
-    is_arrival, keeps_later = F.isnull("first_ingested_at"), F.col("at") == F.col("first_ingested_at")
-    later = Window.partitionBy(*_SPOT).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    next_arrival = F.min(F.when(is_arrival, F.col("at"))).over(later)
-    trimmed = {"first_at": F.when(keeps_later, next_arrival).otherwise(F.col("first_at"))}
-    for name in _COUNTS:
-        after = F.sum(F.when(is_arrival, F.col(name))).over(later)
-        trimmed[name] = F.when(keeps_later, after).otherwise(F.col(name) - after)
-    return cut.unionByName(arrivals, allowMissingColumns=True).withColumns(trimmed).where(~is_arrival)
+def _length(sides: list[Column]) -> Column:
+    x, y, z = sides
+    return F.sqrt(x * x + y * y + z * z)
