@@ -6,6 +6,7 @@ that make up the table. Nothing is ever deleted; `unused_folders` tells what ret
 A table takes one writer at a time: of two changes that overlap, the later one to finish fails.
 """
 
+import itertools
 import json
 import uuid
 from collections import Counter
@@ -15,11 +16,15 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadloom.sources.storage import Folder, no_rows
+from roadloom.sources.storage import Folder, gathered_for_writing, no_rows
 
 # Named numbers that are saved in the same step as a change, such as the last surrogate key given out.
 Marks = Mapping[str, int]
 
+# Appended folders have level 0, and this many of one level in a partition are merged into one of the next.
+# A million appends thus leave fewer than a hundred folders, and no row is rewritten more than four times.
+FOLDERS_PER_MERGE = 24
+
 
 @dataclass(frozen=True)
 class Load:
@@ -87,7 +92,8 @@ class VersionedTable:
         """Add rows, and in the same step drop the partitions whose names end as one of `dropping` does."""
         before = self._latest()
         if not before.holds(load):
-            self._commit(before, before.folders_outside(dropping) + self._write(rows), load, marks)
+            folders = before.folders_outside(dropping) + self._write(rows)
+            self._commit(before, self._merge_full_levels(folders), load, marks)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -117,11 +123,8 @@ class VersionedTable:
     def compact(self) -> None:
         """Rewrite each partition that several appends have added to as one folder of large files."""
         before = self._latest()
-        scattered = {partition for partition, count in Counter(map(_partition_of, before.folders)).items() if count > 1}
-        if scattered:
-            rows = self._read_folders([name for name in before.folders if _partition_of(name) in scattered])
-            written = self._write(rows.hint("rebalance", *self.partition_by))
-            self._commit(before, before.folders_outside(scattered) + written)
+        if scattered := _in_partitions_with(2, before.folders):
+            self._commit(before, self._merge(before.folders, scattered))
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders. They can go once no running job reads or writes them."""
@@ -131,8 +134,19 @@ class VersionedTable:
     def _leaves(self, write: str) -> list[str]:
         return self._root.glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write_id=w{uuid.uuid4().hex}"
+    def _merge_full_levels(self, folders: list[str]) -> list[str]:
+        for level in itertools.count():
+            full = _in_partitions_with(FOLDERS_PER_MERGE, [name for name in folders if _level_of(name) == level])
+            if not full:
+                return folders
+            folders = self._merge(folders, full)
+
+    def _merge(self, folders: list[str], chosen: list[str]) -> list[str]:
+        rows = gathered_for_writing(self._read_folders(chosen), *self.partition_by)
+        return sorted(set(folders) - set(chosen)) + self._write(rows, max(map(_level_of, chosen)) + 1)
+
+    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+        write = f"write_id=w{uuid.uuid4().hex}-{level}"
         rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{self._root.path}/{write}")
         return self._leaves(write)
 
@@ -169,3 +183,12 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _level_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
+def _in_partitions_with(least: int, folders: list[str]) -> list[str]:
+    counts = Counter(map(_partition_of, folders))
+    return [name for name in folders if counts[_partition_of(name)] >= least]

@@ -16,10 +16,7 @@ from roadloom.schemas import schema_of
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.streaming.runner import Progress, for_each_batch
 
-# Settled rows are stored in parts of this many batches, a day's worth, and each finished part is compacted.
-BATCHES_PER_PART = 96
-
-_PENDING_PART = -1
+_SETTLED_PART, _PENDING_PART = 0, -1
 _PENDING = f"part={_PENDING_PART}"
 
 
@@ -46,12 +43,9 @@ class Tracker(ABC):
 
     def advance(self, batch: DataFrame, load: Load) -> None:
         """Take in one batch."""
-        part, place = divmod(load.number, BATCHES_PER_PART)
         rows = self.step(batch, self._table.read(_PENDING).drop("part"))
-        placed = rows.withColumn("part", F.when(F.col("is_settled"), part).otherwise(_PENDING_PART))
+        placed = rows.withColumn("part", F.when(F.col("is_settled"), _SETTLED_PART).otherwise(_PENDING_PART))
         self._table.append(placed, load, dropping=[_PENDING])
-        if place == BATCHES_PER_PART - 1:
-            self._table.compact()
 
     def rows(self) -> DataFrame:
         """Settled and pending rows together."""

@@ -15,6 +15,7 @@ from roadloom.lake.layout import BRONZE_FLOW, SILVER_FLOW, Lake
 from roadloom.lake.silver import rebuild_silver_flow
 from roadloom.operators.merge import merge_action
 from roadloom.schemas import schema_of
+from roadloom.sources import versioned
 from roadloom.sources.storage import Folder, scratch_folder
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.revisions import RevisableFlowFacts, RevisableIncidentFacts
@@ -62,6 +63,30 @@ def test_compacting_merges_only_the_partitions_that_several_appends_share(spark,
     assert stored.has_load(Load("stream", 2)) and stored.marks() == {"last": 2}
 
 
+def test_appends_are_merged_level_by_level_so_that_folders_stay_few(spark, stored, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 3)
+    stored.append(spark.sql("SELECT 2 AS day, 'quiet' AS value"))
+    untouched, folder_counts = stored.read("day=2").inputFiles(), []
+    for number in range(10):
+        stored.append(spark.sql(f"SELECT 1 AS day, '{number}' AS value"), Load("stream", number))
+        folder_counts.append(len({Path(file).parent for file in stored.read("day=1").inputFiles()}))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(stored.read("day=1"), "value") == [(str(number),) for number in range(10)]
+    assert stored.read("day=2").inputFiles() == untouched
+
+
+def test_a_crash_in_an_append_that_merges_loses_and_repeats_nothing(spark, stored, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 2)
+    first, second = (spark.sql(f"SELECT 1 AS day, '{value}' AS value") for value in "ab")
+    stored.append(first, Load("stream", 0))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        crash_before_commit(patch)
+        stored.append(second, Load("stream", 1))
+    assert tuples(stored.read()) == [(1, "a")]
+    stored.append(second, Load("stream", 1))
+    assert tuples(stored.read()) == [(1, "a"), (1, "b")]
+
+
 def test_of_two_overlapping_changes_the_later_one_fails(spark, stored):
     def rival(written):
         stored.append(spark.createDataFrame([(1, "rival")], SCHEMA))

@@ -12,10 +12,11 @@ from roadloom.incidents.snapshots import IDENTITY
 from roadloom.lake.flow import finalized_windows
 from roadloom.lake.layout import BRONZE_FLOW, Lake
 from roadloom.operators.copies import repeat_rows
+from roadloom.sources import versioned
 from roadloom.sources.brokers import FolderBroker
 from roadloom.sources.dataset import Dataset
 from roadloom.sources.versioned import Load
-from roadloom.streaming import queries, sql, tracking, windows
+from roadloom.streaming import queries, sql, windows
 from roadloom.streaming.alerts import CongestionAlerts
 from roadloom.streaming.deliveries import DeliveryWindows
 from roadloom.streaming.intake import Landing
@@ -192,7 +193,7 @@ def test_a_silence_is_reported_at_once_and_completed_later(spark, table, tmp_pat
 def test_trackers_survive_restarts_compaction_and_replayed_batches(
     spark, awkward_dir, tmp_path, monkeypatch, kind, order, statement
 ):
-    monkeypatch.setattr(tracking, "BATCHES_PER_PART", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_MERGE", 2)
     readings = stored_rows(awkward_dir, "flow_readings")
     values = sorted({row[order] for row in readings})
     part_of = {value: 3 * place // len(values) for place, value in enumerate(values)}
