@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from roadloom import catalog
 from roadloom.schemas import INPUT_TABLES
 from roadloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.rows import arrow_table, write_tables
+from tests.rows import arrow_table, tuples, write_tables
 
 # Suits thousands of short jobs on a few rows each.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -61,6 +62,12 @@ def table(spark: SparkSession) -> Callable[[str, list[dict]], DataFrame]:
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), INPUT_TABLES[name])
 
 
+@pytest.fixture
+def report(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs the named query on tables of the given rows, and sorts its result."""
+    return lambda name, **tables: tuples(catalog.all_queries()[name](spark, write_tables(tmp_path, **tables)))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""

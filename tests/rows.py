@@ -27,6 +27,11 @@ def instant(millis: int) -> datetime:
     return EPOCH + timedelta(milliseconds=millis)
 
 
+def moment(clock: str, day: str = "2025-03-03") -> datetime:
+    """A UTC time of day as an aware datetime."""
+    return instant(at(clock, day))
+
+
 def reading(name: str = "north_gate", time: int = at("10:00"), speed: int = 60, free: int = 60, **fields) -> dict:
     """A flow reading."""
     return {
