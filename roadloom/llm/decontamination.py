@@ -8,7 +8,7 @@ runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,7 @@ _FINDINGS = pa.struct(
         "spans": pa.list_(_SPAN),
     }
 )
+_CUT = pa.struct({"remainder": pa.string(), "is_kept": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Benchmark:
         size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
         shares = math.ceil((size or 1) / automaton_bytes)
         share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
-        self._searches = [_search_for(items.where(share == number), limits) for number in range(shares)]
+        self._matchers = [_shared_matcher(items.where(share == number), limits) for number in range(shares)]
 
     def find_in(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add what each whole text has of the items. A null text has no words.
@@ -76,7 +77,8 @@ class Benchmark:
         `first_word` up to `end_word`, and from `start` up to `end` in bytes of UTF-8, all counted from 0.
         """
         name = spare_name(docs, "findings")
-        return unpack(self._with_findings(docs, text_of(text), name), name)
+        found = _search(self._matchers[-1], text_of(text), F.col(name))
+        return unpack(self._before_last_pass(docs, text, name).withColumn(name, found), name)
 
     def remove_from(self, docs: DataFrame, max_hit_share: float = 0.5, text: str = "text") -> DataFrame:
         """The documents with all hits cut out. Those without hits, null texts included, stay as they are.
@@ -84,35 +86,44 @@ class Benchmark:
         A document goes altogether if more than `max_hit_share` of its words are hit, or if the words
         on both sides of a cut join into a new hit.
         """
+        *others, last = self._matchers
         name = spare_name(docs, "findings")
-        found, is_cut = F.col(name), F.col(name)["n_hit"] > 0
-        cut = (
-            self._with_findings(docs, text_of(text), name)
-            .where(found["n_hit"] <= max_hit_share * found["n_words"])
-            .withColumn(text, F.when(is_cut, _without(text_of(text), found["spans"])).otherwise(F.col(text)))
-        )
-        again = spare_name(cut, "findings")
-        checked = self._with_findings(cut, F.when(is_cut, text_of(text)), again)
-        return checked.where(F.col(again)["n_hit"] == 0).drop(name, again)
-
-    def _with_findings(self, docs: DataFrame, text: Column, name: str) -> DataFrame:
-        first, *others = self._searches
-        docs = docs.withColumn(name, evaluate_once(first(text, F.lit(None).cast(from_arrow_type(_FINDINGS)))))
-        for search in others:
-            # Storing each pass keeps a worker from needing more than one automaton at a time.
-            docs = materialize(docs, "findings").withColumn(name, evaluate_once(search(text, F.col(name))))
+
+        def benchmark_cuts(column: pa.Array, earlier: pa.Array) -> dict[str, list]:
+            return last.get().cuts(column, earlier.to_pylist(), max_hit_share)
+
+        cut = evaluate_once(text_function(benchmark_cuts, _CUT)(text_of(text), F.col(name)))
+        kept = self._before_last_pass(docs, text, name).withColumn(name, cut).where(F.col(name)["is_kept"])
+        remainder, again = F.col(name)["remainder"], spare_name(kept, "findings")
+        for matcher in others:
+            checked = materialize(kept, "cuts").withColumn(again, _search(matcher, remainder, _no_findings()))
+            kept = checked.where(F.col(again)["n_hit"] == 0).drop(again)
+        return kept.withColumn(text, F.coalesce(remainder, F.col(text))).drop(name)
+
+    def _before_last_pass(self, docs: DataFrame, text: str, name: str) -> DataFrame:
+        """Add the findings of all automata but the last. Storing each pass keeps a task to one Python worker."""
+        docs = docs.withColumn(name, _no_findings())
+        for matcher in self._matchers[:-1]:
+            docs = materialize(docs.withColumn(name, _search(matcher, text_of(text), F.col(name))), "findings")
         return docs
 
 
-def _search_for(items: DataFrame, limits: MatchLimits) -> Callable[[Column, Column], Column]:
-    """A column function that adds the hits on these items to a text's earlier findings."""
+def _shared_matcher(items: DataFrame, limits: MatchLimits) -> PerWorker["_Matcher"]:
     built = _Matcher(items.toArrow(), limits)
-    matcher = PerWorker(items.sparkSession, lambda: built)
+    return PerWorker(items.sparkSession, lambda: built)
+
+
+def _no_findings() -> Column:
+    return F.lit(None).cast(from_arrow_type(_FINDINGS))
+
+
+def _search(matcher: PerWorker["_Matcher"], text: Column, findings: Column) -> Column:
+    """A text's earlier findings with the hits on a matcher's items added."""
 
     def benchmark_hits(column: pa.Array, earlier: pa.Array) -> list[dict]:
         return matcher.get().findings(column, earlier.to_pylist())
 
-    return text_function(benchmark_hits, _FINDINGS)
+    return evaluate_once(text_function(benchmark_hits, _FINDINGS)(text, findings))
 
 
 class _Matcher:
@@ -144,6 +155,17 @@ class _Matcher:
             self._record(results[doc], occurrences, starts, ends)
         return results
 
+    def cuts(self, column: pa.Array, earlier: list[dict | None], max_hit_share: float) -> dict[str, list]:
+        """Each text's `remainder`, null if it needs no cut, and whether it `is_kept`: not mostly hit, and clean now."""
+        before = self.findings(column, earlier)
+        remainders = [_without(text, found["spans"]) if found["n_hit"] else None for text, found in zip(column, before)]
+        after = self.findings(pa.array(remainders, pa.large_string()), [None] * len(remainders))
+        is_kept = [
+            found["n_hit"] <= max_hit_share * found["n_words"] and not again["n_hit"]
+            for found, again in zip(before, after)
+        ]
+        return {"remainder": remainders, "is_kept": is_kept}
+
     def _stretches(self, texts: Texts, words: Spans) -> Iterator[tuple[int, int, list[int]]]:
         """The parts of the stream that can hold a hit, each as its text, its first word there and its tokens.
 
@@ -184,12 +206,8 @@ class _Matcher:
         return ((scramble(hashes[:-1]) + hashes[1:]) & (len(self._is_known_pair) - 1)).view(np.int64)
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """The text outside the spans. It is cut as bytes, where a substring needs no scan from the start."""
-
-    def remainder(encoded: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(encoded))
-        pieces = F.zip_with(starts, ends, lambda start, end: F.substr(encoded, start + 1, end - start).cast("string"))
-        return F.array_join(pieces, "")
-
-    return F.transform(F.array(text.cast("binary")), remainder)[0]
+def _without(text: pa.Scalar, spans: list[dict]) -> str:
+    """The text outside the spans."""
+    encoded = text.as_buffer().to_pybytes()
+    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(encoded)]
+    return b"".join(encoded[start:end] for start, end in zip(starts, ends)).decode()

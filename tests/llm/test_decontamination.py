@@ -63,7 +63,8 @@ def test_findings_are_those_of_sliding_every_window(spark, limits, short_items,
     assert in_order(found, "n_words", "n_hit", "item_ids") == [findings(text, items, limits) for text in texts]
 
 
-def test_hits_are_cut_out_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("automaton_bytes", [10**6, 150, 70])
+def test_hits_are_cut_out_and_hopeless_documents_dropped(spark, automaton_bytes):
     item, other, filler = prose("item", 20), prose("other", 12).split(), prose("filler", 50)
     texts = [
         f"é {filler} «: {item}. {filler} ({item})",
@@ -72,7 +73,8 @@ def test_hits_are_cut_out_and_hopeless_documents_dropped(spark):
         filler,
         None,
     ]
-    benchmark = Benchmark(frame(spark, "benchmark", [(0, item), (1, " ".join(other))]))
+    items = frame(spark, "benchmark", [(0, item), (1, " ".join(other))])
+    benchmark = Benchmark(items, automaton_bytes=automaton_bytes)
     cleaned = benchmark.remove_from(documents(spark, texts))
     assert in_order(cleaned, "doc_id", "text") == [(0, f"é {filler} «: . {filler} ()"), (3, filler), (4, None)]
     assert in_order(benchmark.find_in(documents(spark, texts)), "longest_match") == [20, 20, 20, 0, 0]
