@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roadloom.incidents.snapshots import IDENTITY
 from roadloom.schemas import INPUT_TABLES
 
 MINUTE = 60_000
@@ -173,6 +174,11 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in dicts(result.select(*columns or "*"))), key=str)
 
 
+def after_identity(rows: list[tuple]) -> list[tuple]:
+    """Result rows without the leading columns that say which incident they are about."""
+    return [row[len(IDENTITY) :] for row in rows]
+
+
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     """Great-circle distance by way of the chord, which shares no formula with the library."""
 

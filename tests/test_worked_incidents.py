@@ -2,12 +2,7 @@
 
 import pytest
 
-from roadloom.incidents.snapshots import IDENTITY
-from tests.rows import MINUTE, at, category, moment, sighting
-
-
-def after_identity(rows: list[tuple]) -> list[tuple]:
-    return [row[len(IDENTITY) :] for row in rows]
+from tests.rows import MINUTE, after_identity, at, category, moment, sighting
 
 
 def test_a_lifecycle_spans_pauses_and_boxes(report):
