@@ -14,8 +14,9 @@ from roadloom.llm.secret_samples import labelled_samples
 from roadloom.llm.secret_scan import PATTERNS, RANDOM, RandomnessModel, scan_secrets
 from roadloom.llm.sketches import Similarity
 from roadloom.llm.tables import read_table
-from roadloom.llm.token_counts import Vocabulary, count_tokens
+from roadloom.llm.token_counts import count_tokens
 from roadloom.llm.url_filter import ALLOW, BLOCK, RULE_COLUMNS, judge_urls
+from roadloom.llm.vocabularies import read_vocabulary
 from roadloom.llm.warc_reader import index_pages, read_warc
 from roadloom.llm.warc_writer import write_warc
 from roadloom.sources.storage import materialize, scratch_folder
@@ -35,7 +36,7 @@ URL_RULES = (
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context length."""
-    counted = count_tokens(_texts(spark, folder), Vocabulary(TOKENIZER_FILE))
+    counted = count_tokens(_texts(spark, folder), read_vocabulary(TOKENIZER_FILE))
     return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -5,20 +5,17 @@ its pre-tokens up in a broadcast table of frequent ones, then in its worker's ca
 rest to the tokenizer. No pre-token is shuffled. Both tiers only save time: a count never depends on them.
 """
 
-import json
-import os
 from collections import Counter
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from roadloom.llm.frames import bounded_sample, text_of, with_fields
 from roadloom.llm.tasks import PerWorker, slices, text_function
-from roadloom.llm.text import WHITESPACE, Spans, Texts
+from roadloom.llm.text import Spans, Texts
+from roadloom.llm.vocabularies import Vocabulary
 
 # Slots take 12 bytes each: 6 MB are broadcast, and each worker's cache holds 25 MB.
 TABLE_BITS = 19
@@ -27,11 +24,6 @@ CACHE_BITS = 21
 SAMPLE_DOCUMENTS = 5000
 _SAMPLE_TASKS = 4
 
-# The split patterns that drop white space and never match across it.
-_WORD_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_CHARACTERWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
-_COLLAPSE_WHITESPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
 _COUNTS = pa.struct({"n_bytes": pa.int64(), "n_tokens": pa.int64()})
 
 
@@ -54,39 +46,6 @@ class LengthTable:
         self._hashes[slots], self._lengths[slots] = hashes[winners], lengths[winners]
 
 
-class Vocabulary:
-    """A `tokenizers` JSON file, and where a text can be cut without changing its tokens.
-
-    Cuts are made at white space only, so a word and the punctuation on it count as one pre-token.
-    A tokenizer for which such cuts are not known to be safe is refused.
-    """
-
-    def __init__(self, file: str, folder: str | None = None):
-        """Only the submitting machine reads the file. `folder` defaults to `$TOKENIZER_DIR`."""
-        self._definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text("utf-8")
-        parts = json.loads(self._definition)
-        self._drops_whitespace = _drops_whitespace(parts)
-        if not (self._drops_whitespace or _is_byte_level(parts)) or not _has_plain_tokens(parts):
-            raise ValueError(f"the tokens of {file} may reach across white space, so words cannot be counted alone")
-
-    def load(self) -> Tokenizer:
-        """The tokenizer, without truncation or padding."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def pre_tokens(self, texts: Texts) -> Spans:
-        """Words or, where white space makes tokens too, words with the white space before them."""
-        words = texts.words()
-        if self._drops_whitespace:
-            return words
-        # A word that ends in a non-ASCII character may end in white space of another script.
-        cuts = words.ends[np.frombuffer(texts.buffer, np.uint8)[words.ends - 1] < 0x80]
-        starts, ends = np.sort(np.append(cuts, texts.bounds[:-1])), np.sort(np.append(cuts, texts.bounds[1:] - 1))
-        return Spans(starts, ends, np.searchsorted(starts, texts.bounds))
-
-
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, frequent: LengthTable | None = None, text: str = "text"
 ) -> DataFrame:
@@ -135,7 +94,7 @@ def frequent_lengths(
 
 class _TwoTierCounter:
     def __init__(self, vocabulary: Vocabulary, frequent: LengthTable):
-        self._tokenizer, self._frequent, self._cache = vocabulary.load(), frequent, LengthTable(CACHE_BITS)
+        self._encode, self._frequent, self._cache = vocabulary.encoder(), frequent, LengthTable(CACHE_BITS)
 
     def lengths(self, texts: Texts, spans: Spans, hashes: np.ndarray) -> np.ndarray:
         """How many tokens each pre-token has."""
@@ -145,40 +104,7 @@ class _TwoTierCounter:
         missed = rare[lengths[rare] < 0]
         if missed.size:
             unseen, places, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            words = [word.decode(errors="replace") for word in texts.cut(spans, missed[places])]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            encoded = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+            encoded = self._encode([word.decode(errors="replace") for word in texts.cut(spans, missed[places])])
             self._cache.put(unseen, encoded)
             lengths[missed] = encoded[which]
         return lengths
-
-
-def _steps(component: dict | None, members: str) -> list[dict]:
-    return component.get(members, [component]) if component else []
-
-
-def _drops_whitespace(parts: dict) -> bool:
-    first, *others = _steps(parts["pre_tokenizer"], "pretokenizers") or [{"type": None}]
-    keeps_matches = first["type"] == "Split" and first["invert"] and first["behavior"] == "Removed"
-    splits_words = first["type"] in ("Whitespace", "WhitespaceSplit") or (
-        keeps_matches and first["pattern"].get("Regex") in _WORD_PATTERNS
-    )
-    normalizers = _steps(parts["normalizer"], "normalizers")
-    return (
-        splits_words
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(step["type"] in _CHARACTERWISE_NORMALIZERS or step == _COLLAPSE_WHITESPACE for step in normalizers)
-    )
-
-
-def _is_byte_level(parts: dict) -> bool:
-    step = parts["pre_tokenizer"] or {}
-    splits = step.get("type") == "ByteLevel" and step.get("use_regex", True) and not step["add_prefix_space"]
-    return splits and not parts["normalizer"]
-
-
-def _has_plain_tokens(parts: dict) -> bool:
-    return not parts["model"].get("dropout") and not any(
-        token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(WHITESPACE)
-        for token in parts["added_tokens"]
-    )

@@ -17,8 +17,9 @@ from roadloom.llm.quality_classifier import Training, train_quality_model
 from roadloom.llm.quality_rules import assess_quality
 from roadloom.llm.secret_samples import labelled_samples
 from roadloom.llm.secret_scan import RandomnessModel, scan_secrets
-from roadloom.llm.token_counts import Vocabulary, count_tokens
+from roadloom.llm.token_counts import count_tokens
 from roadloom.llm.url_filter import RULE_COLUMNS, judge_urls
+from roadloom.llm.vocabularies import read_vocabulary
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, edited, frame, prose, write_corpus
 from tests.side_by_side import outcomes_of, selected_values
@@ -76,7 +77,7 @@ def classify(docs):
 
 # Each operator, and one of the columns that it adds.
 OPERATORS = {
-    "n_tokens": lambda docs: count_tokens(docs, Vocabulary(queries.TOKENIZER_FILE)),
+    "n_tokens": lambda docs: count_tokens(docs, read_vocabulary(queries.TOKENIZER_FILE)),
     "verdict": judge,
     "n_hit": lambda docs: Benchmark(frame(docs.sparkSession, "benchmark", [(0, "a")])).find_in(docs),
     "secrets": lambda docs: scan_secrets(docs, RandomnessModel.train(labelled_samples(docs, 2))),

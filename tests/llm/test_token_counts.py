@@ -1,5 +1,6 @@
 """Token counts against the tokenizer run on whole texts."""
 
+import itertools
 import json
 import os
 import random
@@ -7,9 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from roadloom.llm.token_counts import LengthTable, Vocabulary, count_tokens
+from roadloom.llm.token_counts import LengthTable, count_tokens
+from roadloom.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 PIECES = [*" \n\t\r'sStT1.<|>é\u00a0\u2003\u0085\u0301Σ😀", "  ", "'ll", "word", "<|endoftext|>"]
@@ -17,6 +20,8 @@ TEXTS = [
     *ODD_TEXTS,
     prose("long", 100_000),
     *("".join(random.Random(seed).choices(PIECES, k=30)) for seed in range(2000)),
+    *("".join(letters) for size in range(1, 6) for letters in itertools.product(" \u2581aÁ\n", repeat=size)),
+    "<s> a</s> <unk> <0x0A>",
 ]
 
 
@@ -24,12 +29,18 @@ def tokenizer_path(file: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], file)
 
 
-@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def encoded_whole(file: str, texts: list[str]) -> list:
+    if file.endswith(".model"):
+        return SentencePieceProcessor(model_file=str(tokenizer_path(file))).encode(texts)
+    return Tokenizer.from_file(str(tokenizer_path(file))).encode_batch(texts, add_special_tokens=False)
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 @pytest.mark.parametrize("frequent", [None, LengthTable(1)], ids=["sampled table", "empty table"])
 def test_counts_are_the_tokenizers_own(spark, file, frequent):
     texts = [text or "" for text in TEXTS]
-    encodings = Tokenizer.from_file(str(tokenizer_path(file))).encode_batch(texts, add_special_tokens=False)
-    counted = count_tokens(documents(spark, TEXTS), Vocabulary(file), frequent)
+    encodings = encoded_whole(file, texts)
+    counted = count_tokens(documents(spark, TEXTS), read_vocabulary(file), frequent)
     expected = [(len(text.encode()), len(tokens)) for text, tokens in zip(texts, encodings)]
     assert in_order(counted, "n_bytes", "n_tokens") == expected
 
@@ -44,4 +55,12 @@ def test_a_tokenizer_that_may_merge_across_blanks_is_refused(tmp_path):
     definition = json.loads(tokenizer_path("word_bpe_49k.json").read_text()) | {"pre_tokenizer": None}
     (tmp_path / "unsplit.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="across white space"):
-        Vocabulary("unsplit.json", str(tmp_path))
+        read_vocabulary("unsplit.json", str(tmp_path))
+
+
+def test_a_sentencepiece_model_with_a_blank_inside_a_piece_is_refused(tmp_path):
+    # One piece is deliberately replaced by a made-up one of the same length.
+    model = tokenizer_path("piece_bpe_32k.model").read_bytes()
+    (tmp_path / "phrases.model").write_bytes(model.replace("\u2581without".encode(), "with\u2581out".encode()))
+    with pytest.raises(ValueError, match="across white space"):
+        read_vocabulary("phrases.model", str(tmp_path))
