@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,12 +108,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into shared scratch space. This cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from roadloom.lake.silver import rebuild_silver_flow
 from roadloom.operators.merge import merge_action
 from roadloom.schemas import schema_of
 from roadloom.sources import versioned
-from roadloom.sources.storage import Folder, scratch_folder
+from roadloom.sources.storage import Folder, materialize, scratch_folder
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.revisions import RevisableFlowFacts, RevisableIncidentFacts
 from tests.rows import at, point, reading, sighting, tuples, version
@@ -216,3 +216,9 @@ def test_compacted_files_that_fail_the_count_are_not_used(fragmented_lake, monke
         compaction.compact_bronze(fragmented_lake, BRONZE_FLOW)
     assert not fragmented_lake.compacted(BRONZE_FLOW).exists()
     assert fragmented_lake.read(BRONZE_FLOW).count() == 612
+
+
+def test_materialized_rows_keep_columns_of_any_name(spark):
+    names = ["meta.url", "back`tick", "with blank"]
+    stored = materialize(spark.range(1).select(*(F.lit(name).alias(name) for name in names)), "names")
+    assert stored.columns == names == list(stored.first())
