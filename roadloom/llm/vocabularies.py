@@ -87,7 +87,8 @@ class _SentencePiece:
 
     def can_be_cut(self) -> bool:
         """The model must put a blank first, leave white space as it is, and have blanks only at a piece's start."""
-        processor, probe = SentencePieceProcessor(model_proto=self._model), " a  b\t\n 　 "
+        processor = SentencePieceProcessor(model_proto=self._model)
+        probe = " a  b\t\n\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE} "
         pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
         keeps_whitespace = processor.normalize(probe) == f" {probe}".replace(" ", _MARK)
         return keeps_whitespace and not any(_MARK in piece.lstrip(_MARK) for piece in pieces)

@@ -54,3 +54,12 @@ def test_each_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path):
 
     for outcome in outcomes_of(check, list(STAGES)).values():
         outcome.result()
+
+
+def test_stored_columns_with_awkward_names_reach_the_mix(spark, tmp_path):
+    extras = ["meta.url", "back`tick", "with blank", "doc", "plan", "first"]
+    docs = frame(spark, "documents", [(number, prose(number, 50)) for number in range(3)])
+    docs.select("*", *(F.lit("mine").alias(name) for name in extras)).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "benchmark", [(0, prose("item", 30))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in mix) == [0, 1, 2] and {row[name] for row in mix for name in extras} == {"mine"}
