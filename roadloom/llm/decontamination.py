@@ -1,10 +1,12 @@
 """Find and remove passages of benchmark items in training documents.
 
 The items' words go into a generalised suffix automaton, which is broadcast. Each task streams its
-documents' words through it and tracks the longest match, so the corpus is never shuffled. Words are
-runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
+documents' words through it and tracks the longest match, which needs no shuffle. Items that are too many
+for one automaton are dealt over several. Words are runs of ASCII letters, digits and non-ASCII characters,
+with A-Z in lower case.
 """
 
+import functools
 import itertools
 import math
 from collections import defaultdict
@@ -22,9 +24,10 @@ from roadloom.llm.frames import spare_name, text_of, unpack
 from roadloom.llm.suffix_automaton import SuffixAutomaton
 from roadloom.llm.tasks import PerWorker, text_function
 from roadloom.llm.text import Spans, Texts, scramble
+from roadloom.operators.joins import lookup
 from roadloom.sources.storage import materialize
 
-# The item text in one automaton, which takes about twelve times as much. Each costs one pass over the corpus.
+# The item text in one automaton, which takes about twelve times as much. Each costs one read of the corpus.
 AUTOMATON_BYTES = 2**22
 
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
@@ -77,7 +80,7 @@ class Benchmark:
         `first_word` up to `end_word`, and from `start` up to `end` in bytes of UTF-8, all counted from 0.
         """
         name = spare_name(docs, "findings")
-        found = _search(self._matchers[-1], text_of(text), F.col(name))
+        found = evaluate_once(_search(self._matchers[-1], text_of(text), F.col(name)))
         return unpack(self._before_last_pass(docs, text, name).withColumn(name, found), name)
 
     def remove_from(self, docs: DataFrame, max_hit_share: float = 0.5, text: str = "text") -> DataFrame:
@@ -94,18 +97,31 @@ class Benchmark:
 
         cut = evaluate_once(text_function(benchmark_cuts, _CUT)(text_of(text), F.col(name)))
         kept = self._before_last_pass(docs, text, name).withColumn(name, cut).where(F.col(name)["is_kept"])
-        remainder, again = F.col(name)["remainder"], spare_name(kept, "findings")
-        for matcher in others:
-            checked = materialize(kept, "cuts").withColumn(again, _search(matcher, remainder, _no_findings()))
-            kept = checked.where(F.col(again)["n_hit"] == 0).drop(again)
+        remainder = F.col(name)["remainder"]
+        if others:
+            kept = materialize(kept, "cuts")
+            shortened = kept.where(remainder.isNotNull())
+            for matcher in others:
+                shortened = materialize(shortened.where(~_has_hit(matcher, remainder)), "remainders")
+            kept = kept.where(remainder.isNull()).union(shortened)
         return kept.withColumn(text, F.coalesce(remainder, F.col(text))).drop(name)
 
     def _before_last_pass(self, docs: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the findings of all automata but the last. Storing each pass keeps a task to one Python worker."""
-        docs = docs.withColumn(name, _no_findings())
-        for matcher in self._matchers[:-1]:
-            docs = materialize(docs.withColumn(name, _search(matcher, text_of(text), F.col(name))), "findings")
-        return docs
+        """Add the findings of all automata but the last, or null for a text in which they have no hit.
+
+        Every pass is a job of its own, so that a task holds one automaton. Only texts with hits are stored in between.
+        """
+        others, own = self._matchers[:-1], F.col("text")
+        if not others:
+            return docs.withColumn(name, _no_findings())
+        texts = docs.select(text_of(text).alias("text"))
+        hit = [materialize(texts.where(_has_hit(matcher, own)), "hit-texts") for matcher in others]
+        found = functools.reduce(DataFrame.union, hit).distinct().withColumn(name, _no_findings())
+        for matcher in others:
+            found = materialize(found.withColumn(name, _search(matcher, own, F.col(name))), "findings")
+        notes = materialize(found.select(F.sha2(own, 256).alias("digest"), name), "findings")
+        packed = docs.select(F.struct("*").alias("doc"), F.sha2(text_of(text), 256).alias("digest"))
+        return lookup(packed, notes, "digest").select("doc.*", name)
 
 
 def _shared_matcher(items: DataFrame, limits: MatchLimits) -> PerWorker["_Matcher"]:
@@ -123,7 +139,11 @@ def _search(matcher: PerWorker["_Matcher"], text: Column, findings: Column) -> C
     def benchmark_hits(column: pa.Array, earlier: pa.Array) -> list[dict]:
         return matcher.get().findings(column, earlier.to_pylist())
 
-    return evaluate_once(text_function(benchmark_hits, _FINDINGS)(text, findings))
+    return text_function(benchmark_hits, _FINDINGS)(text, findings)
+
+
+def _has_hit(matcher: PerWorker["_Matcher"], text: Column) -> Column:
+    return _search(matcher, text, _no_findings())["n_hit"] > 0
 
 
 class _Matcher:

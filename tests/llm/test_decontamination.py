@@ -4,9 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadloom.llm import decontamination
 from roadloom.llm.decontamination import Benchmark, MatchLimits
 from roadloom.llm.suffix_automaton import SuffixAutomaton
+from roadloom.sources.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, lower, prose, windows
 
 
@@ -80,6 +83,25 @@ def test_hits_are_cut_out_and_hopeless_documents_dropped(spark, automaton_bytes)
     assert in_order(benchmark.find_in(documents(spark, texts)), "longest_match") == [20, 20, 20, 0, 0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_several_automata_store_no_clean_text_between_passes(spark, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    items, stored = [(number, prose(number, 12)) for number in range(8)], []
+    contaminated = [" | ".join(text for _, text in items)] * 3
+    texts = [*contaminated, None, *(prose(f"clean {number}", 30) for number in range(50))]
+    docs = documents(spark, texts).withColumns({name: F.lit("mine") for name in ("doc", "digest", "_findings", "a.b")})
+
+    def watched(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    found = Benchmark(frame(spark, "benchmark", items), automaton_bytes=300).find_in(docs)
+    assert in_order(found, "n_words", "n_hit", "item_ids") == [findings(text, items, MatchLimits()) for text in texts]
+    assert found.columns[: len(docs.columns)] == docs.columns
+    assert max(rows.count() for rows in stored) == len(contaminated)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = Benchmark(frame(spark, "benchmark", [])).find_in(documents(spark, ["some words", None]))
     assert in_order(found, "n_words", "n_hit", "spans") == [(2, 0, []), (0, 0, [])]
