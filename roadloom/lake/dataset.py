@@ -1,9 +1,10 @@
 """A lake as the input of the named queries, so that every report and monitor can run on live data."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.compaction import read_compacted
@@ -22,12 +23,24 @@ class Days:
 
     def select(self, bronze: DataFrame) -> DataFrame:
         """The records of these days. The folders of other days are not read."""
-        day = F.make_date(*DAY_PARTITIONS)
+        return bronze.where(self._hold(F.make_date(*DAY_PARTITIONS), datetime.date)).drop(*DAY_PARTITIONS)
+
+    def hold_key(self, key: str) -> Column:
+        """Whether a column of YYYYMMDD numbers names one of these days."""
+        return self._hold(F.col(key), lambda end: int(f"{end:%Y%m%d}"))
+
+    def hold_instant(self, instant: str) -> Column:
+        """Whether a timestamp column lies in these days."""
+        return self._hold(F.col(instant), F.lit)
+
+    def _hold(self, value: Column, as_value: Callable[[datetime], object]) -> Column:
+        """The ends are converted, and not the column, so that the comparison reaches the scan."""
+        held = F.lit(True)
         if self.first:
-            bronze = bronze.where(day >= self.first)
+            held &= value >= as_value(datetime.combine(self.first, time.min, UTC))
         if self.last:
-            bronze = bronze.where(day <= self.last)
-        return bronze.drop(*DAY_PARTITIONS)
+            held &= value <= as_value(datetime.combine(self.last, time.max, UTC))
+        return held
 
 
 def bronze_records(lake: Lake, table: LakeTable, days: Days = Days()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that keep their outputs between runs, and queries that read a lake."""
 
 import inspect
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -13,13 +14,14 @@ from roadloom import catalog
 from roadloom.congestion import queries as congestion
 from roadloom.congestion import sql as congestion_sql
 from roadloom.feeds.messages import FLOW
+from roadloom.functions.times import DAY_MS
 from roadloom.lake import queries as lake_queries
 from roadloom.lake.bronze import land_records, with_day_partitions
 from roadloom.lake.compaction import compact_bronze
 from roadloom.lake.dataset import Days, LakeDataset
 from roadloom.lake.flow import flow_windows
 from roadloom.lake.layout import BRONZE_FLOW, SILVER_FLOW, SILVER_INCIDENTS, Lake
-from roadloom.lake.silver import read_silver
+from roadloom.lake.silver import read_silver, rebuild_silver_flow, start_silver_flow
 from roadloom.lake.sliding import sliding_windows
 from roadloom.plans.medallion import MedallionJob
 from roadloom.plans.reprocess import rebuild_silver, restate_gold
@@ -31,7 +33,7 @@ from roadloom.streaming.intake import Landing
 from roadloom.streaming.runner import wait_for
 from roadloom.warehouse.model import FACT_FLOW, FACT_INCIDENTS
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, deliver, instant, message, reading, sighting, stored_rows, tuples
+from tests.rows import at, deliver, instant, message, point, reading, sighting, stored_rows, tuples
 from tests.side_by_side import outcomes_of, selected_values
 
 JOBS = {
@@ -153,6 +155,24 @@ def test_restating_and_rebuilding_ahead_of_the_stream_repeat_nothing(spark, empt
     assert read_silver(job.lake, SILVER_INCIDENTS).count() == 3
 
 
+def test_a_day_of_silver_is_read_without_the_others(spark, configure, table, tmp_path, capsys):
+    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+    lake, points, midnight = Lake(spark, f"{tmp_path}/lake"), table("monitored_points", [point()]), at("00:00")
+    times = [midnight - 1, midnight, midnight + DAY_MS - 1, midnight + DAY_MS, midnight + 2 * DAY_MS]
+    rebuild_silver_flow(table("flow_readings", [reading("rebuilt", time=ms) for ms in times]), points, lake)
+    deliver(tmp_path, "flow_readings", [reading("streamed", time=ms) for ms in times])
+    wait_for(start_silver_flow(Dataset(spark, tmp_path).stream("flow_readings"), points, lake))
+
+    day = read_silver(lake, SILVER_FLOW, Days(date(2025, 3, 3), date(2025, 3, 3)))
+    assert tuples(day, "location_name", "window_start") == [
+        (name, instant(at(clock))) for name in ("rebuilt", "streamed") for clock in ("00:00", "23:45")
+    ]
+    day.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*date_key#\d+ >= 20250303", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plan)
+
+
 def test_a_rebuild_writes_one_file_per_city_and_day_however_many_tasks_it_has(spark, configure, awkward_dir):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folders = [Path(path).parent for path in lake_queries.silver_flow_windows(spark, awkward_dir).inputFiles()]
