@@ -29,11 +29,19 @@ OFF_PEAK = "off_peak"
 # ISO numbers of the weekend days: Friday and Saturday.
 WEEKEND_DAYS = (5, 6)
 
-_DATE = r"^\d{4}-\d\d-\d\d"
-_TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_TO_SECOND = _TO_MINUTE + r":\d\d(?:\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_BASIC_FORMAT = rf"^(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)?{_ZONE}?$"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_SECONDS = r"\d\d(?:[.,]\d+)?"
+_COMPLETE_INSTANT = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}$"
+_EXTENDED_FORMAT = rf"\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::{_SECONDS})?{_ZONE}?)?"
+_BASIC_FORMAT = rf"\d{{8}}T\d{{4}}(?:{_SECONDS})?{_ZONE}?"
+
+# Replacements that supply, in this order, missing separators, a time of day, seconds and a zone.
+_COMPLETIONS = {
+    r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)": "$1-$2-$3:$4:",
+    r"^.{10}$": "$0T00:00",
+    r"^(.{16}):?+(?!\d)": "$1:00",
+    r"^.{17}[\d.]+$": "$0Z",
+}
 
 
 def event_time(millis: Column | str = "ingested_at") -> Column:
@@ -117,16 +125,9 @@ def parse_instant(text: Column | str) -> Column:
     A bare cast would not do: it reads zoneless text in the session's zone and accepts fragments
     such as `2025` or `T10:00:00`.
     """
-    text = F.replace(F.trim(text), F.lit(","), F.lit("."))
-    seconds, zone = (F.nullif(F.regexp_extract(text, _BASIC_FORMAT, group), F.lit("")) for group in (6, 7))
-    to_minute = F.regexp_replace(text, _BASIC_FORMAT, "$1-$2-$3T$4:$5:")
-    extended = F.concat(to_minute, F.coalesce(seconds, F.lit("00")), F.coalesce(zone, F.lit("Z")))
-    complete = (
-        F.when(text.rlike(f"{_TO_SECOND}{_ZONE}$"), text)
-        .when(text.rlike(f"{_TO_SECOND}$"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(f"{_TO_MINUTE}{_ZONE}$"), F.regexp_replace(text, f"{_ZONE}$", ":00$1"))
-        .when(text.rlike(f"{_TO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(f"{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(_BASIC_FORMAT), extended)
-    )
-    return complete.try_cast("timestamp_ltz")
+    text = F.trim(text)
+    completed = F.replace(text, F.lit(","), F.lit("."))
+    for pattern, replacement in _COMPLETIONS.items():
+        completed = F.regexp_replace(completed, pattern, replacement)
+    is_instant = text.rlike(f"^(?:{_EXTENDED_FORMAT}|{_BASIC_FORMAT})$")
+    return F.when(text.rlike(_COMPLETE_INSTANT), text).when(is_instant, completed).try_cast("timestamp_ltz")

@@ -38,7 +38,7 @@ def sliding_windows(readings: DataFrame, length_slots: int = SLOTS_PER_HOUR) ->
     end = F.col("start") + length_slots
 
     def in_window(part: str) -> list[Column]:
-        return [F.col(part), *(F.when(F.col(other)["slot"] < end, F.col(other)[part]) for other in onward)]
+        return [F.col(part), *(F.col(other)[part] for other in onward)]
 
     return (
         flow_windows(readings, **totals)
@@ -46,6 +46,8 @@ def sliding_windows(readings: DataFrame, length_slots: int = SLOTS_PER_HOUR) ->
         .withColumn("summary", F.struct("slot", *_PARTS))
         .withColumns({"first_start": first_start, **onward})
         .withColumn("start", F.explode(F.sequence("first_start", "slot")))
+        # Testing each summary once, and not each of its parts, keeps the generated code small enough to be compiled.
+        .withColumns({other: F.when(F.col(other)["slot"] < end, F.col(other)) for other in onward})
         .withColumns({part: combine(*in_window(part)) for part, combine in _PARTS.items()})
         .withColumns({mean: F.try_divide(f"sum_{mean}", count) for mean, count in _COUNTS.items()})
         .withColumns({"window_start": slot_start("start"), "window_end": slot_start(end)})

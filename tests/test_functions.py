@@ -1,6 +1,7 @@
 """Per-row rules, against values worked out by hand."""
 
 import math
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def test_only_iso_text_is_an_instant_whatever_the_session_zone(spark, configure)
     assert parsed == [instant(at(clock)) for clock in valid.values()] + [None] * len(invalid)
 
 
+def test_every_form_of_an_instant_is_read_as_python_reads_it(spark):
+    extended = [f"2025-03-03{gap}10:20{seconds}" for gap in "T " for seconds in ("", ":30", ":30.25", ":30,123456")]
+    basic = [f"20250303T1020{seconds}" for seconds in ("", "30", "30.25", "30,5")]
+    texts = ["2025-03-03", *(time + zone for time in extended + basic for zone in ("", "Z", "+02", "-0330", "+05:45"))]
+    expected = [read.replace(tzinfo=read.tzinfo or UTC).timestamp() for read in map(datetime.fromisoformat, texts)]
+    assert evaluate(spark, "text string", texts, parse_instant("text").cast("double")) == expected
+
+
 def test_times_before_1970_round_down(spark):
     parts = F.struct(
         event_time().alias("time"), utc_date().cast("string").alias("day"), time_key(slot_of()).alias("key")

@@ -1,8 +1,15 @@
 """Rules that keep the jobs workable on a large cluster, checked on every Spark job that every query runs."""
 
+import re
+
 import pytest
 
 from roadloom import catalog
+from roadloom.lake.incidents import with_incident_measures
+from roadloom.sources.dataset import Dataset
+from roadloom.warehouse.constraints import with_broken_rules
+from roadloom.warehouse.facts import dimensions_in, incident_facts
+from roadloom.warehouse.model import FACT_INCIDENTS
 from tests.flood import Work, work_under_flood
 from tests.side_by_side import selected_values
 
@@ -57,3 +64,17 @@ def test_sliding_windows_are_combined_without_interpreted_lambdas(spark, sample_
 
 def test_the_nearest_location_takes_one_spatial_join(spark, sample_dir, capsys):
     assert plan_of(QUERIES["nearest_location"](spark, sample_dir), capsys).count("location_versions.parquet") == 1
+
+
+def checked_incident_facts(spark, folder):
+    data = Dataset(spark, folder)
+    facts = incident_facts(with_incident_measures(data.read("incident_sightings")), dimensions_in(data))
+    return with_broken_rules(facts, FACT_INCIDENTS)
+
+
+@pytest.mark.parametrize("query", [QUERIES["sliding_flow_windows"], checked_incident_facts])
+def test_the_widest_stages_are_short_enough_for_the_jvm_to_compile(spark, configure, sample_dir, capsys, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    query(spark, sample_dir).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
