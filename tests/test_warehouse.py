@@ -15,7 +15,7 @@ from roadloom.sources.versioned import Load
 from roadloom.warehouse import maintenance, queries
 from roadloom.warehouse.bootstrap import bootstrap, load_dimensions
 from roadloom.warehouse.calendar import Calendar, build_dim_time
-from roadloom.warehouse.constraints import conform, with_broken_rules
+from roadloom.warehouse.constraints import conform, with_broken_rules, with_conflicts
 from roadloom.warehouse.database import SETTINGS_PREFIX, DatabaseWarehouse
 from roadloom.warehouse.facts import FactLoader
 from roadloom.warehouse.integrity import integrity_findings
@@ -153,6 +153,16 @@ def test_keys_stay_consecutive_when_an_executor_is_lost_after_counting(spark, lo
     assert (sorted(keys), sorted(speeds)) == (list(range(1, 201)), list(range(200)))
 
 
+def test_a_batch_is_rewritten_only_if_one_of_its_keys_is_taken(loader, table, monkeypatch):
+    rewrite = MagicMock(wraps=with_conflicts)
+    monkeypatch.setattr("roadloom.warehouse.facts.with_conflicts", rewrite)
+    for number, (clock, rewrites) in enumerate([("10:00", 0), ("10:15", 0), ("10:00", 1)]):
+        loader.load_flow(flow_windows(table("flow_readings", [reading(time=at(clock))])), Load("stream", number))
+        assert rewrite.call_count == rewrites
+    assert tuples(loader.warehouse.read(FACT_FLOW), "time_key") == [(40,), (41,)]
+    assert tuples(loader.rejected(FACT_FLOW), "time_key") == [(40,)]
+
+
 def test_restating_replaces_the_days_it_brings_and_no_others(loader, table):
     def load(name, readings, **options):
         loader.load_flow(flow_windows(table("flow_readings", readings)), Load(name), **options)
