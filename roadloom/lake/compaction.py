@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.layout import BRONZE_FLOW, DAY_PARTITIONS, Lake, LakeTable
+from roadloom.session import defaulting_to
 from roadloom.sources.storage import Folder
 from roadloom.sources.versioned import Marks
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Unless a task may keep several files open, Spark sorts all its rows by folder, even if they are bound for just one.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _DAY_FOLDER = r"/year=(-?\d+)/month=(\d+)/day=(\d+)/[^/]+$"
 
 
@@ -54,11 +58,12 @@ def compact_bronze(
     # A row's place in its source file spreads even identical rows evenly, and is the same on a retry.
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = bronze.withColumn("file_no", (_of_day(first_files) + F.pmod(origin, _of_day(file_counts))).cast("int"))
-    compacted.replace_partitions(
-        placed.repartitionById(sum(file_counts.values()), "file_no"),
-        marks={_mark(day): outdated[day] for day in file_counts},
-        verify=verify,
-    )
+    with defaulting_to(lake.spark, UNSORTED_WRITES):
+        compacted.replace_partitions(
+            placed.repartitionById(sum(file_counts.values()), "file_no"),
+            marks={_mark(day): outdated[day] for day in file_counts},
+            verify=verify,
+        )
 
 
 def read_compacted(lake: Lake, table: LakeTable) -> DataFrame:

@@ -19,6 +19,7 @@ from roadloom.sources import versioned
 from roadloom.sources.storage import Folder, materialize, scratch_folder
 from roadloom.sources.versioned import Load, VersionedTable
 from roadloom.warehouse.revisions import RevisableFlowFacts, RevisableIncidentFacts
+from tests.plans import plans_of_writes
 from tests.rows import at, point, reading, sighting, tuples, version
 
 SCHEMA = schema_of(day="int", value="string")
@@ -188,6 +189,14 @@ def test_compaction_keeps_the_rows_and_sizes_the_files(fragmented_lake):
     assert tuples(lake.compacted(BRONZE_FLOW).read()) == tuples(lake.read(BRONZE_FLOW))
 
 
+def test_compaction_does_not_hold_a_whole_file_in_memory_to_sort_it(spark, fragmented_lake):
+    with plans_of_writes(spark) as plans:
+        compaction.compact_bronze(fragmented_lake, BRONZE_FLOW)
+    (plan,) = plans
+    assert "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_readers_get_compacted_days_until_they_gain_files_and_only_those_are_redone(fragmented_lake, table):
     lake = fragmented_lake
 
