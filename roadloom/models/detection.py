@@ -7,6 +7,7 @@ from roadloom.functions.common import clamp
 from roadloom.functions.times import SLOT_MS, SLOTS_PER_HOUR, slot_of, slot_start
 from roadloom.models.history import limited_ratio, looking_back, with_usual_slowdown
 from roadloom.models.linear import fit_logistic
+from roadloom.sources.sizes import small_tasks
 from roadloom.sources.storage import materialize
 from roadloom.spatial.impact import slots_with_incident
 
@@ -22,13 +23,27 @@ def detect_incidents(
     slow without any incident. Sightings supply the labels only.
     """
     first_test_slot = train_before_ms // SLOT_MS
+    labels = slots_with_incident(sightings, points, radius_m).withColumn("is_label", F.lit(True))
+    measured = readings.select(
+        "location_name",
+        slot_of().alias("slot"),
+        limited_ratio().alias("ratio"),
+        "road_closed",
+        "confidence",
+        F.lit(False).alias("is_label"),
+    )
+    # Labels have no measures, so they can be grouped along with the readings. A join would sort all windows.
     series = (
-        readings.groupBy("location_name", slot_of().alias("slot"))
+        measured.unionByName(labels, allowMissingColumns=True)
+        .groupBy("location_name", "slot")
         .agg(
-            F.coalesce(1 - F.avg(limited_ratio()), F.lit(0.0)).alias("slowdown"),
+            F.coalesce(1 - F.avg("ratio"), F.lit(0.0)).alias("slowdown"),
             F.avg(F.col("road_closed").cast("int")).alias("closed"),
             F.avg(clamp(F.col("confidence"), 0.0, 1.0)).alias("confidence"),
+            F.bool_or("is_label").alias("has_incident"),
+            F.bool_or(~F.col("is_label")).alias("has_readings"),
         )
+        .where("has_readings")
         .join(points.select("location_name"), "location_name")
     )
     shapes = {
@@ -36,14 +51,14 @@ def detect_incidents(
         "excess_root": F.sqrt("excess"),
         "recent": F.avg("excess").over(looking_back(-SLOTS_PER_HOUR, 0)),
     }
-    labels = slots_with_incident(sightings, points, radius_m).withColumn("has_incident", F.lit(True))
-    examples = materialize(
-        with_usual_slowdown(series.join(labels, ["location_name", "slot"], "left"), first_test_slot, min_age_slots=1)
+    examples = (
+        with_usual_slowdown(series, first_test_slot, min_age_slots=1)
         .withColumn("excess", F.greatest(F.col("slowdown") - F.col("usual"), F.lit(0.0)))
         .withColumns(shapes)
-        .select("location_name", "slot", F.isnotnull("has_incident").alias("has_incident"), *_FEATURES),
-        "detection",
+        .select("location_name", "slot", "has_incident", *_FEATURES)
     )
+    with small_tasks(readings):
+        examples = materialize(examples, "detection")
 
     is_training = F.col("slot") < first_test_slot
     model = fit_logistic(examples.where(is_training), _FEATURES, F.col("has_incident"))

@@ -7,6 +7,7 @@ from roadloom.functions.common import clamp
 from roadloom.functions.times import SLOT_MINUTES, SLOT_MS, SLOTS_PER_HOUR, slot_at, slot_of, slot_start
 from roadloom.models.history import limited_ratio, looking_back, with_usual_slowdown
 from roadloom.models.linear import fit_least_squares
+from roadloom.sources.sizes import small_tasks
 from roadloom.sources.storage import materialize
 
 _FEATURES = ["last", "recent", "usual", "usual_before", "network", "network_before", "last_rescaled"]
@@ -17,7 +18,8 @@ _SLOWDOWN_FLOOR = 0.05
 
 def forecast_ratios(readings: DataFrame, train_before_ms: int, horizon_slots: int = SLOTS_PER_HOUR) -> DataFrame:
     """Train on the windows before `train_before_ms` and forecast each later one that has a window an hour earlier."""
-    return _forecast(_ratio_series(readings), train_before_ms // SLOT_MS, horizon_slots)
+    with small_tasks(readings):
+        return _forecast(_ratio_series(readings), train_before_ms // SLOT_MS, horizon_slots)
 
 
 def forecast_ahead(readings: DataFrame, horizon_slots: int = SLOTS_PER_HOUR) -> DataFrame:
@@ -25,12 +27,14 @@ def forecast_ahead(readings: DataFrame, horizon_slots: int = SLOTS_PER_HOUR) ->
 
     `age_minutes` tells how far that window lies behind the newest one of any location.
     """
-    series = materialize(_ratio_series(readings), "series")
+    with small_tasks(readings):
+        series = materialize(_ratio_series(readings), "series")
     now = series.agg(F.coalesce(F.max("slot"), F.lit(0))).first()[0]
     of_location = Window.partitionBy("location_name")
     ahead = series.withColumns({"target": F.col("slot") + horizon_slots, "newest": F.max("slot").over(of_location)})
     unseen = ahead.where("target > newest").selectExpr("location_name", "target AS slot")
-    forecasts = _forecast(series.unionByName(unseen, allowMissingColumns=True), now + 1, horizon_slots)
+    with small_tasks(readings):
+        forecasts = _forecast(series.unionByName(unseen, allowMissingColumns=True), now + 1, horizon_slots)
     age_slots = now + horizon_slots - F.max(slot_at()).over(of_location)
     return forecasts.drop("actual_ratio").withColumn("age_minutes", age_slots * SLOT_MINUTES)
 

@@ -1,8 +1,19 @@
-"""The size check that guards every broadcast of a table that can grow."""
+"""The size checks that guard every broadcast of a table that can grow, and the tasks that hold their rows."""
+
+import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.session import defaulting_to
+
+# Narrow rows take some twenty times their compressed size once a task groups or sorts them.
+TASK_BYTES = 8 * 1024 * 1024
+
+# The estimate for a join can be far too high.
+_MAX_PARTITIONS = 10_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
@@ -12,8 +23,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    if _estimated_bytes(table) <= limit:
         return True
     if table.inputFiles():
         return False
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def small_tasks(scan: DataFrame) -> AbstractContextManager[None]:
+    """Within this, a larger scan makes more tasks rather than larger ones, unless the session sizes them itself."""
+    spark = scan.sparkSession
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": 4 * TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    }
+    # Spark merges partitions that turn out small, but does not split those of a grouping or a window.
+    partitions = min(math.ceil(2 * _estimated_bytes(scan) / TASK_BYTES), _MAX_PARTITIONS) if scan.inputFiles() else 0
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        sizes["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
+    return defaulting_to(spark, {key: str(size) for key, size in sizes.items()})
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -16,10 +17,12 @@ from roadloom.models.duration import predict_durations
 from roadloom.models.forecast import forecast_ahead, forecast_ratios
 from roadloom.models.profiles import cluster_profiles, daily_profiles
 from roadloom.schemas import INCIDENT_RECORD
+from roadloom.sources import sizes
 from roadloom.sources.dataset import Dataset
 from roadloom.sql import IDENTITY, INCIDENTS, READINGS, SIGHTINGS, metres, start_of, statement
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables
-from tests.rows import at, dicts, instant, reading, sighting, stored_rows, tuples, write_tables
+from tests.plans import plans_of_writes
+from tests.rows import at, dicts, instant, point, reading, sighting, stored_rows, tuples, write_tables
 
 CUT = at("00:00", "2025-03-02")
 PREDICTORS = {
@@ -144,6 +147,27 @@ def test_the_detector_ranks_incident_windows_first_and_is_calibrated(spark, hist
     assert root_mean_square(chance - truth) < root_mean_square(truth.mean() - truth)
 
 
+def test_labels_need_no_join_of_all_windows_and_make_no_windows_of_their_own(spark, table):
+    readings = table("flow_readings", [reading(time=at("10:00")), reading(time=at("10:15"))])
+    place = {axis: point()[axis] for axis in ("lat", "lon")}
+    sightings = table("incident_sightings", [sighting(at(clock), **place) for clock in ("10:20", "10:21", "11:00")])
+    with plans_of_writes(spark) as plans:
+        windows = detect_incidents(readings, sightings, table("monitored_points", [point()]), CUT)
+    expected = [(instant(at("10:00")), False), (instant(at("10:15")), True)]
+    assert tuples(windows, "window_start", "has_incident") == expected
+    (plan,) = plans
+    assert not re.search(r"Left keys \[2\]: \[location_name#\d+, slot#", plan)
+
+
+def test_a_larger_scan_gets_more_partitions_for_a_while(spark, tmp_path, monkeypatch):
+    readings = Dataset(spark, write_tables(tmp_path, flow_readings=[reading()])).read("flow_readings")
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(sizes, "TASK_BYTES", (tmp_path / "flow_readings.parquet").stat().st_size // 5 + 1)
+    with sizes.small_tasks(readings):
+        assert spark.conf.get(setting) == "10"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_predictions_do_not_change_with_what_happens_later(spark, awkward_dir):
     data, now = Dataset(spark, awkward_dir), at("00:00", "2025-03-07")
     readings, sightings, points = map(data.read, ("flow_readings", "incident_sightings", "monitored_points"))
