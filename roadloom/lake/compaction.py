@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.lake.layout import BRONZE_FLOW, DAY_PARTITIONS, Lake, LakeTable
-from roadloom.session import defaulting_to
+from roadloom.session import session_copy
 from roadloom.sources.storage import Folder
 from roadloom.sources.versioned import Marks
 
@@ -36,6 +36,8 @@ def compact_bronze(
     Each day gets as many files as its size calls for, and never more than it had. The new files
     count only once every day's rows have been counted in them.
     """
+    # On a shared session, another job's write could be planned without its sort and then run with one open file.
+    lake = Lake(session_copy(lake.spark, UNSORTED_WRITES), lake.root)
     streamed, compacted = lake.read(table), lake.compacted(table)
     outdated = _outdated_days(lake, table, compacted.marks())
     if not outdated:
@@ -58,12 +60,11 @@ def compact_bronze(
     # A row's place in its source file spreads even identical rows evenly, and is the same on a retry.
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = bronze.withColumn("file_no", (_of_day(first_files) + F.pmod(origin, _of_day(file_counts))).cast("int"))
-    with defaulting_to(lake.spark, UNSORTED_WRITES):
-        compacted.replace_partitions(
-            placed.repartitionById(sum(file_counts.values()), "file_no"),
-            marks={_mark(day): outdated[day] for day in file_counts},
-            verify=verify,
-        )
+    compacted.replace_partitions(
+        placed.repartitionById(sum(file_counts.values()), "file_no"),
+        marks={_mark(day): outdated[day] for day in file_counts},
+        verify=verify,
+    )
 
 
 def read_compacted(lake: Lake, table: LakeTable) -> DataFrame:

@@ -49,6 +49,16 @@ def defaulting_to(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractC
     return configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
 
 
+def session_copy(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings, and `defaults` for those left open. Jobs on the original do not see them."""
+    copy = spark.newSession()
+    initial = copy.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if initial.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

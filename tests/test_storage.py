@@ -197,6 +197,19 @@ def test_compaction_does_not_hold_a_whole_file_in_memory_to_sort_it(spark, fragm
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_compaction_leaves_the_write_settings_of_other_jobs_alone(spark, fragmented_lake, monkeypatch):
+    table_type = type(fragmented_lake.compacted(BRONZE_FLOW))
+    write, seen = table_type.replace_partitions, []
+
+    def watched(*args, **kwargs):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None))
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(table_type, "replace_partitions", watched)
+    compaction.compact_bronze(fragmented_lake, BRONZE_FLOW)
+    assert seen == [None]
+
+
 def test_readers_get_compacted_days_until_they_gain_files_and_only_those_are_redone(fragmented_lake, table):
     lake = fragmented_lake
 
